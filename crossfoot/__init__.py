@@ -1,3 +1,11 @@
 """Feed ingestion and three-way reconciliation on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python on executors travel with their tasks, so the package does not
+# have to be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def without_leading_zeros(identifier: Column | str) -> Column:
 def is_usable_id(identifier: Column | str) -> Column:
     """Whether an id names something: systems send blanks or all zeros when they have none."""
     return or_empty(without_leading_zeros(identifier)) != ""
+
+
+def sql_strings(texts: Iterable[str]) -> str:
+    """Arbitrary texts as a comma-separated list of SQL literals."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

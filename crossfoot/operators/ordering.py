@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
-from crossfoot.operators.skew import heavy_keys, with_pieces
+from crossfoot.operators.skew import Split, heavy_keys, with_pieces
 from crossfoot.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -67,9 +67,7 @@ def with_previous(
     return lagged(whole, *keys).unionByName(corrected.drop("_carry"))
 
 
-def _slice_heavy_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order
-) -> tuple[DataFrame, DataFrame | None]:
+def _slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Split:
     """Separate the rows of heavy groups and give them ``_group`` and an ascending ``_slice``."""
     heavy = heavy_keys(rows, keys)
     if not heavy:

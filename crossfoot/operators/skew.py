@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.workspace import materialize
+
 GROUP_ROWS_SETTING = "spark.crossfoot.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -23,6 +25,8 @@ MAX_HEAVY_KEYS = 10_000
 SAMPLED_ROWS_AT_LIMIT = 100
 
 HeavyKeys = dict[int, int]
+# The ordinary rows, and the rows that need special care or None.
+Split = tuple[DataFrame, DataFrame | None]
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -94,3 +98,21 @@ def join_lookup(
         "_salt", F.expr("explode(sequence(0, _pieces - 1))")
     )
     return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Split:
+    """Separate the rows whose key is ``listed``, if there are any, and give them its columns."""
+    if listed.isEmpty():
+        return rows, None
+    marked = materialize(join_lookup(rows, listed.selectExpr("*", "true AS _listed"), keys))
+    others = marked.where("_listed IS NULL").select(*rows.columns)
+    return others, marked.where("_listed").drop("_listed")
+
+
+def split_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> Split:
+    """Separate the groups of more than ``limit`` rows and give them their size, ``_group_rows``.
+
+    The count is exact, so each of the other groups may safely be gathered in one task.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+    return split_by_keys(rows, sizes.where(f"_group_rows > {limit}"), keys)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from crossfoot.operators.columns import conform, union_all
 from crossfoot.plans.feeds.normalize import INVALID, parse_feed
 from crossfoot.sinks.files import replace_dates
-from crossfoot.sources.feeds import FEEDS, Feeds
+from crossfoot.sources.feeds import FEEDS, Feeds, statement_dates
 
 SCHEMA = """
     feed string, statement_date date, reference string, item_id string, amount_text string,
@@ -49,12 +49,6 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(INVALID).withColumn("reason", reason).to(StructType.fromDDL(SCHEMA))
 
 
-def statement_dates(feeds: Feeds) -> list[dt.date]:
-    """The dates on which any feed has a row, valid or not. The calendar bounds their number."""
-    dates = union_all(raw.select("statement_date") for raw in feeds.values()).distinct()
-    return sorted(row.statement_date for row in dates.collect())
-
-
 def write_quarantine(feeds: Feeds, path: str, dates: Iterable[dt.date] | None = None) -> None:
     """Replace the quarantine of the feeds' statement dates, so that repaired rows leave it."""
     rejected = rejected_rows(parse_with_evidence(feeds)).hint("rebalance", "statement_date")

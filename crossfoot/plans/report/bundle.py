@@ -29,13 +29,13 @@ from crossfoot.operators.columns import (
     uppercase_headers,
 )
 from crossfoot.plans.feeds.normalize import normalize, require_valid
-from crossfoot.plans.feeds.quarantine import read_quarantine, statement_dates, write_quarantine
+from crossfoot.plans.feeds.quarantine import read_quarantine, write_quarantine
 from crossfoot.plans.report.details import detail_table
 from crossfoot.plans.report.remarks import absences, label_counts
 from crossfoot.plans.report.summary import classic_summary, total_summary
 from crossfoot.plans.report.wording import DETAIL_TABLE, HEADER, SUMMARY_LAYOUT, SUMMARY_TABLE
 from crossfoot.sinks.files import reader, replace_dates
-from crossfoot.sources.feeds import FEEDS, Feeds
+from crossfoot.sources.feeds import FEEDS, Feeds, on_dates, statement_dates
 from crossfoot.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ class Report:
         pending = [day for day in statement_dates(feeds) if day not in finished]
         for start in range(0, len(pending), dates_per_step):
             dates = pending[start : start + dates_per_step]
-            self._write(_on_dates(feeds, dates), source_names, dates)
+            self._write(on_dates(feeds, dates), source_names, dates)
             if run_id:
                 self._record_progress(run_id, dates)
             log.info("reconciled %s to %s", dates[0], dates[-1])
@@ -157,7 +157,7 @@ class Report:
         for name, spec in FEEDS.items():
             needed = [*spec.required.values(), spec.pair_status or spec.item_id]
             require_columns(feeds[name], needed, f"feed '{name}'")
-        feeds = _on_dates(feeds, dates) if dates else feeds
+        feeds = on_dates(feeds, dates) if dates else feeds
         if self.strict:
             require_valid(feeds)
         return feeds
@@ -201,8 +201,3 @@ class Report:
             return set()
         progress = self.spark.read.parquet(f"{self.folder}/progress")
         return {row.statement_date for row in progress.where(F.col("run_id") == run_id).collect()}
-
-
-def _on_dates(feeds: Feeds, dates: Sequence[dt.date]) -> Feeds:
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return {name: raw.where(f"statement_date IN ({listed})") for name, raw in feeds.items()}

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.columns import with_doubles
-from crossfoot.plans.feeds.quarantine import statement_dates
 from crossfoot.plans.report import published, remarks, summary
 from crossfoot.plans.report.bundle import Report
 from crossfoot.plans.report.details import detail_table
-from crossfoot.sources.feeds import Feeds, read_feeds, read_source_names
+from crossfoot.sources.feeds import Feeds, read_feeds, read_source_names, statement_dates
 from crossfoot.workspace import fresh_folder
 
 

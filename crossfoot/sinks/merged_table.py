@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crossfoot import folders
-from crossfoot.workspace import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -59,10 +58,9 @@ class MergedTable:
         """Merge rows into the table, reading and rewriting only the partitions that they fall in.
 
         ``combine`` gets the stored rows together with the changes, in the columns of the changes,
-        and returns one row per key.
+        and returns one row per key. The changes are read twice.
         """
         if self.partitions():
-            changes = materialize(changes)
             touched = {row.part for row in changes.select(self._partition).distinct().collect()}
             changes = self.read(touched).select(*changes.columns).unionByName(changes)
         self.replace_partitions(combine(changes), load)

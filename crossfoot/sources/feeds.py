@@ -6,13 +6,15 @@ transaction of the batch, the partner bills every one, and the ledger posts thei
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crossfoot.functions.dates import parse_day_first_date, parse_iso_date, parse_iso_time
+from crossfoot.operators.columns import union_all
 from crossfoot.sources.tables import read_table, stream_table
 from crossfoot.workspace import run_together
 
@@ -135,3 +137,15 @@ def stream_feeds(
 def read_source_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lookup from ``source_id`` to ``source_name``."""
     return read_table(spark, data_dir, "source_names")
+
+
+def statement_dates(feeds: Feeds) -> list[dt.date]:
+    """The dates on which any feed has a row, valid or not. The calendar bounds their number."""
+    dates = union_all(raw.select("statement_date") for raw in feeds.values()).distinct()
+    return sorted(row.statement_date for row in dates.collect())
+
+
+def on_dates(feeds: Feeds, dates: Iterable[dt.date]) -> Feeds:
+    """Narrow the feeds to some statement dates, with a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return {name: raw.where(f"statement_date IN ({listed})") for name, raw in feeds.items()}

@@ -45,6 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide rows of which each reader wants only a part."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "staged")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
