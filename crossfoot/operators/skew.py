@@ -23,6 +23,7 @@ DEFAULT_GROUP_ROWS = 100_000
 MAX_HEAVY_KEYS = 10_000
 # The sample is just dense enough to see a key at the limit this many times.
 SAMPLED_ROWS_AT_LIMIT = 100
+MERGE_LANES = 256
 
 HeavyKeys = dict[int, int]
 # The ordinary rows, and the rows that need special care or None.
@@ -116,3 +117,11 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> Split:
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
     return split_by_keys(rows, sizes.where(f"_group_rows > {limit}"), keys)
+
+
+def merge_lane() -> Column:
+    """A grouping column, ``lane``, for merging sketches in two steps.
+
+    Every input partition makes a sketch. With few groups, one task would have to merge them all.
+    """
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
