@@ -7,14 +7,22 @@ statement includes another one by writing ``$its_name``.
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 from string import Template
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+
+
+def statement_names() -> list[str]:
+    """The names of all statements: those of queries, and those of the parts that they share."""
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """Return the statement in ``<name>.sql`` with everything that it includes filled in."""
-    path = next(Path(__file__).parent.rglob(f"sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"there is no SQL statement named {name!r}")
-    template = Template(path.read_text(encoding="utf-8"))
+    template = Template(_files()[name].read_text(encoding="utf-8"))
     return template.substitute({part: statement(part) for part in template.get_identifiers()})

@@ -15,6 +15,7 @@ from crossfoot.workspace import run_together
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "emptyValue": "",
@@ -32,7 +33,11 @@ def reader(spark: SparkSession, file_format: str = "parquet") -> DataFrameReader
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).mode("overwrite")
+    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    if file_format == "csv" and len(rows.columns) == 1:
+        # A lone null would make an empty line, and the row would be lost.
+        writer = writer.option("nullValue", '""')
+    return writer.mode("overwrite")
 
 
 def replace_table(
