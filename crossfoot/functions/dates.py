@@ -44,17 +44,17 @@ def parse_day_first_date(text: Column) -> Column:
 
 def report_date(day: Column | str) -> Column:
     """A date the way the report prints it, ``01-02-2024``."""
-    return _rearranged(day, "$3-$2-$1")
+    return _printed(day, "-", "day", "month", "year")
 
 
 def date_label(day: Column | str) -> Column:
     """A date the way reports are filed under it, ``01022024``."""
-    return _rearranged(day, "$3$2$1")
+    return _printed(day, "", "day", "month", "year")
 
 
 def month_label(day: Column | str) -> Column:
     """The month of a date, ``2024-02``."""
-    return _rearranged(day, "$1-$2")
+    return _printed(day, "-", "year", "month")
 
 
 def week_start(day: Column | str) -> Column:
@@ -62,6 +62,11 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def _rearranged(day: Column | str, layout: str) -> Column:
+def _printed(day: Column | str, separator: str, *parts: str) -> Column:
     # date_format would take a detour through the session's time zone, in which a day may not exist.
-    return F.regexp_replace(F.to_date(day).cast("string"), r"(.+)-(..)-(..)", layout)
+    padded = {
+        "year": F.lpad(F.year(day), 4, "0"),
+        "month": F.lpad(F.month(day), 2, "0"),
+        "day": F.lpad(F.day(day), 2, "0"),
+    }
+    return F.when(F.isnotnull(day), F.concat_ws(separator, *map(padded.get, parts)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.text import or_empty
 
 MONEY = "decimal(18,4)"
+MONEY_LIMIT = 10**14
 UNITS_PER_ONE = 10_000
 
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
@@ -36,8 +37,3 @@ def or_zero(number: Column | str) -> Column:
 def absolute_difference(left: Column | str, right: Column | str) -> Column:
     """The distance between two amounts, a missing one counting as 0."""
     return F.abs(or_zero(left) - or_zero(right))
-
-
-def sum_where(condition: Column, column: str) -> Column:
-    """Aggregate: the sum over the rows that meet a condition, null if there are none."""
-    return F.sum(F.when(condition, F.col(column)))

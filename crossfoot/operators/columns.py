@@ -35,12 +35,15 @@ def pick_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 
     Of identically named columns the first is taken; an absent one comes out as null text.
     """
-    names = rows.columns
-    picks = [
-        f"_{names.index(old)} AS {quoted(new)}" if old in names else f"STRING(NULL) AS {quoted(new)}"
-        for new, old in sources.items()
-    ]
-    return rows.toDF(*(f"_{position}" for position in range(len(names)))).selectExpr(*picks)
+    names = handles = rows.columns
+    if len({name.lower() for name in names}) < len(names):
+        handles = [f"_{position}" for position in range(len(names))]
+        rows = rows.toDF(*handles)
+
+    def source(name: str) -> str:
+        return quoted(handles[names.index(name)]) if name in names else "STRING(NULL)"
+
+    return rows.selectExpr(*(f"{source(old)} AS {quoted(new)}" for new, old in sources.items()))
 
 
 def conform(rows: DataFrame, layout: Sequence[str], pass_through: bool = False) -> DataFrame:

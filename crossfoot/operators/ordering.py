@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
@@ -18,32 +18,45 @@ from crossfoot.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_SLICE_KEY = ["_group", "_slice"]
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows of a table from 1. The table is one group, so it is always sliced."""
+    sliced = _slice(rows.withColumn("_group", F.lit(0)), order)
+    return _summed_across_slices(sliced, order, {name: F.lit(1)})
+
 
 def running_sums(
     rows: DataFrame, keys: Sequence[str], order: Order, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each non-null term, its sum over the group's rows up to and including this one."""
-
-    def summed(part: DataFrame, *partition: str) -> DataFrame:
-        so_far = (
-            Window.partitionBy(*partition)
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return part.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-
     whole, sliced = _slice_heavy_groups(rows, keys, order)
+    summed = _summed(whole, keys, order, terms)
     if sliced is None:
-        return summed(whole, *keys)
+        return summed
+    return summed.unionByName(_summed_across_slices(sliced, order, terms))
+
 
+def _summed(
+    rows: DataFrame, keys: Sequence[str], order: Order, terms: Mapping[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
+
+def _summed_across_slices(
+    sliced: DataFrame, order: Order, terms: Mapping[str, Column]
+) -> DataFrame:
     earlier = _slice_order().rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = F.struct(
         *(or_zero(F.sum(F.sum(term)).over(earlier)).alias(name) for name, term in terms.items())
     )
-    corrected = _with_carry(summed(sliced, "_group", "_slice"), sliced, brought_forward).withColumns(
-        {name: F.col(name) + F.col("_carry")[name] for name in terms}
+    return (
+        _with_carry(_summed(sliced, _SLICE_KEY, order, terms), sliced, brought_forward)
+        .withColumns({name: F.col(name) + F.col("_carry")[name] for name in terms})
+        .drop("_carry")
     )
-    return summed(whole, *keys).unionByName(corrected.drop("_carry"))
 
 
 def with_previous(
@@ -52,44 +65,46 @@ def with_previous(
     """Add the struct ``previous``: the ``order`` and other ``columns`` of the group's prior row."""
     own = F.struct(*order, *columns)
 
-    def lagged(part: DataFrame, *partition: str) -> DataFrame:
+    def lagged(part: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order)
         return part.withColumn("previous", F.lag(own).over(window))
 
     whole, sliced = _slice_heavy_groups(rows, keys, order)
     if sliced is None:
-        return lagged(whole, *keys)
+        return lagged(whole, keys)
 
     end_of_prior_slice = F.lag(F.max(own)).over(_slice_order())
-    corrected = _with_carry(
-        lagged(sliced, "_group", "_slice"), sliced, end_of_prior_slice
-    ).withColumn("previous", F.coalesce("previous", "_carry"))
-    return lagged(whole, *keys).unionByName(corrected.drop("_carry"))
+    return lagged(whole, keys).unionByName(
+        _with_carry(lagged(sliced, _SLICE_KEY), sliced, end_of_prior_slice)
+        .withColumn("previous", F.coalesce("previous", "_carry"))
+        .drop("_carry")
+    )
 
 
 def _slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Split:
-    """Separate the rows of heavy groups and give them ``_group`` and an ascending ``_slice``."""
     heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows, None
     marked = with_pieces(rows, keys, heavy)
-    sliced = (
-        marked.where("_pieces > 1")
-        # Sorting by origin last lets a boundary fall between rows that are otherwise identical.
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(max(heavy.values()) + len(heavy), *keys, *order, "_origin")
-        .withColumns({"_group": F.struct(*keys), "_slice": F.spark_partition_id()})
-        .drop("_pieces", "_origin")
-    )
-    # Range boundaries come from a sample, so they must be fixed before they are used twice.
-    return marked.where("_pieces = 1").drop("_pieces"), materialize(sliced)
+    large = marked.where("_pieces > 1").select(*rows.columns, F.struct(*keys).alias("_group"))
+    slices = max(heavy.values()) + len(heavy)
+    return marked.where("_pieces = 1").drop("_pieces"), _slice(large, [*keys, *order], slices)
+
+
+def _slice(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
+    """Give the rows a ``_slice`` number that never falls along ``order``."""
+    # Sorting by origin last lets a boundary fall between rows that are otherwise identical.
+    ranges = [slices, *order, "_origin"] if slices else [*order, "_origin"]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges)
+    # The boundaries come from a sample, so they must be fixed before they are used twice.
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
 
 
-def _slice_order():
+def _slice_order() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice")
 
 
 def _with_carry(windowed: DataFrame, sliced: DataFrame, carry: Column) -> DataFrame:
     """Attach what each slice inherits. There is one such row per heavy key or range boundary."""
-    carries = sliced.groupBy("_group", "_slice").agg(carry.alias("_carry"))
-    return windowed.join(F.broadcast(carries), ["_group", "_slice"]).drop("_group", "_slice")
+    carries = sliced.groupBy(*_SLICE_KEY).agg(carry.alias("_carry"))
+    return windowed.join(F.broadcast(carries), _SLICE_KEY).drop(*_SLICE_KEY)

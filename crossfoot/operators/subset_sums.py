@@ -1,10 +1,11 @@
 """Explaining totals as sums of one, two or three items of their group, exactly.
 
-No pairs or triples are ever emitted as rows: a task gets a bounded pool of sorted amounts and
-searches it. An ordinary group is one pool. An oversized group is hashed into blocks by a function
-that is additive but for a small carry, so that a total's block and those of two addends fix the
-block of the third (Baran, Demaine and Pătraşcu, "Subquadratic algorithms for 3SUM", 2008). Each
-such choice of blocks is a pool of its own, and together they miss no solution.
+No pairs or triples are ever emitted as rows. A *search* is a bounded pool of sorted amounts beside
+a bounded batch of totals, and an ordinary group is just one. A large group has its totals dealt
+out over many searches. If its items do not fit one pool either, they are hashed into blocks by a
+function that is additive but for a small carry, so that a total's block and those of two addends
+fix the block of the third (Baran, Demaine and Pătraşcu, "Subquadratic algorithms for 3SUM", 2008).
+Each such choice of blocks is a pool, and together they miss no solution.
 """
 
 from __future__ import annotations
@@ -13,22 +14,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from crossfoot.functions.money import UNITS_PER_ONE
+from crossfoot.functions.money import MONEY_LIMIT, UNITS_PER_ONE
 from crossfoot.operators.columns import union_all
-from crossfoot.operators.skew import max_group_rows, split_oversized
+from crossfoot.operators.skew import max_group_rows, split_by_keys
 from crossfoot.workspace import materialize
 
 MAX_ADDENDS = 3
-# Searching is worse than linear, so pools are kept smaller than other groups.
-MAX_POOL_ROWS = 20_000
+TOTALS_PER_SEARCH = 1_000
 
 # A prime, and that prime divided by the golden ratio, which spreads even evenly spaced amounts.
 _MODULUS, _MULTIPLIER = 2_147_483_647, 1_327_217_884
 
+_POOL = "collect_list(struct(units, item_id)) FILTER (WHERE item_id IS NOT NULL) AS pool"
+_TOTALS = "collect_list(struct(units, amount)) FILTER (WHERE item_id IS NULL) AS totals"
+
 
 def smallest_subsets(totals: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each group and ``amount`` of ``totals``, find a smallest set of items adding up to it.
@@ -36,84 +39,102 @@ def smallest_subsets(totals: DataFrame, items: DataFrame, keys: Sequence[str]) -
     ``items`` are distinct rows of ``keys``, ``item_id`` and ``amount``. The result lists the sorted
     ``item_ids`` of one such set, and has no row for a total that has none.
     """
-    limit = min(MAX_POOL_ROWS, max_group_rows(items.sparkSession))
+    limit = max_group_rows(items.sparkSession)
     # A set cannot use more items of one amount than it has places, and any of them will do.
     copy_no = F.row_number().over(Window.partitionBy(*keys, "amount").orderBy("item_id"))
     needed = items.withColumn("copy_no", copy_no).where(f"copy_no <= {MAX_ADDENDS}").drop("copy_no")
-    entries = materialize(union_all([needed, totals.select(*keys, "amount").distinct()]))
+    reachable = totals.select(*keys, "amount").where(f"abs(amount) < {MAX_ADDENDS * MONEY_LIMIT}")
+    entries = materialize(
+        union_all([needed, reachable.distinct()]).selectExpr(
+            "*", f"BIGINT(amount * {UNITS_PER_ONE}) AS units"
+        )
+    )
+    large_groups = (
+        entries.groupBy(*keys)
+        .agg(F.count("item_id").alias("items"), F.expr("count_if(item_id IS NULL) AS wanted"))
+        .where(f"items > {limit} OR wanted > {min(limit, TOTALS_PER_SEARCH)}")
+    )
+    ordinary, large = split_by_keys(entries, large_groups, keys)
+    found = _solve(ordinary.groupBy(*keys).agg(F.expr(_POOL), F.expr(_TOTALS)), keys)
+    return found if large is None else found.unionByName(_solve_large(large, keys, limit))
+
 
-    ordinary, oversized = split_oversized(entries, keys, limit)
-    pools = ordinary.groupBy(*keys).agg(*_gathered())
-    if oversized is not None:
-        pools = pools.unionByName(_block_pools(oversized, keys, limit))
+def _solve(searches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    answers = _search("pool", "totals.units").alias("item_ids")
     return (
-        pools.where("size(pool) > 0 AND size(totals) > 0")
-        .select(*keys, "totals", F.posexplode(_search("pool", "totals")).alias("position", "ids"))
-        .where("ids IS NOT NULL")
-        .groupBy(*keys, F.expr("totals[position] AS amount"))
-        .agg(F.expr("min_by(ids, struct(size(ids), ids)) AS item_ids"))
+        searches.where("size(pool) > 0 AND size(totals) > 0")
+        .select(*keys, F.inline(F.arrays_zip(F.col("totals.amount").alias("amount"), answers)))
+        .where("item_ids IS NOT NULL")
+        .groupBy(*keys, "amount")
+        .agg(F.expr("min_by(item_ids, struct(size(item_ids), item_ids)) AS item_ids"))
     )
 
 
-def _gathered() -> list[Column]:
-    return [
-        F.expr("collect_list(struct(amount, item_id)) FILTER (WHERE item_id IS NOT NULL) AS pool"),
-        F.expr("collect_list(amount) FILTER (WHERE item_id IS NULL) AS totals"),
-    ]
+def _solve_large(entries: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    block = f"pmod(units, {_MODULUS}) * {_MULTIPLIER} % {_MODULUS} * blocks DIV {_MODULUS} AS block"
+    entries = entries.selectExpr(
+        "*", f"IF(items <= {limit}, 1, ceil({MAX_ADDENDS} * items / {limit})) AS blocks"
+    ).selectExpr("*", block)
+    pools = entries.where("item_id IS NOT NULL").groupBy(*keys, "block").agg(F.expr(_POOL))
+    totals = entries.where("item_id IS NULL")
 
+    # A missing addend is in block 0, so the few pools that start with it hold every set of one or
+    # two. Among so many items they nearly always hold some set of three as well.
+    easy = materialize(_solve(_searches(totals, pools, keys, "block_1 = 0"), keys))
+    unsolved = totals.join(easy, [*keys, "amount"], "left_anti")
+    return easy.unionByName(_solve(_searches(unsolved, pools, keys, "block_1 > 0"), keys))
 
-def _block_pools(entries: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    units = f"BIGINT(pmod(amount * {UNITS_PER_ONE}, {_MODULUS}))"
-    blocks = materialize(
-        entries.selectExpr("*", f"ceil({MAX_ADDENDS} * _group_rows / {limit}) AS blocks")
-        .selectExpr("*", f"{units} * {_MULTIPLIER} % {_MODULUS} * blocks DIV {_MODULUS} AS block")
-        .groupBy(*keys, "blocks", "block")
-        .agg(*_gathered())
-    )
-    # Block 0 is also that of a missing addend, so smaller sets turn up in pools that include it.
+
+def _searches(totals: DataFrame, pools: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
+    """Set each batch of totals beside every ascending choice of blocks that could add up to it."""
     third = "transform(array(0, 1, 2), carry -> pmod(block - carry - block_1 - block_2, blocks))"
-    choices = (
-        blocks.where("size(totals) > 0")
-        .selectExpr(*keys, "blocks", "block", "explode(sequence(0, blocks - 1)) AS block_1")
+    searches = (
+        totals.selectExpr("*", f"ceil(wanted / blocks / {TOTALS_PER_SEARCH}) AS batches")
+        .groupBy(*keys, "blocks", "block", F.expr("pmod(xxhash64(units), batches) AS batch"))
+        .agg(F.expr(_TOTALS))
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block_1")
+        .where(first)
         .selectExpr("*", "explode(sequence(block_1, blocks - 1)) AS block_2")
         .selectExpr("*", f"explode(array_distinct({third})) AS block_3")
         .where("block_2 <= block_3")
-        .join(blocks.select(*keys, "block", "totals"), [*keys, "block"])
     )
-    for n in (1, 3, 2):
-        addends = blocks.selectExpr(*keys, f"block AS block_{n}", f"pool AS pool_{n}")
-        choices = choices.join(addends, [*keys, f"block_{n}"], "left")
-    pool = "array_distinct(flatten(array_compact(array(pool_1, pool_2, pool_3)))) AS pool"
-    # These rows are few but slow, so their number of tasks must not be chosen by size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = choices.repartition(tasks, *keys, "block", "block_1", "block_2", "block_3")
-    return spread.selectExpr(*keys, pool, "totals")
+    for n in (1, 2, 3):
+        addends = pools.selectExpr(*keys, f"block AS block_{n}", f"pool AS pool_{n}")
+        searches = searches.join(addends, [*keys, f"block_{n}"], "left")
+    chosen = "pool_1, IF(block_2 > block_1, pool_2, NULL), IF(block_3 > block_2, pool_3, NULL)"
+    # Searches are few but slow, so their number of tasks must not be chosen by their size.
+    tasks = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        searches.selectExpr("*", f"flatten(array_compact(array({chosen}))) AS pool")
+        .repartition(tasks, *keys, "block", "batch", "block_1", "block_2")
+        .select(*keys, "pool", "totals")
+    )
 
 
 @F.arrow_udf(ArrayType(ArrayType(StringType())))
-def _search(pools: pa.Array, totals: pa.Array) -> pa.Array:
+def _search(pools: pa.Array, batches: pa.Array) -> pa.Array:
     answers = []
-    for pool, wanted in zip(pools, totals, strict=True):
-        items = sorted((int(i["amount"] * UNITS_PER_ONE), i["item_id"]) for i in pool.as_py())
-        amounts = np.array([amount for amount, _ in items], dtype=np.int64)
-        sets = (_smallest_set(amounts, int(total * UNITS_PER_ONE)) for total in wanted.as_py())
-        answers.append([found and sorted(items[position][1] for position in found) for found in sets])
+    for pool, totals in zip(pools, batches, strict=True):
+        items = pool.values.sort()
+        amounts, ids = items.field("units").to_numpy(), items.field("item_id")
+        sets = (_smallest_set(amounts, total) for total in totals.as_py())
+        answers.append([found and sorted(ids[n].as_py() for n in found) for found in sets])
     return pa.array(answers, pa.list_(pa.list_(pa.string())))
 
 
 def _smallest_set(amounts: np.ndarray, total: int) -> tuple[int, ...] | None:
-    """The positions of the fewest ascending ``amounts`` that add up to ``total``."""
-    if not len(amounts) or abs(total) > MAX_ADDENDS * int(max(-amounts[0], amounts[-1])):
-        return None
+    """The positions of the fewest of the ascending ``amounts`` that add up to ``total``."""
     single = amounts.searchsorted(total)
     if single < len(amounts) and amounts[single] == total:
         return (single,)
-    if pair := _pair(amounts, total):
+    if (pair := _pair(amounts, total)) or len(amounts) < MAX_ADDENDS:
         return pair
-    # The largest of three addends is at least a third of the total.
-    for largest in range(max(2, amounts.searchsorted(total // 3)), len(amounts)):
-        if amounts[largest] + amounts[0] + amounts[1] > total:
-            break
+    # The largest addend must be neither too small for its two neighbours nor too large for the
+    # two smallest. Around half the total it leaves the widest choice, so the search starts there.
+    rest = total - amounts[2:]
+    fits = (amounts[0] + amounts[1] <= rest) & (rest <= amounts[:-2] + amounts[1:-1])
+    candidates = np.flatnonzero(fits) + 2
+    for largest in candidates[np.argsort(abs(amounts[candidates] - total // 2), kind="stable")]:
         if pair := _pair(amounts[:largest], total - amounts[largest]):
             return (*pair, largest)
     return None
@@ -121,6 +142,6 @@ def _smallest_set(amounts: np.ndarray, total: int) -> tuple[int, ...] | None:
 
 def _pair(amounts: np.ndarray, total: int) -> tuple[int, int] | None:
     larger = np.arange(amounts.searchsorted(total // 2), len(amounts))
-    smaller = amounts.searchsorted(total - amounts[larger]).clip(max=larger)
+    smaller = np.minimum(amounts.searchsorted(total - amounts[larger]), larger)
     hits = np.flatnonzero((smaller < larger) & (amounts[smaller] + amounts[larger] == total))
     return (smaller[hits[0]], larger[hits[0]]) if len(hits) else None

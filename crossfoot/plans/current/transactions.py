@@ -102,11 +102,12 @@ class SettlementTable:
     def load(self, messages: DataFrame) -> None:
         """Merge whole messages in any order, passing over those that were merged before."""
         table = self._table
+        this_load = table.next_load()
         # A load's list of messages is written first and counts only once the load has completed.
-        lists = [self._message_list(load) for load in table.loads()]
+        lists = [self._message_list(load) for load in range(this_load)]
         merged = table.spark.read.schema("message_seq bigint").parquet(*lists)
         changes = materialize(_mailed(messages).join(merged, "message_seq", "left_anti"))
-        replace_table(changes.select("message_seq").distinct(), self._message_list(table.next_load()))
+        replace_table(changes.select("message_seq").distinct(), self._message_list(this_load))
         table.merge(changes.drop("message_seq"), _latest_mailed)
 
     def read(self) -> DataFrame:

@@ -15,8 +15,12 @@ from crossfoot.functions.money import parse_amount
 from crossfoot.functions.text import or_empty
 from crossfoot.operators.columns import pick_columns, require_columns, union_all
 from crossfoot.operators.lookups import translate
+from crossfoot.operators.skew import HeavyKeys, heavy_keys
 from crossfoot.sources.feeds import FEEDS, Feeds, FeedSpec
 
+# Every statement is reconciled on its own, so this is what the three feeds are compared by.
+BATCH_KEY = ("statement_date", "reference")
+
 # Conditions on normalized rows. Statuses come from an upstream matcher and are compared exactly.
 MATCHED = "matching_status = 'MATCHED'"
 UNMATCHED = "matching_status = 'UNMATCHED'"
@@ -89,6 +93,15 @@ def normalize(feeds: Feeds, *extras: str, only: Sequence[str] = tuple(FEEDS)) ->
     return union_all(normalize_feed(feeds, name, *extras) for name in only)
 
 
+def heavy_batches(feeds: Feeds, only: Sequence[str], condition: str = "true") -> HeavyKeys:
+    """The ``BATCH_KEY`` values with too many rows for one task, judged without parsing any."""
+    keyed = []
+    for name in only:
+        sources = {key: FEEDS[name].required[key] for key in (*BATCH_KEY, "matching_status")}
+        keyed.append(pick_columns(feeds[name], sources))
+    return heavy_keys(union_all(keyed).fillna("").where(condition), BATCH_KEY)
+
+
 def with_source_name(rows: DataFrame, source_names: DataFrame) -> DataFrame:
     """Add the name of each row's ``source_id``, empty if the lookup cannot name it."""
     named = translate(rows, source_names, "source_id", "source_name")

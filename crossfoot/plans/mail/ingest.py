@@ -108,13 +108,19 @@ def ingest_feed(
 
 def selected_attachments(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """The accepted attachments of the messages that the searches take."""
-    return accepted_attachments(selected_messages(messages, hits), "banner_rows", "search_ids")
+    return accepted_attachments(selected_messages(messages, hits), "takers")
 
 
 def decode_per_search(attachments: DataFrame) -> DataFrame:
-    """Decode ``selected_attachments`` once, however many searches share them."""
-    chunks = decode(attachments, F.col("banner_rows"))
-    return chunks.withColumn("search_id", F.explode("search_ids")).drop("search_ids", "banner_rows")
+    """Give every search its chunks, decoding a shared file once for each banner setting."""
+    readings = attachments.selectExpr(
+        "*", "explode(array_distinct(takers.banner_rows)) AS banner"
+    ).selectExpr(
+        "* EXCEPT (takers)",
+        "filter(takers, search -> search.banner_rows = banner).search_id AS search_ids",
+    )
+    chunks = decode(readings, F.col("banner"))
+    return chunks.withColumn("search_id", F.explode("search_ids")).drop("search_ids", "banner")
 
 
 def run_searches(messages: DataFrame, searches: DataFrame, output_dir: str) -> SearchRuns:

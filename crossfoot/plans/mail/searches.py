@@ -7,19 +7,24 @@ either all of its messages or only the newest, and its workbooks may have banner
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from crossfoot.operators.columns import union_all
 from crossfoot.operators.lookups import rows_if_few
 from crossfoot.operators.ordering import running_sums
 from crossfoot.sources.mailbox import with_headers
-from crossfoot.workspace import materialize, stage
+from crossfoot.workspace import materialize
 
 # Each message with this subject adds to its feed; in other feeds the newest replaces the rest.
 SETTLEMENT_SUBJECT = "Custom Settlement Recon Report"
 # Workbooks sent under a subject with this mark have a title above their header.
 BANNER_MARK = "SFL"
 
+_SEARCH_COLUMNS = ("search_id", "subject_to_search", "takes_all", "banner_rows")
 _ANCHOR_LENGTH = 8
 
 
@@ -45,28 +50,30 @@ def with_subject(messages: DataFrame, search_text: str) -> DataFrame:
     return with_headers(messages).where(F.col("subject").contains(search_text))
 
 
-def match_searches(messages: DataFrame, searches: DataFrame, ignore_case: bool = False) -> DataFrame:
+def _as_array(searches: DataFrame, listed: list[Row]) -> Column:
+    """A few fetched searches as one constant, which every message can be tested against."""
+    entries = json.dumps([search.asDict() for search in listed])
+    return F.from_json(F.lit(entries), ArrayType(searches.schema))
+
+
+def match_searches(
+    messages: DataFrame, searches: DataFrame, ignore_case: bool = False
+) -> DataFrame:
     """One row per message and search that it hits, with the search's options and ``exact_case``."""
-    searches = with_options(searches).select(
-        "search_id", "subject_to_search", "takes_all", "banner_rows"
-    )
+    searches = with_options(searches).select(*_SEARCH_COLUMNS)
     messages = with_headers(messages).where("subject IS NOT NULL")
     fold = F.lower if ignore_case else lambda text: text
-    subject = F.col("subject")
+    subject, text = F.col("subject"), F.col("subject_to_search")
 
-    def is_hit(text: Column) -> Column:
-        return fold(subject).contains(fold(text))
+    def is_hit(wanted: Column) -> Column:
+        return fold(subject).contains(fold(wanted))
 
-    if listed := rows_if_few(searches.select(F.to_json(F.struct("*")))):
-        entries = F.lit(f"[{','.join(entry for (entry,) in listed)}]")
-        entries = F.from_json(entries, f"array<{searches.schema.simpleString()}>")
-        hits = messages.select(
-            "*", F.inline(F.filter(entries, lambda search: is_hit(search["subject_to_search"])))
-        )
+    if listed := rows_if_few(searches):
+        own = F.filter(_as_array(searches, listed), lambda s: is_hit(s["subject_to_search"]))
+        hits = messages.select("*", F.inline(own))
     else:
-        text = F.col("subject_to_search")
         hits = _by_anchor(messages, fold(subject), searches, fold(text)).where(is_hit(text))
-    return hits.withColumn("exact_case", F.contains("subject", "subject_to_search"))
+    return hits.withColumn("exact_case", subject.contains(text))
 
 
 def _by_anchor(messages: DataFrame, subject: Column, searches: DataFrame, text: Column) -> DataFrame:
@@ -84,9 +91,7 @@ def _by_anchor(messages: DataFrame, subject: Column, searches: DataFrame, text:
 def find_hits(messages: DataFrame, searches: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Search the mailbox once for all feeds and keep the result, without the messages."""
     hits = match_searches(messages, searches, ignore_case)
-    return materialize(
-        hits.select("search_id", "message_seq", "exact_case", "takes_all", "banner_rows")
-    )
+    return materialize(hits.select(*_SEARCH_COLUMNS, "message_seq", "exact_case"))
 
 
 def rank_hits(hits: DataFrame) -> DataFrame:
@@ -105,20 +110,26 @@ def rank_hits(hits: DataFrame) -> DataFrame:
 
 
 def selected_messages(messages: DataFrame, hits: DataFrame) -> DataFrame:
-    """The messages that some feed takes, once per ``banner_rows``, with those ``search_ids``."""
+    """Each message that some feed takes, once, with those searches as the array ``takers``."""
     exact = hits.where("exact_case")
-    newest = (
-        exact.where("NOT takes_all")
-        .groupBy("search_id", "banner_rows")
-        .agg(F.max("message_seq").alias("message_seq"))
-    )
-    # Once written, the selection has a known size, and Spark broadcasts it whenever it is small.
-    wanted = stage(
-        newest.unionByName(exact.where("takes_all").select(*newest.columns))
-        .groupBy("message_seq", "banner_rows")
-        .agg(F.collect_list("search_id").alias("search_ids"))
-    )
-    if few := rows_if_few(wanted.select("message_seq")):
-        # A list reaches the scan, which can then skip nearly all of the mailbox.
-        messages = messages.where(F.col("message_seq").isin([number for (number,) in few]))
-    return messages.join(wanted, "message_seq")
+    active = exact.groupBy(*_SEARCH_COLUMNS).agg(F.max("message_seq").alias("message_seq"))
+    listed = rows_if_few(active)
+    if listed is None:
+        taken = union_all([active.where("NOT takes_all"), exact.where("takes_all")])
+        takers = F.collect_list(F.struct(*_SEARCH_COLUMNS)).alias("takers")
+        return messages.join(taken.groupBy("message_seq").agg(takers), "message_seq")
+
+    # Reading the headers again costs far less than shuffling the messages for a join. If only
+    # newest messages are wanted, their numbers even reach the scan, which skips most of the mailbox.
+    if any(search.takes_all for search in listed):
+        messages = with_headers(messages)
+    else:
+        newest = F.col("message_seq").isin([search.message_seq for search in listed])
+        messages = messages.where(newest).withColumn("subject", F.lit(""))
+
+    def takes(search: Column) -> Column:
+        is_hit = F.contains("subject", search["subject_to_search"])
+        return (search["takes_all"] & is_hit) | (search["message_seq"] == F.col("message_seq"))
+
+    takers = F.filter(_as_array(active, listed), takes)
+    return messages.withColumn("takers", takers).where("size(takers) > 0")

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from crossfoot.functions.text import is_usable_id
 from crossfoot.operators.near_matches import near_matches
 from crossfoot.operators.offsets import offsetting_pairs
-from crossfoot.operators.skew import heavy_keys, join_lookup
+from crossfoot.operators.skew import join_lookup
 from crossfoot.operators.subset_sums import smallest_subsets
 from crossfoot.plans.breaks.audit import ROUNDING_TOLERANCE, daily_positions
-from crossfoot.plans.feeds.normalize import HAS_REFERENCE, UNMATCHED, normalize, normalize_feed
-from crossfoot.plans.report.remarks import BATCH_KEY
+from crossfoot.plans.feeds.normalize import (
+    BATCH_KEY,
+    HAS_REFERENCE,
+    UNMATCHED,
+    heavy_batches,
+    normalize,
+    normalize_feed,
+)
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
 
@@ -66,9 +72,8 @@ def split_payments(feeds: Feeds) -> DataFrame:
     ledger = normalize_feed(feeds, "ledger", "outlet_code").where(f"{is_open} AND {HAS_REFERENCE}")
     postings = ledger.groupBy(*_OUTLET_DAY, "reference").agg(F.sum("amount").alias("amount"))
     known = loyalty.select(*BATCH_KEY).distinct()
-    postings = materialize(
-        join_lookup(postings, known, BATCH_KEY, "left_anti", heavy_keys(ledger, BATCH_KEY))
-    )
+    heavy = heavy_batches(feeds, ["ledger"], UNMATCHED)
+    postings = materialize(join_lookup(postings, known, BATCH_KEY, "left_anti", heavy))
     strays = (
         loyalty.where(f"{is_open} AND reference = ''")
         .where(is_usable_id("item_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.text import is_usable_id
+from crossfoot.functions.text import is_blank, is_usable_id
 from crossfoot.operators.columns import require_columns
 from crossfoot.operators.graphs import connected_components, trace_roots
 from crossfoot.operators.skew import join_lookup
@@ -58,7 +58,7 @@ def document_origins(ledger: DataFrame) -> DataFrame:
     A document that leads into a loop has no origin. It is final if nothing corrects it in turn.
     """
     require_columns(ledger, ["doc_no", "prior_doc_no"], "feed 'ledger'")
-    ledger = ledger.where("doc_no <> ''")
+    ledger = ledger.where(~is_blank("doc_no"))
     documents = ledger.select("doc_no").distinct()
     claims = ledger.where("prior_doc_no <> doc_no").select("doc_no", "prior_doc_no")
     parents = materialize(

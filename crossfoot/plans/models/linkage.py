@@ -8,10 +8,10 @@ the truth, teach a scorecard how far to trust a transaction that a given mix of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.text import is_usable_id
+from crossfoot.functions.text import is_usable_id, without_leading_zeros
 from crossfoot.operators.scorecard import fit_scorecard
 from crossfoot.operators.skew import join_lookup
 from crossfoot.plans.feeds.normalize import FIRST_DELIVERY, normalize_feed
@@ -19,7 +19,14 @@ from crossfoot.plans.models.holdout import SCORED_DAYS, with_days_ago
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
 
-FIELDS = ("reference", "outlet_code", "amount", "card_tail", "item_date")
+# The fields that both sides have, and when each counts as filled in.
+FIELDS = {
+    "reference": "reference <> ''",
+    "outlet_code": "outlet_code <> ''",
+    "amount": "amount IS NOT NULL",
+    "card_tail": "card_tail <> ''",
+    "item_date": "item_date IS NOT NULL",
+}
 # Whichever single field is wrong or missing on a bill, some clue does without it.
 CLUES = (
     ("reference", "amount", "card_tail"),
@@ -33,67 +40,77 @@ MIN_CONFIDENCE = 0.2
 
 def link_bills(feeds: Feeds, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The most likely transaction of each bill first delivered in the last two weeks."""
-    bills = normalize_feed(feeds, "partner", "item_id", "outlet_code", "card_tail")
-    bills = bills.where(FIRST_DELIVERY).select("statement_date", "item_id", *FIELDS)
-    bills = with_days_ago(materialize(bills))
-    # From here on a bill to be linked has no number, and those that look alike are one profile.
-    profiles = bills.selectExpr(*FIELDS, f"IF(days_ago < {SCORED_DAYS}, NULL, item_id) AS number")
-    profiles = profiles.where(F.isnull("number") | is_usable_id("number"))
-
-    evidence = {f"clue_{n}": f"max(IF(clue = {n}, strength, 0))" for n in range(len(CLUES))}
-    candidates = materialize(
-        join_lookup(_with_clues(profiles), _transactions_by_clue(feeds), ["clue", "value"], "inner")
-        .groupBy(*FIELDS, "number", "transaction_id")
-        .agg(*(F.expr(sql).alias(name) for name, sql in evidence.items()))
+    # Bills that agree in all fields share a profile. Profiles and ids travel as hashes, which keeps
+    # the large shuffles narrow and the aggregates in hash tables.
+    bills = with_days_ago(
+        materialize(
+            normalize_feed(feeds, "partner", "item_id", "outlet_code", "card_tail")
+            .where(FIRST_DELIVERY)
+            .select("statement_date", "item_id", *FIELDS, F.xxhash64(*FIELDS).alias("profile"))
+        )
     )
-    features = {
-        **{name: name for name in evidence},
-        "mix": f"concat({', '.join(evidence)}, card_tail = '')",
-    }
-    # The partner drops leading zeros now and then, which does not make a link wrong.
-    is_right = "ltrim('0', number) = ltrim('0', transaction_id)"
-    score = fit_scorecard(candidates.where("number IS NOT NULL"), features, is_right)
-    links = (
-        score(candidates.where("number IS NULL"))
-        .where(f"probability >= {min_confidence}")
-        .groupBy(*FIELDS)
-        .agg(F.expr("max(struct(probability, transaction_id)) AS link"))
+    transactions = (
+        normalize_feed(feeds, "loyalty", "item_id", "outlet_code", "card_no")
+        .where(is_usable_id("item_id"))
+        .select("*", F.expr("right(card_no, 4) AS card_tail"), _id_hash().alias("candidate"))
     )
-
-    recent = bills.where(f"days_ago < {SCORED_DAYS}").select("*", F.struct(*FIELDS).alias("profile"))
-    links = links.select(F.struct(*FIELDS).alias("profile"), "link")
-    return join_lookup(recent, links, ["profile"]).selectExpr(
+    ids = transactions.groupBy("candidate").agg(F.min("item_id").alias("transaction_id"))
+    best = materialize(_best_candidates(bills, transactions))
+    links = join_lookup(best.where(f"confidence >= {min_confidence}"), ids, ["candidate"], "inner")
+    return join_lookup(bills.where(f"days_ago < {SCORED_DAYS}"), links, ["profile"]).selectExpr(
         "statement_date",
         "item_id AS bill_number",
         "reference",
         "amount",
-        "link.transaction_id",
-        "link.probability AS confidence",
+        "transaction_id",
+        "confidence",
     )
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
-    """One row per ``clue`` whose fields are all filled in, with a hash of them as its ``value``."""
-    values = ", ".join(
-        f"IF({' AND '.join(f'STRING({f}) <> ""' for f in clue)}, xxhash64({', '.join(clue)}), NULL)"
-        for clue in CLUES
-    )
-    clued = rows.selectExpr("*", f"posexplode(array({values})) AS (clue, value)")
-    return clued.where("value IS NOT NULL")
+def _id_hash() -> Column:
+    """The partner drops leading zeros now and then, which does not make it another id."""
+    return F.xxhash64(without_leading_zeros("item_id"))
 
 
-def _transactions_by_clue(feeds: Feeds) -> DataFrame:
-    """A transaction for each clue and value. Its ``strength`` is 2 if it is the only one, else 1."""
-    transactions = (
-        normalize_feed(feeds, "loyalty", "item_id", "outlet_code", "card_no")
-        .where(is_usable_id("item_id"))
-        .selectExpr("*", "right(card_no, 4) AS card_tail")
+def _best_candidates(bills: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Learn from the older bills, then give each recent profile a candidate and a confidence."""
+    is_recent = F.col("days_ago") < SCORED_DAYS
+    # From here on a recent bill has no number.
+    bills = bills.where(is_recent | is_usable_id("item_id")).select(
+        "profile", *FIELDS, F.when(~is_recent, _id_hash()).alias("truth")
     )
-    return (
+    # A clue has strength 2 where it fits one transaction only, and 1 where it fits several.
+    pointers = (
         _with_clues(transactions)
-        .groupBy("clue", "value")
+        .groupBy("value")
         .agg(
-            F.min("item_id").alias("transaction_id"),
-            F.expr("IF(min(item_id) = max(item_id), 2, 1) AS strength"),
+            F.min("candidate").alias("candidate"),
+            F.expr("IF(min(candidate) = max(candidate), 2, 1) AS strength"),
         )
     )
+    evidence = {f"clue_{n}": f"max(IF(clue = {n}, strength, 0))" for n in range(len(CLUES))}
+    candidates = materialize(
+        join_lookup(_with_clues(bills), pointers, ["value"], "inner")
+        .groupBy("profile", "truth", "candidate", F.expr("card_tail = '' AS no_card"))
+        .agg(*(F.expr(sql).alias(name) for name, sql in evidence.items()))
+    )
+    features = {name: name for name in evidence} | {"mix": f"concat(no_card, {', '.join(evidence)})"}
+    score = fit_scorecard(candidates.where("truth IS NOT NULL"), features, "candidate = truth")
+    return (
+        score(candidates.where("truth IS NULL"))
+        .groupBy("profile")
+        .agg(F.expr("max(struct(probability AS confidence, candidate)) AS best"))
+        .select("profile", "best.*")
+    )
+
+
+def _with_clues(rows: DataFrame) -> DataFrame:
+    """One row per ``clue`` whose fields are all filled in, with a hash of them as its ``value``."""
+
+    def value(clue: int, fields: tuple[str, ...]) -> str:
+        filled = " AND ".join(FIELDS[field] for field in fields)
+        return f"IF({filled}, xxhash64({clue}, {', '.join(fields)}), NULL)"
+
+    values = ", ".join(value(*numbered) for numbered in enumerate(CLUES))
+    clued = rows.selectExpr("*", f"posexplode(array({values})) AS (clue, value)")
+    return clued.where("value IS NOT NULL")

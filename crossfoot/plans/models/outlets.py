@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.operators.ordering import running_sums
+from crossfoot.operators.ordering import number_rows
 from crossfoot.plans.feeds.normalize import FIRST_DELIVERY, UNMATCHED, normalize
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
@@ -45,15 +45,15 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     # The square root of a chance count varies by 0.5. Sales come in batches, which fail together.
     least_spread = {"transactions": 0.75, "turnover": usual_ticket**0.5, "refunds": 0.5, "breaks": 1.5}
     strays = F.greatest(*(_straying(name, least_spread[name]) for name in MEASURES))
-    scored = materialize(
+    scored = (
         _with_silent_days(days)
         .join(F.broadcast(tides), "statement_date")
         .withColumn("worst", strays)
         .select("outlet_code", "statement_date", *MEASURES, "worst.*")
+        .withColumn("unusual", F.col("score") >= unusual_score)
     )
     order = [F.desc("score"), "outlet_code", "statement_date"]
-    placed = running_sums(scored, [], order, {"place": F.lit(1)})
-    return placed.select("place", *scored.columns, (F.col("score") >= unusual_score).alias("unusual"))
+    return number_rows(materialize(scored), order, "place").select("place", *scored.columns)
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:

@@ -28,10 +28,10 @@ from crossfoot.operators.columns import (
     union_all,
     uppercase_headers,
 )
-from crossfoot.plans.feeds.normalize import normalize, require_valid
+from crossfoot.plans.feeds.normalize import require_valid
 from crossfoot.plans.feeds.quarantine import read_quarantine, write_quarantine
 from crossfoot.plans.report.details import detail_table
-from crossfoot.plans.report.remarks import absences, label_counts
+from crossfoot.plans.report.remarks import find_absences, label_counts
 from crossfoot.plans.report.summary import classic_summary, total_summary
 from crossfoot.plans.report.wording import DETAIL_TABLE, HEADER, SUMMARY_LAYOUT, SUMMARY_TABLE
 from crossfoot.sinks.files import reader, replace_dates
@@ -42,6 +42,8 @@ log = logging.getLogger(__name__)
 
 DATES_PER_STEP = 92
 
+_WRITTEN_ORDER = ("STATEMENT_DATE", "MATCHING_STATUS", "REFERENCE")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -165,14 +167,16 @@ class Report:
     def _write(self, feeds: Feeds, source_names: DataFrame, dates: Sequence[dt.date]) -> None:
         def write_table(name: str, build: Callable[[], DataFrame]) -> None:
             table = uppercase_headers(rename_columns(build(), HEADER))
-            ordered = table.orderBy("STATEMENT_DATE", "MATCHING_STATUS", "REFERENCE")
+            # Sorting by origin last lets the rows of a heavy reference go to several tasks.
+            ordered = table.orderBy(*_WRITTEN_ORDER, F.spark_partition_id())
             path = f"{self.folder}/{name}"
             replace_dates(
                 ordered, path, "STATEMENT_DATE", dates, self.file_format, file_empty_dates=True
             )
 
         def write_details() -> None:
-            absent = materialize(absences(normalize(feeds)))
+            found = find_absences(feeds)
+            absent = found._replace(references=materialize(found.references))
             writes = (
                 partial(write_table, name, partial(detail_table, feeds, feed, source_names, absent))
                 for feed, name in DETAIL_TABLE.items()

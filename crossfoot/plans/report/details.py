@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from crossfoot.functions.dates import report_date
 from crossfoot.functions.text import or_empty
 from crossfoot.operators.columns import conform, pick_columns
-from crossfoot.plans.feeds.normalize import normalize, parse_feed, valid_rows, with_source_name
-from crossfoot.plans.report.remarks import absences, with_pair_remark, with_remarks
+from crossfoot.plans.feeds.normalize import parse_feed, valid_rows, with_source_name
+from crossfoot.plans.report.remarks import Absences, find_absences, with_pair_remark, with_remarks
 from crossfoot.plans.report.wording import DETAIL_LAYOUT
 from crossfoot.sources.feeds import FEEDS, Feeds
 
 
 def detail_table(
-    feeds: Feeds, name: str, source_names: DataFrame, absent: DataFrame | None = None
+    feeds: Feeds, name: str, source_names: DataFrame, absences: Absences | None = None
 ) -> DataFrame:
     """Every valid row of the named feed, exactly once.
 
     The layout's columns come first, null where the feed lacks them, and whatever else the feed
-    delivers follows in its own order. Pass ``absent`` to share one ``absences`` table among feeds.
+    delivers follows in its own order. Several tables can share their ``absences``.
     """
     spec = FEEDS[name]
     # The feed's columns that the report shows in worked form: their new name, and the value shown.
@@ -39,7 +39,7 @@ def detail_table(
     carry = {extra: spec.column_for(extra), **{new: old for old, new in alias.items()}}
 
     rows = valid_rows(parse_feed(feeds[name], spec, carry), [extra], list(alias.values()))
-    rows = with_remarks(rows, absences(normalize(feeds)) if absent is None else absent)
+    rows = with_remarks(rows, absences or find_absences(feeds))
     rows = with_source_name(rows, source_names)
     rows = rows.withColumn("date_text", or_empty(report_date("item_date")))
     if spec.pair_status:

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.dates import report_date
 from crossfoot.functions.text import or_empty, or_null
-from crossfoot.operators.ordering import running_sums
+from crossfoot.operators.ordering import number_rows
 from crossfoot.operators.skew import max_group_rows
-from crossfoot.plans.feeds.normalize import normalize, normalize_feed, parse_feed, valid_rows
-from crossfoot.plans.report.remarks import absences, with_remarks
+from crossfoot.plans.feeds.normalize import normalize_feed, parse_feed, valid_rows
+from crossfoot.plans.report.remarks import find_absences, with_remarks
 from crossfoot.sinks.files import replace_table
 from crossfoot.sources.feeds import LOYALTY, Feeds
-from crossfoot.workspace import materialize
 
 TABLE_NAME = "reconciled_transactions"
 
@@ -24,7 +23,7 @@ def reconciled_transactions(feeds: Feeds) -> DataFrame:
     """Every valid loyalty transaction with its explanation. A missing reference is null here."""
     parsed = parse_feed(feeds["loyalty"], LOYALTY, {"p_transactionid": LOYALTY.item_id})
     rows = valid_rows(parsed, unchanged=["p_transactionid"])
-    return with_remarks(rows, absences(normalize(feeds))).select(
+    return with_remarks(rows, find_absences(feeds)).select(
         "statement_date",
         or_null("reference").alias("reference"),
         "p_transactionid",
@@ -75,7 +74,7 @@ def count_pages(table: DataFrame, offset: int, limits: Sequence[int]) -> DataFra
     # A top-n ends in a single task, so only the first pages may take that shortcut.
     if reach <= max_group_rows(table.sparkSession):
         counts = counts.orderBy("reference").limit(reach)
-    numbered = running_sums(materialize(counts), [], ["reference"], {"position": F.lit(1)})
+    numbered = number_rows(counts, ["reference"], "position")
     return numbered.select(
         F.explode(F.lit(list(limits))).alias("page_limit"),
         F.expr("position - 1 AS row_no"),

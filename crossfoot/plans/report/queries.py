@@ -72,6 +72,11 @@ def three_way_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(remarks.explained_rows(read_feeds(spark, data_dir)))
 
 
+def missing_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open references of each statement that some feed lacks, with the lacking feeds named."""
+    return remarks.lacking_references(read_feeds(spark, data_dir))
+
+
 def remark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each remark and each action occurs."""
     return remarks.label_counts(read_feeds(spark, data_dir))

@@ -8,6 +8,7 @@ differ in amount. ``crossfoot.plans.breaks.audit`` tests that presumption.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,18 @@ from pyspark.sql import functions as F
 from crossfoot.functions.text import or_null
 from crossfoot.operators.columns import union_all
 from crossfoot.operators.rules import Rule, apply_rules
-from crossfoot.operators.skew import heavy_keys, join_lookup
-from crossfoot.plans.feeds.normalize import HAS_REFERENCE, MATCHED, UNMATCHED, normalize
+from crossfoot.operators.skew import HeavyKeys, join_lookup
+from crossfoot.plans.feeds.normalize import (
+    BATCH_KEY,
+    HAS_REFERENCE,
+    MATCHED,
+    UNMATCHED,
+    heavy_batches,
+    normalize,
+)
 from crossfoot.plans.report import wording
-from crossfoot.sources.feeds import Feeds
+from crossfoot.sources.feeds import FEEDS, Feeds
 
-BATCH_KEY = ("statement_date", "reference")
 COUNTERPART = {"loyalty": "partner", "partner": "loyalty"}
 
 _DEPENDS_ON_OTHER_FEEDS = f"{UNMATCHED} AND {HAS_REFERENCE}"
@@ -67,10 +74,11 @@ def with_pair_remark(rows: DataFrame, feed: str) -> DataFrame:
     return apply_rules(rows, ("two_way_remarks",), rules)
 
 
-def absences(rows: DataFrame) -> DataFrame:
-    """Given the rows of all feeds, list the open references that some feed lacks that day."""
+def lacking_references(feeds: Feeds) -> DataFrame:
+    """The open references that some feed lacks on a statement, with ``missing_from``."""
     return (
-        rows.where(HAS_REFERENCE)
+        normalize(feeds)
+        .where(HAS_REFERENCE)
         .groupBy(*BATCH_KEY)
         .agg(
             F.expr(f"bool_or({UNMATCHED}) AS is_open"),
@@ -81,25 +89,36 @@ def absences(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_remarks(rows: DataFrame, absent: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Explain every row exactly once, looking its reference up in ``absent`` where that matters.
+class Absences(NamedTuple):
+    """The ``lacking_references``, and which references have too many open rows for one task."""
+
+    references: DataFrame
+    heavy: HeavyKeys
+
+
+def find_absences(feeds: Feeds) -> Absences:
+    """Work out everything that explaining a row needs to know about the other feeds."""
+    references = lacking_references(feeds)
+    return Absences(references, heavy_batches(feeds, list(FEEDS), _DEPENDS_ON_OTHER_FEEDS))
 
-    Most rows are explained by their own status and are never shuffled; the blank reference, the
-    largest key of all, is among them. If ``rows`` is costly to compute, name the plain rows that
-    it comes from as ``sized_by``, and heavy references are looked for there.
+
+def with_remarks(rows: DataFrame, absences: Absences) -> DataFrame:
+    """Explain every row exactly once, looking its reference up only where that matters.
+
+    Most rows are explained by their own status and are never shuffled. The blank reference, often
+    the largest key of all, is among them.
     """
-    sample = rows if sized_by is None else sized_by
-    heavy = heavy_keys(sample.where(_DEPENDS_ON_OTHER_FEEDS), BATCH_KEY)
-    looked_up = join_lookup(rows.where(_DEPENDS_ON_OTHER_FEEDS), absent, BATCH_KEY, heavy=heavy)
     self_evident = rows.where(f"NOT ({_DEPENDS_ON_OTHER_FEEDS})")
+    looked_up = join_lookup(
+        rows.where(_DEPENDS_ON_OTHER_FEEDS), absences.references, BATCH_KEY, heavy=absences.heavy
+    )
     return explain(union_all([self_evident, looked_up])).drop("missing_from")
 
 
 def explained_rows(feeds: Feeds) -> DataFrame:
     """Every valid row of every feed with its remark and action."""
-    rows = normalize(feeds, "item_id")
-    shown = rows.select("feed", *BATCH_KEY, "item_id", "amount", "matching_status")
-    return with_remarks(shown, absences(rows))
+    shown = ("feed", *BATCH_KEY, "item_id", "amount", "matching_status")
+    return with_remarks(normalize(feeds, "item_id").select(*shown), find_absences(feeds))
 
 
 def label_counts(feeds: Feeds) -> DataFrame:

@@ -17,15 +17,15 @@ from crossfoot.functions.dates import report_date
 from crossfoot.functions.money import absolute_difference
 from crossfoot.functions.text import first_non_blank, or_empty, or_null
 from crossfoot.operators.columns import conform, union_all
-from crossfoot.operators.skew import heavy_keys, join_lookup
-from crossfoot.plans.feeds.normalize import normalize, normalize_feed, with_source_name
-from crossfoot.plans.report.remarks import (
+from crossfoot.operators.skew import HeavyKeys, with_pieces
+from crossfoot.plans.feeds.normalize import (
     BATCH_KEY,
-    absences,
-    explain,
-    missing_from,
-    with_remarks,
+    heavy_batches,
+    normalize,
+    normalize_feed,
+    with_source_name,
 )
+from crossfoot.plans.report.remarks import explain, find_absences, missing_from, with_remarks
 from crossfoot.plans.report.wording import PREFIX, SUMMARY_LAYOUT
 from crossfoot.sources.feeds import FEEDS, Feeds
 
@@ -40,6 +40,8 @@ TOTALS_KEY = (
     "source_name",
 )
 _ITEMIZED_FEEDS = ("loyalty", "partner")
+# Totals are ranked by their dates as printed, so the first of February precedes the last of January.
+_RANKED_TOTAL = "struct(date_text, carry_forward, source_name, row_count, amount)"
 
 
 def _rows_with_documents(feeds: Feeds) -> DataFrame:
@@ -61,32 +63,18 @@ def _totals(rows: DataFrame) -> DataFrame:
 def explained_totals(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     """Each feed's totals per reference and descriptive columns, with their remark and action."""
     rows = with_source_name(_rows_with_documents(feeds), source_names)
-    totals = with_remarks(_totals(rows), absences(rows), sized_by=rows)
+    totals = with_remarks(_totals(rows), find_absences(feeds))
     return totals.select(*TOTALS_KEY, "three_way_remarks", "action", "amount", "row_count")
 
 
 def _first_total(feed: str) -> Column:
-    """Aggregate: the one total of a feed that the classic summary shows.
+    """Aggregate: the one total of a feed that the classic summary shows."""
+    return F.expr(f"min(IF(feed = '{feed}', {_RANKED_TOTAL}, NULL))")
 
-    Dates are compared as printed, so the first of February comes before the last of January.
-    """
-    return F.expr(
-        "min(struct(date_text, carry_forward, source_name, row_count, amount))"
-        f" FILTER (WHERE feed = '{feed}')"
-    )
 
-
-def _explain_groups(groups: DataFrame, has_rows: Callable[[str], Column]) -> DataFrame:
-    """Give each ``SUMMARY_KEY`` the remark and action of the first feed that has rows in it."""
-    # Presence ignores the status. The window holds one row for each status of a reference.
-    same_batch = Window.partitionBy(*BATCH_KEY)
-    return explain(
-        groups.select(
-            "*",
-            F.coalesce(*(F.when(has_rows(feed), feed) for feed in FEEDS)).alias("feed"),
-            missing_from(lambda feed: F.bool_or(has_rows(feed)).over(same_batch)),
-        )
-    )
+def _leading_feed(has_rows: Callable[[str], Column]) -> Column:
+    """The first feed that has rows under a ``SUMMARY_KEY``, whose remark and action are shown."""
+    return F.coalesce(*(F.when(has_rows(feed), feed) for feed in FEEDS))
 
 
 def _with_differences(summary: DataFrame) -> DataFrame:
@@ -104,35 +92,57 @@ def classic_summary(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     ``doc_date`` has always been empty in this summary, and stays so.
     """
     rows = with_source_name(_rows_with_documents(feeds), source_names)
-    groups = (
-        # Without documents a reference has only a total per day, source and flag, however many rows
-        # it has, so one shuffle by reference can serve both this aggregate and the window after it.
-        _totals(rows.withColumn("doc_no", F.lit("")))
-        .repartition(*BATCH_KEY)
-        .groupBy(*SUMMARY_KEY)
-        .agg(*(_first_total(feed).alias(feed) for feed in FEEDS))
+    totals = _salted_totals(rows, heavy_batches(feeds, ["ledger"]))
+    # Two windows over one shuffle stand in for two outer joins and six presence tests.
+    same_batch = Window.partitionBy(*BATCH_KEY, "salt")
+    same_status = Window.partitionBy(*BATCH_KEY, "salt", "matching_status")
+    is_first_of_feed = f"{_RANKED_TOTAL} = coalesce(loyalty, partner) AND salt = 0"
+    shown = (
+        totals.select("*", missing_from(lambda f: F.expr(f"bool_or(feed = '{f}')").over(same_batch)))
+        .withColumns({feed: _first_total(feed).over(same_status) for feed in FEEDS})
+        .where(F.col("feed") == _leading_feed(F.isnotnull))
+        .where(f"IF(feed = 'ledger', amount IS NOT NULL, {is_first_of_feed})")
     )
     # The partner has the last word on a text that is blank everywhere: empty if present, else null.
     blank = F.when(F.isnotnull("partner"), "")
-    shown = _explain_groups(groups, F.isnotnull).select(
-        *SUMMARY_KEY,
-        F.isnull("ledger").alias("unposted"),
-        *(F.col(f"{feed}.row_count").alias(f"{PREFIX[feed]}_count") for feed in _ITEMIZED_FEEDS),
-        *(F.col(f"{feed}.amount").alias(f"{PREFIX[feed]}_amount") for feed in _ITEMIZED_FEEDS),
-        first_non_blank("loyalty.carry_forward", "partner.carry_forward").alias("other_carry"),
-        *(first_non_blank(name, blank).alias(name) for name in ("three_way_remarks", "action")),
+    carries = ("carry_forward", "loyalty.carry_forward", "partner.carry_forward")
+    summary = explain(shown).withColumns(
+        {
+            "doc_no": F.expr("IF(feed = 'ledger', doc_no, NULL)"),
+            "carry_forward": first_non_blank(*carries),
+            "sap_count": F.expr("IF(feed = 'ledger', row_count, NULL)"),
+            "sap_amount": F.expr("IF(feed = 'ledger', amount, NULL)"),
+            "alp_count": F.col("loyalty.row_count"),
+            "alp_amount": F.col("loyalty.amount"),
+            "capillary_count": F.col("partner.row_count"),
+            "capillary_amount": F.col("partner.amount"),
+            "three_way_remarks": first_non_blank("three_way_remarks", blank),
+            "action": first_non_blank("action", blank),
+        }
     )
+    return conform(_with_differences(summary), SUMMARY_LAYOUT)
 
-    ledger = rows.where("feed = 'ledger'")
-    posted = _totals(ledger).selectExpr(
-        *SUMMARY_KEY, "doc_no", "carry_forward", "row_count AS sap_count", "amount AS sap_amount"
-    )
-    summary = (
-        join_lookup(posted, shown, SUMMARY_KEY, "right", heavy_keys(ledger, SUMMARY_KEY))
-        .where("doc_no IS NOT NULL OR unposted")
-        .withColumn("carry_forward", first_non_blank("carry_forward", "other_carry"))
+
+def _salted_totals(rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """The totals, with the ledger documents of a heavy reference dealt out over several ``salt``s.
+
+    Only documents make totals numerous. The few others go to every salt, and so does a marker
+    without an amount for each ledger status, so that every salt sees the whole picture.
+    """
+    if not heavy:
+        return _totals(rows).withColumn("salt", F.lit(0))
+    markers = (
+        with_pieces(rows.where("feed = 'ledger'"), BATCH_KEY, heavy)
+        .where("_pieces > 1")
+        .select("feed", *SUMMARY_KEY, "_pieces")
+        .distinct()
     )
-    return conform(_with_differences(summary), SUMMARY_LAYOUT)
+    salts = """
+        IF(feed = 'ledger' AND amount IS NOT NULL,
+           array(pmod(xxhash64(doc_no), _pieces)), sequence(0, _pieces - 1))
+    """
+    totals = with_pieces(_totals(rows), BATCH_KEY, heavy)
+    return union_all([totals, markers]).withColumn("salt", F.explode(F.expr(salts)))
 
 
 def contributions(rows: DataFrame) -> DataFrame:
@@ -164,7 +174,19 @@ def add_up(lines: DataFrame) -> DataFrame:
 
 def finish_lines(lines: DataFrame) -> DataFrame:
     """Add differences, remark and action to added-up lines that cover whole statement dates."""
-    explained = _explain_groups(lines, lambda feed: F.isnotnull(f"{PREFIX[feed]}_count"))
+    # Presence ignores the status. The window holds one line for each status of a reference.
+    same_batch = Window.partitionBy(*BATCH_KEY)
+
+    def has_rows(feed: str) -> Column:
+        return F.isnotnull(f"{PREFIX[feed]}_count")
+
+    explained = explain(
+        lines.select(
+            "*",
+            _leading_feed(has_rows).alias("feed"),
+            missing_from(lambda feed: F.bool_or(has_rows(feed)).over(same_batch)),
+        )
+    )
     return _with_differences(explained).withColumns(
         {
             "doc_date": report_date("doc_day"),

@@ -41,14 +41,21 @@ def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 
 
 def replace_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", catalog_name: str | None = None
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    catalog_name: str | None = None,
 ) -> None:
     """Write a table. A path that holds anything but an earlier table is refused, not cleared."""
     spark = rows.sparkSession
-    table_files = folders.count(spark, path, "{part-*,_*}")
+    data = f"{partition_by}=*" if partition_by else "part-*"
+    table_files = folders.count(spark, path, f"{{{data},_*}}")
     if folders.is_file(spark, path) or folders.count(spark, path, "*") > table_files:
         raise FileExistsError(f"{path} holds something other than an earlier output")
     writer = _writer(rows, file_format).option("path", path)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
     if catalog_name:
         writer.saveAsTable(catalog_name)
     else:

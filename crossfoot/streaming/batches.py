@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,18 +30,16 @@ def start_batches(
     )
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several outputs are made from them, and no longer."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where an appended table keeps one batch."""
+    return f"{path}/batch={batch_id}"
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
+) -> None:
     """Add a batch to a table in a folder of its own, which a replay replaces instead of doubling."""
-    replace_table(rows, f"{path}/batch={batch_id}")
+    replace_table(rows, batch_folder(path, batch_id), partition_by=partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crossfoot.functions.dates import week_start
 from crossfoot.functions.money import MONEY
 from crossfoot.functions.text import is_usable_id
 from crossfoot.plans.feeds.normalize import normalize_feed
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
-from crossfoot.streaming.batches import append_batch, read_batches, start_batches
+from crossfoot.streaming.batches import append_batch, batch_folder, read_batches, start_batches
 
 _SEEN_SCHEMA = f"""
-    item_date date, item_time timestamp_ntz, item_id string, amount {MONEY}, paymentcode string
+    item_time timestamp_ntz, item_id string, amount {MONEY}, paymentcode string, week date
 """
 _TOTALS_SCHEMA = """
     hour_start timestamp_ntz, paymentcode string, transaction_count bigint, amount decimal(38, 4)
@@ -30,25 +31,25 @@ def _totals(spark: SparkSession, output_dir: str) -> MergedTable:
 
 def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Follow the loyalty stream. Each batch logs its unseen transactions and adds them up."""
+    week = week_start("item_date")
     transactions = (
         normalize_feed(feeds, "loyalty", "item_id", "paymentcode")
         .where("item_time IS NOT NULL")
         .where(is_usable_id("item_id"))
-        .select("item_date", "item_time", "item_id", "amount", "paymentcode")
+        .select("item_time", "item_id", "amount", "paymentcode", week.alias("week"))
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, f"{output_dir}/seen"
         unseen = batch.distinct()
         if batch_id:
-            days = [day for (day,) in batch.select("item_date").distinct().collect()]
+            weeks = [row.week for row in batch.select("week").distinct().collect()]
             earlier = read_batches(spark, log, _SEEN_SCHEMA).where(f"batch < {batch_id}")
-            same_days = earlier.where(F.col("item_date").isin(days))
-            unseen = unseen.join(same_days, batch.columns, "left_anti")
-        # Sorted by day, the log lets later batches skip the row groups of all other days.
-        append_batch(unseen.sortWithinPartitions("item_date"), log, batch_id)
+            same_weeks = earlier.where(F.col("week").isin(weeks))
+            unseen = unseen.join(same_weeks, batch.columns, "left_anti")
+        append_batch(unseen, log, batch_id, partition_by="week")
 
-        logged = read_batches(spark, log, _SEEN_SCHEMA).where(f"batch = {batch_id}")
+        logged = spark.read.schema(_SEEN_SCHEMA).parquet(batch_folder(log, batch_id))
         additions = logged.selectExpr(
             f"{_HOUR_START} AS hour_start", "paymentcode", "1L AS transaction_count", "amount"
         )

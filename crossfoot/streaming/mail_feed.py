@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.plans.mail.settlements import COLUMNS, settlement_chunks, settlement_rows
 from crossfoot.sources.attachments import unreadable_files
 from crossfoot.sources.tables import spread
-from crossfoot.streaming.batches import append_batch, cached, read_batches, start_batches
-from crossfoot.workspace import run_together
+from crossfoot.streaming.batches import append_batch, read_batches, start_batches
 
 _SCHEMA = f"""
     message_seq bigint, part_idx int, member_idx int, row_idx bigint,
@@ -26,14 +23,15 @@ def start(messages: DataFrame, output_dir: str, interval: str | None = None) ->
     """Follow a stream of messages. An unreadable attachment is quarantined and stops nothing."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(settlement_chunks(spread(batch, "message_seq"))) as chunks:
-            run_together(
-                batch.sparkSession,
-                partial(append_batch, settlement_rows(chunks), f"{output_dir}/rows", batch_id),
-                partial(append_batch, unreadable_files(chunks), f"{output_dir}/quarantine", batch_id),
-            )
-
-    return start_batches(messages.select("message_seq", "raw_message"), ingest, output_dir, interval)
+        chunks = settlement_chunks(spread(batch, "message_seq")).persist()
+        try:
+            append_batch(settlement_rows(chunks), f"{output_dir}/rows", batch_id)
+            append_batch(unreadable_files(chunks), f"{output_dir}/quarantine", batch_id)
+        finally:
+            chunks.unpersist()
+
+    messages = messages.select("message_seq", "raw_message")
+    return start_batches(messages, ingest, output_dir, interval)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

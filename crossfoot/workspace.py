@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            temporary = tempfile.TemporaryDirectory(prefix="crossfoot-", ignore_cleanup_errors=True)
-            atexit.register(temporary.cleanup)
-            folder = temporary.name
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and posixpath.normpath(urlparse(named).path) not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        temporary = tempfile.TemporaryDirectory(prefix="crossfoot-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
