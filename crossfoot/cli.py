@@ -135,8 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--on-error", choices=("skip", "fail"), default="skip")
 
     options = command(stream)
-    options.add_argument("job", choices=("mail-feed", "latest-mail", "summary", "billing", "hourly"))
-    options.add_argument("--interval", help="keep running, with a batch every so often: '5 minutes'")
+    jobs = ("mail-feed", "latest-mail", "summary", "billing", "hourly")
+    options.add_argument("job", choices=jobs)
+    options.add_argument("--interval", help="keep running, with a batch every, say, '5 minutes'")
     options.add_argument("--max-bytes-per-batch", type=int)
     return parser
 

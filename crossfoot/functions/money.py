@@ -11,9 +11,12 @@ MONEY = "decimal(18,4)"
 MONEY_LIMIT = 10**14
 UNITS_PER_ONE = 10_000
 
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
+_DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"\A *[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *\z"
 # Nothing at all, and numbers that come to zero but whose exponent a decimal cast cannot take.
-_ZERO = r"\A(?: *[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|(?:\d++\.?\d*+|\.\d++)[eE]-0*[1-9]\d{4,}) *)?\z"
+_ZERO_TIMES_ANY_POWER = r"(?:0++\.?0*+|\.0++)[eE][+-]?\d+"
+_VANISHING = rf"{_DIGITS}[eE]-0*[1-9]\d{{4,}}"
+_ZERO = rf"\A(?: *[+-]?(?:{_ZERO_TIMES_ANY_POWER}|{_VANISHING}) *)?\z"
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -26,7 +26,8 @@ COMPARISONS_PER_ROW = 64
 _PROBES = [
     (growth, segment, shift)
     for growth in range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    for segment, shift in [(0, 0), (2, growth), *((1, s) for s in (-1, 0, 1) if abs(growth - s) <= 1)]
+    for segment, shift in [(0, 0), (1, -1), (1, 0), (1, 1), (2, growth)]
+    if segment != 1 or abs(growth - shift) <= 1
 ]
 _SEGMENTS = [(0, segment, 0) for segment in range(3)]
 

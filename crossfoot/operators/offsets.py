@@ -145,7 +145,8 @@ def _first_choices(entries: DataFrame, keys: Sequence[str], tolerance: Decimal)
         )
         return F.when(F.col("amount") > 0, negative).otherwise(positive)
 
-    scored = "transform(neighbours, n -> struct(abs(n.amount + amount) AS residual, n.name, n.amount))"
+    rank = "struct(abs(n.amount + amount) AS residual, n.name, n.amount)"
+    scored = f"transform(neighbours, n -> {rank})"
     return (
         levels.withColumn("neighbours", F.array_distinct(F.array(nearest(F.asc), nearest(F.desc))))
         .where("band = own_band")

@@ -34,7 +34,8 @@ def fit_scorecard(
         .groupBy(*categories, F.expr(f"DOUBLE({label}) AS label"))
         .agg(F.count("*").alias("weight"))
     )
-    total, positive = (n or 0 for n in cells.selectExpr("sum(weight)", "sum(weight * label)").first())
+    sums = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
+    total, positive = (number or 0 for number in sums)
     if positive in (0, total):
         return lambda rows: rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
 

@@ -1,4 +1,4 @@
-"""Auditing the upstream matcher: do its statuses agree with the amounts, and are its items carried?"""
+"""Auditing the upstream matcher: do its statuses fit the amounts, and are open items carried?"""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.text import is_usable_id
-from crossfoot.plans.feeds.normalize import HAS_REFERENCE, MATCHED, UNMATCHED, normalize
+from crossfoot.plans.feeds.normalize import BATCH_KEY, HAS_REFERENCE, MATCHED, UNMATCHED, normalize
 from crossfoot.sources.feeds import FEEDS, Feeds
 
 # A difference up to this amount is put down to rounding.
@@ -24,7 +24,7 @@ def daily_positions(rows: DataFrame, *measures: Column) -> DataFrame:
     amounts = ", ".join(f"coalesce({feed}_amount, 0)" for feed in FEEDS)
     return (
         rows.where(HAS_REFERENCE)
-        .groupBy("statement_date", "reference")
+        .groupBy(*BATCH_KEY)
         .agg(
             *(F.expr(f"sum(IF(feed = '{feed}', amount, NULL)) AS {feed}_amount") for feed in FEEDS),
             F.expr(f"bool_or({UNMATCHED}) AS is_open"),
@@ -52,7 +52,7 @@ def match_audit(feeds: Feeds, tolerance: Decimal = ROUNDING_TOLERANCE) -> DataFr
     """
     return (
         daily_positions(normalize(feeds))
-        .selectExpr("statement_date", "reference", *amounts, "gap", verdict, "is_open", "all_matched")
+        .selectExpr(*BATCH_KEY, *amounts, "gap", verdict, "is_open", "all_matched")
         .selectExpr("*", disputed)
     )
 

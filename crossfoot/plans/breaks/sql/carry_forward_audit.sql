@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT feed, item_id, reference, statement_date, sum(amount)::DOUBLE AS amount,
-           bool_or(matching_status = 'UNMATCHED') AS is_open, bool_or(carry_forward = 'Y') AS carried
+           bool_or(matching_status = 'UNMATCHED') AS is_open,
+           bool_or(carry_forward = 'Y') AS carried
     FROM ($valid_rows)
     WHERE trim(item_id, '0') <> ''
     GROUP BY ALL
@@ -14,4 +15,5 @@ SELECT feed, item_id, reference, statement_date, finding, amount
 FROM expectations
 ANTI JOIN (SELECT feed, item_id, reference, statement_date AS due FROM items)
     USING (feed, item_id, reference, due)
-WHERE due BETWEEN (SELECT min(statement_date) FROM items) AND (SELECT max(statement_date) FROM items)
+WHERE due >= (SELECT min(statement_date) FROM items)
+    AND due <= (SELECT max(statement_date) FROM items)

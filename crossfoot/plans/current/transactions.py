@@ -77,10 +77,11 @@ def _stated(feeds: Feeds) -> DataFrame:
 def _latest_stated(versions: DataFrame) -> DataFrame:
     # A minimum and a set come out the same in any order, and however often a row is added.
     age = "-unix_date(array_max(statement_dates)) AS age"
+    tie_breakers = "matching_status, reference, amount, paymentcode"
     return (
         versions.groupBy("transaction_id")
         .agg(
-            F.expr(f"min(struct({age}, matching_status, reference, amount, paymentcode)) AS latest"),
+            F.expr(f"min(struct({age}, {tie_breakers})) AS latest"),
             F.expr("array_distinct(flatten(collect_set(statement_dates))) AS statement_dates"),
         )
         .select("transaction_id", "latest.*", "statement_dates")

@@ -18,7 +18,7 @@ _KEY_NAMES = ("reference", "outlet_code")
 
 
 def gap_quantiles(feeds: Feeds, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
-    """Percentiles of each month's open gaps. Each is a real gap, off by 1 in 10,000 ranks at most."""
+    """Percentiles of each month's open gaps: real gaps, within a ten-thousandth of the ranks."""
     estimates = F.percentile_approx(F.col("gap").cast("double"), [pct / 100 for pct in percents])
     return (
         daily_positions(normalize(feeds))
@@ -38,7 +38,8 @@ def dominant_keys(feeds: Feeds, share: float = 0.01) -> DataFrame:
     between the two bounds keeps both promises.
     """
     cut, tracked = 0.75 * share, math.ceil(20 / share)
-    top = ", ".join(f"'{key}', approx_top_k_estimate({key}, {math.ceil(2 / share)})" for key in _KEY_NAMES)
+    listed = math.ceil(2 / share)
+    top = ", ".join(f"'{key}', approx_top_k_estimate({key}, {listed})" for key in _KEY_NAMES)
     return (
         normalize(feeds, "outlet_code")
         .select("feed", *_KEY_NAMES, merge_lane())

@@ -12,7 +12,7 @@ from crossfoot.workspace import fresh_folder
 def approx_distinct_references(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per feed and day, and estimate the distinct references per week and overall."""
+    """Store a sketch per feed and day, and estimate the distinct references by week and overall."""
     sketches = references.DailySketches(spark, output_dir or fresh_folder(spark, "sketches"))
     sketches.load(read_feeds(spark, data_dir))
     return sketches.by_week()

@@ -39,10 +39,11 @@ class DailySketches:
 
     def load(self, feeds: Feeds) -> None:
         """Sketch whole statements, replacing any earlier sketches of the same feed and date."""
+        key = ("feed", "statement_date")
         sketches = (
             normalize(feeds)
             .where(HAS_REFERENCE)
-            .groupBy("feed", "statement_date")
+            .groupBy(*key)
             .agg(
                 F.count("*").alias("row_count"),
                 F.hll_sketch_agg("reference", COUNT_SKETCH_BITS).alias("sketch"),
@@ -50,7 +51,7 @@ class DailySketches:
             )
         )
         latest = [F.max_by(name, "load_no").alias(name) for name in sketches.columns[2:]]
-        self._table.merge(sketches, lambda both: both.groupBy("feed", "statement_date").agg(*latest))
+        self._table.merge(sketches, lambda both: both.groupBy(*key).agg(*latest))
 
     def between(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows and estimated references from one day to another, per feed and for ``all``."""
@@ -94,7 +95,7 @@ def monthly_overlap(feeds: Feeds) -> DataFrame:
     return (
         normalize(feeds)
         .where(HAS_REFERENCE)
-        .select("feed", "reference", F.trunc("statement_date", "month").alias("month"), merge_lane())
+        .select("*", F.trunc("statement_date", "month").alias("month"), merge_lane())
         .groupBy("month", "lane")
         .agg(*map(sketch, FEEDS))
         .groupBy("month")
@@ -110,7 +111,7 @@ def screen_unposted(feeds: Feeds, max_broadcast_words: int = MAX_BROADCAST_WORDS
     """Loyalty references that a Bloom filter of the ledger's does not know.
 
     Such a filter never forgets a member, so every alarm is real, while a few are missed. It is kept
-    as a table of 64-bit words, each reference setting its bits in just one, and so can have any size.
+    as a table of 64-bit words, each reference setting its bits in just one, so any size will do.
     """
     words = feeds["ledger"].count() // FILTER_ROWS_PER_WORD + 1024
     word = f"pmod(xxhash64(reference), {words}) AS word"

@@ -113,7 +113,7 @@ def require_valid(feeds: Feeds) -> None:
     parsed = union_all(parse_feed(raw, FEEDS[name], {}) for name, raw in feeds.items())
     if row := parsed.where(INVALID).first():
         fault = f"amount {row.amount_text!r}" if row.bad_amount else f"date {row.date_text!r}"
-        raise InvalidRowError(f"feed '{row.feed}' has the malformed {fault} on {row.statement_date}")
+        raise InvalidRowError(f"feed '{row.feed}' has a malformed {fault} on {row.statement_date}")
 
 
 def common_layout(feeds: Feeds, source_names: DataFrame, strict: bool = False) -> DataFrame:

@@ -121,7 +121,8 @@ def conflicting_statuses(feeds: Feeds) -> DataFrame:
     listed = (
         F.expr(
             f"IF(bool_or(in_{name}), array_join(sort_array("
-            f"collect_list(matching_status) FILTER (WHERE in_{name})), '|'), NULL) AS {name}_statuses"
+            f"collect_list(matching_status) FILTER (WHERE in_{name})), '|'), NULL)"
+            f" AS {name}_statuses"
         )
         for name in FEEDS
     )

@@ -22,7 +22,7 @@ SCHEMA = """
 
 
 def parse_with_evidence(feeds: Feeds) -> DataFrame:
-    """Parse all rows, and give the invalid ones everything that was delivered as ``raw_columns``."""
+    """Parse all rows, and give the invalid ones all that was delivered as ``raw_columns``."""
     parsed = []
     for name, raw in feeds.items():
         spec = FEEDS[name]

@@ -79,17 +79,17 @@ def delivery_gaps(messages: DataFrame, searches: DataFrame) -> DataFrame:
     first_day, last_day = (
         F.lit(end).cast("date") for end in messages.agg(F.min(day), F.max(day)).first()
     )
-    served = (
-        match_searches(messages, searches)
-        .where(attachment_count("raw_message") > 0)
-        .select("search_id", day)
-    )
+    # This is not a filter, which Spark would push below the search and so open every message.
+    has_file = (attachment_count("raw_message") > 0).alias("has_file")
+    hits = match_searches(messages, searches).select("search_id", day, has_file)
     # A notional delivery just after the period closes the last gap, even of a search never served.
-    closing = searches.select("search_id", F.date_add(last_day, 1).alias("day"))
+    closing = searches.select("search_id", F.date_add(last_day, 1), F.lit(True))
     previous_day = F.lag("day").over(Window.partitionBy("search_id").orderBy("day"))
     return (
-        served.unionByName(closing)
-        .distinct()
+        hits.union(closing)
+        .groupBy("search_id", "day")
+        .agg(F.bool_or("has_file").alias("served"))
+        .where("served")
         .select(
             "search_id",
             F.coalesce(F.date_add(previous_day, 1), first_day).alias("gap_start"),

@@ -162,7 +162,8 @@ def load_settlement_csv(
     output_dir = output_dir or fresh_folder(spark, "settlements")
     chunks = settlements.settlement_chunks(read_messages(spark, data_dir))
     settlements.export_csv(settlements.settlement_rows(chunks), f"{output_dir}/csv")
-    return with_doubles(settlements.load_csv(spark, f"{output_dir}/csv", f"{output_dir}/quarantine"))
+    loaded = settlements.load_csv(spark, f"{output_dir}/csv", f"{output_dir}/quarantine")
+    return with_doubles(loaded)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

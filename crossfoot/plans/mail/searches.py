@@ -76,7 +76,9 @@ def match_searches(
     return hits.withColumn("exact_case", subject.contains(text))
 
 
-def _by_anchor(messages: DataFrame, subject: Column, searches: DataFrame, text: Column) -> DataFrame:
+def _by_anchor(
+    messages: DataFrame, subject: Column, searches: DataFrame, text: Column
+) -> DataFrame:
     """Join a long list of searches to the subjects in which their opening characters occur."""
     anchored = searches.withColumn("_anchor", F.substring(text, 1, _ANCHOR_LENGTH))
     lengths = [length for (length,) in anchored.select(F.length("_anchor")).distinct().collect()]
@@ -120,7 +122,7 @@ def selected_messages(messages: DataFrame, hits: DataFrame) -> DataFrame:
         return messages.join(taken.groupBy("message_seq").agg(takers), "message_seq")
 
     # Reading the headers again costs far less than shuffling the messages for a join. If only
-    # newest messages are wanted, their numbers even reach the scan, which skips most of the mailbox.
+    # newest messages are wanted, their numbers even reach the scan, which skips most of the rest.
     if any(search.takes_all for search in listed):
         messages = with_headers(messages)
     else:

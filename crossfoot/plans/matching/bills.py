@@ -18,7 +18,7 @@ _ROW_ORDER = ("item_id", "reference", "outlet_code", "item_date")
 
 
 def match_by_id(feeds: Feeds) -> DataFrame:
-    """Compare both sides per statement and id, counting the pairwise statuses that contradict it."""
+    """Compare both sides per statement and id, counting the pairwise statuses that disagree."""
     outcome = """
         CASE
             WHEN partner_count = 0 THEN 'loyalty_only'
@@ -84,7 +84,7 @@ def match_in_passes(feeds: Feeds) -> DataFrame:
 
 
 def _with_mates(rows: DataFrame) -> DataFrame:
-    """Within each group, give the k-th row of a side the id of the other side's k-th as ``mate``."""
+    """Within each group, give a side's k-th row the id of the other side's k-th as ``mate``."""
     group = ("statement_date", "amount", "shared")
     counts = {side: F.expr(f"INT(feed = '{side}')") for side in SIDES}
     queued = running_sums(rows, group, _ROW_ORDER, counts).selectExpr(
@@ -96,7 +96,7 @@ def _with_mates(rows: DataFrame) -> DataFrame:
 
 
 def suggest_references(feeds: Feeds) -> DataFrame:
-    """For each row without a reference, the one that the other side gives its id, if unambiguous."""
+    """For each row without a reference, the one that the other side gives its id, if only one."""
     rows = normalize(feeds, "item_id", only=SIDES)
     offered = (
         rows.where(HAS_REFERENCE)

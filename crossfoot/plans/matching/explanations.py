@@ -1,4 +1,4 @@
-"""Likely explanations for breaks: a typing error, a lost reference, or a bill in the wrong batch."""
+"""Likely explanations for breaks: a typing error, a lost reference, a bill in the wrong batch."""
 
 from __future__ import annotations
 

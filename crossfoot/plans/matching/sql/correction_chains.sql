@@ -8,7 +8,8 @@ parents AS (
 descent(doc_no, root_doc_no, depth) AS (
     SELECT doc_no, doc_no, 0 FROM documents ANTI JOIN parents USING (doc_no)
     UNION ALL
-    SELECT parents.doc_no, root_doc_no, depth + 1 FROM descent JOIN parents ON parent = descent.doc_no
+    SELECT parents.doc_no, root_doc_no, depth + 1
+    FROM descent JOIN parents ON parent = descent.doc_no
 )
 SELECT doc_no, root_doc_no, depth, doc_no NOT IN (SELECT parent FROM parents) AS is_final
 FROM documents LEFT JOIN descent USING (doc_no)

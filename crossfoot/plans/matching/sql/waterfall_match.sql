@@ -1,7 +1,8 @@
 WITH left_0 AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, feed, statement_date, amount, item_id, reference,
            outlet_code, item_date,
-           row_number() OVER (ORDER BY item_id, reference, outlet_code, item_date NULLS FIRST) AS place
+           row_number() OVER (
+               ORDER BY item_id, reference, outlet_code, item_date NULLS FIRST) AS place
     FROM ($valid_rows)
     WHERE feed <> 'ledger'
 ),

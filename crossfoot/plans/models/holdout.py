@@ -9,6 +9,6 @@ SCORED_DAYS = 14
 
 
 def with_days_ago(rows: DataFrame) -> DataFrame:
-    """Add how many days before the latest one each row's statement lies. Reads ``rows`` once now."""
+    """Add how many days before the latest each row's statement lies. Reads ``rows`` once now."""
     (latest,) = rows.agg(F.max("statement_date")).first()
     return rows.withColumn("days_ago", F.datediff(F.lit(latest), "statement_date"))

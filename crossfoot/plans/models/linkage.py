@@ -94,7 +94,8 @@ def _best_candidates(bills: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy("profile", "truth", "candidate", F.expr("card_tail = '' AS no_card"))
         .agg(*(F.expr(sql).alias(name) for name, sql in evidence.items()))
     )
-    features = {name: name for name in evidence} | {"mix": f"concat(no_card, {', '.join(evidence)})"}
+    features = {name: name for name in evidence}
+    features["mix"] = f"concat(no_card, {', '.join(evidence)})"
     score = fit_scorecard(candidates.where("truth IS NOT NULL"), features, "candidate = truth")
     return (
         score(candidates.where("truth IS NULL"))

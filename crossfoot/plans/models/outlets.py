@@ -43,7 +43,8 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
         ((F.sum("transactions") + 1) / (usual_day + 1)).alias("tide")
     )
     # The square root of a chance count varies by 0.5. Sales come in batches, which fail together.
-    least_spread = {"transactions": 0.75, "turnover": usual_ticket**0.5, "refunds": 0.5, "breaks": 1.5}
+    least_spread = {"transactions": 0.75, "refunds": 0.5, "breaks": 1.5}
+    least_spread["turnover"] = usual_ticket**0.5
     strays = F.greatest(*(_straying(name, least_spread[name]) for name in MEASURES))
     scored = (
         _with_silent_days(days)

@@ -22,6 +22,7 @@ from crossfoot.workspace import materialize
 
 CLEARING_DAYS = 3
 
+_TERMINAL_CODES = ("paymentcode", "statuscode", "code")
 # Only what is known before reconciliation: no status of the transaction itself is among these.
 _TRANSACTION_FEATURES = {
     "payment": "paymentcode",
@@ -36,7 +37,8 @@ _TRANSACTION_FEATURES = {
 def _agreement(one: str, other: str) -> str:
     difference = f"abs({one}_amount - {other}_amount)"
     return f"""
-        CASE WHEN {difference} = 0 THEN 'equal' WHEN {difference} <= {ROUNDING_TOLERANCE} THEN 'near'
+        CASE WHEN {difference} = 0 THEN 'equal'
+        WHEN {difference} <= {ROUNDING_TOLERANCE} THEN 'near'
         WHEN {difference} > 0 THEN 'far' WHEN {other}_amount IS NULL THEN 'absent' ELSE 'alone' END
     """
 
@@ -53,7 +55,7 @@ _BREAK_FEATURES = {
 def unmatched_risk(feeds: Feeds) -> DataFrame:
     """The chance that each first delivery of the last two weeks ends up unmatched."""
     examples = materialize(
-        normalize_feed(feeds, "loyalty", "item_id", "outlet_code", "paymentcode", "statuscode", "code")
+        normalize_feed(feeds, "loyalty", "item_id", "outlet_code", *_TERMINAL_CODES)
         .where(f"{FIRST_DELIVERY} AND ({MATCHED} OR {UNMATCHED})")
         .selectExpr("*", f"{UNMATCHED} AS unmatched")
         .drop("feed", "matching_status", "carry_forward", "source_id", "feed_file_name")
@@ -97,7 +99,8 @@ def clearance_chance(feeds: Feeds) -> DataFrame:
         .rangeBetween(1, CLEARING_DAYS)
     )
     positions = with_days_ago(materialize(daily_positions(normalize(feeds))))
-    breaks = with_age(positions.withColumn("cleared", F.count_if("all_matched").over(coming_days) > 0))
+    cleared = F.count_if("all_matched").over(coming_days) > 0
+    breaks = with_age(positions.withColumn("cleared", cleared))
     # An outcome takes days to show, and those days too must lie before the first scored one.
     settled = breaks.where(f"days_ago >= {SCORED_DAYS + CLEARING_DAYS}")
     score = fit_scorecard(settled, _BREAK_FEATURES, "cleared")

@@ -45,7 +45,8 @@ def volume_forecast(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     whole = _all_days(*series)
 
     def mean(value: str, window: WindowSpec = whole) -> Column:
-        return F.try_divide(F.expr(f"sum(weight * {value})").over(window), F.sum("weight").over(window))
+        weighted = F.expr(f"sum(weight * {value})")
+        return F.try_divide(weighted.over(window), F.sum("weight").over(window))
 
     usual = mean("actual_count", _all_days(*series, F.expr("pmod(day, 7)")))
     slope = F.try_divide(mean("offset * adjusted"), mean("offset * offset"))

@@ -136,7 +136,8 @@ class Report:
         if folders.count(self.spark, self.folder, name):
             table = self.table(name)
         else:
-            schema = f"STATEMENT_DATE date, MATCHING_STATUS string, REFERENCE string, {amount} string"
+            texts = f"MATCHING_STATUS string, REFERENCE string, {amount} string"
+            schema = f"STATEMENT_DATE date, {texts}"
             table = self.spark.createDataFrame([], schema)
         return (
             table.selectExpr(

@@ -33,6 +33,11 @@ COUNTERPART = {"loyalty": "partner", "partner": "loyalty"}
 _DEPENDS_ON_OTHER_FEEDS = f"{UNMATCHED} AND {HAS_REFERENCE}"
 
 
+def has_rows_of(feed: str) -> Column:
+    """Aggregate: whether any of the rows comes from the feed."""
+    return F.expr(f"bool_or(feed = '{feed}')")
+
+
 def missing_from(is_present: Callable[[str], Column]) -> Column:
     """Name the feeds that lack a reference, or give null if none does."""
     lacking = (F.when(~is_present(feed), name) for feed, name in wording.LONG_NAME.items())
@@ -82,7 +87,7 @@ def lacking_references(feeds: Feeds) -> DataFrame:
         .groupBy(*BATCH_KEY)
         .agg(
             F.expr(f"bool_or({UNMATCHED}) AS is_open"),
-            missing_from(lambda feed: F.expr(f"bool_or(feed = '{feed}')")),
+            missing_from(has_rows_of),
         )
         .where("is_open AND missing_from IS NOT NULL")
         .drop("is_open")
@@ -128,7 +133,7 @@ def label_counts(feeds: Feeds) -> DataFrame:
         normalize(feeds)
         .groupBy(*BATCH_KEY, "feed", "matching_status")
         .count()
-        .select("*", missing_from(lambda f: F.expr(f"bool_or(feed = '{f}')").over(same_batch)))
+        .select("*", missing_from(lambda feed: has_rows_of(feed).over(same_batch)))
     )
     most_frequent_first = Window.partitionBy("statement_date", "feed", "kind").orderBy(
         F.desc("row_count"), "label"

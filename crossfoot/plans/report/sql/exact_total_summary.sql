@@ -4,7 +4,8 @@ SELECT statement_date, reference,
        strftime(min(item_date) FILTER (feed = 'ledger'), '%d-%m-%Y') AS doc_date,
        min(nullif(carry_forward, '')) AS carry_forward, matching_status,
        (sum((feed_file_name IS NOT NULL)::INT) FILTER (feed = 'loyalty'))::BIGINT AS alp_count,
-       (sum((feed_file_name IS NOT NULL)::INT) FILTER (feed = 'partner'))::BIGINT AS capillary_count,
+       (sum((feed_file_name IS NOT NULL)::INT) FILTER (feed = 'partner'))::BIGINT
+           AS capillary_count,
        (sum((feed_file_name IS NOT NULL)::INT) FILTER (feed = 'ledger'))::BIGINT AS sap_count,
        sum(amount) FILTER (feed = 'loyalty') AS alp_amount,
        sum(amount) FILTER (feed = 'partner') AS capillary_amount,

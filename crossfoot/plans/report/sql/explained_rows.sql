@@ -1,7 +1,8 @@
 -- The valid rows with their printed date, remark and action.
 SELECT *, coalesce(strftime(item_date, '%d-%m-%Y'), '') AS date_text,
     CASE
-        WHEN matching_status = 'MATCHED' THEN 'SAP Posting done - SAP' || if(feed = 'ledger', ' ', '')
+        WHEN matching_status = 'MATCHED' THEN
+            'SAP Posting done - SAP' || if(feed = 'ledger', ' ', '')
             || ', ALP and CAPILLARY Settlement File Matched correctly'
         WHEN reference = '' THEN 'REFERENCE number is missing'
         WHEN matching_status <> 'UNMATCHED' THEN ''

@@ -25,7 +25,13 @@ from crossfoot.plans.feeds.normalize import (
     normalize_feed,
     with_source_name,
 )
-from crossfoot.plans.report.remarks import explain, find_absences, missing_from, with_remarks
+from crossfoot.plans.report.remarks import (
+    explain,
+    find_absences,
+    has_rows_of,
+    missing_from,
+    with_remarks,
+)
 from crossfoot.plans.report.wording import PREFIX, SUMMARY_LAYOUT
 from crossfoot.sources.feeds import FEEDS, Feeds
 
@@ -40,13 +46,14 @@ TOTALS_KEY = (
     "source_name",
 )
 _ITEMIZED_FEEDS = ("loyalty", "partner")
-# Totals are ranked by their dates as printed, so the first of February precedes the last of January.
+# Totals rank by their dates as printed, so the first of February precedes the last of January.
 _RANKED_TOTAL = "struct(date_text, carry_forward, source_name, row_count, amount)"
 
 
 def _rows_with_documents(feeds: Feeds) -> DataFrame:
     ledger = normalize_feed(feeds, "ledger", "doc_no")
-    return union_all([ledger, normalize(feeds, only=_ITEMIZED_FEEDS).selectExpr("*", "'' AS doc_no")])
+    others = normalize(feeds, only=_ITEMIZED_FEEDS).withColumn("doc_no", F.lit(""))
+    return union_all([ledger, others])
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def classic_summary(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     same_status = Window.partitionBy(*BATCH_KEY, "salt", "matching_status")
     is_first_of_feed = f"{_RANKED_TOTAL} = coalesce(loyalty, partner) AND salt = 0"
     shown = (
-        totals.select("*", missing_from(lambda f: F.expr(f"bool_or(feed = '{f}')").over(same_batch)))
+        totals.select("*", missing_from(lambda feed: has_rows_of(feed).over(same_batch)))
         .withColumns({feed: _first_total(feed).over(same_status) for feed in FEEDS})
         .where(F.col("feed") == _leading_feed(F.isnotnull))
         .where(f"IF(feed = 'ledger', amount IS NOT NULL, {is_first_of_feed})")

@@ -91,4 +91,5 @@ def replace_dates(
     if file_empty_dates:
         empty |= wanted.difference(folders.find(spark, path, f"{date_column}=*"))
     nothing = rows.drop(date_column).limit(0)
-    run_together(spark, *(partial(replace_table, nothing, f"{path}/{f}", file_format) for f in empty))
+    writes = (partial(replace_table, nothing, f"{path}/{folder}", file_format) for folder in empty)
+    run_together(spark, *writes)

@@ -34,7 +34,9 @@ _CHUNK = pa.struct(
 )
 
 
-def decode(attachments: DataFrame, banner_rows: Column | int = 0, with_rows: bool = True) -> DataFrame:
+def decode(
+    attachments: DataFrame, banner_rows: Column | int = 0, with_rows: bool = True
+) -> DataFrame:
     """Decode ``content`` by ``file_format`` into chunks that keep the attachment's other columns.
 
     ``banner_rows`` lie above the header of an XLSX sheet. An unreadable file gives one chunk with
@@ -141,11 +143,15 @@ def aligned_rows(
 
 def file_audit(chunks: DataFrame, *keep: str) -> DataFrame:
     """One row per attachment: its tables and rows, or the reason why it could not be read."""
-    return chunks.groupBy(*keep, *ATTACHMENT_KEY, "filename", "file_format", "error").agg(
-        F.expr("error IS NULL AS readable"),
-        F.expr("IF(error IS NULL, INT(count_if(first_row = 0)), NULL) AS table_count"),
-        F.expr("IF(error IS NULL, sum(row_count), NULL) AS row_count"),
-    ).withColumnRenamed("error", "reason")
+    return (
+        chunks.groupBy(*keep, *ATTACHMENT_KEY, "filename", "file_format", "error")
+        .agg(
+            F.expr("error IS NULL AS readable"),
+            F.expr("IF(error IS NULL, INT(count_if(first_row = 0)), NULL) AS table_count"),
+            F.expr("IF(error IS NULL, sum(row_count), NULL) AS row_count"),
+        )
+        .withColumnRenamed("error", "reason")
+    )
 
 
 def unreadable_files(chunks: DataFrame, *keep: str) -> DataFrame:

@@ -18,10 +18,8 @@ HELD_CHUNKS = 100
 
 # The ways in which senders write "no value" in a cell.
 NULL_MARKERS = (
-    "",
-    *"NA N/A n/a NULL null NaN nan -NaN -nan <NA> #NA #N/A None".split(),
-    "#N/A N/A",
-    *"1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(),
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA", "#N/A",
+    "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "None",
 )
 # The columns in which binary workbooks hold day serials.
 SERIAL_DATE_COLUMNS = ("InstrDt", "Transaction Date", "Settlement Date")

@@ -32,6 +32,6 @@ def stream_table(
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that has fewer partitions than there are cores. Large scans stay as they are."""
+    """Share out a scan with fewer partitions than there are cores. A large scan stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

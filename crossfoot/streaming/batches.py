@@ -38,7 +38,7 @@ def batch_folder(path: str, batch_id: int) -> str:
 def append_batch(
     rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
 ) -> None:
-    """Add a batch to a table in a folder of its own, which a replay replaces instead of doubling."""
+    """Add a batch to a table in a folder of its own, which a replay replaces, not doubles."""
     replace_table(rows, batch_folder(path, batch_id), partition_by=partition_by)
 
 

@@ -52,7 +52,7 @@ def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> Streami
         arrived = [day for (day,) in batch.select("statement_date").distinct().collect()]
         if not arrived:
             return
-        # Besides the weeks around the new rows, revisit the last stored one, where rows are waiting.
+        # Besides the weeks around the new rows, revisit the last stored one, where rows wait.
         anchors = [*arrived, *map(dt.date.fromisoformat, table.partitions()[-1:])]
         nearby = {
             key
@@ -92,4 +92,5 @@ def _with_outcomes(sightings: DataFrame, today: dt.date) -> DataFrame:
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every transaction so far as billed, waiting or overdue."""
-    return _table(spark, output_dir).read().where("is_transaction").drop("is_transaction", "is_bill")
+    sightings = _table(spark, output_dir).read()
+    return sightings.where("is_transaction").drop("is_transaction", "is_bill")

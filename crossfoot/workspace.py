@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for wide rows of which each reader wants only a part."""
+    """Like ``materialize``, but as Parquet, for wide rows of which each reader wants a part."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(folder)

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # This zone is far from UTC and skipped all of 30 December 2011. Nothing may depend on it.
+            # Far from UTC, and without a 30 December 2011. No result may depend on the zone.
             "spark.sql.session.timeZone": "Pacific/Apia",
         }
     )

@@ -15,7 +15,8 @@ def edit_distance(a, b):
 
 
 def smallest_set_size(amounts, total):
-    return next((size for size in (1, 2, 3) if total in map(sum, combinations(amounts, size))), None)
+    sizes = (size for size in (1, 2, 3) if total in map(sum, combinations(amounts, size)))
+    return next(sizes, None)
 
 
 def greedy_offsets(amounts):

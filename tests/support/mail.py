@@ -95,7 +95,8 @@ def xlsx_file(*records):
 
 def record(kind, body=b""):
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        high, low = divmod(number, 128)
+        return bytes([low | 128]) + varint(high) if high else bytes([low])
 
     return varint(kind) + varint(len(body)) + body
 

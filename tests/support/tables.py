@@ -23,7 +23,9 @@ TABLES = {
     "sources": ("source_names", pa.schema({"source_id": "string", "source_name": "string"})),
     "messages": (
         "mail_messages",
-        pa.schema({"message_seq": "int64", "received_at": "timestamp[us]", "raw_message": "binary"}),
+        pa.schema(
+            {"message_seq": "int64", "received_at": "timestamp[us]", "raw_message": "binary"}
+        ),
     ),
     "searches": (
         "mail_searches",

@@ -39,7 +39,8 @@ def test_stored_sketches_answer_any_span_after_reloading_a_day(spark, awkward, t
     sketches.load(feeds)
     sketches.load(on_dates(feeds, [day(0)]))
     rows = sql_records("normalize_feeds", awkward)
-    span = [r["reference"] for r in rows if r["reference"] and day(-1) <= r["statement_date"] <= day(2)]
+    within = (row for row in rows if day(-1) <= row["statement_date"] <= day(2))
+    span = [row["reference"] for row in within if row["reference"]]
     overall = sketches.between(day(-1), day(2)).where("feed = 'all'").first()
     assert (overall.row_count, overall.reference_estimate) == (len(span), len(set(span)))
 
@@ -97,7 +98,7 @@ def test_promises_hold_once_the_sketches_are_full(spark):
 
     def feed(name, first):
         spec = FEEDS[name]
-        reference = "CASE WHEN id % 90 = 0 THEN 'HEAVY' WHEN id % 210 = 1 THEN 'LIGHT' ELSE 'R' || id END"
+        reference = "IF(id % 90 = 0, 'HEAVY', IF(id % 210 = 1, 'LIGHT', 'R' || id))"
         given = {"statement_date": "DATE '2024-02-01'", spec.reference: reference}
         names = [*spec.required.values(), "outlet_code"]
         rows = spark.range(first, first + 600_000)

@@ -43,7 +43,12 @@ def test_subjects(value, subject):
 
 @pytest.mark.parametrize(
     "value",
-    ["A@b.example", '"Desk, c@d" <a@B.example>, e@f', "a@b.example (Desk)", "Desk, The <a@b.example>"],
+    [
+        "A@b.example",
+        '"Desk, c@d" <a@B.example>, e@f',
+        "a@b.example (Desk)",
+        "Desk, The <a@b.example>",
+    ],
 )
 def test_senders(value):
     assert subject_and_sender(f"From: {value}\n".encode()) == (None, "a@b.example")
@@ -98,7 +103,9 @@ def test_csv_oddities():
     assert records(content, "csv") == [["a", "b"], ["007"], [" x ", "c:\\"], ["qr", '5"'], [""]]
 
 
-@pytest.mark.parametrize("content", [b"a\n\xff", b"\r\n\n", b"\xef\xbb\xbf", b'a\n"x\ny\n', b"a\n1,"])
+@pytest.mark.parametrize(
+    "content", [b"a\n\xff", b"\r\n\n", b"\xef\xbb\xbf", b'a\n"x\ny\n', b"a\n1,"]
+)
 def test_unreadable_csv(content):
     assert records(content, "csv") is None
 
@@ -113,7 +120,8 @@ def test_a_long_file_is_chunked_and_still_all_or_nothing(monkeypatch):
     monkeypatch.setattr(chunks, "HELD_CHUNKS", 2)
     table = [["n"], *([str(n)] for n in range(50))]
     content = mail.csv_file(*table)
-    assert [chunk.first_row for chunk in chunks.read_chunks(content, "csv", 0)] == [0, 10, 20, 30, 40]
+    read = chunks.read_chunks(content, "csv", 0)
+    assert [chunk.first_row for chunk in read] == [0, 10, 20, 30, 40]
     assert records(content, "csv") == table
     assert records(content + b"too,long", "csv") is None
 

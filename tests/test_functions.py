@@ -50,7 +50,8 @@ def test_malformed_amounts(evaluate):
 
 def test_iso_dates(evaluate):
     good = {"2024-02-29": dt.date(2024, 2, 29), "2024-2-1": dt.date(2024, 2, 1)}
-    bad = ["", None, "2023-02-29", "0000-01-01", "2024-02", "24-02-01", "2024-02-01 ", "2024-02-01\n"]
+    bad = ["", None, "2023-02-29", "0000-01-01", "2024-02", "24-02-01"]
+    bad += ["2024-02-01 ", "2024-02-01\n"]
     assert evaluate(dates.parse_iso_date, [*good, *bad]) == good | dict.fromkeys(bad)
 
 

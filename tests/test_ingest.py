@@ -84,7 +84,8 @@ def test_landing_again_adds_only_what_is_new(spark, inbox, tmp_path):
 
 
 def test_null_markers_can_be_chosen(inbox):
-    chunks = attachments.decode(accepted_attachments(inbox({1: message("s", part("a.csv", b"a\nNA\n-"))})))
+    messages = inbox({1: message("s", part("a.csv", b"a\nNA\n-"))})
+    chunks = attachments.decode(accepted_attachments(messages))
     assert_same_rows(rows_of(attachments.cells(chunks), "cell"), [(None,), ("-",)])
     assert_same_rows(rows_of(attachments.cells(chunks, ["-"]), "cell"), [("NA",), (None,)])
 
@@ -161,7 +162,8 @@ def test_searches_succeed_and_fail_on_their_own(spark, inbox, tables, tmp_path):
 
 
 def test_any_text_survives_the_csv_hand_over(spark, tables, tmp_path):
-    texts = [" ", "\t", "a\rb", "a\r\nb", "\n", "\r", '"', '""', '\\"', "\\", "#x", ",", "a\x00b", "\x00"]
+    texts = [" ", "\t", "a\rb", "a\r\nb", "\n", "\r", '"', '""', '\\"', "\\", "#x", ","]
+    texts += ["a\x00b", "\x00"]
     texts += ["\ufeffx", "\x1a", "\u2028", '"a', 'a"', ' "a" ', '\x00"', "x" * 200_000]
     header = ["Transaction ID", "Narration", "Settlement Date"]
     content = csv_file(header, *([text, text, "45323"] for text in texts), ["NA", "NA", "NA"])
@@ -197,7 +199,8 @@ def test_supplied_mail_agrees_with_other_parsers(spark, supplied, tmp_path):
                     for column_no, name in enumerate(table.columns)
                     for row_idx, cell in table[name].items()
                 ]
-    assert_same_rows(rows_of(queries.scan_messages(spark, folder), "message_seq", "subject"), subjects)
+    scanned = queries.scan_messages(spark, folder)
+    assert_same_rows(rows_of(scanned, "message_seq", "subject"), subjects)
     assert_same_rows(decoded, cells)
     assert len(unreadable) < len({cell[:2] for cell in cells}) / 10
 
@@ -206,7 +209,8 @@ def test_supplied_mail_agrees_with_other_parsers(spark, supplied, tmp_path):
 def test_supplied_workbooks_hold_the_loyalty_transactions(spark, supplied, read):
     """These workbooks come from another writer, and mostly repeat what the loyalty feed says."""
     cells = read(spark, supplied(0.01)).toPandas()
-    rows = cells.pivot(index=["message_seq", "part_idx", "row_idx"], columns="column_name", values="cell")
+    place = ["message_seq", "part_idx", "row_idx"]
+    rows = cells.pivot(index=place, columns="column_name", values="cell")
     sql = "SELECT p_transactionid, p_transactiondate, TRY_CAST(dc_net_amount AS DOUBLE)"
     known = run_sql(f"{sql} FROM loyalty_transactions", supplied(0.01)).to_pylist()
     known = {tuple(row.values()) for row in known}

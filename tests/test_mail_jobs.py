@@ -49,7 +49,8 @@ def selected_by(mailbox, text):
 
 
 def stacked(mailbox, text):
-    tables = sorted(tables_of(selected_by(mailbox, text), text), key=lambda t: t.file_format == "zip")
+    tables = list(tables_of(selected_by(mailbox, text), text))
+    tables.sort(key=lambda table: table.file_format == "zip")
     return tables, list(dict.fromkeys(name for table in tables for name in table.header))
 
 
@@ -71,7 +72,8 @@ def settlements(mailbox):
     for transaction_id, found in mentions.items():
         numbers, last = {number for number, _ in found}, found[-1][1]
         amount = AMOUNTS[last.get("Amount")]
-        yield transaction_id, last.get("Reference"), amount, min(numbers), max(numbers), len(numbers)
+        messages = min(numbers), max(numbers), len(numbers)
+        yield transaction_id, last.get("Reference"), amount, *messages
 
 
 @pytest.fixture
@@ -121,7 +123,8 @@ def test_landing(check, mailbox):
 @pytest.mark.parametrize("file_format", ["csv", "xlsx", "xlsb", "zip"])
 def test_cells(check, mailbox, file_format):
     def origin(table):
-        return (*table.place, f"in/{table.place[2]}.CSV") if file_format == "zip" else table.place[:2]
+        member = (table.place[2], f"in/{table.place[2]}.CSV") if file_format == "zip" else ()
+        return *table.place[:2], *member
 
     expected = (
         (*origin(table), row_idx, column_no, *cell)
@@ -130,7 +133,8 @@ def test_cells(check, mailbox, file_format):
         for row_idx, row in enumerate(table.rows)
         for column_no, cell in enumerate(row.items())
     )
-    check("read_zipped_csv" if file_format == "zip" else f"read_{file_format}_attachments", expected)
+    name = "read_zipped_csv" if file_format == "zip" else f"read_{file_format}_attachments"
+    check(name, expected)
 
 
 def test_file_audit(check, mailbox):

@@ -22,7 +22,7 @@ def feeds(spark, supplied):
 
 
 def altered(feeds, name, **changes):
-    columns = {column: F.expr(f"IF({HELD_OUT}, {sql}, {column})") for column, sql in changes.items()}
+    columns = {old: F.expr(f"IF({HELD_OUT}, {new}, {old})") for old, new in changes.items()}
     return feeds | {name: feeds[name].withColumns(columns)}
 
 
@@ -58,19 +58,22 @@ def test_clearance_chance(feeds, supplied):
     )
     assert_same_rows(rows_of(scored.drop("probability")), expected)
 
-    rescored = risks.clearance_chance(altered(feeds, "ledger", matching_status=SWAPPED, amount="'1'"))
+    changed = altered(feeds, "ledger", matching_status=SWAPPED, amount="'1'")
+    rescored = risks.clearance_chance(changed)
     before, after = (rows.where(f"NOT {HELD_OUT}").drop("cleared") for rows in (scored, rescored))
     assert_same_rows(rows_of(after), rows_of(before))
 
 
 def test_bill_linkage(feeds, supplied):
     rows = sql_records("normalize_feeds", supplied(0.01))
-    known = {row["item_id"] for row in rows if row["feed"] == "loyalty" and row["item_id"].strip("0")}
+    known = {row["item_id"] for row in rows if row["feed"] == "loyalty"}
     linked = linkage.link_bills(feeds)
-    right = [row.transaction_id == row.bill_number for row in linked.collect() if row.bill_number in known]
+    checkable = [r for r in linked.collect() if r.bill_number in known and r.bill_number.strip("0")]
+    right = [row.transaction_id == row.bill_number for row in checkable]
     assert sum(right) > 0.95 * len(right) > 2000
 
-    relinked = linkage.link_bills(altered(feeds, "partner", bill_number="'1'", matching_status="NULL"))
+    changed = altered(feeds, "partner", bill_number="'1'", matching_status="NULL")
+    relinked = linkage.link_bills(changed)
     assert_same_rows(rows_of(relinked.drop("bill_number")), rows_of(linked.drop("bill_number")))
 
 
@@ -134,8 +137,9 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward, group_limit, limit)
     recent = [row for row in rows if row["statement_date"] > day(6) and row["carry_forward"] != "Y"]
 
     risk = queries.predict_unmatched(spark, awkward).where("risk BETWEEN 0 AND 1")
+    shown = ("statement_date", "item_id", "amount")
     examples = (
-        (row["statement_date"], row["item_id"], row["amount"], row["matching_status"] == "UNMATCHED")
+        (*(row[name] for name in shown), row["matching_status"] == "UNMATCHED")
         for row in recent
         if row["feed"] == "loyalty" and row["matching_status"] in ("MATCHED", "UNMATCHED")
     )

@@ -122,7 +122,8 @@ def test_components(frame, group_limit, limit):
 def test_roots_of_long_chains_and_loops(frame, group_limit, limit):
     expected = [(f"c{n}", "c0", n) for n in range(1, 300)]
     expected += [(f"leaf{n}", "c0", 8) for n in range(100)]
-    links = [(f"c{n}", f"c{n - 1}") for n in range(1, 300)] + [(f"leaf{n}", "c7") for n in range(100)]
+    links = [(f"c{n}", f"c{n - 1}") for n in range(1, 300)]
+    links += [(f"leaf{n}", "c7") for n in range(100)]
     loops = [("a", "b"), ("b", "a"), ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x")]
     group_limit(limit)
     traced = trace_roots(frame(links + loops, "node string, parent string"))
@@ -160,7 +161,7 @@ def test_smallest_subsets(frame, group_limit, limit):
         "none": [],
     }
     items = {f"{key}{n}": (key, a) for key, pool in amounts.items() for n, a in enumerate(pool)}
-    totals = {(key, Decimal(total)) for key in amounts for total in (0, 4, 8, 14, 15, 20, 21, 10**20)}
+    totals = {(key, Decimal(n)) for key in amounts for n in (0, 4, 8, 14, 15, 20, 21, 10**20)}
     for key, pool in amounts.items():
         for size in (1, 2, 3, 4):
             subsets = list(combinations(pool, size))
@@ -169,7 +170,10 @@ def test_smallest_subsets(frame, group_limit, limit):
     group_limit(limit)
     found = smallest_subsets(
         frame(sorted(totals), "k string, amount decimal(28,4)"),
-        frame([(i, *item) for i, item in items.items()], "item_id string, k string, amount decimal(18,4)"),
+        frame(
+            [(item_id, *item) for item_id, item in items.items()],
+            "item_id string, k string, amount decimal(18,4)",
+        ),
         ["k"],
     ).collect()
     sizes = {(key, total): smallest_set_size(amounts[key], total) for key, total in totals}

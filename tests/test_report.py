@@ -61,7 +61,8 @@ WORKED = {
     ],
 }
 _ = None
-ALP, CAP, EVERYONE = "ALP_TRANSACTION_DETAILS", "CAPILLARY_TRANSACTION_REPORT", "SAP, ALP and CAPILLARY"
+ALP, CAP = "ALP_TRANSACTION_DETAILS", "CAPILLARY_TRANSACTION_REPORT"
+EVERYONE = "SAP, ALP and CAPILLARY"
 # Reference, document, carry, status, three counts, three amounts, two differences, who must check.
 WORKED_SUMMARY = [
     ("", _, "N", M, _, 1, _, _, 3, _, 3, 0, ""),
@@ -100,7 +101,8 @@ def test_worked_summary(spark, tables):
     actions = {"": "No Action Required", None: None}
     expected = [(*row, actions.get(who, f"{who} need to check")) for *row, who in WORKED_SUMMARY]
     summary = queries.recon_summary(spark, tables(**WORKED))
-    assert_same_rows(rows_of(summary.drop("statement_date", "doc_date", "three_way_remarks")), expected)
+    compared = summary.drop("statement_date", "doc_date", "three_way_remarks")
+    assert_same_rows(rows_of(compared), expected)
 
 
 def test_total_summary_conserves_money(spark, awkward):
@@ -126,7 +128,7 @@ def test_details_pass_unknown_columns_through(inputs):
 
 
 @pytest.mark.parametrize(("feed", "column"), [("ledger", "doc_no"), ("partner", "dc_net_amount")])
-def test_a_missing_column_is_named_before_anything_is_written(spark, inputs, tmp_path, feed, column):
+def test_a_missing_column_is_named_before_any_writing(spark, inputs, tmp_path, feed, column):
     feeds, source_names = inputs(**WORKED)
     feeds[feed] = feeds[feed].drop(column)
     with pytest.raises(MissingColumnError, match=f"{feed}.*{column}"):

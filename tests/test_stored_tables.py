@@ -72,7 +72,8 @@ def test_history_in_uneven_and_repeated_loads(spark, awkward, tmp_path):
         history.load(on_dates(feeds, load))
     assert_matches_sql(history.read(), "reference_status_history", awkward)
 
-    positions = sorted(sql_records("daily_positions", awkward), key=lambda row: row["statement_date"])
+    positions = sql_records("daily_positions", awkward)
+    positions.sort(key=lambda row: row["statement_date"])
     last_known = {r["reference"]: r["is_open"] for r in positions if r["statement_date"] <= day(3)}
     as_of = history.as_of(day(3)).selectExpr("reference", "state = 'open'")
     assert_same_rows(rows_of(as_of), last_known.items())

@@ -7,7 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from crossfoot.catalog import QUERIES
 from crossfoot.sources.mailbox import read_message_files
-from crossfoot.streaming import batches, billing, hourly_volume, latest_mail, live_summary, mail_feed
+from crossfoot.streaming import (
+    batches,
+    billing,
+    hourly_volume,
+    latest_mail,
+    live_summary,
+    mail_feed,
+)
 from tests.support.feeds import awkward_feeds, day, ledger, loyalty, partner
 from tests.support.mail import SEARCHES, SETTLEMENT, message, part
 from tests.support.tables import assert_same_rows, deliver, rows_of
@@ -42,7 +49,8 @@ def test_deliveries_and_restarts_change_nothing(
     for delivery in range(3):
         deliver(folder, **{table: rows[delivery::3] for table, rows in everything.items()})
         if delivery == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+            crash = pytest.raises(StreamingQueryException, match="on purpose")
+            with monkeypatch.context() as patch, crash:
                 patch.setattr(job, "start_batches", start_and_crash)
                 QUERIES[name](spark, folder, in_pieces)
         else:
@@ -51,7 +59,7 @@ def test_deliveries_and_restarts_change_nothing(
     expected = rows_of(QUERIES[name](spark, awkward, at_once))
     assert_same_rows(rows_of(QUERIES[name](spark, folder, in_pieces)), expected)
     if job in (mail_feed, live_summary):
-        quarantined = [job.read_quarantine(spark, output).count() for output in (in_pieces, at_once)]
+        quarantined = [job.read_quarantine(spark, path).count() for path in (in_pieces, at_once)]
         assert quarantined[0] == quarantined[1] > 0
 
 
