@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.catalog import QUERIES
+from crossfoot.errors import RefusalError
 from crossfoot.plans.mail.ingest import ingest_feed, run_searches
 from crossfoot.plans.report.bundle import Report
 from crossfoot.session import build_session
@@ -153,6 +154,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args)
-    except (ValueError, FileExistsError) as refusal:
+    except RefusalError as refusal:
         log.error("%s", refusal)
         return 1

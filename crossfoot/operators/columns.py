@@ -13,9 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
-
-class MissingColumnError(ValueError):
-    """An input lacks a column that the job cannot do without."""
+from crossfoot.errors import MissingColumnError, UnwritableOutputError
 
 
 def quoted(name: str) -> str:
@@ -62,7 +60,7 @@ def uppercase_headers(rows: DataFrame) -> DataFrame:
     names = [name.upper() for name in rows.columns]
     clashes = [name for name, times in Counter(names).items() if times > 1]
     if clashes:
-        raise ValueError(f"several columns would be headed {', '.join(clashes)}")
+        raise UnwritableOutputError(f"several columns would be headed {', '.join(clashes)}")
     return rows.toDF(*names)
 
 

@@ -83,8 +83,8 @@ def join_lookup(
     """Join many rows to a lookup of any size that has at most one row per key.
 
     The rows of a heavy key are spread over several tasks and its lookup row is copied to each.
-    ``rows`` is read twice unless the caller already knows the ``heavy`` keys. In a right join, a
-    copy that meets no row comes out unmatched, and the caller has to expect that.
+    ``rows`` is read twice unless the caller already knows the ``heavy`` keys. Any kind of join
+    will do that does not keep unmatched lookup rows.
     """
     if heavy is None:
         heavy = heavy_keys(rows, keys)

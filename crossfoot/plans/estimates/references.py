@@ -21,8 +21,8 @@ OVERLAP_SKETCH_BITS = 16
 # With these, a Bloom filter mistakes fewer than 3 in 1,000 strangers for members.
 FILTER_ROWS_PER_WORD = 3
 FILTER_BITS_PER_KEY = 6
-# A word and its number take 16 bytes.
-MAX_BROADCAST_WORDS = 4_000_000
+# With their numbers, this many words are 32 MB. A larger filter is joined by shuffle.
+MAX_BROADCAST_WORDS = 2_000_000
 
 
 class DailySketches:

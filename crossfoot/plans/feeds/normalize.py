@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.errors import InvalidRowError
 from crossfoot.functions.money import parse_amount
 from crossfoot.functions.text import or_empty
 from crossfoot.operators.columns import pick_columns, require_columns, union_all
@@ -32,10 +33,6 @@ FIRST_DELIVERY = "carry_forward <> 'Y'"
 INVALID = "bad_amount OR bad_date"
 
 
-class InvalidRowError(ValueError):
-    """A feed holds a malformed amount or date, and the caller asked for strictness."""
-
-
 def parse_feed(raw: DataFrame, spec: FeedSpec, carry: Mapping[str, str]) -> DataFrame:
     """Type every row of a feed and flag it with ``bad_amount`` and ``bad_date``.
 

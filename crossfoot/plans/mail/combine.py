@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfoot.errors import UnwritableOutputError
 from crossfoot.sinks.files import replace_table
 from crossfoot.sources.attachments import aligned_rows, cells_under, filled_counts, table_headers
 
@@ -75,7 +76,7 @@ def combined_cells(chunks: DataFrame) -> DataFrame:
 def write_combined_csv(chunks: DataFrame, header: Sequence[str], path: str) -> None:
     """Replace the CSV files at ``path``. Each has the whole header and is in stacking order."""
     if len(header) > MAX_COLUMNS:
-        raise ValueError(f"the combined feed would have {len(header)} columns")
+        raise UnwritableOutputError(f"the combined feed would have {len(header)} columns")
     header = header or [""]
     # Spark cannot tell 'Amount' from 'AMOUNT', so the real names are put on last.
     columns = {f"_{position}": name for position, name in enumerate(header)}

@@ -19,6 +19,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crossfoot.errors import UnreadableAttachmentError, UnwritableOutputError
 from crossfoot.plans.mail.combine import combined_headers, write_combined_csv
 from crossfoot.plans.mail.landing import land
 from crossfoot.plans.mail.searches import (
@@ -46,10 +47,6 @@ _OUTCOME = """
 """
 
 
-class UnreadableAttachmentError(ValueError):
-    """An attachment could not be read, and the caller asked for all of the feed or nothing."""
-
-
 @dataclass(frozen=True)
 class IngestedFeed:
     """The decoded chunks of one feed, its combined header and its number of data rows."""
@@ -205,7 +202,7 @@ def _write_feeds(succeeded: DataFrame, chunks: DataFrame, output_dir: str) -> di
     def refusable(search: Row) -> Iterator[None]:
         try:
             yield
-        except (ValueError, FileExistsError) as refusal:
+        except UnwritableOutputError as refusal:
             log.error("search %d was not written: %s", search.search_id, refusal)
             refused[search.search_id] = str(refusal)
 
@@ -220,7 +217,7 @@ def _write_feeds(succeeded: DataFrame, chunks: DataFrame, output_dir: str) -> di
         with refusable(search):
             target = _feed_path(output_dir, search.output_path, search.output_file_name)
             if targets.setdefault(target, search) is not search:
-                raise ValueError(f"{target} belongs to search {targets[target].search_id}")
+                raise UnwritableOutputError(f"search {targets[target].search_id} writes {target}")
     run_together(succeeded.sparkSession, *(partial(write, *entry) for entry in targets.items()))
     return refused
 
@@ -229,5 +226,5 @@ def _feed_path(output_dir: str, folder: str, file_name: str) -> str:
     """Where a combined feed goes. Configuration cannot point it outside ``feeds``."""
     steps = [step for step in f"{folder}/{file_name}".split("/") if step not in ("", ".")]
     if not steps or ".." in steps:
-        raise ValueError(f"{folder}/{file_name} does not name a place inside the output folder")
+        raise UnwritableOutputError(f"{folder}/{file_name} is not inside the output folder")
     return "/".join([output_dir, "feeds", *steps])

@@ -40,6 +40,8 @@ from crossfoot.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
+TABLE_NAMES = [SUMMARY_TABLE, *(DETAIL_TABLE[feed] for feed in FEEDS)]
+# A quarter: few enough passes over the feeds, and not too much to do again after a stop.
 DATES_PER_STEP = 92
 
 _WRITTEN_ORDER = ("STATEMENT_DATE", "MATCHING_STATUS", "REFERENCE")
@@ -112,13 +114,12 @@ class Report:
 
     def manifest(self) -> DataFrame:
         """Control figures read back from every table of every date that has any valid row."""
-        names = [SUMMARY_TABLE, *DETAIL_TABLE.values()]
-        figures = run_together(self.spark, *(partial(self._figures, name) for name in names))
+        figures = run_together(self.spark, *(partial(self._figures, name) for name in TABLE_NAMES))
         return (
             union_all(figures)
             .groupBy("statement_date")
             .agg(F.expr("map_from_entries(collect_list(struct(name, figures))) AS tables"))
-            .withColumn("table_name", F.explode(F.lit(names)))
+            .withColumn("table_name", F.explode(F.lit(TABLE_NAMES)))
             .selectExpr("*", "try_element_at(tables, table_name) AS own")
             .select(
                 "statement_date",
@@ -165,9 +166,28 @@ class Report:
             require_valid(feeds)
         return feeds
 
+    def _tables(self, feeds: Feeds, source_names: DataFrame) -> dict[str, DataFrame]:
+        """The four tables under their written headers."""
+
+        def summary() -> DataFrame:
+            if self.summary_mode == "total":
+                return total_summary(feeds)
+            return classic_summary(feeds, source_names)
+
+        def details() -> list[DataFrame]:
+            found = find_absences(feeds)
+            shared = found._replace(references=materialize(found.references))
+            builds = (partial(detail_table, feeds, feed, source_names, shared) for feed in FEEDS)
+            return run_together(self.spark, *builds)
+
+        first, others = run_together(self.spark, summary, details)
+        return {
+            name: uppercase_headers(rename_columns(table, HEADER))
+            for name, table in zip(TABLE_NAMES, [first, *others], strict=True)
+        }
+
     def _write(self, feeds: Feeds, source_names: DataFrame, dates: Sequence[dt.date]) -> None:
-        def write_table(name: str, build: Callable[[], DataFrame]) -> None:
-            table = uppercase_headers(rename_columns(build(), HEADER))
+        def write_table(name: str, table: DataFrame) -> None:
             # Sorting by origin last lets the rows of a heavy reference go to several tasks.
             ordered = table.orderBy(*_WRITTEN_ORDER, F.spark_partition_id())
             path = f"{self.folder}/{name}"
@@ -175,24 +195,10 @@ class Report:
                 ordered, path, "STATEMENT_DATE", dates, self.file_format, file_empty_dates=True
             )
 
-        def write_details() -> None:
-            found = find_absences(feeds)
-            absent = found._replace(references=materialize(found.references))
-            writes = (
-                partial(write_table, name, partial(detail_table, feeds, feed, source_names, absent))
-                for feed, name in DETAIL_TABLE.items()
-            )
-            run_together(self.spark, *writes)
-
-        summary = {
-            "classic": partial(classic_summary, feeds, source_names),
-            "total": partial(total_summary, feeds),
-        }[self.summary_mode]
         run_together(
             self.spark,
-            write_details,
-            partial(write_table, SUMMARY_TABLE, summary),
             partial(write_quarantine, feeds, f"{self.folder}/quarantine", dates),
+            *(partial(write_table, *named) for named in self._tables(feeds, source_names).items()),
         )
 
     def _record_progress(self, run_id: str, dates: Sequence[dt.date]) -> None:

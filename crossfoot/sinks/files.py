@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from crossfoot import folders
+from crossfoot.errors import UnwritableOutputError
 from crossfoot.workspace import run_together
 
 # RFC 4180. Left alone, Spark would trim cells, escape with backslashes and rewrite line breaks.
@@ -52,7 +53,7 @@ def replace_table(
     data = f"{partition_by}=*" if partition_by else "part-*"
     table_files = folders.count(spark, path, f"{{{data},_*}}")
     if folders.is_file(spark, path) or folders.count(spark, path, "*") > table_files:
-        raise FileExistsError(f"{path} holds something other than an earlier output")
+        raise UnwritableOutputError(f"{path} holds something other than an earlier output")
     writer = _writer(rows, file_format).option("path", path)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)

@@ -54,11 +54,16 @@ class FeedSpec:
         """The feed's own name for ``item_id`` or ``pair_status``; any other name is its own."""
         return {"item_id": self.item_id, "pair_status": self.pair_status}.get(name) or name
 
+    @property
+    def text_columns(self) -> list[str]:
+        """All known columns but ``statement_date``."""
+        names = [*self.required.values(), self.item_id, self.pair_status, *self.other_columns]
+        return [name for name in names if name and name != "statement_date"]
+
     @property
     def schema(self) -> str:
         """The declared schema, for streams, which cannot wait to infer one."""
-        date, *texts = *self.required.values(), self.item_id, self.pair_status, *self.other_columns
-        return ", ".join([f"{date} date", *(f"{name} string" for name in texts if name)])
+        return ", ".join(["statement_date date", *(f"{name} string" for name in self.text_columns)])
 
 
 LEDGER = FeedSpec(

@@ -8,7 +8,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
 from typing import BinaryIO, NamedTuple
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 from crossfoot.sources.formats.workbooks import Cell, serial_text, xlsb_cells, xlsx_cells
 
@@ -81,7 +81,11 @@ def _tables(
         yield None, _sheet_records(xlsb_cells(content))
     else:
         archive = ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
+        members = archive.infolist()
+        # An archive is read from its end. If that is cut off, an inner archive's end may be found.
+        if content.startswith(b"PK\x03\x04") and all(member.header_offset for member in members):
+            raise BadZipFile("the archive is cut off")
+        for member in members:
             if member.filename.lower().endswith(".csv"):
                 yield member.filename, _csv_records(archive.open(member))
 

@@ -2,12 +2,14 @@
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from crossfoot.catalog import QUERIES
 from crossfoot.plain_sql import statement
 from tests.support.feeds import SOURCE_NAMES, ledger, loyalty, partner
 
@@ -86,10 +88,22 @@ def sql_records(name, folder):
     return run_sql(statement(name), folder).to_pylist()
 
 
+def run_queries(spark, folder, names):
+    """Run queries side by side, since small ones leave most cores idle. Gives finished futures."""
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def assert_matches_sql(result, name, folder):
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     expected = run_sql(statement(name), folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), _bag(expected))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(_bag(actual), _bag(expected))
 
 
 def assert_same_rows(actual, expected):

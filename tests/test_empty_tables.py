@@ -1,9 +1,9 @@
-"""With nothing delivered, every query still runs and keeps its columns."""
+"""With nothing delivered, every query still runs."""
 
 import pytest
 
 from crossfoot.catalog import QUERIES
-from tests.support.tables import write_tables
+from tests.support.tables import run_queries, write_tables
 
 # The queries that have rows even then: grand totals, and one profile row per column.
 ROWS_WHEN_EMPTY = {
@@ -15,10 +15,10 @@ ROWS_WHEN_EMPTY = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), sources=[])
+def results(spark, tmp_path_factory):
+    return run_queries(spark, write_tables(tmp_path_factory.mktemp("empty"), sources=[]), QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+def test_query_runs(results, name):
+    assert len(results[name].result()) == ROWS_WHEN_EMPTY.get(name, 0)

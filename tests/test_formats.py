@@ -2,6 +2,7 @@
 
 import io
 import struct
+import zipfile
 
 import pandas as pd
 import pytest
@@ -134,6 +135,7 @@ def test_archives():
     assert list(chunks.read_chunks(mail.zip_file({"a.txt": "x"}), "zip", 0)) == [chunks.Chunk()]
     assert records(mail.zip_file({**members, "empty.csv": ""}), "zip") is None
     assert records(mail.zip_file(members)[:-30], "zip") is None
+    assert records(mail.zip_file(members, zipfile.ZIP_STORED)[:-30], "zip") is None
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from crossfoot.operators.columns import MissingColumnError
+from crossfoot.errors import MissingColumnError, UnreadableAttachmentError
 from crossfoot.plans.mail import ingest, landing, queries, settlements
 from crossfoot.sources import attachments
 from crossfoot.sources.mailbox import (
@@ -127,7 +127,7 @@ def test_a_failed_or_empty_run_keeps_the_earlier_output(spark, inbox, tmp_path):
     bad = message("Daily", part("a.csv", b"a\n2"), part("cut.zip", b"PK"))
     ingest.ingest_feed(inbox({1: good}), "Daily", str(tmp_path), "out.csv")
 
-    with pytest.raises(ingest.UnreadableAttachmentError):
+    with pytest.raises(UnreadableAttachmentError):
         ingest.ingest_feed(inbox({2: bad}), "Daily", str(tmp_path), "out.csv", on_error="fail")
     (listed,) = spark.read.parquet(f"{tmp_path}/quarantine").collect()
     assert listed.filename == "cut.zip" and "not a zip file" in listed.reason

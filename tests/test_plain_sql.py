@@ -3,8 +3,9 @@
 import pytest
 
 from crossfoot.catalog import QUERIES
+from crossfoot.operators.skew import GROUP_ROWS_SETTING
 from crossfoot.plain_sql import statement_names
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, run_queries
 
 STATED = [name for name in QUERIES if name in statement_names()]
 # The jobs that treat large groups differently from small ones.
@@ -23,17 +24,35 @@ SIZE_AWARE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def on_supplied(spark, supplied):
+    return run_queries(spark, supplied(0.01), STATED)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward):
+    return run_queries(spark, awkward, STATED)
+
+
+@pytest.fixture(scope="module")
+def with_groups_split(spark, awkward):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return run_queries(session, awkward, SIZE_AWARE)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_supplied_tables(spark, supplied, name):
-    assert_matches_sql(QUERIES[name](spark, supplied(0.001)), name, supplied(0.001))
+def test_on_supplied_tables(on_supplied, supplied, name):
+    assert_matches_sql(on_supplied[name].result(), name, supplied(0.01))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+def test_on_awkward_tables(on_awkward, awkward, name):
+    assert_matches_sql(on_awkward[name].result(), name, awkward)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_with_heavy_groups_split(spark, awkward, group_limit, name):
-    group_limit(8)
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+def test_with_heavy_groups_split(with_groups_split, awkward, name):
+    assert_matches_sql(with_groups_split[name].result(), name, awkward)

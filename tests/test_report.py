@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crossfoot.operators.columns import MissingColumnError
-from crossfoot.plans.feeds.normalize import InvalidRowError
+from crossfoot.errors import InvalidRowError, MissingColumnError, UnwritableOutputError
 from crossfoot.plans.feeds.queries import normalize_feeds, quarantine_feed_rows
 from crossfoot.plans.report import bundle, queries
 from crossfoot.plans.report.bundle import Report
 from crossfoot.plans.report.details import detail_table
 from crossfoot.plans.report.summary import classic_summary
+from crossfoot.sources import matcher_export
 from crossfoot.sources.feeds import read_feeds, read_source_names
 from tests.support.feeds import DAY, day, ledger, loyalty, partner
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows_of
@@ -105,6 +105,22 @@ def test_worked_summary(spark, tables):
     assert_same_rows(rows_of(compared), expected)
 
 
+def test_a_matcher_export_gives_the_same_summary(spark, inputs):
+    feeds, source_names = inputs(**WORKED)
+    headers = {column: header for header, column in matcher_export.HEADERS.items()}
+    export = {}
+    for name, raw in feeds.items():
+        table = raw.toDF(*(headers.get(column, column.upper()) for column in raw.columns))
+        table = table.drop("STATEMENT_DATE").withColumn("Free Text", F.lit("kept"))
+        export[matcher_export.TABLE_NAMES[name]] = table
+
+    restated = matcher_export.as_feeds(DAY, export)
+    names = matcher_export.as_source_names(spark, dict(source_names.collect()))
+    expected = rows_of(classic_summary(feeds, source_names))
+    assert_same_rows(rows_of(classic_summary(restated, names)), expected)
+    assert detail_table(restated, "partner", names).first()["Free Text"] == "kept"
+
+
 def test_total_summary_conserves_money(spark, awkward):
     summary = queries.recon_summary_total(spark, awkward)
     totals = summary.agg(*map(F.sum, ("sap_amount", "alp_amount", "capillary_amount"))).first()
@@ -138,6 +154,14 @@ def test_a_missing_column_is_named_before_any_writing(spark, inputs, tmp_path, f
     assert not list(tmp_path.iterdir())
 
 
+def test_clashing_headers_are_refused_before_any_writing(spark, inputs, tmp_path):
+    feeds, source_names = inputs(**WORKED)
+    feeds["partner"] = feeds["partner"].withColumn("source", F.lit("x"))
+    with pytest.raises(UnwritableOutputError, match="SOURCE"):
+        Report(spark, str(tmp_path)).run_all(feeds, source_names)
+    assert not list(tmp_path.iterdir())
+
+
 def test_strict_mode_refuses_invalid_rows(spark, tables, inputs, tmp_path):
     rows = {"loyalty": [loyalty(), loyalty(amount="1,200.50")]}
     with pytest.raises(InvalidRowError, match="1,200.50"):
