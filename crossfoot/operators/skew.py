@@ -88,17 +88,18 @@ def join_lookup(
     """
     if heavy is None:
         heavy = heavy_keys(rows, keys)
-    if not heavy:
-        return rows.join(lookup, list(keys), how)
-    # The partition number separates even identical rows and, unlike a random salt, stays the same
-    # when a lost task is run again.
-    spread = with_pieces(rows, keys, heavy).withColumn(
-        "_salt", F.expr("spark_partition_id() % _pieces")
-    )
-    copied = with_pieces(lookup, keys, heavy).withColumn(
-        "_salt", F.expr("explode(sequence(0, _pieces - 1))")
-    )
-    return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    if heavy:
+        # The partition number separates even identical rows and, unlike a random salt, stays the
+        # same when a lost task is run again.
+        rows = _salted(rows, keys, heavy, "spark_partition_id() % _pieces")
+        lookup = _salted(lookup, keys, heavy, "explode(sequence(0, _pieces - 1))")
+        keys = [*keys, "_salt"]
+    # Left to guess from file sizes, Spark broadcasts lookups of millions of rows.
+    return rows.join(lookup.hint("merge"), list(keys), how).drop("_salt")
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, salt: str) -> DataFrame:
+    return with_pieces(rows, keys, heavy).withColumn("_salt", F.expr(salt)).drop("_pieces")
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Split:

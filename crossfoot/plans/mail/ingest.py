@@ -136,9 +136,10 @@ def run_searches(messages: DataFrame, searches: DataFrame, output_dir: str) -> S
         partial(_write_records, chunks, output_dir, "search_id"),
     )
     outcomes = spark.read.schema(outcomes.schema).parquet(f"{output_dir}/outcomes")
-    succeeded = outcomes.where("outcome = 'success'")
-    refused = _write_feeds(succeeded, chunks, output_dir)
-    return SearchRuns(outcomes, chunks.join(succeeded, "search_id", "left_semi"), refused)
+    # Every feed has its own columns and so needs its own write: one row here for each of them.
+    succeeded = sorted(outcomes.where("outcome = 'success'").collect())
+    chunks = chunks.where(F.col("search_id").isin([search.search_id for search in succeeded]))
+    return SearchRuns(outcomes, chunks, _write_feeds(succeeded, chunks, output_dir))
 
 
 def _store_and_stage(
@@ -194,7 +195,7 @@ def _outcomes(searches: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFr
     )
 
 
-def _write_feeds(succeeded: DataFrame, chunks: DataFrame, output_dir: str) -> dict[int, str]:
+def _write_feeds(succeeded: list[Row], chunks: DataFrame, output_dir: str) -> dict[int, str]:
     """Write each search's CSV files, and return the reasons for any that had to be refused."""
     refused: dict[int, str] = {}
 
@@ -211,14 +212,13 @@ def _write_feeds(succeeded: DataFrame, chunks: DataFrame, output_dir: str) -> di
             own = chunks.where(f"search_id = {search.search_id}")
             write_combined_csv(own, search.header, target)
 
-    # Every feed has its own columns and so needs its own write: one row here for each of them.
     targets: dict[str, Row] = {}
-    for search in sorted(succeeded.collect()):
+    for search in succeeded:
         with refusable(search):
             target = _feed_path(output_dir, search.output_path, search.output_file_name)
             if targets.setdefault(target, search) is not search:
                 raise UnwritableOutputError(f"search {targets[target].search_id} writes {target}")
-    run_together(succeeded.sparkSession, *(partial(write, *entry) for entry in targets.items()))
+    run_together(chunks.sparkSession, *(partial(write, *entry) for entry in targets.items()))
     return refused
 
 

@@ -25,6 +25,7 @@ COLUMNS = {
     "outlet": "Outlet",
     "narration": "Narration",
 }
+TEXT_SCHEMA = ", ".join(f"{name} string" for name in COLUMNS)
 
 
 def settlement_chunks(messages: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
 def load_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Type the rows of exported files, and copy those with a ``problem`` to the quarantine."""
-    # Without enforceSchema, a file whose header differs from the others' fails instead of shifting.
-    text = reader(spark, "csv").option("enforceSchema", False).load(path)
-    require_columns(text, COLUMNS, path)
+    require_columns(reader(spark, "csv").load(path), COLUMNS, path)
+    # With enforceSchema off, every file's header is checked too, so that no column can shift.
+    text = reader(spark, "csv").schema(TEXT_SCHEMA).option("enforceSchema", False).load(path)
     parsed = text.select(
         *COLUMNS,
         parse_amount("amount").alias("parsed_amount"),

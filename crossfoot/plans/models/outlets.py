@@ -73,13 +73,14 @@ def _with_silent_days(days: DataFrame) -> DataFrame:
 
 
 def _straying(measure: str, least_spread: float) -> Column:
-    """Compare a day with the outlet's median and quartiles, which the odd days cannot distort."""
+    """Compare a day with the outlet's quartiles, which the odd days cannot distort."""
     value = F.expr(f"sqrt({measure} / tide)")
     quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(Window.partitionBy("outlet_code"))
+    normal = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     # In a normal distribution the quartiles lie 1.349 standard deviations apart.
     spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, least_spread / F.sqrt("tide"))
     return F.struct(
-        (F.abs(value - quartiles[1]) / spread).alias("score"),
+        (F.abs(value - normal) / spread).alias("score"),
         F.lit(measure).alias("reason"),
-        (F.pow(quartiles[1], 2) * F.col("tide")).alias("expected"),
+        (F.pow(normal, 2) * F.col("tide")).alias("expected"),
     )

@@ -15,6 +15,8 @@ from crossfoot.sources.formats.workbooks import Cell, serial_text, xlsb_cells, x
 CHUNK_ROWS = 2_000
 # A longer attachment is read twice, once to check it and once to emit it, rather than held whole.
 HELD_CHUNKS = 100
+# The extent of a sheet in both workbook formats. An address beyond it is damage.
+SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
 
 # The ways in which senders write "no value" in a cell.
 NULL_MARKERS = (
@@ -76,7 +78,7 @@ def _tables(
     if file_format == "csv":
         yield None, _csv_records(io.BytesIO(content))
     elif file_format == "xlsx":
-        yield None, islice(_sheet_records(xlsx_cells(content)), banner_rows, None)
+        yield None, _sheet_records(xlsx_cells(content), header_row=banner_rows)
     elif file_format == "xlsb":
         yield None, _sheet_records(xlsb_cells(content))
     else:
@@ -109,32 +111,37 @@ def _csv_records(stream: BinaryIO) -> Iterator[Record]:
         raise ValueError("there is no header")
 
 
-def _sheet_records(cells: Iterable[Cell]) -> Iterator[Record]:
-    """The rectangle from the first cell of a sheet to its last used row and column."""
+def _sheet_records(cells: Iterable[Cell], header_row: int = 0) -> Iterator[Record]:
+    """A sheet from its header, which is as wide as any row, down to its last used row."""
     sheet: dict[int, dict[int, str | None]] = defaultdict(dict)
     for row_no, column_no, text in cells:
+        if not (0 <= row_no < SHEET_ROWS and 0 <= column_no < SHEET_COLUMNS):
+            raise ValueError("a cell lies outside the sheet")
         if text != "":
             sheet[row_no][column_no] = text
-    columns = range(max(map(max, sheet.values()), default=-1) + 1)
-    for row_no in range(max(sheet, default=-1) + 1):
-        yield list(map(sheet.pop(row_no, {}).get, columns))
+    last_column = max(map(max, sheet.values()), default=-1)
+    for row_no in range(header_row, max(sheet, default=-1) + 1):
+        row = sheet.pop(row_no, {})
+        end = last_column if row_no == header_row else max(row, default=-1)
+        yield list(map(row.get, range(end + 1)))
 
 
 def _convert_serials(header: list[str], rows: list[Record]) -> None:
     for column_no, name in enumerate(header):
         if name in SERIAL_DATE_COLUMNS:
             for row in rows:
-                if (row[column_no] or "") not in NULL_MARKERS:
+                if column_no < len(row) and (row[column_no] or "") not in NULL_MARKERS:
                     row[column_no] = serial_text(float(row[column_no]))
 
 
 def column_names(header: Record) -> list[str]:
     """Make names unique: an empty one becomes ``Unnamed: 3``, and repeats ``X.1``, ``X.2``."""
     given = [name or f"Unnamed: {position}" for position, name in enumerate(header)]
-    taken, names = set(given), {}
+    taken, suffixes, names = set(given), {}, []
     for name in given:
-        if name in names:
-            name = next(free for n in count(1) if (free := f"{name}.{n}") not in taken)
-            taken.add(name)
-        names[name] = None
-    return list(names)
+        unique = name
+        if name in suffixes:
+            unique = next(f"{name}.{n}" for n in suffixes[name] if f"{name}.{n}" not in taken)
+        suffixes.setdefault(name, count(1))
+        names.append(unique)
+    return names

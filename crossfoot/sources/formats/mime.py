@@ -28,12 +28,16 @@ def subject_and_sender(raw: bytes | None) -> tuple[str | None, str | None]:
     """The decoded subject and the lower-cased first sender address, each None if not given."""
     message = BytesParser(policy=_PlainHeaders()).parsebytes(raw or b"", headersonly=True)
     subject, sender = message["subject"], message["from"]
-    if subject:
-        subject = _ADJACENT_WORDS.sub(_decode_words, subject)
-    if sender:
-        addresses = [address for _, address in getaddresses([sender], strict=False)]
-        sender = max(addresses, key=lambda address: "@" in address, default="").lower()
-    return subject, sender
+    return subject and _ADJACENT_WORDS.sub(_decode_words, subject), sender and _address(sender)
+
+
+def _address(header: str) -> str:
+    try:
+        addresses = [address for _, address in getaddresses([header], strict=False)]
+    except RecursionError:
+        return ""
+    # An unquoted comma in a display name makes its first half look like an address.
+    return max(addresses, key=lambda address: "@" in address, default="").lower()
 
 
 def _decode_words(run: re.Match) -> str:

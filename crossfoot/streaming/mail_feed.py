@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crossfoot.plans.mail.settlements import COLUMNS, settlement_chunks, settlement_rows
+from crossfoot.plans.mail.settlements import TEXT_SCHEMA, settlement_chunks, settlement_rows
 from crossfoot.sources.attachments import unreadable_files
 from crossfoot.sources.tables import spread
 from crossfoot.streaming.batches import append_batch, read_batches, start_batches
 
 _SCHEMA = f"""
-    message_seq bigint, part_idx int, member_idx int, row_idx bigint,
-    {", ".join(f"{name} string" for name in COLUMNS)}, other_cells int
+    message_seq bigint, part_idx int, member_idx int, row_idx bigint, {TEXT_SCHEMA}, other_cells int
 """
 _QUARANTINE_SCHEMA = """
     message_seq bigint, part_idx int, filename string, file_format string, reason string

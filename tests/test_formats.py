@@ -72,7 +72,8 @@ def test_file_names():
     assert [name for name, *_ in leaf_parts(raw)] == ["règle.csv", "typed.csv", None]
 
 
-def test_endless_nesting_is_one_leaf():
+def test_endless_nesting_stops_nothing():
+    assert subject_and_sender(b"From: " + b"(" * 5000) == (None, "")
     assert len(leaf_parts(b"Content-Type: message/rfc822\r\n\r\n" * 5000 + b"x")) == 1
 
 
@@ -170,10 +171,11 @@ def test_xlsx_shape():
     )
     assert records(book, "xlsx", banner_rows=1) == [
         ["Unnamed: 0", "1", "Unnamed: 2"],
-        [None, None, None],
+        [],
         [None, None, "2"],
     ]
     assert records(mail.xlsx_from_xml(""), "xlsx") == [[]]
+    assert records(mail.xlsx_from_xml('<row><c r="ZZZZZZZ1"><v>1</v></c></row>'), "xlsx") is None
 
 
 def test_xlsx_dates_counted_from_1904():

@@ -90,6 +90,13 @@ def test_null_markers_can_be_chosen(inbox):
     assert_same_rows(rows_of(attachments.cells(chunks, ["-"]), "cell"), [("NA",), (None,)])
 
 
+def test_short_and_empty_sheet_rows_are_padded_with_nulls(inbox):
+    raw = message("s", part("a.xlsx", xlsx_file(["a", "b"], [], ["1"], ["", "2"], [])))
+    cells = attachments.cells(attachments.decode(accepted_attachments(inbox({1: raw}))))
+    in_order = [cell for *_, cell in sorted(rows_of(cells, "row_idx", "column_no", "cell"))]
+    assert in_order == [None, None, "1", None, None, "2"]
+
+
 def test_a_file_longer_than_a_batch_keeps_its_row_numbers(inbox):
     raw = message("s", part("a.csv", csv_file(["n"], *([n] for n in range(45_000)))))
     cells = attachments.cells(attachments.decode(accepted_attachments(inbox({1: raw}))))
@@ -161,6 +168,18 @@ def test_searches_succeed_and_fail_on_their_own(spark, inbox, tables, tmp_path):
     assert listed.search_id == 2 and "quote" in listed.reason
 
 
+def test_a_shared_workbook_is_stored_once_and_read_both_ways(spark, inbox, tables, tmp_path):
+    book = part("b.xlsx", xlsx_file(["title"], ["a"], ["1"]))
+    folder = tables(searches=[search(1, "SFL Claims"), search(2, "Claims"), search(3, "Cl")])
+    searches = read_table(spark, folder, "mail_searches").selectExpr(
+        "*", "IF(search_id = 3, 2, NULL) AS banner_rows"
+    )
+    ingest.run_searches(inbox({1: message("SFL Claims", book)}), searches, str(tmp_path))
+    headers = [written_csv(tmp_path / "feeds" / "inbound" / f"{n}.csv")[0] for n in (1, 2, 3)]
+    assert headers == [["a"], ["title"], ["1"]]
+    assert landing.read_store(spark, f"{tmp_path}/attachments").count() == 1
+
+
 def test_any_text_survives_the_csv_hand_over(spark, tables, tmp_path):
     texts = [" ", "\t", "a\rb", "a\r\nb", "\n", "\r", '"', '""', '\\"', "\\", "#x", ","]
     texts += ["a\x00b", "\x00"]

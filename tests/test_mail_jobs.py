@@ -189,7 +189,10 @@ def test_outcomes(check, mailbox):
     check("ingest_run_outcomes", expected)
 
 
-def test_combined_columns(check, mailbox):
+@pytest.mark.parametrize("inline_rows", [128, 2])
+def test_combined_columns(check, mailbox, monkeypatch, inline_rows):
+    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", inline_rows)
+
     def usage(search_id, text):
         tables, columns = stacked(mailbox, text)
         for column_no, name in enumerate(columns):

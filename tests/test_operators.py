@@ -65,7 +65,7 @@ def test_translation_by_short_and_long_lookups(frame, monkeypatch, inline_rows):
 def test_a_heavy_key_is_found_and_joined_in_several_tasks(spark, group_limit):
     group_limit(1000)
     rows = spark.range(0, 30_000, numPartitions=12).selectExpr("IF(id % 3 = 0, -1, id) AS k")
-    lookup = spark.range(-1, 20_000).selectExpr("id AS k", "id * 2 AS v").hint("merge")
+    lookup = spark.range(-1, 20_000).selectExpr("id AS k", "id * 2 AS v")
     assert len(skew.heavy_keys(rows, ["k"])) == 1
 
     joined = skew.join_lookup(rows, lookup, ["k"])
