@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.operators.columns import union_all
-from crossfoot.operators.skew import max_group_rows, split_by_keys
+from crossfoot.operators.skew import join_lookup, max_group_rows, split_by_keys
+from crossfoot.workspace import materialize
 
 MAX_DISTANCE = 2
 # Beyond this many comparisons per member, dividing a bucket is cheaper than joining it.
@@ -63,11 +64,36 @@ def near_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], text: s
         lefts = settled.where("is_left").selectExpr(*keys, "bucket", "row AS left")
         rights = settled.where("NOT is_left").selectExpr(*keys, "bucket", "row AS right")
         candidates.append(lefts.join(rights, [*keys, "bucket"]).drop("bucket"))
+        if members is not None:
+            members = _without_shared_ends(members)
 
     distance = F.levenshtein(f"left.{text}", f"right.{text}", MAX_DISTANCE)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
+def _without_shared_ends(members: DataFrame) -> DataFrame:
+    """Take off the beginning and the end that a whole bucket shares, which changes no distance.
+
+    Otherwise long texts that differ in one place would be divided over and over without parting.
+    """
+
+    def shared_start(text: str) -> str:
+        # What the first and the last text in sorted order share, all between them share too.
+        same = f"substring(min({text}), n, 1) = substring(max({text}), n, 1)"
+        compared = f"transform(sequence(1, min(length(rest)) + 1), n -> {same})"
+        first_difference = f"array_position(array_append({compared}, false), false)"
+        return f"least({first_difference} - 1, min(length(rest)))"
+
+    ends = members.groupBy("bucket").agg(
+        F.expr(f"INT({shared_start('rest')}) AS head"),
+        F.expr(f"INT({shared_start('reverse(rest)')}) AS tail"),
+        F.expr("min(length(rest)) AS shortest"),
+    )
+    middle = "substring(rest, head + 1, length(rest) - least(head + tail, shortest))"
+    trimmed = join_lookup(members, ends, ["bucket"]).withColumn("rest", F.expr(middle))
+    return materialize(trimmed.select(*members.columns).distinct())
+
+
 def _divide(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move each member into the sub-buckets of its segments, taking the segment out of ``rest``."""
 

@@ -24,23 +24,33 @@ from crossfoot.operators.ordering import running_sums
 from crossfoot.operators.skew import heavy_keys, join_lookup, max_group_rows, split_oversized
 from crossfoot.workspace import materialize
 
+# The pairs that a step has taken, and the entries that it leaves.
+Step = tuple[DataFrame, DataFrame]
+
 
 def offsetting_pairs(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> DataFrame:
     """Pair rows of ``keys``, a unique ``name`` and a non-zero ``amount`` that are cheap to read.
 
     The result has the keys and the structs ``positive`` and ``negative``, whose amounts add up to
     no more than ``tolerance`` either way. A group that fits one task is paired there; a larger one
-    first gives up, in steps that Spark spreads, the pairs that nothing else can interfere with.
+    gives up pairs step by step until the rest of it fits.
     """
     limit = max_group_rows(entries.sparkSession)
-    found = []
+    found, size_before = [], math.inf
+    take_pairs, alternative = _take_mutual_pairs, _take_earliest_pairs
     while True:
         ordinary, oversized = split_oversized(entries, keys, limit)
         found.append(_pair_whole_groups(ordinary, keys, tolerance))
         if oversized is None:
             return union_all(found)
-        certain, entries = _take_certain_pairs(oversized.drop("_group_rows"), keys, tolerance)
-        found.append(certain)
+        # Mutual choices usually settle most of a group at once, but they crawl along a chain of
+        # ties. The earliest pairs are limited to what one task can hold, but ties don't slow them.
+        size = oversized.count()
+        if size_before - size < limit:
+            take_pairs, alternative = alternative, take_pairs
+        pairs, entries = take_pairs(oversized, keys, tolerance)
+        found.append(pairs)
+        size_before = size
 
 
 def _pair_whole_groups(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> DataFrame:
@@ -92,17 +102,20 @@ def _greedy(entries: list[dict], tolerance: Decimal) -> Iterator[tuple[tuple, tu
         offer(*amounts)
 
 
-def _take_certain_pairs(
-    entries: DataFrame, keys: Sequence[str], tolerance: Decimal
-) -> tuple[DataFrame, DataFrame]:
-    """Pair levels that are each other's first choice; return the pairs and the entries left.
+def _queued(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> DataFrame:
+    """Give each entry its ``turn`` in its level and that level's choice. Those without one go."""
+    level = [*keys, "amount"]
+    numbered = running_sums(entries, level, ["name"], {"turn": F.lit(1)})
+    choices = _first_choices(entries, keys, tolerance)
+    return join_lookup(numbered, choices, level, "inner", heavy_keys(entries, level))
+
+
+def _take_mutual_pairs(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> Step:
+    """Pair all levels that are each other's first choice.
 
     Such levels pair their names in order until one runs out or an equally near level, its rival,
-    has an earlier name to offer. The best pair of a group is always taken, so every step advances.
+    has an earlier name to offer. The best pair of a group is always among those taken.
     """
-    numbered = running_sums(entries, [*keys, "amount"], ["name"], {"turn": F.lit(1)})
-    choices = _first_choices(entries, keys, tolerance)
-    heavy = heavy_keys(entries, [*keys, "amount"])
     meeting = Window.partitionBy(
         *keys, F.greatest("amount", "choice"), F.least("amount", "choice"), "turn"
     )
@@ -110,23 +123,49 @@ def _take_certain_pairs(
         side: F.expr(f"max(IF(amount {sign} 0, struct(name, amount, rival), NULL))").over(meeting)
         for side, sign in (("positive", ">"), ("negative", "<"))
     }
-    met = materialize(
-        # The inner join also sheds the entries that have no candidate left.
-        join_lookup(numbered, choices, [*keys, "amount"], "inner", heavy)
-        .withColumns(sides)
-        .selectExpr(
-            "*",
-            "positive IS NOT NULL AND negative IS NOT NULL"
-            " AND coalesce(positive.name < negative.rival, true)"
-            " AND coalesce(negative.name < positive.rival, true) AS certain",
-        )
-    )
+    certain = """
+        positive IS NOT NULL AND negative IS NOT NULL
+        AND coalesce(positive.name < negative.rival, true)
+        AND coalesce(negative.name < positive.rival, true) AS certain
+    """
+    met = materialize(_queued(entries, keys, tolerance).withColumns(sides).selectExpr("*", certain))
     pairs = met.where("certain AND amount > 0").select(
         *keys, *(F.col(side).dropFields("rival").alias(side) for side in sides)
     )
     return pairs, met.where("NOT certain").select(*keys, "name", "amount")
 
 
+def _take_earliest_pairs(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> Step:
+    """Decide the candidates that come first: those of the first names with the smallest residual.
+
+    Each such name can take from two levels, so a level need offer only as many names as may ask.
+    """
+    batch = math.ceil(max_group_rows(entries.sparkSession) / 3)
+    queued = materialize(_queued(entries, keys, tolerance))
+    is_smallest = F.col("residual") == F.min("residual").over(Window.partitionBy(*keys))
+    takers = materialize(
+        running_sums(queued.where("amount > 0"), keys, ["residual", "name"], {"place": F.lit(1)})
+        .where(f"place <= {batch}")
+        .withColumn("is_smallest", is_smallest)
+        .where("is_smallest")
+    )
+    demand = (
+        takers.selectExpr(*keys, "explode(array(residual - amount, -residual - amount)) AS amount")
+        .groupBy(*keys, "amount")
+        .count()
+    )
+    offers = join_lookup(queued.where("amount < 0"), demand, [*keys, "amount"], "inner")
+    pairs = materialize(
+        _pair_whole_groups(union_all([takers, offers.where("turn <= count")]), keys, tolerance)
+        .selectExpr("*", "abs(positive.amount + negative.amount) AS residual")
+        .withColumn("is_smallest", is_smallest)
+        .where("is_smallest")
+        .select(*keys, "positive", "negative")
+    )
+    paired = pairs.selectExpr(*keys, "explode(array(positive.name, negative.name)) AS name")
+    return pairs, queued.join(paired, [*keys, "name"], "left_anti").select(*keys, "name", "amount")
+
+
 def _first_choices(entries: DataFrame, keys: Sequence[str], tolerance: Decimal) -> DataFrame:
     """Each level's nearest level of the other sign, and the first name of a rival just as near."""
     # Levels within the tolerance lie in the same or the next band, and a band holds only so many.
@@ -156,6 +195,7 @@ def _first_choices(entries: DataFrame, keys: Sequence[str], tolerance: Decimal)
             *keys,
             "amount",
             "get(best, 0).amount AS choice",
+            "get(best, 0).residual AS residual",
             "IF(get(best, 1).residual = get(best, 0).residual, get(best, 1).name, NULL) AS rival",
         )
     )

@@ -112,12 +112,12 @@ def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Sp
 
 
 def split_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> Split:
-    """Separate the groups of more than ``limit`` rows and give them their size, ``_group_rows``.
+    """Separate the groups of more than ``limit`` rows.
 
     The count is exact, so each of the other groups may safely be gathered in one task.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
-    return split_by_keys(rows, sizes.where(f"_group_rows > {limit}"), keys)
+    oversized = rows.groupBy(*keys).count().where(f"count > {limit}").select(*keys)
+    return split_by_keys(rows, oversized, keys)
 
 
 def merge_lane() -> Column:

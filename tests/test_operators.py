@@ -4,15 +4,15 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crossfoot.operators import columns, lookups, skew
+from crossfoot.operators import columns, lookups, offsets, skew
 from crossfoot.operators.graphs import connected_components, trace_roots
 from crossfoot.operators.near_matches import near_matches
-from crossfoot.operators.offsets import offsetting_pairs
 from crossfoot.operators.ordering import running_sums, with_previous
 from crossfoot.operators.rules import Rule, apply_rules
 from crossfoot.operators.subset_sums import smallest_subsets
@@ -151,6 +151,15 @@ def test_near_matches(frame, group_limit, limit):
     assert_same_rows(rows_of(pairs, "k", "left.t", "right.t", "distance"), expected)
 
 
+def test_many_long_texts_that_differ_in_one_place(frame):
+    left, right = (range(1000, 1400, step) for step in (2, 3))
+    sides = ([(f"{'AC/' * 90}{n}{'/x' * 60}", n) for n in side] for side in (left, right))
+    pairs = near_matches(*(frame(side, "t string, n bigint") for side in sides), [], "t")
+    distances = ((a, b, edit_distance(str(a), str(b))) for a in left for b in right)
+    expected = (pair for pair in distances if pair[2] <= 2)
+    assert_same_rows(rows_of(pairs, "left.n", "right.n", "distance"), expected)
+
+
 @pytest.mark.parametrize("limit", [None, 30])
 def test_smallest_subsets(frame, group_limit, limit):
     rng = random.Random(11)
@@ -201,5 +210,24 @@ def test_offsetting_pairs(frame, group_limit, limit):
     group_limit(limit)
     entries = [(key, *entry) for key, group in groups.items() for entry in group.items()]
     table = frame(entries, "k bigint, name string, amount decimal(29,4)")
-    pairs = offsetting_pairs(table, ["k"], Decimal(1))
+    pairs = offsets.offsetting_pairs(table, ["k"], Decimal(1))
+    assert_same_rows(rows_of(pairs, "k", "positive.name", "negative.name"), expected)
+
+
+def test_chains_of_ties_do_not_take_a_step_per_pair(frame, group_limit, monkeypatch):
+    rng = random.Random(23)
+    groups = {
+        "staircase": {f"n{n:03}": (-1) ** n * Decimal(500 + n) / 100 for n in range(200)},
+        "crowded": {
+            f"n{rng.random()}": (-1) ** (n % 5) * Decimal(500 + n % 5) / 100 for n in range(200)
+        },
+    }
+    expected = Counter((key, *pair) for key in groups for pair in greedy_offsets(groups[key]))
+
+    group_limit(90)
+    monkeypatch.setattr(offsets, "split_oversized", steps := Mock(wraps=offsets.split_oversized))
+    entries = [(key, *entry) for key, group in groups.items() for entry in group.items()]
+    table = frame(entries, "k string, name string, amount decimal(29,4)")
+    pairs = offsets.offsetting_pairs(table, ["k"], Decimal(1))
     assert_same_rows(rows_of(pairs, "k", "positive.name", "negative.name"), expected)
+    assert steps.call_count <= 6
