@@ -61,14 +61,22 @@ def near_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], text: s
             .where(f"least(lefts, rights) > {COMPARISONS_PER_ROW} OR lefts + rights > {limit}")
         )
         settled, members = split_by_keys(members, crowded.select("bucket"), ["bucket"])
-        lefts = settled.where("is_left").selectExpr(*keys, "bucket", "row AS left")
-        rights = settled.where("NOT is_left").selectExpr(*keys, "bucket", "row AS right")
-        candidates.append(lefts.join(rights, [*keys, "bucket"]).drop("bucket"))
+        candidates.append(_compare_within_buckets(settled, keys))
         if members is not None:
             members = _without_shared_ends(members)
 
-    distance = F.levenshtein(f"left.{text}", f"right.{text}", MAX_DISTANCE)
-    return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
+    # A pair may meet in several buckets. The generator keeps Spark from comparing its whole texts
+    # in each of them, before the repeats are gone.
+    distance = F.explode(F.array(F.levenshtein(f"left.{text}", f"right.{text}", MAX_DISTANCE)))
+    return union_all(candidates).distinct().withColumn("distance", distance).where("distance >= 0")
+
+
+def _compare_within_buckets(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    bucket = [*keys, "bucket"]
+    lefts = members.where("is_left").selectExpr(*bucket, "row AS left", "rest AS left_rest")
+    rights = members.where("NOT is_left").selectExpr(*bucket, "row AS right", "rest AS right_rest")
+    is_near = F.levenshtein("left_rest", "right_rest", MAX_DISTANCE) >= 0
+    return lefts.join(rights, bucket).where(is_near).select(*keys, "left", "right")
 
 
 def _without_shared_ends(members: DataFrame) -> DataFrame:

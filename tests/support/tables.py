@@ -60,17 +60,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def _bag(table):
-    columns = (column.to_pylist() for column in table.columns)
-    return Counter(
-        tuple(float(f"{cell:.13g}") if isinstance(cell, float) else cell for cell in row)
-        for row in zip(*columns, strict=True)
-    )
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def rows_of(result, *columns):
-    """A result as a bag of tuples."""
-    return _bag((result.select(*columns) if columns else result).toArrow())
+    """A DataFrame or Arrow table as a bag of tuples."""
+    table = _as_arrow(result.select(list(columns)) if columns else result)
+    return Counter(
+        tuple(float(f"{cell:.13g}") if isinstance(cell, float) else cell for cell in row)
+        for row in zip(*(column.to_pylist() for column in table.columns), strict=True)
+    )
 
 
 def run_sql(sql, folder):
@@ -99,11 +99,10 @@ def run_queries(spark, folder, names):
 
 
 def assert_matches_sql(result, name, folder):
-    actual = result if isinstance(result, pa.Table) else result.toArrow()
-    expected = run_sql(statement(name), folder)
+    actual, expected = _as_arrow(result), run_sql(statement(name), folder)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(_bag(actual), _bag(expected))
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def assert_same_rows(actual, expected):

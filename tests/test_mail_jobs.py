@@ -5,17 +5,29 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pytest
 
 from crossfoot.catalog import QUERIES
 from crossfoot.operators import lookups
+from crossfoot.operators.skew import GROUP_ROWS_SETTING
+from crossfoot.plans.mail import queries
 from tests.support.mail import SEARCHES, SETTLEMENT
-from tests.support.tables import assert_same_rows, rows_of, sql_records
+from tests.support.tables import assert_same_rows, rows_of, run_queries, sql_records
 
 DECLARED = ["Transaction ID", "Reference", "Transaction Date", "Settlement Date", "InstrDt"]
 DECLARED += ["Amount", "Outlet", "Narration"]
 AMOUNTS = {None: 0.0, "10": 10.0, "20.00": 20.0, "30": 30.0, "1,200.50": None}
+SIZE_AWARE = [
+    "select_messages",
+    "combined_feed_columns",
+    "ingest_latest_mail",
+    "header_drift",
+    "resent_attachments",
+    "missed_deliveries",
+    "stream_latest_mail",
+]
 
 
 class Table(NamedTuple):
@@ -76,12 +88,30 @@ def settlements(mailbox):
         yield transaction_id, last.get("Reference"), amount, *messages
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward):
+    names = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+    names += ["upsert_settlements", "mailed_settlement_recon"]
+    return run_queries(spark, awkward, [*names, "stream_ingest", "stream_latest_mail"])
+
+
+@pytest.fixture(scope="module")
+def results_as_if_large(spark, awkward):
+    """With groups split and searches joined, as happens when there are very many."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "5")
+    with patch.object(lookups, "MAX_INLINE_ROWS", 2):
+        return run_queries(session, awkward, SIZE_AWARE)
+
+
 @pytest.fixture
-def check(spark, awkward):
+def check(results, results_as_if_large):
     def compare(name, expected, *columns):
         expected = Counter(expected)
         assert expected, "the mailbox should give this job something to find"
-        assert_same_rows(rows_of(QUERIES[name](spark, awkward), *columns), expected)
+        assert_same_rows(rows_of(results[name].result(), *columns), expected)
+        if name in SIZE_AWARE:
+            assert_same_rows(rows_of(results_as_if_large[name].result(), *columns), expected)
 
     return compare
 
@@ -91,10 +121,7 @@ def test_scan(check, mailbox):
     check("scan_messages", expected)
 
 
-@pytest.mark.parametrize(("limit", "inline_rows"), [(None, 128), (5, 2)])
-def test_selection(check, mailbox, group_limit, monkeypatch, limit, inline_rows):
-    group_limit(limit)
-    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", inline_rows)
+def test_selection(check, mailbox):
     expected = (
         (search_id, mail.number, recency, text in mail.subject, mail in selected_by(mailbox, text))
         for search_id, text in each_search()
@@ -189,10 +216,7 @@ def test_outcomes(check, mailbox):
     check("ingest_run_outcomes", expected)
 
 
-@pytest.mark.parametrize("inline_rows", [128, 2])
-def test_combined_columns(check, mailbox, monkeypatch, inline_rows):
-    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", inline_rows)
-
+def test_combined_columns(check, mailbox):
     def usage(search_id, text):
         tables, columns = stacked(mailbox, text)
         for column_no, name in enumerate(columns):
@@ -234,8 +258,7 @@ def test_settlements_against_transactions(check, mailbox, awkward):
     check("mailed_settlement_recon", map(compared, wallet | settled.keys()))
 
 
-@pytest.mark.parametrize("limit", [None, 10])
-def test_header_drift(check, mailbox, group_limit, limit):
+def test_header_drift(check, mailbox):
     def changes(sender):
         for old, new in pairwise(tables_of(mail for mail in mailbox if mail.sender == sender)):
             before, after = set(old.header), set(new.header)
@@ -244,12 +267,10 @@ def test_header_drift(check, mailbox, group_limit, limit):
             if old.header != new.header:
                 yield *new.place, sender, *listed, moved
 
-    group_limit(limit)
     check("header_drift", [*changes("desk@north.example"), *changes("desk@south.example")])
 
 
-@pytest.mark.parametrize("limit", [None, 5])
-def test_resent_files(check, mailbox, group_limit, limit):
+def test_resent_files(check, mailbox):
     copies = defaultdict(list)
     for mail, part_idx, file in files_of(mailbox):
         copies[file.content].append((mail.number, part_idx))
@@ -258,7 +279,6 @@ def test_resent_files(check, mailbox, group_limit, limit):
         for content, places in copies.items()
         for place in places[1:]
     )
-    group_limit(limit)
     check("resent_attachments", expected)
 
 
@@ -276,9 +296,7 @@ def test_missed_deliveries(check, mailbox):
     check("missed_deliveries", (gap for search in each_search() for gap in gaps(*search)))
 
 
-@pytest.mark.parametrize("inline_rows", [128, 2])
-def test_streamed_latest_mail(check, mailbox, monkeypatch, inline_rows):
-    monkeypatch.setattr(lookups, "MAX_INLINE_ROWS", inline_rows)
+def test_streamed_latest_mail(check, mailbox):
     expected = (
         (search_id, found[-1].number, found[-1].subject, len(found[-1].files), len(found))
         for search_id, text in each_search()
