@@ -6,7 +6,7 @@ part in any result; the quarantine keeps them, so that bad money never passes fo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +90,8 @@ def normalize(feeds: Feeds, *extras: str, only: Sequence[str] = tuple(FEEDS)) ->
     return union_all(normalize_feed(feeds, name, *extras) for name in only)
 
 
-def heavy_batches(feeds: Feeds, only: Sequence[str], condition: str = "true") -> HeavyKeys:
-    """The ``BATCH_KEY`` values with too many rows for one task, judged without parsing any."""
+def heavy_batches(feeds: Feeds, only: Iterable[str], condition: str = "true") -> HeavyKeys:
+    """The ``BATCH_KEY`` values with too many rows for one task, found without parsing any."""
     keyed = []
     for name in only:
         sources = {key: FEEDS[name].required[key] for key in (*BATCH_KEY, "matching_status")}

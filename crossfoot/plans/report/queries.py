@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +37,17 @@ def recon_report_bundle(
     return with_doubles(report.manifest())
 
 
-def recon_daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the report of the latest statement date and return its summary as read back."""
+def recon_daily_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Write one date's report, by default the latest, and return its summary as read back."""
     feeds, source_names = _inputs(spark, data_dir)
-    dates = statement_dates(feeds)
-    if not dates:
+    day = day or max(statement_dates(feeds), default=None)
+    if day is None:
         return with_doubles(summary.classic_summary(feeds, source_names))
     report = Report(spark, output_dir or fresh_folder(spark, "report"))
-    report.run_day(dates[-1], feeds, source_names)
-    return with_doubles(report.summary(dates[-1]))
+    report.run_day(day, feeds, source_names)
+    return with_doubles(report.summary(day))
 
 
 def recon_summary(spark: SparkSession, data_dir: str) -> DataFrame:

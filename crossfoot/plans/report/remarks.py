@@ -103,8 +103,7 @@ class Absences(NamedTuple):
 
 def find_absences(feeds: Feeds) -> Absences:
     """Work out everything that explaining a row needs to know about the other feeds."""
-    references = lacking_references(feeds)
-    return Absences(references, heavy_batches(feeds, list(FEEDS), _DEPENDS_ON_OTHER_FEEDS))
+    return Absences(lacking_references(feeds), heavy_batches(feeds, FEEDS, _DEPENDS_ON_OTHER_FEEDS))
 
 
 def with_remarks(rows: DataFrame, absences: Absences) -> DataFrame:

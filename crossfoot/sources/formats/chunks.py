@@ -12,9 +12,10 @@ from zipfile import BadZipFile, ZipFile
 
 from crossfoot.sources.formats.workbooks import Cell, serial_text, xlsb_cells, xlsx_cells
 
-CHUNK_ROWS = 2_000
+# Spark's readers and caches hold thousands of chunks at a time, so each has to be small.
+CHUNK_ROWS = 100
 # A longer attachment is read twice, once to check it and once to emit it, rather than held whole.
-HELD_CHUNKS = 100
+HELD_CHUNKS = 2_000
 # The extent of a sheet in both workbook formats. An address beyond it is damage.
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
 

@@ -23,7 +23,10 @@ def _table(spark: SparkSession, output_dir: str) -> MergedTable:
 def start(
     messages: DataFrame, searches: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow a stream of messages against a fixed table of searches."""
+    """Follow a stream of messages against a fixed table of searches.
+
+    Spark keeps a state store per shuffle partition, so a session with few of them suits this job.
+    """
     # The state is one message per search, and only these winners ever have their parts counted.
     newest = (
         match_searches(messages, searches)
