@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -38,7 +39,8 @@ def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     if file_format == "csv" and len(rows.columns) == 1:
         # A lone null would make an empty line, and the row would be lost.
         writer = writer.option("nullValue", '""')
-    return writer.mode("overwrite")
+    # Loads and stream batches count only once this marker is there, whatever the cluster's default.
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("overwrite")
 
 
 def replace_table(
@@ -63,6 +65,12 @@ def replace_table(
         writer.save()
 
 
+def completed_writes(spark: SparkSession, path: str, counter: str) -> list[int]:
+    """The numbers of the folders ``<path>/<counter>=<n>`` whose write has finished, ascending."""
+    markers = folders.find(spark, path, f"{counter}=*/_SUCCESS")
+    return sorted(int(re.search(r"=(\d+)/", marker)[1]) for marker in markers)
+
+
 def replace_dates(
     rows: DataFrame,
     path: str,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crossfoot import folders
+from crossfoot.sinks.files import completed_writes, replace_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -28,14 +29,9 @@ class MergedTable:
         self.schema = StructType.fromDDL(schema)
         self._partition = partition.cast("string").alias("part")
 
-    def loads(self) -> list[int]:
-        """The numbers of the completed loads, ascending."""
-        markers = folders.find(self.spark, self.path, "load=*/_SUCCESS")
-        return sorted(int(re.search(r"\d+", marker)[0]) for marker in markers)
-
     def next_load(self) -> int:
         """The number that the next load will get."""
-        return max(self.loads(), default=-1) + 1
+        return max(self._loads(), default=-1) + 1
 
     def partitions(self) -> list[str]:
         """The keys of the partitions that the table has."""
@@ -72,21 +68,16 @@ class MergedTable:
         """
         expected = self.next_load()
         load = expected if load is None else load
-        if load < expected:
-            return
-        (
-            rows.to(self.schema)
-            .select("*", self._partition)
-            .hint("rebalance", "part")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("part")
-            .parquet(f"{self.path}/load={load}", mode="overwrite")
-        )
+        if load >= expected:
+            placed = rows.to(self.schema).select("*", self._partition).hint("rebalance", "part")
+            replace_table(placed, f"{self.path}/load={load}", partition_by="part")
+
+    def _loads(self) -> list[int]:
+        return completed_writes(self.spark, self.path, "load")
 
     def _copies(self) -> dict[str, list[str]]:
         """For each partition, the folders in which completed loads wrote it, oldest first."""
-        completed = set(self.loads())
+        completed = set(self._loads())
         found = folders.find(self.spark, self.path, "load=*/part=*")
         written = (re.fullmatch(r"load=(\d+)/part=(.*)", folder) for folder in found)
         copies: dict[str, list[str]] = {}

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from crossfoot import folders
-from crossfoot.sinks.files import replace_table
+from crossfoot.sinks.files import completed_writes, replace_table
 
 
 def start_batches(
@@ -30,19 +28,19 @@ def start_batches(
     )
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """Where an appended table keeps one batch."""
-    return f"{path}/batch={batch_id}"
-
-
 def append_batch(
     rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
 ) -> None:
     """Add a batch to a table in a folder of its own, which a replay replaces, not doubles."""
-    replace_table(rows, batch_folder(path, batch_id), partition_by=partition_by)
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an appended table, with the ``batch`` of each row. It is empty before the first."""
-    paths = [path] if folders.count(spark, path, "batch=*") else []
-    return spark.read.schema(StructType.fromDDL(f"{schema}, batch bigint")).parquet(*paths)
+    replace_table(rows, f"{path}/batch={batch_id}", partition_by=partition_by)
+
+
+def read_batches(
+    spark: SparkSession, path: str, schema: str, only: Container[int] | None = None
+) -> DataFrame:
+    """Read the completed batches of an appended table, or ``only`` some of them."""
+    batches = [n for n in completed_writes(spark, path, "batch") if only is None or n in only]
+    reader = spark.read.schema(schema)
+    if batches:
+        reader = reader.option("basePath", path)
+    return reader.parquet(*(f"{path}/batch={n}" for n in batches)).drop("batch")

@@ -12,7 +12,7 @@ from crossfoot.functions.text import is_usable_id
 from crossfoot.plans.feeds.normalize import normalize_feed
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
-from crossfoot.streaming.batches import append_batch, batch_folder, read_batches, start_batches
+from crossfoot.streaming.batches import append_batch, read_batches, start_batches
 
 _SEEN_SCHEMA = f"""
     item_time timestamp_ntz, item_id string, amount {MONEY}, paymentcode string, week date
@@ -43,13 +43,13 @@ def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> Streami
         spark, log = batch.sparkSession, f"{output_dir}/seen"
         unseen = batch.distinct()
         if batch_id:
-            weeks = [row.week for row in batch.select("week").distinct().collect()]
-            earlier = read_batches(spark, log, _SEEN_SCHEMA).where(f"batch < {batch_id}")
+            weeks = [row.week.isoformat() for row in batch.select("week").distinct().collect()]
+            earlier = read_batches(spark, log, _SEEN_SCHEMA, only=range(batch_id))
             same_weeks = earlier.where(F.col("week").isin(weeks))
             unseen = unseen.join(same_weeks, batch.columns, "left_anti")
         append_batch(unseen, log, batch_id, partition_by="week")
 
-        logged = spark.read.schema(_SEEN_SCHEMA).parquet(batch_folder(log, batch_id))
+        logged = read_batches(spark, log, _SEEN_SCHEMA, only=[batch_id])
         additions = logged.selectExpr(
             f"{_HOUR_START} AS hour_start", "paymentcode", "1L AS transaction_count", "amount"
         )

@@ -58,4 +58,4 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The invalid rows that have arrived so far."""
-    return read_batches(spark, f"{output_dir}/quarantine", quarantine.SCHEMA).drop("batch")
+    return read_batches(spark, f"{output_dir}/quarantine", quarantine.SCHEMA)

@@ -35,9 +35,9 @@ def start(messages: DataFrame, output_dir: str, interval: str | None = None) ->
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows ingested so far."""
-    return read_batches(spark, f"{output_dir}/rows", _SCHEMA).drop("batch")
+    return read_batches(spark, f"{output_dir}/rows", _SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The attachments that could not be read so far, each with the reason."""
-    return read_batches(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA).drop("batch")
+    return read_batches(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA)

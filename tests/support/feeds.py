@@ -112,16 +112,17 @@ def awkward_feeds(seed, size=600):
             **shared(),
             doc_no=item_id(300),
             prior_doc_no=rng.choice([None, item_id(330)]),
-            doc_date=mostly(dates, None, "", "2024-02-30", "0000-00-00", "2011-12-30"),
+            doc_date=mostly(dates, None, "", "2024-02-30", "0000-00-00", "1582-10-10"),
             post_date=mostly(dates, None, "", "01.02.2024"),
         )
 
     def transaction():
         times = ["2024-01-31 23:58:00", "2024-2-1 0:3:0", "2024-02-01 00:08:01"]
+        far_off = ["2011-12-30 12:30:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
         return loyalty(
             **shared(),
             p_transactionid=item_id(60),
-            p_transactiondate=mostly(times, None, "", "2024-02-01 25:00:00", "2011-12-30 12:30:00"),
+            p_transactiondate=mostly(times, None, "", "2024-02-01 25:00:00", *far_off),
             partner_level_1_status=mostly(["MATCHED", "UNMATCHED"], None, "PENDING"),
             paymentcode=mostly(["CARD", "WALLET"], None, "", "wallet"),
             statuscode=mostly(["APPROVED"], None, "OFFLINE"),
