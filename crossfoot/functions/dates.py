@@ -1,7 +1,7 @@
-"""Strict date parsers. Each gives null for text that is not a real date in exactly its form.
+"""Reading and printing the dates in a named column.
 
-A pattern checks the form and a cast checks the calendar. That is several times faster than a
-date formatter, and no session setting or time zone can change the result.
+A parser gives null for text that is not a real date in exactly its form. A pattern checks the form
+and a cast checks the calendar, so that no parser policy or time zone can change the result.
 """
 
 from __future__ import annotations
@@ -15,58 +15,59 @@ CENTURY_PIVOT = "69"
 _YEAR = r"\A(?!0000)\d{4}"
 
 
-def parse_iso_date(text: Column) -> Column:
+def _if_in_form(column: str, pattern: str, value: str) -> Column:
+    return F.expr(f"IF({column} RLIKE r'{pattern}', {value}, NULL)")
+
+
+def parse_iso_date(column: str) -> Column:
     """Read ``2024-02-01`` or ``2024-2-1``."""
-    return F.when(text.rlike(_YEAR + r"-\d\d?-\d\d?\z"), text.try_cast("date"))
+    return _if_in_form(column, rf"{_YEAR}-\d\d?-\d\d?\z", f"try_cast({column} AS date)")
 
 
-def parse_iso_time(text: Column) -> Column:
+def parse_iso_time(column: str) -> Column:
     """Read ``2024-02-01 10:15:00``, padded or not, as a time without zone."""
-    well_formed = text.rlike(_YEAR + r"-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
+    form = rf"{_YEAR}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
+    return _if_in_form(column, form, f"try_cast({column} AS timestamp_ntz)")
 
 
-def parse_padded_time(text: Column) -> Column:
+def parse_padded_time(column: str) -> Column:
     """Read a fully padded ``2024-02-01 10:15:00``, or ``2024-02-01`` as its midnight."""
-    well_formed = text.rlike(_YEAR + r"-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
+    form = rf"{_YEAR}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+    return _if_in_form(column, form, f"try_cast({column} AS timestamp_ntz)")
 
 
-def parse_day_first_date(text: Column) -> Column:
+def parse_day_first_date(column: str) -> Column:
     """Read ``01/02/24`` or ``1/2/24`` as the first of February."""
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(text, "/", -1)
-    century = F.when(year >= CENTURY_PIVOT, "19").otherwise("20")
-    iso = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(text.rlike(r"\A\d\d?/\d\d?/\d\d\z"), iso.try_cast("date"))
+    day = f"substring_index({column}, '/', 1)"
+    month = f"substring_index(substring_index({column}, '/', 2), '/', -1)"
+    year = f"substring_index({column}, '/', -1)"
+    century = f"IF({year} >= '{CENTURY_PIVOT}', '19', '20')"
+    iso = f"concat({century}, {year}, '-', {month}, '-', {day})"
+    return _if_in_form(column, r"\A\d\d?/\d\d?/\d\d\z", f"try_cast({iso} AS date)")
 
 
-def report_date(day: Column | str) -> Column:
+def report_date(column: str) -> Column:
     """A date the way the report prints it, ``01-02-2024``."""
-    return _printed(day, "-", "day", "month", "year")
+    return _printed(column, "{day}, '-', {month}, '-', {year}")
 
 
-def date_label(day: Column | str) -> Column:
+def date_label(column: str) -> Column:
     """A date the way reports are filed under it, ``01022024``."""
-    return _printed(day, "", "day", "month", "year")
+    return _printed(column, "{day}, {month}, {year}")
 
 
-def month_label(day: Column | str) -> Column:
+def month_label(column: str) -> Column:
     """The month of a date, ``2024-02``."""
-    return _printed(day, "-", "year", "month")
+    return _printed(column, "{year}, '-', {month}")
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(column: str) -> Column:
     """The Monday on or before a date."""
-    return F.date_sub(day, F.weekday(day))
+    return F.date_sub(column, F.weekday(column))
 
 
-def _printed(day: Column | str, separator: str, *parts: str) -> Column:
+def _printed(column: str, layout: str) -> Column:
     # date_format would take a detour through the session's time zone, in which a day may not exist.
-    padded = {
-        "year": F.lpad(F.year(day), 4, "0"),
-        "month": F.lpad(F.month(day), 2, "0"),
-        "day": F.lpad(F.day(day), 2, "0"),
-    }
-    return F.when(F.isnotnull(day), F.concat_ws(separator, *map(padded.get, parts)))
+    widths = {"year": 4, "month": 2, "day": 2}
+    parts = {part: f"lpad({part}({column}), {width}, '0')" for part, width in widths.items()}
+    return F.expr(f"concat({layout.format(**parts)})")

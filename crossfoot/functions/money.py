@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crossfoot.functions.text import or_empty
-
 MONEY = "decimal(18,4)"
 MONEY_LIMIT = 10**14
 UNITS_PER_ONE = 10_000
@@ -19,17 +17,15 @@ _VANISHING = rf"{_DIGITS}[eE]-0*[1-9]\d{{4,}}"
 _ZERO = rf"\A(?: *[+-]?(?:{_ZERO_TIMES_ANY_POWER}|{_VANISHING}) *)?\z"
 
 
-def parse_amount(text: Column | str) -> Column:
+def parse_amount(column: str) -> Column:
     """Read an amount: 0 if blank, null if malformed or 10^14 and beyond.
 
     A sign, an exponent and surrounding spaces are allowed; thousands separators are not. The
     value is rounded half away from zero to four decimals.
     """
-    text = or_empty(text)
-    return F.coalesce(
-        F.when(text.rlike(_NUMBER), text.try_cast(MONEY)),
-        F.when(text.rlike(_ZERO), 0),
-    )
+    number = f"IF({column} RLIKE r'{_NUMBER}', try_cast({column} AS {MONEY}), NULL)"
+    zero = f"IF(coalesce({column}, '') RLIKE r'{_ZERO}', 0, NULL)"
+    return F.expr(f"coalesce({number}, {zero})")
 
 
 def or_zero(number: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def rows_if_few(table: DataFrame, limit: int | None = None) -> list[Row] | None:
 
 
 def translate(rows: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the lookup's ``value`` for each row's ``key``, null where the key is not listed.
+    """Add the lookup's ``value`` for each row's ``key``, both texts, or null if unlisted.
 
     A short lookup becomes a map inside the plan; a long one is joined.
     """
@@ -27,5 +29,5 @@ def translate(rows: DataFrame, lookup: DataFrame, key: str, value: str) -> DataF
     entries = rows_if_few(lookup)
     if not entries:
         return join_lookup(rows, lookup, [key])
-    listed = F.create_map(*(F.lit(cell) for entry in entries for cell in entry))
+    listed = F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
     return rows.withColumn(value, F.try_element_at(listed, F.col(key)))

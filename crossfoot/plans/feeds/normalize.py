@@ -42,7 +42,7 @@ def parse_feed(raw: DataFrame, spec: FeedSpec, carry: Mapping[str, str]) -> Data
     require_columns(raw, sources.values(), f"feed '{spec.name}'")
     typed = F.struct(
         parse_amount("amount_text").alias("amount"),
-        spec.parse_date(F.col("date_text")).cast("timestamp_ntz").alias("item_time"),
+        spec.parse_date("date_text").cast("timestamp_ntz").alias("item_time"),
     )
     return (
         pick_columns(raw, sources)

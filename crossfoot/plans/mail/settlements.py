@@ -51,8 +51,8 @@ def load_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     parsed = text.select(
         *COLUMNS,
         parse_amount("amount").alias("parsed_amount"),
-        parse_padded_time(F.col("transaction_date")).alias("transaction_time"),
-        parse_padded_time(F.col("settlement_date")).cast("date").alias("settlement_day"),
+        parse_padded_time("transaction_date").alias("transaction_time"),
+        parse_padded_time("settlement_date").cast("date").alias("settlement_day"),
     )
     bad_date = F.expr(
         "transaction_date IS NOT NULL AND transaction_time IS NULL"

@@ -41,7 +41,7 @@ def posting_months(feeds: Feeds) -> DataFrame:
     postings = (
         normalize_feed(feeds, "ledger", "post_date")
         .where(HAS_REFERENCE)
-        .withColumn("day", parse_iso_date(F.col("post_date")))
+        .withColumn("day", parse_iso_date("post_date"))
         .selectExpr("reference", "day", "true AS is_posting")
     )
     # An as-of join without a join: both kinds share a timeline, which is read from its end.

@@ -35,7 +35,7 @@ class FeedSpec:
     item_id: str
     amount: str
     date: str
-    parse_date: Callable[[Column], Column]
+    parse_date: Callable[[str], Column]
     pair_status: str | None
     other_columns: tuple[str, ...]
 

@@ -14,7 +14,7 @@ def evaluate(spark, request):
 
     def apply(function, texts):
         rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-        return dict(rows.repartition(1).select("text", function(F.col("text"))).collect())
+        return dict(rows.repartition(1).select("text", function("text")).collect())
 
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield apply
@@ -80,8 +80,13 @@ def test_day_first_dates_and_their_century(evaluate):
         "1/2/4": None,
         "": None,
     }
-    printed = evaluate(lambda c: dates.report_date(dates.parse_day_first_date(c)), list(cases))
-    assert printed == cases
+    parsed = evaluate(dates.parse_day_first_date, list(cases))
+    assert {given: day and f"{day:%d-%m-%Y}" for given, day in parsed.items()} == cases
+
+
+def test_printed_dates(evaluate):
+    cases = {"2011-12-30": "30-12-2011", "0001-02-03": "03-02-0001", None: None}
+    assert evaluate(lambda column: dates.report_date(f"DATE({column})"), list(cases)) == cases
 
 
 def test_blanks_and_ids(evaluate):
