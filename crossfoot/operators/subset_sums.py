@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from crossfoot.functions.money import MONEY_LIMIT, UNITS_PER_ONE
 from crossfoot.operators.columns import union_all
@@ -60,7 +59,7 @@ def smallest_subsets(totals: DataFrame, items: DataFrame, keys: Sequence[str]) -
 
 
 def _solve(searches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    answers = _search("pool", "totals.units").alias("item_ids")
+    answers = F.arrow_udf(_search, "array<array<string>>")("pool", "totals.units").alias("item_ids")
     return (
         searches.where("size(pool) > 0 AND size(totals) > 0")
         .select(*keys, F.inline(F.arrays_zip(F.col("totals.amount").alias("amount"), answers)))
@@ -111,7 +110,6 @@ def _searches(totals: DataFrame, pools: DataFrame, keys: Sequence[str], first: s
     )
 
 
-@F.arrow_udf(ArrayType(ArrayType(StringType())))
 def _search(pools: pa.Array, batches: pa.Array) -> pa.Array:
     answers = []
     for pool, totals in zip(pools, batches, strict=True):

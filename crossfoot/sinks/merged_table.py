@@ -31,21 +31,17 @@ class MergedTable:
 
     def next_load(self) -> int:
         """The number that the next load will get."""
-        return max(self._loads(), default=-1) + 1
+        return max(completed_writes(self.spark, self.path, "load"), default=-1) + 1
 
     def partitions(self) -> list[str]:
         """The keys of the partitions that the table has."""
-        return sorted(self._copies())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that later loads have replaced, which a retention job may discard."""
-        return [folder for copies in self._copies().values() for folder in copies[:-1]]
+        return sorted(_copies(self.spark, self.path))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
         current = [
             copies[-1]
-            for key, copies in self._copies().items()
+            for key, copies in _copies(self.spark, self.path).items()
             if partitions is None or key in partitions
         ]
         return self.spark.read.schema(self.schema).parquet(*current)
@@ -72,16 +68,19 @@ class MergedTable:
             placed = rows.to(self.schema).select("*", self._partition).hint("rebalance", "part")
             replace_table(placed, f"{self.path}/load={load}", partition_by="part")
 
-    def _loads(self) -> list[int]:
-        return completed_writes(self.spark, self.path, "load")
-
-    def _copies(self) -> dict[str, list[str]]:
-        """For each partition, the folders in which completed loads wrote it, oldest first."""
-        completed = set(self._loads())
-        found = folders.find(self.spark, self.path, "load=*/part=*")
-        written = (re.fullmatch(r"load=(\d+)/part=(.*)", folder) for folder in found)
-        copies: dict[str, list[str]] = {}
-        for folder in sorted(written, key=lambda match: int(match[1])):
-            if int(folder[1]) in completed:
-                copies.setdefault(folder[2], []).append(f"{self.path}/{folder[0]}")
-        return copies
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that later loads have replaced, which a retention job may discard."""
+    return [folder for copies in _copies(spark, path).values() for folder in copies[:-1]]
+
+
+def _copies(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """For each partition, the folders in which completed loads wrote it, oldest first."""
+    completed = set(completed_writes(spark, path, "load"))
+    found = folders.find(spark, path, "load=*/part=*")
+    written = (re.fullmatch(r"load=(\d+)/part=(.*)", folder) for folder in found)
+    copies: dict[str, list[str]] = {}
+    for folder in sorted(written, key=lambda match: int(match[1])):
+        if int(folder[1]) in completed:
+            copies.setdefault(folder[2], []).append(f"{path}/{folder[0]}")
+    return copies

@@ -6,6 +6,9 @@ Everything here works on streams too, and nothing shuffles the messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,14 +57,14 @@ def read_message_files(spark: SparkSession, folder: str, streaming: bool = False
     ).where("message_seq IS NOT NULL")
 
 
-@F.arrow_udf(from_arrow_type(_HEADERS))
-def _parse_headers(blocks: pa.Array) -> pa.Array:
-    return pa.array(map(subject_and_sender, blocks.to_pylist()), _HEADERS)
+def _parsed(parse: Callable[[bytes | None], Any], result: pa.DataType, raw: Column | str) -> Column:
+    """Apply a parser to a binary column, an Arrow batch at a time."""
 
+    @F.arrow_udf(from_arrow_type(result))
+    def parse_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(map(parse, batch.to_pylist()), result)
 
-@F.arrow_udf(from_arrow_type(_PARTS))
-def _parse_parts(messages: pa.Array) -> pa.Array:
-    return pa.array(map(leaf_parts, messages.to_pylist()), _PARTS)
+    return parse_batch(raw)
 
 
 def with_headers(messages: DataFrame) -> DataFrame:
@@ -70,8 +73,9 @@ def with_headers(messages: DataFrame) -> DataFrame:
     block = F.col("raw_message").cast("string")
     for empty_line in ("\n\r\n", "\n\n"):
         block = F.substring_index(block, empty_line, 1)
+    headers = _parsed(subject_and_sender, _HEADERS, block.cast("binary"))
     # As a generator's output, the subject can be filtered on without being parsed a second time.
-    return messages.select("*", F.inline(F.array(_parse_headers(block.cast("binary")))))
+    return messages.select("*", F.inline(F.array(headers)))
 
 
 def _accepted_format(part: Column) -> Column:
@@ -84,7 +88,7 @@ def _accepted_format(part: Column) -> Column:
 
 def message_parts(messages: DataFrame, *keep: str) -> DataFrame:
     """One row per leaf MIME part. ``file_format`` is null unless it is an accepted attachment."""
-    parts = F.posexplode(_parse_parts("raw_message")).alias("part_idx", "part")
+    parts = F.posexplode(_parsed(leaf_parts, _PARTS, "raw_message")).alias("part_idx", "part")
     return messages.select("message_seq", parts, *keep).select(
         *ATTACHMENT_KEY,
         "part.filename",
@@ -102,4 +106,5 @@ def accepted_attachments(messages: DataFrame, *keep: str) -> DataFrame:
 
 def attachment_count(raw_message: Column | str) -> Column:
     """The number of accepted attachments in a message."""
-    return F.size(F.filter(_parse_parts(raw_message), lambda p: _accepted_format(p).isNotNull()))
+    parts = _parsed(leaf_parts, _PARTS, raw_message)
+    return F.size(F.filter(parts, lambda part: _accepted_format(part).isNotNull()))

@@ -54,9 +54,9 @@ def test_a_date_filter_reaches_all_three_scans(spark, awkward, plan):
     assert text.count("EqualTo(statement_date,2024-02-01)") == 3
 
 
-def test_messages_are_parsed_once_and_never_joined_to_searches(plan):
+def test_bodies_are_parsed_once_after_the_headers_and_never_joined(plan):
     text = plan("missed_deliveries")
-    assert text.count("_parse_headers(") == text.count("_parse_parts(") == 1
+    assert re.findall(r"parse_batch\((raw_message|cast)", text) == ["raw_message", "cast"]
     assert "Join" not in text
 
 

@@ -1,7 +1,5 @@
 """Stored tables must not care how their input is cut into loads, repeated or interrupted."""
 
-from pathlib import Path
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +9,7 @@ from crossfoot.operators.columns import with_doubles
 from crossfoot.plans.current.history import StatusHistory
 from crossfoot.plans.current.queries import upsert_settlements
 from crossfoot.plans.current.transactions import IdLayout, SettlementTable, TransactionTable
-from crossfoot.sinks.merged_table import MergedTable
+from crossfoot.sinks.merged_table import MergedTable, superseded_folders
 from crossfoot.sources.feeds import on_dates, read_feeds, statement_dates
 from crossfoot.sources.mailbox import read_messages
 from tests.support.feeds import day
@@ -39,7 +37,7 @@ def test_a_load_rewrites_only_its_partitions_and_is_all_or_nothing(spark, tmp_pa
     add((4, 5), load=1)
     add((4, 5), load=1)
     assert rows_of(table.read()) == {(k, 1 + (k == 4)): 1 for k in range(6)}
-    assert [Path(folder) for folder in table.superseded_folders()] == [tmp_path / "load=0/part=1"]
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/load=0/part=1"]
 
 
 def test_transactions_in_any_order_and_twice(spark, awkward, tmp_path):
