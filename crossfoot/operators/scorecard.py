@@ -33,6 +33,8 @@ def fit_scorecard(
         examples.withColumns(categories)
         .groupBy(*categories, F.expr(f"DOUBLE({label}) AS label"))
         .agg(F.count("*").alias("weight"))
+        # In a fixed order, the fit does not depend on how the examples happened to be laid out.
+        .sortWithinPartitions(*categories, "label")
     )
     sums = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
     total, positive = (number or 0 for number in sums)

@@ -38,11 +38,13 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     ).first()
     usual_day = (transactions or 0) / (dates or 1)
     usual_ticket = turnover / transactions if turnover else 1.0
-    # One row per statement date, which the calendar keeps small enough to broadcast.
+    # The tide is how busy the network was against its usual day. With one row per statement date,
+    # the calendar keeps it small enough to broadcast.
     tides = days.groupBy("statement_date").agg(
         ((F.sum("transactions") + 1) / (usual_day + 1)).alias("tide")
     )
-    # The square root of a chance count varies by 0.5. Sales come in batches, which fail together.
+    # Measures are compared by their square roots. That of a random count varies by 0.5, so no
+    # outlet is held to less; and more is allowed where rows come, or fail, in whole batches.
     least_spread = {"transactions": 0.75, "refunds": 0.5, "breaks": 1.5}
     least_spread["turnover"] = usual_ticket**0.5
     strays = F.greatest(*(_straying(name, least_spread[name]) for name in MEASURES))
