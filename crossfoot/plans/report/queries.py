@@ -65,6 +65,12 @@ def summary_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(summary.summary_losses(*_inputs(spark, data_dir)))
 
 
+def dropped_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very totals that the classic summary leaves out."""
+    feeds = read_feeds(spark, data_dir, "loyalty", "partner")
+    return with_doubles(summary.omitted_totals(feeds, read_source_names(spark, data_dir)))
+
+
 def feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals from which the classic summary is put together."""
     return with_doubles(summary.explained_totals(*_inputs(spark, data_dir)))

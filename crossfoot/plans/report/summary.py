@@ -45,15 +45,16 @@ TOTALS_KEY = (
     "matching_status",
     "source_name",
 )
-_ITEMIZED_FEEDS = ("loyalty", "partner")
 # Totals rank by their dates as printed, so the first of February precedes the last of January.
 _RANKED_TOTAL = "struct(date_text, carry_forward, source_name, row_count, amount)"
 
 
+def _itemized_rows(feeds: Feeds) -> DataFrame:
+    return normalize(feeds, only=("loyalty", "partner")).withColumn("doc_no", F.lit(""))
+
+
 def _rows_with_documents(feeds: Feeds) -> DataFrame:
-    ledger = normalize_feed(feeds, "ledger", "doc_no")
-    others = normalize(feeds, only=_ITEMIZED_FEEDS).withColumn("doc_no", F.lit(""))
-    return union_all([ledger, others])
+    return union_all([normalize_feed(feeds, "ledger", "doc_no"), _itemized_rows(feeds)])
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -209,6 +210,24 @@ def total_summary(feeds: Feeds) -> DataFrame:
     return finish_lines(lines).select(*SUMMARY_LAYOUT)
 
 
+def omitted_totals(feeds: Feeds, source_names: DataFrame) -> DataFrame:
+    """The loyalty and partner totals that the classic summary omits, beside the one it shows."""
+    # These feeds have no documents, so even a heavy reference has few totals to rank.
+    by_rank = Window.partitionBy("feed", *SUMMARY_KEY).orderBy(F.expr(_RANKED_TOTAL))
+    return (
+        _totals(with_source_name(_itemized_rows(feeds), source_names))
+        .select(
+            *TOTALS_KEY,
+            "amount",
+            "row_count",
+            F.first("amount").over(by_rank).alias("shown_amount"),
+            F.row_number().over(by_rank).alias("place"),
+        )
+        .where("place > 1")
+        .drop("doc_no", "place")
+    )
+
+
 def summary_losses(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     """How much of each feed the classic summary drops, and how much it shows more than once."""
     ledger_totals = F.expr("count_if(feed = 'ledger')")
