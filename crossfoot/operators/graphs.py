@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from crossfoot.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges between two different texts, give each ``node`` a ``component``.
+    """For undirected edges between two different ids, give each ``node`` a ``component``.
 
-    A component is named by an arbitrary one of its nodes. The graph is contracted, roughly halving
-    each time, until a count shows that its edges fit one task, where a union-find finishes it.
+    Ids are texts or longs. A component is named by an arbitrary one of its nodes. The graph is
+    contracted, roughly halving each time, until a count shows that its edges fit one task, where a
+    union-find finishes it.
     (Local contraction: Łącki, Mirrokni and Włodarczyk, 2018.)
     """
     limit = max_group_rows(edges.sparkSession)
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, leaders))
         contractions.append(leaders)
 
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
-    components = materialize(components)
+    layout = edges.toDF("node", "component").schema
+    components = materialize(edges.coalesce(1).mapInArrow(_union_find, layout))
     for leaders in reversed(contractions):
         merged_further = join_lookup(leaders, components.toDF("leader", "component"), ["leader"])
         components = materialize(
@@ -59,9 +60,9 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def find(node: str) -> str:
+    def find(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]

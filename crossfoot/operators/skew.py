@@ -8,12 +8,14 @@ usual case here, so heavy keys are salted explicitly.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.operators.columns import quoted
 from crossfoot.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.crossfoot.maxGroupRows"
@@ -89,17 +91,24 @@ def join_lookup(
     if heavy is None:
         heavy = heavy_keys(rows, keys)
     if heavy:
-        # The partition number separates even identical rows and, unlike a random salt, stays the
-        # same when a lost task is run again.
-        rows = _salted(rows, keys, heavy, "spark_partition_id() % _pieces")
-        lookup = _salted(lookup, keys, heavy, "explode(sequence(0, _pieces - 1))")
+        rows = _salted(rows, keys, heavy, F.pmod(_row_hash(rows), F.col("_pieces")))
+        lookup = _salted(lookup, keys, heavy, F.expr("explode(sequence(0, _pieces - 1))"))
         keys = [*keys, "_salt"]
     # Left to guess from file sizes, Spark broadcasts lookups of millions of rows.
     return rows.join(lookup.hint("merge"), list(keys), how).drop("_salt")
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, salt: str) -> DataFrame:
-    return with_pieces(rows, keys, heavy).withColumn("_salt", F.expr(salt)).drop("_pieces")
+def _row_hash(rows: DataFrame) -> Column:
+    """A salt that, unlike a random one, stays the same when a lost task is run again.
+
+    The values separate the rows of one partition, and the partition number identical rows.
+    """
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, hashable))
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, salt: Column) -> DataFrame:
+    return with_pieces(rows, keys, heavy).withColumn("_salt", salt).drop("_pieces")
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Split:

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
 
@@ -55,6 +56,20 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` and have Spark release at once the shuffle files that led to them.
+
+    A job of several large steps then needs the disk of its largest step, and not of all together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
