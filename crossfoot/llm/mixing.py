@@ -32,9 +32,14 @@ _STEPS_PER_STAGE = 12
 
 
 class Mixture(NamedTuple):
-    """The rows with their rates, and for each target ``facet, name, target, expected`` tokens."""
+    """A fitted mix.
+
+    ``rows`` are the documents with their rates. ``drawn`` has each document, unchanged, as often as
+    it was drawn. ``totals`` has ``facet, name, target, expected`` tokens for each weight.
+    """
 
     rows: DataFrame
+    drawn: DataFrame
     totals: list[tuple[str, str, float, float]]
 
 
@@ -54,9 +59,9 @@ def fit_mixture(
 
     ``labelled`` has ``text`` and ``domain``; about ``max_labelled`` rows of each domain are used.
     Tokens are words. The mix aims at ``budget`` times the corpus's tokens, shared out by each set
-    of weights, and a source without a weight, null among them, is aimed at none. The fit ends when a
-    step moves no domain's or source's mean rate by more than ``tolerance``. Targets that rates from
-    0 to ``max_rate`` cannot reach are approached as closely as possible, which ``totals`` shows.
+    of weights, and a source without a weight, null among them, is aimed at none. The fit ends when
+    a step moves no domain's or source's mean rate by more than ``tolerance``. Targets that rates
+    from 0 to ``max_rate`` cannot reach are approached as closely as possible; ``totals`` shows it.
 
     A text without words, or with none that was seen in training, is equally likely in all domains.
     Repeated rows each count and get the same draw, as a draw depends on id, text and ``seed``.
@@ -82,21 +87,12 @@ def fit_mixture(
     repeats = members.where("rows > 1").select("key", F.expr("explode(sequence(1, rows))"))
     posteriors = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posteriors")
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), 1 << 30) / (1 << 30)
-    rows = unpack(
-        attach(docs, key, fit.rates(), heavy_keys(repeats, ["key"])),
-        {
-            "n_tokens": "n_tokens",
-            "posteriors": posteriors,
-            "rate": "rate",
-            "copies": F.floor(F.col("rate") + draw).cast("int"),
-        },
+    rated = attach(docs, key, fit.rates(), heavy_keys(repeats, ["key"])).withColumns(
+        {"posteriors": posteriors, "copies": F.floor(F.col("rate") + draw).cast("int")}
     )
-    return Mixture(rows, totals)
-
-
-def draw_mixture(rated: DataFrame) -> DataFrame:
-    """Each row of a fitted mixture as many times as its ``copies``, numbered by ``copy`` from 1."""
-    return rated.where("copies > 0").withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    rows = unpack(rated, {name: name for name in ("n_tokens", "posteriors", "rate", "copies")})
+    drawn = unpack(rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))), {})
+    return Mixture(rows, drawn, totals)
 
 
 def tempered_weights(docs: DataFrame, column: str, power: float = 0.5) -> dict[str, float]:
@@ -212,10 +208,8 @@ class _Fit:
                 break
 
     def _gradient(self, length: float) -> Column:
-        excess = [
-            length * (expected - target) / supply if supply >= 1 else 0.0
-            for expected, target, supply in zip(self.expected, self.targets, self.supply, strict=True)
-        ]
+        totals = zip(self.expected, self.targets, self.supply, strict=True)
+        excess = [length * (got - aim) / held if held >= 1 else 0.0 for got, aim, held in totals]
         *listed, others = excess[self.domains :] or [0.0]
         by_source = F.lit([others, *listed])[F.col("key.source")]
         return sum((F.col("posteriors")[k] * excess[k] for k in range(self.domains)), by_source)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.llm.support.arrays import lists_of, matrix, offsets_of, per_text
+from crossfoot.llm.support.arrays import matrix, offsets_of, per_text, rows_as_lists
 from crossfoot.llm.support.rows import free_name
 from crossfoot.llm.text_features import text_features
 from crossfoot.operators.skew import join_lookup
@@ -164,8 +164,7 @@ def _with_cut(model: QualityModel, measured: DataFrame, quantile: float | None)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    features = text_features(texts)
-    return lists_of(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
+    return rows_as_lists(text_features(texts))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.llm import bpe, recipes
+from crossfoot.llm.cap_filters import near_duplicate_vectors
+from crossfoot.llm.de_bruijn import remove_repeated_words
+from crossfoot.llm.minhash import near_duplicate_groups
+from crossfoot.llm.neighbours import build_index, search_index
 from crossfoot.llm.quality import score_quality
 from crossfoot.llm.secret_scan import BASE_RULES, find_secrets
 from crossfoot.llm.sharding import assign_shards
+from crossfoot.llm.suffix_dedup import remove_repeated_bytes
 from crossfoot.sources.tables import read_table
 
 
@@ -83,3 +88,43 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_words(_texts(spark, data_dir), window=13).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.coalesce(spaced, F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return remove_repeated_bytes(_texts(spark, data_dir), window=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those whose 3-word shingles are at least 85% alike."""
+    grouped = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group, linking those with the same label and a cosine of at least 0.93."""
+    grouped = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)

@@ -113,12 +113,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    mask: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace every secret in ``text`` by the mask, and overlapping ones by a single mask.
 
     What leads up to a secret, such as ``password=``, stays. Texts without one, null and empty ones
-    among them, are not changed.
+    among them, are not changed. For the others, ``length_column`` gets the new length.
     """
     scan = _scanner(rules)
 
@@ -128,11 +131,11 @@ def redact_secrets(
         return pa.array(masked, pa.binary())
 
     masked = free_name(docs, "masked")
-    return (
-        docs.withColumn(masked, per_text(masked_where_needed, "binary", "text"))
-        .withColumn("text", F.coalesce(F.col(masked).cast("string"), "text"))
-        .drop(masked)
-    )
+    updates = {"text": F.coalesce(masked, "text")}
+    if length_column:
+        updates[length_column] = F.coalesce(F.length(masked), length_column)
+    changed = per_text(masked_where_needed, "binary", "text").cast("string")
+    return docs.withColumn(masked, changed).withColumns(updates).drop(masked)
 
 
 def _masked(raw: bytes, findings: list[dict], mask: str) -> bytes:

@@ -77,6 +77,11 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def rows_as_lists(rows: np.ndarray) -> pa.Array:
+    """The inverse of ``matrix``."""
+    return lists_of(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
 def blobs_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each segment of the values as one binary cell, which Spark moves without looking inside."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
