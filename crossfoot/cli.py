@@ -6,17 +6,22 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.catalog import QUERIES
 from crossfoot.errors import RefusalError
 from crossfoot.plans.mail.ingest import ingest_feed, run_searches
+from crossfoot.plans.mail.landing import land_mail
+from crossfoot.plans.mail.reprocessing import rebuild_feeds
 from crossfoot.plans.report.bundle import Report
+from crossfoot.plans.report.wording import EXPORT_HEADER
 from crossfoot.session import build_session
 from crossfoot.sinks.files import FORMAT_OPTIONS, replace_table
 from crossfoot.sources.feeds import read_feeds, read_source_names, stream_feeds
 from crossfoot.sources.mailbox import read_message_files, read_messages, stream_messages
+from crossfoot.sources.matcher_export import read_export
 from crossfoot.sources.tables import read_table
 from crossfoot.streaming import billing, hourly_volume, latest_mail, live_summary, mail_feed
 
@@ -49,6 +54,25 @@ def backfill(spark: SparkSession, args: Arguments) -> int:
     return 0
 
 
+def export(spark: SparkSession, args: Arguments) -> int:
+    """Replace the reports of all dates in an export of the upstream matcher."""
+    feeds, source_names = read_export(spark, args.export), read_source_names(spark, args.data)
+    replace(_report(spark, args), headers=EXPORT_HEADER).run_all(feeds, source_names)
+    return 0
+
+
+def land(spark: SparkSession, args: Arguments) -> int:
+    """Add the attachments and subjects of all mail to a store."""
+    land_mail(_messages(spark, args), args.output)
+    return 0
+
+
+def reprocess(spark: SparkSession, args: Arguments) -> int:
+    """Rebuild all configured feeds from a store, without the mail. Fails if any is not written."""
+    configured = read_table(spark, args.data, "mail_searches")
+    return 1 if rebuild_feeds(args.store, configured, args.output).refused else 0
+
+
 def ingest(spark: SparkSession, args: Arguments) -> int:
     """Combine the files mailed under one subject. Fails if there is no table among them."""
     options = {"mode": args.mode, "banner_rows": args.banner_rows, "on_error": args.on_error}
@@ -114,18 +138,21 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--output", required=run is not query, help="folder to write to")
-        if run in (daily, backfill, query):
+        if run in (daily, backfill, export, query):
             options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-        if run in (daily, backfill):
+        if run in (daily, backfill, export):
             options.add_argument("--summary", choices=("classic", "total"), default="classic")
             options.add_argument("--strict", action="store_true", help="fail on any invalid row")
-        if run in (ingest, searches, stream):
+        if run in (ingest, searches, land, stream):
             options.add_argument("--message-files", help="take the mail from this folder of files")
         return options
 
     command(daily).add_argument("--date", required=True, type=dt.date.fromisoformat)
     command(backfill).add_argument("--run-id", help="give the same id again to resume after a stop")
+    command(export).add_argument("--export", required=True, help="folder of the exported tables")
     command(searches)
+    command(land)
+    command(reprocess).add_argument("--store", required=True, help="the output of 'land'")
     command(query).add_argument("name", choices=QUERIES, metavar="name")
 
     options = command(ingest)

@@ -46,6 +46,23 @@ def parse_day_first_date(column: str) -> Column:
     return _if_in_form(column, r"\A\d\d?/\d\d?/\d\d\z", f"try_cast({iso} AS date)")
 
 
+def repair_date(column: str) -> Column:
+    """Read ``1.2.2024``, ``1/2/2024``, ``1/2/2024 10:15:00`` or ``1-2-24``, day first, as a time."""
+    day_month = r"\A(\d\d?){0}(\d\d?){0}".format
+    year, clock = r"((?!0000)\d{4})", r"((?: \d\d?:\d\d?:\d\d?)?)"
+    century = F.expr(f"IF(right({column}, 2) >= '{CENTURY_PIVOT}', '19', '20')")
+
+    def in_iso_order(pattern: str, rest: str = "") -> Column:
+        reordered = F.regexp_replace(column, pattern, f"$3-$2-$1{rest}")
+        return F.when(F.col(column).rlike(pattern), reordered)
+
+    return F.coalesce(
+        in_iso_order(rf"{day_month('[.]')}{year}\z"),
+        in_iso_order(rf"{day_month('/')}{year}{clock}\z", "$4"),
+        F.concat(century, in_iso_order(rf"{day_month('-')}(\d\d)\z")),
+    ).try_cast("timestamp_ntz")
+
+
 def report_date(column: str) -> Column:
     """A date the way the report prints it, ``01-02-2024``."""
     return _printed(column, "{day}, '-', {month}, '-', {year}")

@@ -28,6 +28,17 @@ def parse_amount(column: str) -> Column:
     return F.expr(f"coalesce({number}, {zero})")
 
 
+def repair_amount(column: str) -> Column:
+    """Read ``12.50-`` and ``(12.50)`` as negative, and ``-1,200.50``. Anything else gives null."""
+    plain = r"\d+(?:\.\d+)?"
+    negative, grouped = rf"\A(?:{plain}-|\({plain}\))\z", r"\A-?\d{1,3}(?:,\d{3})++(?:\.\d+)?\z"
+    text = (
+        F.when(F.col(column).rlike(negative), F.concat(F.lit("-"), F.translate(column, "()-", "")))
+        .when(F.col(column).rlike(grouped), F.translate(column, ",", ""))
+    )
+    return text.try_cast(MONEY)
+
+
 def or_zero(number: Column | str) -> Column:
     """Count a missing number as 0."""
     return F.coalesce(number, F.lit(0))

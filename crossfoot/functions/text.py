@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -41,3 +42,8 @@ def is_usable_id(identifier: Column | str) -> Column:
 def sql_strings(texts: Iterable[str]) -> str:
     """Arbitrary texts as a comma-separated list of SQL literals."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """Any number of texts as a single constant."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -47,21 +47,22 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     This costs one pass over the key columns. Sizes are estimated from a sample; they decide where
     rows go and never what a job returns.
     """
-    spark = rows.sparkSession
-    limit = max_group_rows(spark)
+    limit = max_group_rows(rows.sparkSession)
     at_limit = min(limit, SAMPLED_ROWS_AT_LIMIT)
-    heaviest = (
-        rows.select(_key_hash(keys).alias("key_hash"))
-        .sample(at_limit / limit, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(f"count > {at_limit}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_KEYS)
-        .collect()
-    )
-    most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {key: min(math.ceil(seen / at_limit), most_pieces) for key, seen in heaviest}
+    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(at_limit / limit, seed=0)
+    return _heaviest(sample.groupBy("key_hash").count(), at_limit)
+
+
+def heavy_totals(totals: DataFrame, keys: Sequence[str], rows: str) -> HeavyKeys:
+    """The same from a table in which the column ``rows`` has counted the rows already."""
+    counts = totals.groupBy(_key_hash(keys)).agg(F.sum(rows).alias("count"))
+    return _heaviest(counts, max_group_rows(totals.sparkSession))
+
+
+def _heaviest(counts: DataFrame, limit: int) -> HeavyKeys:
+    heaviest = counts.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
+    most_pieces = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: min(math.ceil(seen / limit), most_pieces) for key, seen in heaviest.collect()}
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:

@@ -10,6 +10,7 @@ Each such choice of blocks is a pool, and together they miss no solution.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,6 +25,9 @@ from crossfoot.workspace import materialize
 
 MAX_ADDENDS = 3
 TOTALS_PER_SEARCH = 1_000
+# A total without a solution costs about the square of its pool. A search gets at most this much of
+# that, or a single total.
+WORK_PER_SEARCH = 10**9
 
 # A prime, and that prime divided by the golden ratio, which spreads even evenly spaced amounts.
 _MODULUS, _MULTIPLIER = 2_147_483_647, 1_327_217_884
@@ -38,7 +42,7 @@ def smallest_subsets(totals: DataFrame, items: DataFrame, keys: Sequence[str]) -
     ``items`` are distinct rows of ``keys``, ``item_id`` and ``amount``. The result lists the sorted
     ``item_ids`` of one such set, and has no row for a total that has none.
     """
-    limit = max_group_rows(items.sparkSession)
+    limit = min(max_group_rows(items.sparkSession), math.isqrt(WORK_PER_SEARCH))
     # A set cannot use more items of one amount than it has places, and any of them will do.
     copy_no = F.row_number().over(Window.partitionBy(*keys, "amount").orderBy("item_id"))
     needed = items.withColumn("copy_no", copy_no).where(f"copy_no <= {MAX_ADDENDS}").drop("copy_no")
@@ -48,10 +52,12 @@ def smallest_subsets(totals: DataFrame, items: DataFrame, keys: Sequence[str]) -
             "*", f"BIGINT(amount * {UNITS_PER_ONE}) AS units"
         )
     )
+    affordable = f"ceil({WORK_PER_SEARCH} / pow(least(items, {limit}) + 1, 2))"
     large_groups = (
         entries.groupBy(*keys)
         .agg(F.count("item_id").alias("items"), F.expr("count_if(item_id IS NULL) AS wanted"))
-        .where(f"items > {limit} OR wanted > {min(limit, TOTALS_PER_SEARCH)}")
+        .withColumn("batch_size", F.expr(f"least({affordable}, {TOTALS_PER_SEARCH})"))
+        .where(f"items > {limit} OR wanted > least({limit}, batch_size)")
     )
     ordinary, large = split_by_keys(entries, large_groups, keys)
     found = _solve(ordinary.groupBy(*keys).agg(F.expr(_POOL), F.expr(_TOTALS)), keys)
@@ -88,7 +94,7 @@ def _searches(totals: DataFrame, pools: DataFrame, keys: Sequence[str], first: s
     """Set each batch of totals beside every ascending choice of blocks that could add up to it."""
     third = "transform(array(0, 1, 2), carry -> pmod(block - carry - block_1 - block_2, blocks))"
     searches = (
-        totals.selectExpr("*", f"ceil(wanted / blocks / {TOTALS_PER_SEARCH}) AS batches")
+        totals.selectExpr("*", "ceil(wanted / blocks / batch_size) AS batches")
         .groupBy(*keys, "blocks", "block", F.expr("pmod(xxhash64(units), batches) AS batch"))
         .agg(F.expr(_TOTALS))
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block_1")
@@ -115,18 +121,24 @@ def _search(pools: pa.Array, batches: pa.Array) -> pa.Array:
     for pool, totals in zip(pools, batches, strict=True):
         items = pool.values.sort()
         amounts, ids = items.field("units").to_numpy(), items.field("item_id")
-        sets = (_smallest_set(amounts, total) for total in totals.as_py())
+        step = int(np.gcd.reduce(np.diff(amounts))) or 1
+        sets = (_smallest_set(amounts, total, step) for total in totals.as_py())
         answers.append([found and sorted(ids[n].as_py() for n in found) for found in sets])
     return pa.array(answers, pa.list_(pa.list_(pa.string())))
 
 
-def _smallest_set(amounts: np.ndarray, total: int) -> tuple[int, ...] | None:
-    """The positions of the fewest of the ascending ``amounts`` that add up to ``total``."""
+def _smallest_set(amounts: np.ndarray, total: int, step: int = 1) -> tuple[int, ...] | None:
+    """The positions of the fewest of the ascending ``amounts`` that add up to ``total``.
+
+    All amounts differ by multiples of ``step``, and so do all their sums of three.
+    """
     single = amounts.searchsorted(total)
     if single < len(amounts) and amounts[single] == total:
         return (single,)
     if (pair := _pair(amounts, total)) or len(amounts) < MAX_ADDENDS:
         return pair
+    if (total - MAX_ADDENDS * int(amounts[0])) % step:
+        return None
     # The largest addend must be neither too small for its two neighbours nor too large for the
     # two smallest. Around half the total it leaves the widest choice, so the search starts there.
     rest = total - amounts[2:]

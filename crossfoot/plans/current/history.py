@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.dates import week_start
 from crossfoot.plans.breaks.audit import daily_positions
 from crossfoot.plans.feeds.normalize import normalize
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
-from crossfoot.workspace import materialize
+from crossfoot.workspace import stage
 
 _STATE = "CASE WHEN is_open THEN 'open' WHEN all_matched THEN 'matched' ELSE 'other' END AS state"
 
@@ -20,8 +19,8 @@ _STATE = "CASE WHEN is_open THEN 'open' WHEN all_matched THEN 'matched' ELSE 'ot
 class StatusHistory:
     """One version per run of statements on which a reference was open, matched or neither.
 
-    A version lasts until the next begins, and the current one has no ``valid_to``. The table is
-    partitioned by the week in which versions begin, so a load leaves settled weeks alone.
+    A version lasts until the next begins, and the current one has no ``valid_to``. A load looks up
+    only its own references, and writes only the versions that it adds or changes.
     """
 
     SCHEMA = """
@@ -30,15 +29,16 @@ class StatusHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, self.SCHEMA, week_start("valid_from"))
+        self._table = MergedTable(spark, path, self.SCHEMA, _furthest)
 
     def load(self, feeds: Feeds) -> None:
         """Add whole statements, oldest first. Days that a reference already has are passed over."""
         days = daily_positions(normalize(feeds)).selectExpr(
             "reference", "statement_date AS valid_from", "statement_date AS last_seen", _STATE
         )
-        current = self._table.read().where("valid_to IS NULL")
-        self._table.merge(materialize(_revised_versions(current, days)), _furthest)
+        days = stage(days)
+        current = self._table.read(among=days.select("reference")).where("valid_to IS NULL")
+        self._table.merge(_revised_versions(current, days))
 
     def read(self) -> DataFrame:
         """All versions of all references."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.operators.columns import with_doubles
+from crossfoot.plans.current.cases import CaseTable
 from crossfoot.plans.current.history import StatusHistory
 from crossfoot.plans.current.transactions import (
     SettlementTable,
@@ -21,7 +22,7 @@ from crossfoot.plans.current.transactions import (
 )
 from crossfoot.sources.feeds import Feeds, on_dates, read_feeds, statement_dates
 from crossfoot.sources.mailbox import read_messages
-from crossfoot.workspace import fresh_folder
+from crossfoot.workspace import output_folder
 
 BACKFILL_LOADS = 3
 
@@ -44,7 +45,7 @@ def upsert_current_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = BACKFILL_LOADS
 ) -> DataFrame:
     """Merge all statements into the table of current transactions, and return it."""
-    table = TransactionTable(spark, output_dir or fresh_folder(spark, "transactions"))
+    table = TransactionTable(spark, output_dir or output_folder(spark, "transactions"))
     for statements in _statement_loads(read_feeds(spark, data_dir, "loyalty"), loads):
         table.load(statements)
     return with_doubles(table.read())
@@ -54,7 +55,7 @@ def upsert_settlements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = BACKFILL_LOADS
 ) -> DataFrame:
     """Merge all settlement mail into the table of current settlements, and return it."""
-    table = SettlementTable(spark, output_dir or fresh_folder(spark, "settlements"))
+    table = SettlementTable(spark, output_dir or output_folder(spark, "settlements"))
     for messages in _message_loads(read_messages(spark, data_dir), loads):
         table.load(messages)
     return with_doubles(table.read())
@@ -64,12 +65,22 @@ def reference_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = BACKFILL_LOADS
 ) -> DataFrame:
     """Add all statements to the history of reference states, and return it."""
-    history = StatusHistory(spark, output_dir or fresh_folder(spark, "history"))
+    history = StatusHistory(spark, output_dir or output_folder(spark, "history"))
     for statements in _statement_loads(read_feeds(spark, data_dir), loads):
         history.load(statements)
     return history.read()
 
 
+def clear_open_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = BACKFILL_LOADS
+) -> DataFrame:
+    """Carry each reference forward until its three feeds agree, and return all cases."""
+    cases = CaseTable(spark, output_dir or output_folder(spark, "cases"))
+    for statements in _statement_loads(read_feeds(spark, data_dir), loads):
+        cases.load(statements)
+    return with_doubles(cases.read())
+
+
 def mailed_settlement_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mailed wallet settlements against the loyalty transactions, id by id."""
     feeds = read_feeds(spark, data_dir, "loyalty")

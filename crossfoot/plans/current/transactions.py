@@ -2,38 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import MONEY, absolute_difference, parse_amount
 from crossfoot.functions.text import is_usable_id
+from crossfoot.operators.columns import union_all
 from crossfoot.plans.feeds.normalize import normalize_feed
 from crossfoot.plans.mail.settlements import settlement_chunks, settlement_rows
-from crossfoot.sinks.files import replace_table
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
 
 
-@dataclass(frozen=True)
-class IdLayout:
-    """How a table is partitioned by transaction id. It must stay the same for the table's life.
-
-    Ids are issued in sequence. Those that differ only in their last ``block_digits`` are stored
-    together, so that a load rewrites few partitions. Choose blocks of about a day's ids.
-    """
-
-    block_digits: int = 6
-    partitions: int = 256
-
-    def partition(self) -> Column:
-        """The partition of ``transaction_id``."""
-        block = f"left(transaction_id, length(transaction_id) - {self.block_digits})"
-        return F.expr(f"pmod(xxhash64({block}), {self.partitions})")
-
-
 class TransactionTable:
     """The state of each loyalty transaction on the latest statement that has it."""
 
@@ -42,12 +23,12 @@ class TransactionTable:
         paymentcode string, statement_dates array<date>
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: IdLayout | None = None):
-        self._table = MergedTable(spark, path, self.SCHEMA, (layout or IdLayout()).partition())
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, self.SCHEMA, _latest_stated)
 
     def load(self, feeds: Feeds) -> None:
         """Merge statements in any order; an older one never overwrites a newer one."""
-        self._table.merge(_stated(feeds), _latest_stated)
+        self._table.merge(_stated(feeds))
 
     def read(self) -> DataFrame:
         """The transactions, with the span and number of the statements that had them."""
@@ -97,26 +78,20 @@ class SettlementTable:
         first_message_seq bigint, last_message_seq bigint, message_count bigint
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: IdLayout | None = None):
-        self._table = MergedTable(spark, path, self.SCHEMA, (layout or IdLayout()).partition())
+    def __init__(self, spark: SparkSession, path: str):
+        # Rows without a transaction list the merged messages, so both count or fail together.
+        kind = F.expr("IF(transaction_id IS NULL, 'messages', 'settlements')")
+        self._table = MergedTable(spark, path, self.SCHEMA, _latest_mailed, kind)
 
     def load(self, messages: DataFrame) -> None:
         """Merge whole messages in any order, passing over those that were merged before."""
-        table = self._table
-        this_load = table.next_load()
-        # A load's list of messages is written first and counts only once the load has completed.
-        lists = [self._message_list(load) for load in range(this_load)]
-        merged = table.spark.read.schema("message_seq bigint").parquet(*lists)
-        changes = materialize(_mailed(messages).join(merged, "message_seq", "left_anti"))
-        replace_table(changes.select("message_seq").distinct(), self._message_list(this_load))
-        table.merge(changes.drop("message_seq"), _latest_mailed)
+        merged = self._table.read(["messages"]).select("last_message_seq")
+        changes = materialize(_mailed(messages).join(merged, "last_message_seq", "left_anti"))
+        self._table.merge(union_all([changes, changes.select("last_message_seq")]))
 
     def read(self) -> DataFrame:
         """The settlements. ``amount`` is null where the latest one was malformed."""
-        return self._table.read()
-
-    def _message_list(self, load: int) -> str:
-        return f"{self._table.path}/messages/{load}"
+        return self._table.read(["settlements"])
 
 
 def _mailed(messages: DataFrame) -> DataFrame:
@@ -128,7 +103,6 @@ def _mailed(messages: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(part_idx, member_idx, row_idx, reference, amount)) AS last"))
         .select(
             "transaction_id",
-            "message_seq",
             "last.reference",
             parse_amount("last.amount").alias("amount"),
             F.expr("message_seq AS first_message_seq"),
@@ -139,7 +113,8 @@ def _mailed(messages: DataFrame) -> DataFrame:
 
 
 def _latest_mailed(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("transaction_id").agg(
+    listed_message = F.expr("IF(transaction_id IS NULL, last_message_seq, NULL) AS listed")
+    return versions.groupBy("transaction_id", listed_message).agg(
         F.max_by("reference", "last_message_seq").alias("reference"),
         F.max_by("amount", "last_message_seq").alias("amount"),
         F.min("first_message_seq").alias("first_message_seq"),

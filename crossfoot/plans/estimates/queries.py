@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.plans.estimates import distributions, references
 from crossfoot.sources.feeds import read_feeds
-from crossfoot.workspace import fresh_folder
+from crossfoot.workspace import output_folder
 
 
 def approx_distinct_references(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per feed and day, and estimate the distinct references by week and overall."""
-    sketches = references.DailySketches(spark, output_dir or fresh_folder(spark, "sketches"))
+    sketches = references.DailySketches(spark, output_dir or output_folder(spark, "sketches"))
     sketches.load(read_feeds(spark, data_dir))
     return sketches.by_week()
 

@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.dates import month_label, week_start
 from crossfoot.operators.skew import merge_lane
-from crossfoot.plans.feeds.normalize import HAS_REFERENCE, normalize, normalize_feed
-from crossfoot.sinks.merged_table import MergedTable
+from crossfoot.plans.feeds.normalize import HAS_REFERENCE, normalize
+from crossfoot.sinks.merged_table import MergedTable, latest_load
 from crossfoot.sources.feeds import FEEDS, Feeds
 
 # Sketch sizes as powers of two. Their standard errors are 0.8% and 0.4%.
 COUNT_SKETCH_BITS = 14
 OVERLAP_SKETCH_BITS = 16
 
-# With these, a Bloom filter mistakes fewer than 3 in 1,000 strangers for members.
-FILTER_ROWS_PER_WORD = 3
-FILTER_BITS_PER_KEY = 6
-# With their numbers, this many words are 32 MB. A larger filter is joined by shuffle.
-MAX_BROADCAST_WORDS = 2_000_000
-
 
 class DailySketches:
     """A stored HyperLogLog sketch of the references per feed and statement date.
@@ -35,23 +29,21 @@ class DailySketches:
     SCHEMA = "feed string, statement_date date, row_count bigint, sketch binary, load_no int"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, self.SCHEMA, F.year("statement_date"))
+        self._table = MergedTable(spark, path, self.SCHEMA, latest_load("feed", "statement_date"))
 
     def load(self, feeds: Feeds) -> None:
         """Sketch whole statements, replacing any earlier sketches of the same feed and date."""
-        key = ("feed", "statement_date")
         sketches = (
             normalize(feeds)
             .where(HAS_REFERENCE)
-            .groupBy(*key)
+            .groupBy("feed", "statement_date")
             .agg(
                 F.count("*").alias("row_count"),
                 F.hll_sketch_agg("reference", COUNT_SKETCH_BITS).alias("sketch"),
                 F.lit(self._table.next_load()).alias("load_no"),
             )
         )
-        latest = [F.max_by(name, "load_no").alias(name) for name in sketches.columns[2:]]
-        self._table.merge(sketches, lambda both: both.groupBy(*key).agg(*latest))
+        self._table.merge(sketches)
 
     def between(self, first: dt.date, last: dt.date) -> DataFrame:
         """Rows and estimated references from one day to another, per feed and for ``all``."""
@@ -107,34 +99,21 @@ def monthly_overlap(feeds: Feeds) -> DataFrame:
     )
 
 
-def screen_unposted(feeds: Feeds, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """Loyalty references that a Bloom filter of the ledger's does not know.
+def screen_unposted(feeds: Feeds) -> DataFrame:
+    """The loyalty references that the ledger never had.
 
-    Such a filter never forgets a member, so every alarm is real, while a few are missed. It is kept
-    as a table of 64-bit words, each reference setting its bits in just one, so any size will do.
+    The answer is exact. It takes one shuffle of distinct references, and a filter that is too
+    large to broadcast would take more.
     """
-    words = feeds["ledger"].count() // FILTER_ROWS_PER_WORD + 1024
-    word = f"pmod(xxhash64(reference), {words}) AS word"
-    mask = " | ".join(
-        f"shiftleft(1L, INT(xxhash64(reference, {n}) & 63))" for n in range(FILTER_BITS_PER_KEY)
-    )
-    bloom = (
-        normalize_feed(feeds, "ledger")
-        .selectExpr(word, f"{mask} AS bits")
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-
-    def screened(rows: DataFrame, known: DataFrame) -> DataFrame:
-        located = rows.selectExpr("*", word, f"{mask} AS mask").join(known, "word", "left")
-        return located.where("(coalesce(bits, 0) & mask) <> mask").select(*rows.columns)
-
-    def summarized(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("reference").agg(
-            F.count("*").alias("row_count"), F.min("statement_date").alias("first_seen")
+    return (
+        normalize(feeds, only=("ledger", "loyalty"))
+        .where(HAS_REFERENCE)
+        .groupBy("reference")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("statement_date").alias("first_seen"),
+            F.expr("bool_or(feed = 'ledger') AS is_posted"),
         )
-
-    loyalty = normalize_feed(feeds, "loyalty").where(HAS_REFERENCE)
-    if words <= max_broadcast_words:
-        return summarized(screened(loyalty, F.broadcast(bloom)))
-    return screened(summarized(loyalty), bloom)
+        .where("NOT is_posted")
+        .drop("is_posted")
+    )

@@ -7,6 +7,7 @@ part in any result; the quarantine keeps them, so that bad money never passes fo
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,29 @@ def parse_feed(raw: DataFrame, spec: FeedSpec, carry: Mapping[str, str]) -> Data
     )
 
 
+class WholeFeed(NamedTuple):
+    """Parsed rows that still hold every delivered column, under the name in ``handles``.
+
+    Unknown columns travel under neutral names, so that none can collide with a working column.
+    """
+
+    spec: FeedSpec
+    rows: DataFrame
+    handles: dict[str, str]
+
+    def column(self, delivered: str) -> str:
+        """SQL for a delivered column, which is null if the feed lacks it."""
+        return self.handles.get(delivered, "STRING(NULL)")
+
+
+def parse_whole(raw: DataFrame, spec: FeedSpec) -> WholeFeed:
+    """Parse a feed without leaving any of its columns behind."""
+    common = {delivered: name for name, delivered in spec.required.items()}
+    handles = {it: common.get(it, f"_raw_{n}") for n, it in enumerate(dict.fromkeys(raw.columns))}
+    carry = {handle: delivered for delivered, handle in handles.items()}
+    return WholeFeed(spec, parse_feed(raw, spec, carry), handles)
+
+
 def valid_rows(
     parsed: DataFrame, texts: Sequence[str] = (), unchanged: Sequence[str] = ()
 ) -> DataFrame:

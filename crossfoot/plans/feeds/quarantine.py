@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crossfoot.operators.columns import conform, union_all
-from crossfoot.plans.feeds.normalize import INVALID, parse_feed
+from crossfoot.functions.text import text_array
+from crossfoot.operators.columns import union_all
+from crossfoot.plans.feeds.normalize import INVALID, WholeFeed, parse_whole
 from crossfoot.sinks.files import replace_dates
-from crossfoot.sources.feeds import FEEDS, Feeds, statement_dates
+from crossfoot.sources.feeds import FEEDS, Feeds
 
 SCHEMA = """
     feed string, statement_date date, reference string, item_id string, amount_text string,
@@ -21,23 +22,20 @@ SCHEMA = """
 """
 
 
+def with_evidence(feed: WholeFeed) -> DataFrame:
+    """Give parsed rows their ``item_id``, and the invalid ones all else as ``raw_columns``."""
+    values = ", ".join(f"STRING({handle})" for handle in feed.handles.values())
+    evidence = F.map_from_arrays(text_array(feed.handles), F.expr(f"array({values})"))
+    added = {
+        "item_id": F.expr(feed.column(feed.spec.item_id)),
+        "raw_columns": F.when(F.expr(INVALID), evidence),
+    }
+    return feed.rows.withColumns(added).drop(*set(feed.handles.values()) - set(feed.spec.required))
+
+
 def parse_with_evidence(feeds: Feeds) -> DataFrame:
-    """Parse all rows, and give the invalid ones all that was delivered as ``raw_columns``."""
-    parsed = []
-    for name, raw in feeds.items():
-        spec = FEEDS[name]
-        delivered = {f"_raw_{n}": column for n, column in enumerate(dict.fromkeys(raw.columns))}
-        evidence = F.map_from_arrays(
-            F.lit(list(delivered.values())),
-            F.expr(f"array({', '.join(f'STRING({alias})' for alias in delivered)})"),
-        )
-        with_id = conform(raw, [spec.item_id], pass_through=True)
-        parsed.append(
-            parse_feed(with_id, spec, {"item_id": spec.item_id, **delivered})
-            .withColumn("raw_columns", F.when(F.expr(INVALID), evidence))
-            .drop(*delivered)
-        )
-    return union_all(parsed)
+    """Parse all rows of all feeds, ``with_evidence``."""
+    return union_all(with_evidence(parse_whole(raw, FEEDS[name])) for name, raw in feeds.items())
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
@@ -49,10 +47,10 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(INVALID).withColumn("reason", reason).to(StructType.fromDDL(SCHEMA))
 
 
-def write_quarantine(feeds: Feeds, path: str, dates: Iterable[dt.date] | None = None) -> None:
-    """Replace the quarantine of the feeds' statement dates, so that repaired rows leave it."""
-    rejected = rejected_rows(parse_with_evidence(feeds)).hint("rebalance", "statement_date")
-    replace_dates(rejected, path, "statement_date", dates or statement_dates(feeds))
+def write_quarantine(parsed: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
+    """Replace the quarantine of some statement dates, so that repaired rows leave it."""
+    rejected = rejected_rows(parsed).hint("rebalance", "statement_date")
+    replace_dates(rejected, path, "statement_date", dates)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.columns import with_doubles
 from crossfoot.plans.feeds import normalize, quality, quarantine
-from crossfoot.sources.feeds import read_feeds, read_source_names
-from crossfoot.workspace import fresh_folder
+from crossfoot.sources.feeds import read_feeds, read_source_names, statement_dates
+from crossfoot.workspace import output_folder
 
 
 def normalize_feeds(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -20,8 +20,10 @@ def quarantine_feed_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the invalid rows of all feeds and show what is wrong with each."""
-    output_dir = output_dir or fresh_folder(spark, "quarantine")
-    quarantine.write_quarantine(read_feeds(spark, data_dir), output_dir)
+    output_dir = output_dir or output_folder(spark, "quarantine")
+    feeds = read_feeds(spark, data_dir)
+    parsed = quarantine.parse_with_evidence(feeds)
+    quarantine.write_quarantine(parsed, output_dir, statement_dates(feeds))
     return quarantine.read_quarantine(spark, output_dir).drop("reason", "raw_columns")
 
 

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.errors import UnwritableOutputError
-from crossfoot.sinks.files import replace_table
-from crossfoot.sources.attachments import aligned_rows, cells_under, filled_counts, table_headers
+from crossfoot.functions.text import text_array
+from crossfoot.operators.ordering import running_sums
+from crossfoot.operators.skew import heavy_keys, join_lookup
+from crossfoot.sinks.files import replace_csv_records
+from crossfoot.sources.attachments import filled_counts, table_headers, widened_rows
 
-# The width of a spreadsheet. A feed beyond it is being sent files that have no header.
-MAX_COLUMNS = 16_384
+# The number of a data row in its combined feed, for the rows of ``placed_chunks``.
+ROW_NO = "rows_so_far - row_count + row_idx - first_row AS row_no"
+
+_CHUNK_KEY = ["search_id", "message_seq", "part_idx", "member_idx", "first_row"]
 
 
 def _stacking_order() -> list[Column]:
@@ -51,34 +55,39 @@ def column_usage(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _places(chunks: DataFrame) -> DataFrame:
+    """How far each search's feed has come with each chunk. Only the counts are sorted."""
+    counts = chunks.select(*_CHUNK_KEY, "file_format", "row_count")
+    so_far = {"rows_so_far": F.col("row_count")}
+    placed = running_sums(counts, ["search_id"], _stacking_order(), so_far)
+    return placed.select(*_CHUNK_KEY, "rows_so_far")
+
+
+def placed_chunks(chunks: DataFrame) -> DataFrame:
+    """Give the chunks of every search what ``ROW_NO`` needs."""
+    return chunks.join(_places(chunks), _CHUNK_KEY)
+
+
 def combined_cells(chunks: DataFrame) -> DataFrame:
-    """Every cell of the combined feeds of searches that take one message each, gaps included."""
-    before = (
-        Window.partitionBy("search_id", "message_seq")
-        .orderBy(*_stacking_order())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = (
-        chunks.withColumn("rows_before", F.sum("row_count").over(before))
-        .join(combined_headers(chunks, "search_id"), "search_id")
-        .selectExpr("*", "posexplode(combined_header) AS (column_no, column_name)")
-    )
-    return cells_under(placed).selectExpr(
-        "search_id",
-        "message_seq",
-        "coalesce(rows_before, 0) + row_idx - first_row AS row_no",
-        "column_no",
-        "column_name",
-        "cell",
+    """Every cell of the searches' combined feeds, gaps included."""
+    headers, heavy = combined_headers(chunks, "search_id"), heavy_keys(chunks, ["search_id"])
+    places = join_lookup(_places(chunks), headers, ["search_id"], heavy=heavy)
+    return (
+        widened_rows(chunks.join(places.hint("shuffle_hash"), _CHUNK_KEY))
+        .selectExpr("*", "posexplode(arrays_zip(combined_header, cells)) AS (column_no, it)")
+        .selectExpr(
+            "search_id",
+            "message_seq",
+            ROW_NO,
+            "column_no",
+            "it.combined_header AS column_name",
+            "it.cells AS cell",
+        )
     )
 
 
 def write_combined_csv(chunks: DataFrame, header: Sequence[str], path: str) -> None:
-    """Replace the CSV files at ``path``. Each has the whole header and is in stacking order."""
-    if len(header) > MAX_COLUMNS:
-        raise UnwritableOutputError(f"the combined feed would have {len(header)} columns")
-    header = header or [""]
-    # Spark cannot tell 'Amount' from 'AMOUNT', so the real names are put on last.
-    columns = {f"_{position}": name for position, name in enumerate(header)}
-    rows = aligned_rows(chunks.sortWithinPartitions(*_stacking_order()), columns)
-    replace_table(rows.select(*columns).toDF(*header), path, "csv")
+    """Replace the CSV files at ``path``. Each has the header; by name they are in stacking order."""
+    stacked = chunks.where("row_count > 0").orderBy(*_stacking_order())
+    rows = widened_rows(stacked.withColumn("combined_header", text_array(header)))
+    replace_csv_records(rows.select("cells"), header, path)

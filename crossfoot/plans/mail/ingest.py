@@ -1,10 +1,10 @@
 """The ingestion jobs: from raw messages to combined feeds, with a record of what was read.
 
-    <folder>/feeds/<output_path>/<output_file_name>/part-*.csv    the combined feeds
+    <folder>/feeds/<output_path>/<output_file_name>/part-*    the combined feeds, as CSV
     <folder>/attachments/     the bytes of every accepted attachment, from all runs
     <folder>/file_audit/      tables and rows per attachment, from the last run
     <folder>/quarantine/      the attachments that the last run could not read, and why
-    <folder>/outcomes/        how each configured search ended in the last run
+    <folder>/outcomes/        how each search ended in the last run, and any ``refusal`` to write
 """
 
 from __future__ import annotations
@@ -77,11 +77,12 @@ def ingest_feed(
     """Combine the attachments of the messages whose subject contains ``search_text``.
 
     ``mode`` and ``banner_rows`` default to what is usual for that text. Earlier output stays if
-    no table was found, or if an attachment is unreadable and ``on_error`` is ``fail``.
+    the latest message has no table, or an attachment is unreadable and ``on_error`` is ``fail``.
     """
     target = _feed_path(output_dir, "", file_name)
     selected = with_subject(messages, search_text)
-    if mode == "latest" or (mode is None and SETTLEMENT_SUBJECT not in search_text):
+    takes_all = mode == "all" if mode else SETTLEMENT_SUBJECT in search_text
+    if not takes_all:
         (newest,) = selected.agg(F.max("message_seq")).first()
         selected = messages.where(F.col("message_seq") == newest)
     banner = usual_banner_rows(F.lit(search_text)) if banner_rows is None else F.lit(banner_rows)
@@ -92,13 +93,13 @@ def ingest_feed(
         messages.sparkSession,
         chunks.agg(*_tally()).first,
         combined_headers(chunks).first,
-        partial(_write_records, chunks, output_dir),
+        partial(write_records, chunks, output_dir),
     )
     unreadable = tally.bad_files + tally.bad_archives
     log.info("%d rows in %d tables, %d files unreadable", tally.rows, tally.tables, unreadable)
     if unreadable and on_error == "fail":
         raise UnreadableAttachmentError(f"{unreadable} unreadable, see {output_dir}/quarantine")
-    if tally.tables:
+    if tally.tables or takes_all:
         write_combined_csv(chunks, header, target)
     return IngestedFeed(chunks, header, tally.rows)
 
@@ -129,17 +130,23 @@ def run_searches(messages: DataFrame, searches: DataFrame, output_dir: str) -> S
     hits = find_hits(messages, searches)
     attachments = materialize(selected_attachments(messages, hits))
     chunks = _store_and_stage(attachments, decode_per_search(attachments), output_dir, "search_id")
-    outcomes = _outcomes(searches, hits, chunks)
-    run_together(
+    outcomes, _ = run_together(
         spark,
-        partial(replace_table, outcomes, f"{output_dir}/outcomes"),
-        partial(_write_records, chunks, output_dir, "search_id"),
+        lambda: materialize(_outcomes(searches, hits, chunks)),
+        partial(write_records, chunks, output_dir, "search_id"),
     )
-    outcomes = spark.read.schema(outcomes.schema).parquet(f"{output_dir}/outcomes")
     # Every feed has its own columns and so needs its own write: one row here for each of them.
     succeeded = sorted(outcomes.where("outcome = 'success'").collect())
     chunks = chunks.where(F.col("search_id").isin([search.search_id for search in succeeded]))
-    return SearchRuns(outcomes, chunks, _write_feeds(succeeded, chunks, output_dir))
+    refused = write_feeds(succeeded, chunks, output_dir)
+
+    # Outcomes are stored last, so that none claims a file that is not there.
+    reasons = F.map_from_arrays(text_array(map(str, refused)), text_array(refused.values()))
+    refusal = F.try_element_at(reasons, F.col("search_id").cast("string"))
+    written = (F.col("outcome") == "success") & refusal.isNull()
+    outcomes = outcomes.withColumns({"written": written, "refusal": refusal})
+    replace_table(outcomes, f"{output_dir}/outcomes")
+    return SearchRuns(outcomes, chunks, refused)
 
 
 def _store_and_stage(
@@ -153,7 +160,8 @@ def _store_and_stage(
     return staged
 
 
-def _write_records(chunks: DataFrame, output_dir: str, *keys: str) -> None:
+def write_records(chunks: DataFrame, output_dir: str, *keys: str) -> None:
+    """Replace the account of all files, and the list of the unreadable ones."""
     run_together(
         chunks.sparkSession,
         partial(replace_table, file_audit(chunks, *keys), f"{output_dir}/file_audit"),
@@ -195,7 +203,7 @@ def _outcomes(searches: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFr
     )
 
 
-def _write_feeds(succeeded: list[Row], chunks: DataFrame, output_dir: str) -> dict[int, str]:
+def write_feeds(searches: list[Row], chunks: DataFrame, output_dir: str) -> dict[int, str]:
     """Write each search's CSV files, and return the reasons for any that had to be refused."""
     refused: dict[int, str] = {}
 
@@ -213,7 +221,7 @@ def _write_feeds(succeeded: list[Row], chunks: DataFrame, output_dir: str) -> di
             write_combined_csv(own, search.header, target)
 
     targets: dict[str, Row] = {}
-    for search in succeeded:
+    for search in searches:
         with refusable(search):
             target = _feed_path(output_dir, search.output_path, search.output_file_name)
             if targets.setdefault(target, search) is not search:

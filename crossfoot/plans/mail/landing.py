@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot import folders
-from crossfoot.sources.mailbox import ATTACHMENT_KEY
+from crossfoot.sources.mailbox import ATTACHMENT_KEY, accepted_attachments, with_headers
 
 
 def land(attachments: DataFrame, store: str) -> None:
@@ -16,7 +18,7 @@ def land(attachments: DataFrame, store: str) -> None:
     """
     spark = attachments.sparkSession
     if folders.count(spark, store, "part-*"):
-        attachments = _not_among(attachments, read_store(spark, store))
+        attachments = _not_among(attachments, read_store(spark, store), ATTACHMENT_KEY)
     name = F.format_string("email_%s_attachment_%s.%s", *ATTACHMENT_KEY, "file_format")
     attachments.select(
         *ATTACHMENT_KEY,
@@ -29,14 +31,33 @@ def land(attachments: DataFrame, store: str) -> None:
     ).write.parquet(store, mode="append")
 
 
-def _not_among(attachments: DataFrame, stored: DataFrame) -> DataFrame:
+def land_mail(messages: DataFrame, store: str) -> None:
+    """Keep all that rebuilding the feeds needs: ``attachments``, and the ``subjects`` of all mail.
+
+    A message without attachments matters too, since being the newest it empties its feed. Subjects
+    are added last, so a rebuild never takes a message whose files are not there yet.
+    """
+    spark = messages.sparkSession
+    land(accepted_attachments(messages), f"{store}/attachments")
+    subjects = with_headers(messages).select("message_seq", "subject")
+    if folders.count(spark, store, "subjects/part-*"):
+        subjects = _not_among(subjects, read_subjects(spark, store), ["message_seq"])
+    subjects.write.parquet(f"{store}/subjects", mode="append")
+
+
+def _not_among(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     (newest,) = stored.agg(F.max("message_seq")).first()
     if newest is None:
-        return attachments
+        return rows
     # Mail newer than anything stored, which is the usual kind, is spared the join and its shuffle.
-    older = attachments.where(f"message_seq <= {newest}")
-    gaps = older.join(stored.select(*ATTACHMENT_KEY), list(ATTACHMENT_KEY), "left_anti")
-    return attachments.where(f"message_seq > {newest}").unionByName(gaps)
+    older = rows.where(f"message_seq <= {newest}")
+    gaps = older.join(stored.select(*key), list(key), "left_anti")
+    return rows.where(f"message_seq > {newest}").unionByName(gaps)
+
+
+def read_subjects(spark: SparkSession, store: str) -> DataFrame:
+    """The number and subject of every message that ``land_mail`` has seen."""
+    return spark.read.parquet(f"{store}/subjects")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.columns import with_doubles
 from crossfoot.plans.mail import combine, ingest, landing, monitoring, searches, settlements
+from crossfoot.plans.mail.reprocessing import rebuild_feeds
 from crossfoot.sinks.files import replace_table
-from crossfoot.sources.attachments import cells, decode, file_audit, unreadable_files
+from crossfoot.sources.attachments import aligned_rows, cells, decode, file_audit, unreadable_files
 from crossfoot.sources.mailbox import (
     ATTACHMENT_KEY,
     accepted_attachments,
@@ -16,7 +17,7 @@ from crossfoot.sources.mailbox import (
     with_headers,
 )
 from crossfoot.sources.tables import read_table
-from crossfoot.workspace import fresh_folder, stage
+from crossfoot.workspace import output_folder, stage
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +34,7 @@ def _decoded(
 def _cell_list(chunks: DataFrame, quarantine: str | None, *members: str) -> DataFrame:
     """List the unreadable files in the quarantine table, and return the cells of the others."""
     chunks = stage(chunks)
-    quarantine = quarantine or fresh_folder(chunks.sparkSession, "quarantine")
+    quarantine = quarantine or output_folder(chunks.sparkSession, "quarantine")
     replace_table(unreadable_files(chunks), quarantine)
     return cells(chunks).select(
         *ATTACHMENT_KEY, *members, "row_idx", "column_no", "column_name", "cell"
@@ -54,14 +55,14 @@ def select_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every part of every message, and its format if it is an accepted attachment."""
-    return message_parts(read_messages(spark, data_dir)).drop("content")
+    return message_parts(read_messages(spark, data_dir))
 
 
 def land_attachments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every accepted attachment and list what the store holds."""
-    store = output_dir or fresh_folder(spark, "attachments")
+    store = output_dir or output_folder(spark, "attachments")
     landing.land(accepted_attachments(read_messages(spark, data_dir)), store)
     return landing.read_store(spark, store).drop("filename", "content")
 
@@ -109,7 +110,7 @@ def ingest_file_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write an account of every accepted attachment, with reasons, and return its figures."""
-    output_dir = output_dir or fresh_folder(spark, "file-audit")
+    output_dir = output_dir or output_folder(spark, "file-audit")
     chunks = monitoring.decode_mailbox(read_messages(spark, data_dir), with_rows=False)
     replace_table(file_audit(chunks), output_dir)
     return spark.read.parquet(output_dir).drop("filename", "reason")
@@ -122,7 +123,7 @@ def ingest_mail_feed(
     feed = ingest.ingest_feed(
         read_messages(spark, data_dir),
         searches.SETTLEMENT_SUBJECT,
-        output_dir or fresh_folder(spark, "ingest"),
+        output_dir or output_folder(spark, "ingest"),
         "settlements.csv",
     )
     return settlements.settlement_rows(feed.chunks)
@@ -134,7 +135,7 @@ def ingest_latest_mail(
     """Run the searches that take only their newest message, and return the combined cells."""
     messages, configured = _inputs(spark, data_dir)
     latest_only = searches.with_options(configured).where("NOT takes_all")
-    runs = ingest.run_searches(messages, latest_only, output_dir or fresh_folder(spark, "ingest"))
+    runs = ingest.run_searches(messages, latest_only, output_dir or output_folder(spark, "ingest"))
     return combine.combined_cells(runs.chunks)
 
 
@@ -142,9 +143,21 @@ def ingest_run_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all configured searches and tell how each one ended."""
-    output_dir = output_dir or fresh_folder(spark, "ingest")
+    output_dir = output_dir or output_folder(spark, "ingest")
     runs = ingest.run_searches(*_inputs(spark, data_dir), output_dir)
-    return runs.outcomes.drop("header", "output_path", "output_file_name")
+    return runs.outcomes.drop("header", "output_path", "output_file_name", "written", "refusal")
+
+
+def reprocess_landed_attachments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the mail, rebuild every search's feed from that store, and return its rows in order."""
+    output_dir = output_dir or output_folder(spark, "rebuilt")
+    messages, configured = _inputs(spark, data_dir)
+    landing.land_mail(messages, f"{output_dir}/store")
+    chunks = rebuild_feeds(f"{output_dir}/store", configured, output_dir).chunks
+    numbered = ["search_id", combine.ROW_NO]
+    return aligned_rows(combine.placed_chunks(chunks), settlements.COLUMNS, leading=numbered)
 
 
 def combined_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +172,7 @@ def load_settlement_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hand the settlement rows on as CSV files, then load, type and validate those files."""
-    output_dir = output_dir or fresh_folder(spark, "settlements")
+    output_dir = output_dir or output_folder(spark, "settlements")
     chunks = settlements.settlement_chunks(read_messages(spark, data_dir))
     settlements.export_csv(settlements.settlement_rows(chunks), f"{output_dir}/csv")
     loaded = settlements.load_csv(spark, f"{output_dir}/csv", f"{output_dir}/quarantine")

@@ -60,8 +60,15 @@ def match_searches(
     messages: DataFrame, searches: DataFrame, ignore_case: bool = False
 ) -> DataFrame:
     """One row per message and search that it hits, with the search's options and ``exact_case``."""
+    return match_subjects(with_headers(messages), searches, ignore_case)
+
+
+def match_subjects(
+    messages: DataFrame, searches: DataFrame, ignore_case: bool = False
+) -> DataFrame:
+    """The same for messages whose ``subject`` is known already."""
     searches = with_options(searches).select(*_SEARCH_COLUMNS)
-    messages = with_headers(messages).where("subject IS NOT NULL")
+    messages = messages.where("subject IS NOT NULL")
     fold = F.lower if ignore_case else lambda text: text
     subject, text = F.col("subject"), F.col("subject_to_search")
 
@@ -111,15 +118,24 @@ def rank_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def _newest(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_SEARCH_COLUMNS).agg(F.max("message_seq").alias("message_seq"))
+
+
+def takers_by_message(hits: DataFrame) -> DataFrame:
+    """The number of each message that some feed takes, with those searches as ``takers``."""
+    exact = hits.where("exact_case")
+    taken = union_all([_newest(exact.where("NOT takes_all")), exact.where("takes_all")])
+    takers = F.collect_list(F.struct(*_SEARCH_COLUMNS)).alias("takers")
+    return taken.groupBy("message_seq").agg(takers)
+
+
 def selected_messages(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """Each message that some feed takes, once, with those searches as the array ``takers``."""
-    exact = hits.where("exact_case")
-    active = exact.groupBy(*_SEARCH_COLUMNS).agg(F.max("message_seq").alias("message_seq"))
+    active = _newest(hits.where("exact_case"))
     listed = rows_if_few(active)
     if listed is None:
-        taken = union_all([active.where("NOT takes_all"), exact.where("takes_all")])
-        takers = F.collect_list(F.struct(*_SEARCH_COLUMNS)).alias("takers")
-        return messages.join(taken.groupBy("message_seq").agg(takers), "message_seq")
+        return messages.join(takers_by_message(hits), "message_seq")
 
     # Reading the headers again costs far less than shuffling the messages for a join. If only
     # newest messages are wanted, their numbers even reach the scan, which skips most of the rest.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.operators.ordering import number_rows
 from crossfoot.plans.feeds.normalize import FIRST_DELIVERY, UNMATCHED, normalize
-from crossfoot.sources.feeds import Feeds
+from crossfoot.sources.feeds import Feeds, statement_dates
 from crossfoot.workspace import materialize
 
 # What is watched on each day. Breaks are counted in all three feeds.
@@ -24,8 +26,9 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     """Every outlet's days, placed from 1 by how far any measure strays from that outlet's normal.
 
     ``score`` is that distance in robust standard deviations and ``reason`` names the measure.
-    ``expected`` is its normal value, allowing for how busy the whole network was that day. A
-    statement on which a running outlet sent nothing counts as a day of zeros.
+    ``expected`` is its normal value, allowing for how busy the whole network was that day. From
+    an outlet's first day to the last statement, a day on which it sent nothing is a day of zeros.
+    If the whole network was silent, that excuses no outlet.
     """
     days = materialize(
         normalize(feeds, "outlet_code")
@@ -36,12 +39,13 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     transactions, turnover, dates = days.selectExpr(
         "sum(transactions)", "DOUBLE(sum(turnover))", "count(DISTINCT statement_date)"
     ).first()
+    last_day = max(statement_dates(feeds), default=None)
     usual_day = (transactions or 0) / (dates or 1)
     usual_ticket = turnover / transactions if turnover else 1.0
     # The tide is how busy the network was against its usual day. With one row per statement date,
     # the calendar keeps it small enough to broadcast.
     tides = days.groupBy("statement_date").agg(
-        ((F.sum("transactions") + 1) / (usual_day + 1)).alias("tide")
+        ((F.nullif(F.sum("transactions"), F.lit(0)) + 1) / (usual_day + 1)).alias("tide")
     )
     # Measures are compared by their square roots. That of a random count varies by 0.5, so no
     # outlet is held to less; and more is allowed where rows come, or fail, in whole batches.
@@ -49,8 +53,9 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     least_spread["turnover"] = usual_ticket**0.5
     strays = F.greatest(*(_straying(name, least_spread[name]) for name in MEASURES))
     scored = (
-        _with_silent_days(days)
-        .join(F.broadcast(tides), "statement_date")
+        _with_silent_days(days, last_day)
+        .join(F.broadcast(tides), "statement_date", "left")
+        .fillna({"tide": 1.0})
         .withColumn("worst", strays)
         .select("outlet_code", "statement_date", *MEASURES, "worst.*")
         .withColumn("unusual", F.col("score") >= unusual_score)
@@ -59,12 +64,13 @@ def rank_outlet_days(feeds: Feeds, unusual_score: float = UNUSUAL_SCORE) -> Data
     return number_rows(materialize(scored), order, "place").select("place", *scored.columns)
 
 
-def _with_silent_days(days: DataFrame) -> DataFrame:
+def _with_silent_days(days: DataFrame, last_day: dt.date | None) -> DataFrame:
     next_day = F.lead("statement_date").over(
         Window.partitionBy("outlet_code").orderBy("statement_date")
     )
+    until = F.coalesce(next_day, F.date_add(F.lit(last_day), 1))
     return (
-        days.withColumn("span", F.coalesce(F.datediff(next_day, "statement_date"), F.lit(1)))
+        days.withColumn("span", F.datediff(until, "statement_date"))
         .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
         .selectExpr(
             "outlet_code",

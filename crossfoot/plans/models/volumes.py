@@ -12,8 +12,9 @@ from crossfoot.workspace import materialize
 FORECAST_DAYS = 7
 # After this many days an observation counts half as much towards a forecast.
 HALF_LIFE_DAYS = 56
-# A straight line through fewer days than this says more about noise than about growth.
-MIN_TREND_DAYS = 21
+# A line through few days says more about noise than about growth. This is added to the variance of
+# the days, which halves the slope of a fortnight and hardly changes that of two months.
+TREND_DAMPING = 16
 
 
 def volume_forecast(feeds: Feeds, source_names: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def volume_forecast(feeds: Feeds, source_names: DataFrame) -> DataFrame:
         return F.try_divide(weighted.over(window), F.sum("weight").over(window))
 
     usual = mean("actual_count", _all_days(*series, F.expr("pmod(day, 7)")))
-    slope = F.try_divide(mean("offset * adjusted"), mean("offset * offset"))
-    line = mean("adjusted") + F.col("offset") * (slope if known_days >= MIN_TREND_DAYS else 0)
+    slope = mean("offset * adjusted") / (mean("offset * offset") + TREND_DAMPING)
+    line = mean("adjusted") + F.col("offset") * slope
     return (
         days.withColumn("factor", F.coalesce(F.try_divide(usual, mean("actual_count")), F.lit(1)))
         # A quiet weekday says less about the level of a series than a busy one.

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
 
@@ -30,13 +30,13 @@ from crossfoot.operators.columns import (
 )
 from crossfoot.plans.feeds.normalize import require_valid
 from crossfoot.plans.feeds.quarantine import read_quarantine, write_quarantine
-from crossfoot.plans.report.details import detail_table
-from crossfoot.plans.report.remarks import find_absences, label_counts
-from crossfoot.plans.report.summary import classic_summary, total_summary
+from crossfoot.plans.report.prepared import PreparedFeeds, prepare
+from crossfoot.plans.report.remarks import label_counts_of
+from crossfoot.plans.report.summary import classic_summary_of, total_summary_of
 from crossfoot.plans.report.wording import DETAIL_TABLE, HEADER, SUMMARY_LAYOUT, SUMMARY_TABLE
-from crossfoot.sinks.files import reader, replace_dates
-from crossfoot.sources.feeds import FEEDS, Feeds, on_dates, statement_dates
-from crossfoot.workspace import materialize, run_together
+from crossfoot.sinks.files import read_by_layout, reader, replace_dates
+from crossfoot.sources.feeds import FEEDS, Feeds, on_dates
+from crossfoot.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ class Report:
     """A folder of dated reports.
 
     ``summary_mode`` chooses between the two summaries. With ``strict``, an invalid row stops the
-    job before anything is written, where it would otherwise go to the quarantine.
+    job before anything is written, where it would otherwise go to the quarantine. ``headers`` are
+    the written names of those columns that are not simply put in upper case.
     """
 
     spark: SparkSession
@@ -60,14 +61,15 @@ class Report:
     file_format: Literal["parquet", "csv"] = "parquet"
     summary_mode: Literal["classic", "total"] = "classic"
     strict: bool = False
+    headers: Mapping[str, str] = field(default_factory=HEADER.copy)
 
     def run_day(self, day: dt.date, feeds: Feeds, source_names: DataFrame) -> list[Row]:
         """Replace one date's report, and return its rows per remark and per action."""
-        feeds = self._checked(feeds, [day])
+        prepared = prepare(self._checked(feeds, [day]), source_names).on_dates([day])
         _, counts = run_together(
             self.spark,
-            lambda: self._write(feeds, source_names, [day]),
-            lambda: label_counts(feeds).collect(),
+            lambda: self._write(prepared),
+            lambda: label_counts_of(prepared.totals).collect(),
         )
         counts.sort(key=lambda row: (row.feed, row.kind, row.place))
         for row in counts:
@@ -87,25 +89,54 @@ class Report:
         each step, and skips the finished dates when it is started again under the same id.
         """
         feeds = self._checked(feeds)
-        finished = self._finished_dates(run_id)
-        pending = [day for day in statement_dates(feeds) if day not in finished]
+        if finished := self._finished_dates(run_id):
+            is_pending = ~F.col("statement_date").isin(finished)
+            feeds = {name: raw.where(is_pending) for name, raw in feeds.items()}
+        prepared = prepare(feeds, source_names)
+        pending = list(prepared.dates)
         for start in range(0, len(pending), dates_per_step):
             dates = pending[start : start + dates_per_step]
-            self._write(on_dates(feeds, dates), source_names, dates)
+            self._write(prepared.on_dates(dates))
             if run_id:
                 self._record_progress(run_id, dates)
             log.info("reconciled %s to %s", dates[0], dates[-1])
         return pending
 
+    def write_tables(
+        self, tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *beside: Callable[[], None]
+    ) -> None:
+        """Replace some dates of some tables. Nothing starts until all headers have proved fit."""
+
+        def write(name: str, table: DataFrame) -> None:
+            # Sorting by origin last lets the rows of a heavy reference go to several tasks.
+            ordered = table.orderBy(*_WRITTEN_ORDER, F.spark_partition_id())
+            path = f"{self.folder}/{name}"
+            replace_dates(
+                ordered, path, "STATEMENT_DATE", dates, self.file_format, file_empty_dates=True
+            )
+
+        writes = [
+            partial(write, name, uppercase_headers(rename_columns(table, self.headers)))
+            for name, table in tables.items()
+        ]
+        run_together(self.spark, *writes, *beside)
+
     def table(self, name: str, day: dt.date | None = None) -> DataFrame:
-        """Read a table back under its written headers, for one date or for all."""
+        """Read a table back under its written headers, for one date or for all.
+
+        Dates may differ in the columns that their feeds passed through, so they align by name.
+        """
         path = f"{self.folder}/{name}"
         within = reader(self.spark, self.file_format).option("basePath", path)
-        return within.load(f"{path}/STATEMENT_DATE={day}" if day else path)
+        if day:
+            return within.load(f"{path}/STATEMENT_DATE={day}")
+        if self.file_format == "parquet":
+            return within.option("mergeSchema", True).load(path)
+        return union_all(read_by_layout(self.spark, path, self.file_format))
 
     def summary(self, day: dt.date | None = None) -> DataFrame:
         """Read the summary back under the column names that the library uses."""
-        names = {HEADER.get(name, name.upper()): name for name in SUMMARY_LAYOUT}
+        names = {self.headers.get(name, name.upper()): name for name in SUMMARY_LAYOUT}
         return rename_columns(self.table(SUMMARY_TABLE, day), names).select(*SUMMARY_LAYOUT)
 
     def quarantine(self) -> DataFrame:
@@ -135,7 +166,8 @@ class Report:
     def _figures(self, name: str) -> DataFrame:
         amount = "SAP_AMOUNT" if name == SUMMARY_TABLE else "DC_AMOUNT"
         if folders.count(self.spark, self.folder, name):
-            table = self.table(name)
+            # Only leading columns are needed, and every date has those in the same places.
+            table = reader(self.spark, self.file_format).load(f"{self.folder}/{name}")
         else:
             texts = f"MATCHING_STATUS string, REFERENCE string, {amount} string"
             schema = f"STATEMENT_DATE date, {texts}"
@@ -159,47 +191,23 @@ class Report:
     def _checked(self, feeds: Feeds, dates: Sequence[dt.date] | None = None) -> Feeds:
         """Refuse unfit feeds before anything is written, and narrow them to the given dates."""
         for name, spec in FEEDS.items():
-            needed = [*spec.required.values(), spec.pair_status or spec.item_id]
-            require_columns(feeds[name], needed, f"feed '{name}'")
+            require_columns(feeds[name], spec.reported, f"feed '{name}'")
         feeds = on_dates(feeds, dates) if dates else feeds
         if self.strict:
             require_valid(feeds)
         return feeds
 
-    def _tables(self, feeds: Feeds, source_names: DataFrame) -> dict[str, DataFrame]:
-        """The four tables under their written headers."""
-
+    def _write(self, prepared: PreparedFeeds) -> None:
         def summary() -> DataFrame:
             if self.summary_mode == "total":
-                return total_summary(feeds)
-            return classic_summary(feeds, source_names)
-
-        def details() -> list[DataFrame]:
-            found = find_absences(feeds)
-            shared = found._replace(references=materialize(found.references))
-            builds = (partial(detail_table, feeds, feed, source_names, shared) for feed in FEEDS)
-            return run_together(self.spark, *builds)
-
-        first, others = run_together(self.spark, summary, details)
-        return {
-            name: uppercase_headers(rename_columns(table, HEADER))
-            for name, table in zip(TABLE_NAMES, [first, *others], strict=True)
-        }
-
-    def _write(self, feeds: Feeds, source_names: DataFrame, dates: Sequence[dt.date]) -> None:
-        def write_table(name: str, table: DataFrame) -> None:
-            # Sorting by origin last lets the rows of a heavy reference go to several tasks.
-            ordered = table.orderBy(*_WRITTEN_ORDER, F.spark_partition_id())
-            path = f"{self.folder}/{name}"
-            replace_dates(
-                ordered, path, "STATEMENT_DATE", dates, self.file_format, file_empty_dates=True
-            )
+                return total_summary_of(prepared.totals)
+            return classic_summary_of(prepared.totals, prepared.absences.heavy)
 
-        run_together(
-            self.spark,
-            partial(write_quarantine, feeds, f"{self.folder}/quarantine", dates),
-            *(partial(write_table, *named) for named in self._tables(feeds, source_names).items()),
-        )
+        def quarantine() -> None:
+            write_quarantine(prepared.invalid_rows(), f"{self.folder}/quarantine", prepared.dates)
+
+        tables = run_together(self.spark, summary, *(partial(prepared.detail, it) for it in FEEDS))
+        self.write_tables(dict(zip(TABLE_NAMES, tables, strict=True)), prepared.dates, quarantine)
 
     def _record_progress(self, run_id: str, dates: Sequence[dt.date]) -> None:
         done = self.spark.range(1, numPartitions=1).select(

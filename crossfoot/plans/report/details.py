@@ -6,22 +6,43 @@ from pyspark.sql import DataFrame
 
 from crossfoot.functions.dates import report_date
 from crossfoot.functions.text import or_empty
-from crossfoot.operators.columns import conform, pick_columns
-from crossfoot.plans.feeds.normalize import parse_feed, valid_rows, with_source_name
-from crossfoot.plans.report.remarks import Absences, find_absences, with_pair_remark, with_remarks
+from crossfoot.operators.columns import conform, pick_columns, require_columns
+from crossfoot.plans.feeds.normalize import WholeFeed, parse_whole, valid_rows, with_source_name
+from crossfoot.plans.report.remarks import find_absences, with_pair_remark, with_remarks
 from crossfoot.plans.report.wording import DETAIL_LAYOUT
 from crossfoot.sources.feeds import FEEDS, Feeds
 
 
-def detail_table(
-    feeds: Feeds, name: str, source_names: DataFrame, absences: Absences | None = None
-) -> DataFrame:
+def detail_table(feeds: Feeds, name: str, source_names: DataFrame) -> DataFrame:
     """Every valid row of the named feed, exactly once.
 
     The layout's columns come first, null where the feed lacks them, and whatever else the feed
-    delivers follows in its own order. Several tables can share their ``absences``.
+    delivers follows in its own order.
     """
     spec = FEEDS[name]
+    require_columns(feeds[name], spec.reported, f"feed '{name}'")
+    feed = parse_whole(feeds[name], spec)
+    explained = with_remarks(valid_with_all_columns(feed), find_absences(feeds))
+    return in_layout(explained, feed, source_names)
+
+
+def valid_with_all_columns(feed: WholeFeed) -> DataFrame:
+    """The valid rows, with their ``pair_status`` or ``doc_no`` and all that was delivered."""
+    spec = feed.spec
+    extra = "pair_status" if spec.pair_status else "doc_no"
+    rows = feed.rows.selectExpr("*", f"{feed.column(spec.column_for(extra))} AS {extra}")
+    others = [handle for handle in feed.handles.values() if handle not in spec.required]
+    return valid_rows(rows, [extra], others)
+
+
+def in_layout(explained: DataFrame, feed: WholeFeed, source_names: DataFrame) -> DataFrame:
+    """Lay out the explained ``valid_with_all_columns`` of a feed as its detail table."""
+    spec = feed.spec
+    rows = with_source_name(explained, source_names)
+    rows = rows.withColumn("date_text", or_empty(report_date("item_date")))
+    if spec.pair_status:
+        rows = with_pair_remark(rows, spec.name)
+
     # The feed's columns that the report shows in worked form: their new name, and the value shown.
     worked = {
         "statement_date": ("statement_date", "statement_date"),
@@ -32,22 +53,9 @@ def detail_table(
         "carry_forward": ("carry_forward", "carry_forward"),
         "source_id": ("source_name", "source_name"),
     }
-    delivered = list(dict.fromkeys(feeds[name].columns))
-    # The others travel under neutral names, so that none can collide with a working column.
-    alias = {column: f"_raw_{n}" for n, column in enumerate(delivered) if column not in worked}
-    extra = "pair_status" if spec.pair_status else "doc_no"
-    carry = {extra: spec.column_for(extra), **{new: old for old, new in alias.items()}}
-
-    rows = valid_rows(parse_feed(feeds[name], spec, carry), [extra], list(alias.values()))
-    rows = with_remarks(rows, absences or find_absences(feeds))
-    rows = with_source_name(rows, source_names)
-    rows = rows.withColumn("date_text", or_empty(report_date("item_date")))
-    if spec.pair_status:
-        rows = with_pair_remark(rows, name)
-
     added = ("three_way_remarks", "action", "two_way_remarks" if spec.pair_status else "doc_no")
-    shown = dict(worked.get(column) or (column, alias[column]) for column in delivered)
+    shown = dict(worked.get(column) or (column, it) for column, it in feed.handles.items())
     # A delivered column that bears the name of a computed one gives way to it.
     shown.update(worked.values())
     shown.update({column: column for column in added})
-    return conform(pick_columns(rows, shown), DETAIL_LAYOUT[name], pass_through=True)
+    return conform(pick_columns(rows, shown), DETAIL_LAYOUT[spec.name], pass_through=True)

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.columns import with_doubles
-from crossfoot.plans.report import published, remarks, summary
+from crossfoot.plans.report import published, remarks, restatement, summary
 from crossfoot.plans.report.bundle import Report
 from crossfoot.plans.report.details import detail_table
 from crossfoot.sources.feeds import Feeds, read_feeds, read_source_names, statement_dates
-from crossfoot.workspace import fresh_folder
+from crossfoot.workspace import output_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[Feeds, DataFrame]:
@@ -32,7 +32,7 @@ def recon_report_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write the report of every statement date and return control figures read back from it."""
-    report = Report(spark, output_dir or fresh_folder(spark, "report"))
+    report = Report(spark, output_dir or output_folder(spark, "report"))
     report.run_all(*_inputs(spark, data_dir), run_id)
     return with_doubles(report.manifest())
 
@@ -45,7 +45,7 @@ def recon_daily_run(
     day = day or max(statement_dates(feeds), default=None)
     if day is None:
         return with_doubles(summary.classic_summary(feeds, source_names))
-    report = Report(spark, output_dir or fresh_folder(spark, "report"))
+    report = Report(spark, output_dir or output_folder(spark, "report"))
     report.run_day(day, feeds, source_names)
     return with_doubles(report.summary(day))
 
@@ -60,6 +60,14 @@ def recon_summary_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(summary.total_summary(read_feeds(spark, data_dir)))
 
 
+def release_quarantined_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair the quarantined rows that can be read, restate the summary and show what changed."""
+    output_dir = output_dir or output_folder(spark, "restated")
+    return with_doubles(restatement.release_rows(read_feeds(spark, data_dir), output_dir))
+
+
 def summary_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What separates the classic summary from the feeds, per statement date and feed."""
     return with_doubles(summary.summary_losses(*_inputs(spark, data_dir)))
@@ -111,7 +119,7 @@ def publish_reconciled_table(
 ) -> DataFrame:
     """Publish the table ``reconciled_transactions`` and return all of it."""
     table = published.reconciled_transactions(read_feeds(spark, data_dir))
-    return with_doubles(published.publish(table, output_dir or fresh_folder(spark, "published")))
+    return with_doubles(published.publish(table, output_dir or output_folder(spark, "published")))
 
 
 def total_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ from crossfoot.sources.feeds import FEEDS, Feeds
 
 COUNTERPART = {"loyalty": "partner", "partner": "loyalty"}
 
-_DEPENDS_ON_OTHER_FEEDS = f"{UNMATCHED} AND {HAS_REFERENCE}"
+# The rows whose remark depends on the other feeds.
+NEEDS_LOOKUP = f"{UNMATCHED} AND {HAS_REFERENCE}"
 
 
 def has_rows_of(feed: str) -> Column:
@@ -81,9 +82,13 @@ def with_pair_remark(rows: DataFrame, feed: str) -> DataFrame:
 
 def lacking_references(feeds: Feeds) -> DataFrame:
     """The open references that some feed lacks on a statement, with ``missing_from``."""
+    return lacking_among(normalize(feeds))
+
+
+def lacking_among(rows: DataFrame) -> DataFrame:
+    """The same from normalized rows, or from their totals."""
     return (
-        normalize(feeds)
-        .where(HAS_REFERENCE)
+        rows.where(HAS_REFERENCE)
         .groupBy(*BATCH_KEY)
         .agg(
             F.expr(f"bool_or({UNMATCHED}) AS is_open"),
@@ -103,7 +108,7 @@ class Absences(NamedTuple):
 
 def find_absences(feeds: Feeds) -> Absences:
     """Work out everything that explaining a row needs to know about the other feeds."""
-    return Absences(lacking_references(feeds), heavy_batches(feeds, FEEDS, _DEPENDS_ON_OTHER_FEEDS))
+    return Absences(lacking_references(feeds), heavy_batches(feeds, FEEDS, NEEDS_LOOKUP))
 
 
 def with_remarks(rows: DataFrame, absences: Absences) -> DataFrame:
@@ -112,10 +117,12 @@ def with_remarks(rows: DataFrame, absences: Absences) -> DataFrame:
     Most rows are explained by their own status and are never shuffled. The blank reference, often
     the largest key of all, is among them.
     """
-    self_evident = rows.where(f"NOT ({_DEPENDS_ON_OTHER_FEEDS})")
-    looked_up = join_lookup(
-        rows.where(_DEPENDS_ON_OTHER_FEEDS), absences.references, BATCH_KEY, heavy=absences.heavy
-    )
+    return explain_apart(rows.where(f"NOT ({NEEDS_LOOKUP})"), rows.where(NEEDS_LOOKUP), absences)
+
+
+def explain_apart(self_evident: DataFrame, others: DataFrame, absences: Absences) -> DataFrame:
+    """The same for rows that ``NEEDS_LOOKUP`` has divided already."""
+    looked_up = join_lookup(others, absences.references, BATCH_KEY, heavy=absences.heavy)
     return explain(union_all([self_evident, looked_up])).drop("missing_from")
 
 
@@ -127,11 +134,15 @@ def explained_rows(feeds: Feeds) -> DataFrame:
 
 def label_counts(feeds: Feeds) -> DataFrame:
     """Rows per remark and per action for each statement and feed, placed by frequency."""
+    return label_counts_of(normalize(feeds).withColumn("rows", F.lit(1)))
+
+
+def label_counts_of(totals: DataFrame) -> DataFrame:
+    """The same from totals that have counted their ``rows``."""
     same_batch = Window.partitionBy(*BATCH_KEY)
     per_status = (
-        normalize(feeds)
-        .groupBy(*BATCH_KEY, "feed", "matching_status")
-        .count()
+        totals.groupBy(*BATCH_KEY, "feed", "matching_status")
+        .agg(F.sum("rows").alias("count"))
         .select("*", missing_from(lambda feed: has_rows_of(feed).over(same_batch)))
     )
     most_frequent_first = Window.partitionBy("statement_date", "feed", "kind").orderBy(

@@ -57,13 +57,17 @@ def _rows_with_documents(feeds: Feeds) -> DataFrame:
     return union_all([normalize_feed(feeds, "ledger", "doc_no"), _itemized_rows(feeds)])
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    """Sum all rows of each ``TOTALS_KEY``, but count only those that name their feed file."""
+def totals_of(rows: DataFrame) -> DataFrame:
+    """Sum the ``rows`` of each ``TOTALS_KEY``. ``row_count`` has only those with a feed file."""
     # Grouping by the date itself and printing it afterwards formats each total, not each row.
     keys = ["item_date" if key == "date_text" else key for key in TOTALS_KEY]
     return (
         rows.groupBy(*keys)
-        .agg(F.sum("amount").alias("amount"), F.count("feed_file_name").alias("row_count"))
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.count("feed_file_name").alias("row_count"),
+            F.count("*").alias("rows"),
+        )
         .withColumn("date_text", or_empty(report_date("item_date")))
     )
 
@@ -71,7 +75,7 @@ def _totals(rows: DataFrame) -> DataFrame:
 def explained_totals(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     """Each feed's totals per reference and descriptive columns, with their remark and action."""
     rows = with_source_name(_rows_with_documents(feeds), source_names)
-    totals = with_remarks(_totals(rows), find_absences(feeds))
+    totals = with_remarks(totals_of(rows), find_absences(feeds))
     return totals.select(*TOTALS_KEY, "three_way_remarks", "action", "amount", "row_count")
 
 
@@ -100,7 +104,12 @@ def classic_summary(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     ``doc_date`` has always been empty in this summary, and stays so.
     """
     rows = with_source_name(_rows_with_documents(feeds), source_names)
-    totals = _salted_totals(rows, heavy_batches(feeds, ["ledger"]))
+    return classic_summary_of(totals_of(rows), heavy_batches(feeds, ["ledger"]))
+
+
+def classic_summary_of(totals: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """The same from the ``totals_of`` all feeds, given their heavy references."""
+    totals = _salted_totals(totals, heavy)
     # Two windows over one shuffle stand in for two outer joins and six presence tests.
     same_batch = Window.partitionBy(*BATCH_KEY, "salt")
     same_status = Window.partitionBy(*BATCH_KEY, "salt", "matching_status")
@@ -131,16 +140,16 @@ def classic_summary(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     return conform(_with_differences(summary), SUMMARY_LAYOUT)
 
 
-def _salted_totals(rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+def _salted_totals(totals: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """The totals, with the ledger documents of a heavy reference dealt out over several ``salt``s.
 
     Only documents make totals numerous. The few others go to every salt, and so does a marker
     without an amount for each ledger status, so that every salt sees the whole picture.
     """
     if not heavy:
-        return _totals(rows).withColumn("salt", F.lit(0))
+        return totals.withColumn("salt", F.lit(0))
     markers = (
-        with_pieces(rows.where("feed = 'ledger'"), BATCH_KEY, heavy)
+        with_pieces(totals.where("feed = 'ledger'"), BATCH_KEY, heavy)
         .where("_pieces > 1")
         .select("feed", *SUMMARY_KEY, "_pieces")
         .distinct()
@@ -149,12 +158,12 @@ def _salted_totals(rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
         IF(feed = 'ledger' AND amount IS NOT NULL,
            array(pmod(xxhash64(doc_no), _pieces)), sequence(0, _pieces - 1))
     """
-    totals = with_pieces(_totals(rows), BATCH_KEY, heavy)
+    totals = with_pieces(totals, BATCH_KEY, heavy)
     return union_all([totals, markers]).withColumn("salt", F.explode(F.expr(salts)))
 
 
-def contributions(rows: DataFrame) -> DataFrame:
-    """Restate each normalized row, with its ``doc_no``, as a summary line of its own."""
+def contributions(rows: DataFrame, count: str = "BIGINT(feed_file_name IS NOT NULL)") -> DataFrame:
+    """Restate each normalized row or total, with its ``doc_no``, as a summary line of its own."""
     return rows.selectExpr(
         *SUMMARY_KEY,
         "IF(feed = 'ledger', nullif(doc_no, ''), NULL) AS doc_no",
@@ -163,10 +172,7 @@ def contributions(rows: DataFrame) -> DataFrame:
         *(
             f"IF(feed = '{feed}', {value}, NULL) AS {prefix}_{measure}"
             for feed, prefix in PREFIX.items()
-            for measure, value in (
-                ("count", "BIGINT(feed_file_name IS NOT NULL)"),
-                ("amount", "amount"),
-            )
+            for measure, value in (("count", count), ("amount", "amount"))
         ),
     )
 
@@ -204,10 +210,19 @@ def finish_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def total_lines(feeds: Feeds) -> DataFrame:
+    """The added-up lines of the total summary, before ``finish_lines``."""
+    return add_up(contributions(_rows_with_documents(feeds)))
+
+
 def total_summary(feeds: Feeds) -> DataFrame:
     """One row per statement date, reference and status; each amount column adds up to its feed."""
-    lines = add_up(contributions(_rows_with_documents(feeds)))
-    return finish_lines(lines).select(*SUMMARY_LAYOUT)
+    return finish_lines(total_lines(feeds)).select(*SUMMARY_LAYOUT)
+
+
+def total_summary_of(totals: DataFrame) -> DataFrame:
+    """The same from the ``totals_of`` all feeds."""
+    return finish_lines(add_up(contributions(totals, "row_count"))).select(*SUMMARY_LAYOUT)
 
 
 def omitted_totals(feeds: Feeds, source_names: DataFrame) -> DataFrame:
@@ -215,7 +230,7 @@ def omitted_totals(feeds: Feeds, source_names: DataFrame) -> DataFrame:
     # These feeds have no documents, so even a heavy reference has few totals to rank.
     by_rank = Window.partitionBy("feed", *SUMMARY_KEY).orderBy(F.expr(_RANKED_TOTAL))
     return (
-        _totals(with_source_name(_itemized_rows(feeds), source_names))
+        totals_of(with_source_name(_itemized_rows(feeds), source_names))
         .select(
             *TOTALS_KEY,
             "amount",
@@ -250,7 +265,7 @@ def summary_losses(feeds: Feeds, source_names: DataFrame) -> DataFrame:
         )
 
     per_group = (
-        _totals(with_source_name(_rows_with_documents(feeds), source_names))
+        totals_of(with_source_name(_rows_with_documents(feeds), source_names))
         .groupBy(*SUMMARY_KEY)
         .agg(F.array(*map(accounted, FEEDS)).alias("feeds"))
         .select("statement_date", F.inline("feeds"))

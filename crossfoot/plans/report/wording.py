@@ -45,6 +45,8 @@ HEADER = {
     "three_way_remarks": "3_WAY_REMARKS",
     "two_way_remarks": "2_WAY_REMARKS",
 }
+# A report on the matcher's export shows bill numbers under the header of the ids they stand for.
+EXPORT_HEADER = HEADER | {"bill_number": "P_TRANSACTIONID"}
 
 # The columns of the summary, and the leading columns of each detail table.
 SUMMARY_LAYOUT = """

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from crossfoot import folders
 from crossfoot.errors import UnwritableOutputError
+from crossfoot.functions.text import text_array
 from crossfoot.workspace import run_together
 
 # RFC 4180. Left alone, Spark would trim cells, escape with backslashes and rewrite line breaks.
@@ -27,6 +29,7 @@ _CSV_DIALECT = {
     "maxRecordsPerFile": 2_000_000,
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
+_ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
 
 
 def reader(spark: SparkSession, file_format: str = "parquet") -> DataFrameReader:
@@ -34,8 +37,23 @@ def reader(spark: SparkSession, file_format: str = "parquet") -> DataFrameReader
     return spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
 
 
+def read_by_layout(spark: SparkSession, path: str, file_format: str = "parquet") -> list[DataFrame]:
+    """Read a table with a folder per date as one DataFrame for each set of columns that it has."""
+
+    def layout(folder: str) -> str:
+        return reader(spark, file_format).load(folder).schema.json()
+
+    dated = [f"{path}/{folder}" for folder in sorted(folders.find(spark, path, "*=*"))]
+    layouts = run_together(spark, *(partial(layout, folder) for folder in dated))
+    alike: dict[str, list[str]] = {}
+    for columns, folder in zip(layouts, dated, strict=True):
+        alike.setdefault(columns, []).append(folder)
+    return [reader(spark, file_format).option("basePath", path).load(it) for it in alike.values()]
+
+
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    options = _ONE_FILE_PER_TASK if file_format == "text" else FORMAT_OPTIONS[file_format]
+    writer = rows.write.format(file_format).options(**options)
     if file_format == "csv" and len(rows.columns) == 1:
         # A lone null would make an empty line, and the row would be lost.
         writer = writer.option("nullValue", '""')
@@ -65,12 +83,42 @@ def replace_table(
         writer.save()
 
 
+def replace_csv_records(records: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write a column of arrays as CSV of any width, in the same dialect and in the rows' order.
+
+    Spark's own CSV writer needs a column for each cell. Its text writer, which ends file names in
+    ``.txt``, takes finished lines, and the first line of each file brings the header along.
+    """
+
+    def line(cells: Column) -> Column:
+        def field(cell: Column) -> Column:
+            in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(cell.rlike(r'[",\r\n]'), in_quotes).otherwise(cell)
+
+        # A lone null would make an empty line, and the row would be lost.
+        return F.array_join(F.transform(cells, field), ",", '""' if len(header) == 1 else "")
+
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = F.when(opens_file, line(text_array(header))), line(records[0])
+    replace_table(records.select(F.concat_ws("\n", *lines).alias("line")), path, "text")
+
+
 def completed_writes(spark: SparkSession, path: str, counter: str) -> list[int]:
     """The numbers of the folders ``<path>/<counter>=<n>`` whose write has finished, ascending."""
     markers = folders.find(spark, path, f"{counter}=*/_SUCCESS")
     return sorted(int(re.search(r"=(\d+)/", marker)[1]) for marker in markers)
 
 
+def read_writes(
+    spark: SparkSession, path: str, counter: str, numbers: Sequence[int], schema: str
+) -> DataFrame:
+    """Read some of those folders, or none."""
+    within = spark.read.schema(schema)
+    if numbers:
+        within = within.option("basePath", path)
+    return within.parquet(*(f"{path}/{counter}={number}" for number in numbers)).drop(counter)
+
+
 def replace_dates(
     rows: DataFrame,
     path: str,

@@ -1,86 +1,139 @@
 """A Parquet table that takes inserts and updates, one all-or-nothing load at a time.
 
 Plain Parquet cannot be updated in place, and overwriting a table while reading it loses data if
-the job stops half way. So a load writes the partitions that it changes to a folder of its own,
-``load=<n>/part=<key>``, which counts once Spark has marked the write as successful. The table
-consists of the newest copy of each partition. There must be only one writer at a time.
+the job stops half way. So a load writes only its own changes, to ``load=<n>/part=<key>``, and they
+count once Spark has marked the write as successful. Reading folds the changes into current rows.
+
+Every tenth load also takes in the nine before it, every hundredth the ninety-nine, and so on. The
+loads to read thus follow from their number alone, at most nine for each of its digits, and a row is
+written again only once per digit. There must be only one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossfoot import folders
-from crossfoot.sinks.files import completed_writes, replace_table
+from crossfoot.errors import UnwritableOutputError
+from crossfoot.sinks.files import replace_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
+LOADS_PER_MERGE = 10
 
-class MergedTable:
-    """The table at ``path``. ``partition`` maps a row's key to a number or date, never to null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+class MergedTable:
+    """The table at ``path``.
+
+    ``combine`` folds rows into one per key, and its results can be folded again with more.
+    ``partition`` maps a key to a number or date, never to null, for reading only some of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Combine,
+        partition: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._partition = partition.cast("string").alias("part")
+        self._combine = lambda rows: combine(rows).to(self.schema)
+        self._partition = partition
 
     def next_load(self) -> int:
         """The number that the next load will get."""
-        return max(completed_writes(self.spark, self.path, "load"), default=-1) + 1
+        return _completed_loads(self.spark, self.path)
 
     def partitions(self) -> list[str]:
         """The keys of the partitions that the table has."""
-        return sorted(_copies(self.spark, self.path))
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        current = [
-            copies[-1]
-            for key, copies in _copies(self.spark, self.path).items()
-            if partitions is None or key in partitions
-        ]
-        return self.spark.read.schema(self.schema).parquet(*current)
-
-    def merge(self, changes: DataFrame, combine: Combine, load: int | None = None) -> None:
-        """Merge rows into the table, reading and rewriting only the partitions that they fall in.
-
-        ``combine`` gets the stored rows together with the changes, in the columns of the changes,
-        and returns one row per key. The changes are read twice.
-        """
-        if self.partitions():
-            touched = {row.part for row in changes.select(self._partition).distinct().collect()}
-            changes = self.read(touched).select(*changes.columns).unionByName(changes)
-        self.replace_partitions(combine(changes), load)
-
-    def replace_partitions(self, rows: DataFrame, load: int | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in.
-
-        A stream passes its batch number as ``load``, so that a replayed batch changes nothing.
-        """
+        loads = (f"{self.path}/load={load}" for load in _live_loads(self.next_load()))
+        found = (name for load in loads for name in folders.find(self.spark, load, "part=*"))
+        return sorted({name.removeprefix("part=") for name in found})
+
+    def read(
+        self, partitions: Collection[object] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows: all, or only those of some partitions or ``among`` some keys."""
+        loads = _live_loads(self.next_load())
+        rows = self._changes(loads, partitions)
+        if among is not None:
+            rows = rows.join(among, among.columns, "semi").select(*self.schema.names)
+        return self._combine(rows) if len(loads) > 1 else rows
+
+    def merge(self, changes: DataFrame, load: int | None = None) -> None:
+        """Add a load. A stream passes its batch number, so that a replay changes nothing."""
         expected = self.next_load()
         load = expected if load is None else load
-        if load >= expected:
-            placed = rows.to(self.schema).select("*", self._partition).hint("rebalance", "part")
-            replace_table(placed, f"{self.path}/load={load}", partition_by="part")
+        if load > expected:
+            raise UnwritableOutputError(f"{self.path} has lost its load {expected}")
+        if load < expected:
+            return
+        rows = changes.to(self.schema)
+        if taken_in := sorted(set(_live_loads(load)) - set(_live_loads(load + 1))):
+            rows = rows.union(self._changes(taken_in))
+        rows = self._combine(rows)
+        if self._partition is None:
+            placed = rows.withColumn("part", F.lit("all"))
+        else:
+            placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        replace_table(placed, f"{self.path}/load={load}", partition_by="part")
+
+    def _changes(
+        self, loads: Sequence[int], partitions: Collection[object] | None = None
+    ) -> DataFrame:
+        wanted = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        patterns = (f"load={load}/part={wanted}" for load in loads)
+        present = [it for it in patterns if folders.count(self.spark, self.path, it)]
+        paths = (f"{folders.escape_glob(self.path)}/{pattern}" for pattern in present)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def latest_load(*keys: str) -> Combine:
+    """Fold rows that have a ``load_no`` by letting the greatest one of each key win."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        others = F.struct(*(name for name in rows.columns if name not in keys))
+        latest = rows.groupBy(*keys).agg(F.max_by(others, "load_no").alias("latest"))
+        return latest.select(*keys, "latest.*")
+
+    return combine
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table that later loads have replaced, which a retention job may discard."""
-    return [folder for copies in _copies(spark, path).values() for folder in copies[:-1]]
-
-
-def _copies(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """For each partition, the folders in which completed loads wrote it, oldest first."""
-    completed = set(completed_writes(spark, path, "load"))
-    found = folders.find(spark, path, "load=*/part=*")
-    written = (re.fullmatch(r"load=(\d+)/part=(.*)", folder) for folder in found)
-    copies: dict[str, list[str]] = {}
-    for folder in sorted(written, key=lambda match: int(match[1])):
-        if int(folder[1]) in completed:
-            copies.setdefault(folder[2], []).append(f"{path}/{folder[0]}")
-    return copies
+    """The folders of a table that later loads have taken in, which a retention job may discard."""
+    completed = _completed_loads(spark, path)
+    old = {f"load={load}" for load in set(range(completed)) - set(_live_loads(completed))}
+    written = folders.find(spark, path, "load=*/part=*")
+    return [f"{path}/{folder}" for folder in written if folder.split("/")[0] in old]
+
+
+def _completed_loads(spark: SparkSession, path: str) -> int:
+    """Loads complete in order, so their number can be found by bisection and without a listing."""
+
+    def is_missing(load: int) -> bool:
+        return not folders.is_file(spark, f"{path}/load={load}/_SUCCESS")
+
+    bound = 0
+    while not is_missing(bound):
+        bound = 2 * bound + 1
+    return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_missing)
+
+
+def _live_loads(completed: int) -> list[int]:
+    """The loads that together hold each change of the first so many loads exactly once."""
+    live, span = [], 1
+    while completed:
+        if completed % (span * LOADS_PER_MERGE):
+            live.append(completed - 1)
+            completed -= span
+        else:
+            span *= LOADS_PER_MERGE
+    return live

@@ -99,14 +99,25 @@ def cells(chunks: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> Data
     )
 
 
-def cells_under(chunks: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """For chunks that name a ``column_name``, each row's ``cell`` there, null if there is none."""
-    located = chunks.selectExpr("*", "INT(array_position(header, column_name)) - 1 AS _position")
-    return (
-        _records(located)
-        .withColumn("cell", F.expr(_cell("_position", null_markers)))
-        .drop("header", "_record", "_position")
+def widened_rows(chunks: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    """For chunks with a ``combined_header``, each row's ``cells`` as an array in its order.
+
+    However many names there are, this takes no Spark column for each. Sorting both headers
+    together puts every name beside its twin, which spares comparing all with all.
+    """
+    wanted, own = (
+        f"transform({header}, (name, place) -> struct(name, {is_own} AS is_own, place))"
+        for header, is_own in (("combined_header", "false"), ("header", "true"))
+    )
+    twin = "IF(get(_names, n + 1).name = it.name, get(_names, n + 1).place, -1) AS twin"
+    twins = f"sort_array(transform(_names, (it, n) -> struct(it.is_own, it.place, {twin}))).twin"
+    located = (
+        chunks.withColumn("_names", F.expr(f"sort_array(concat({wanted}, {own}))"))
+        .withColumn("_positions", F.expr(f"slice({twins}, 1, size(combined_header))"))
+        .drop("_names")
     )
+    in_order = f"transform(_positions, position -> {_cell('position', null_markers)})"
+    return _records(located).withColumn("cells", F.expr(in_order)).drop("_record", "_positions")
 
 
 def filled_counts(null_markers: Sequence[str] = NULL_MARKERS) -> Column:
@@ -116,12 +127,15 @@ def filled_counts(null_markers: Sequence[str] = NULL_MARKERS) -> Column:
 
 
 def aligned_rows(
-    chunks: DataFrame, columns: Mapping[str, str], null_markers: Sequence[str] = NULL_MARKERS
+    chunks: DataFrame,
+    columns: Mapping[str, str],
+    null_markers: Sequence[str] = NULL_MARKERS,
+    leading: Sequence[str] = (),
 ) -> DataFrame:
     """Stack all tables by exact header name into ``{column: header name}``.
 
     Each row keeps its place of origin, and ``other_cells`` counts the values that it has under
-    headers which were not asked for.
+    headers which were not asked for. The ``leading`` expressions come first.
     """
     located = chunks.withColumn("_wanted", F.lit(list(columns.values()))).selectExpr(
         "*",
@@ -130,6 +144,7 @@ def aligned_rows(
     )
     other_values = f"filter(_others, other -> {_cell('other', null_markers)} IS NOT NULL)"
     return _records(located).selectExpr(
+        *leading,
         *ATTACHMENT_KEY,
         "member_idx",
         "row_idx",

@@ -50,6 +50,11 @@ class FeedSpec:
             **{name: name for name in SHARED_COLUMNS},
         }
 
+    @property
+    def reported(self) -> list[str]:
+        """The feed's own names for the columns that the report cannot do without."""
+        return [*self.required.values(), self.pair_status or self.item_id]
+
     def column_for(self, name: str) -> str:
         """The feed's own name for ``item_id`` or ``pair_status``; any other name is its own."""
         return {"item_id": self.item_id, "pair_status": self.pair_status}.get(name) or name
@@ -152,5 +157,5 @@ def statement_dates(feeds: Feeds) -> list[dt.date]:
 
 def on_dates(feeds: Feeds, dates: Iterable[dt.date]) -> Feeds:
     """Narrow the feeds to some statement dates, with a filter that reaches the scan."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates) or "NULL"
     return {name: raw.where(f"statement_date IN ({listed})") for name, raw in feeds.items()}

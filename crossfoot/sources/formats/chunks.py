@@ -18,6 +18,8 @@ CHUNK_ROWS = 100
 HELD_CHUNKS = 2_000
 # The extent of a sheet in both workbook formats. An address beyond it is damage.
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
+# The format of a message that could not be taken apart, and so may hide attachments.
+WHOLE_MESSAGE = "eml"
 
 # The ways in which senders write "no value" in a cell.
 NULL_MARKERS = (
@@ -82,6 +84,8 @@ def _tables(
         yield None, _sheet_records(xlsx_cells(content), header_row=banner_rows)
     elif file_format == "xlsb":
         yield None, _sheet_records(xlsb_cells(content))
+    elif file_format == WHOLE_MESSAGE:
+        raise ValueError("the message is nested too deeply, or its boundaries cannot be read")
     else:
         archive = ZipFile(io.BytesIO(content))
         members = archive.infolist()

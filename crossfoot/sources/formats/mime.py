@@ -7,9 +7,12 @@ import re
 from email.message import Message
 from email.parser import BytesParser
 from email.policy import Compat32
-from email.utils import getaddresses
+from email.utils import collapse_rfc2231_value, getaddresses
 from itertools import groupby
 
+# No real disposition can equal this, since header values are unfolded.
+UNPARSED = "unparsed\n"
+
 _WORD = r"=\?([^?*\s]+)(?:\*[^?\s]*)?\?([bBqQ])\?([^?]*)\?="
 _ENCODED_WORD = re.compile(_WORD)
 _ADJACENT_WORDS = re.compile(rf"{_WORD}(?:[ \t]*{_WORD})*")
@@ -70,15 +73,18 @@ def _storable(text: str) -> str:
 
 
 def leaf_parts(raw: bytes | None) -> list[tuple[str | None, str | None, bytes]]:
-    """The file name, disposition and decoded body of every leaf, forwarded messages included."""
+    """The file name, disposition and decoded body of every leaf, forwarded messages included.
+
+    A message nested beyond reason, or with a boundary that cannot be read, is given whole, as one
+    part with the disposition ``UNPARSED``.
+    """
     if not raw:
         return []
-    parser = BytesParser(policy=_PlainHeaders())
     try:
-        leaves = [part for part in parser.parsebytes(raw).walk() if not part.is_multipart()]
+        message = BytesParser(policy=_PlainHeaders()).parsebytes(raw)
+        leaves = [part for part in message.walk() if not part.is_multipart()]
     except (RecursionError, TypeError, ValueError):
-        # Nested beyond reason, or with a boundary that cannot be read: take it as a single body.
-        leaves = [parser.parsebytes(raw, headersonly=True)]
+        return [(None, UNPARSED, raw)]
     return [
         (_file_name(part), part["content-disposition"], part.get_payload(decode=True) or b"")
         for part in leaves
@@ -87,7 +93,9 @@ def leaf_parts(raw: bytes | None) -> list[tuple[str | None, str | None, bytes]]:
 
 def _file_name(part: Message) -> str | None:
     try:
-        name = part.get_filename()
+        name = part.get_param("filename", header="content-disposition")
+        name = part.get_param("name") if name is None else name
+        name = collapse_rfc2231_value(name) if isinstance(name, tuple) else name
     except (TypeError, ValueError):
         return None
     return name and _storable(name)

@@ -6,7 +6,7 @@ Everything here works on streams too, and nothing shuffles the messages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from crossfoot.sources.formats.mime import leaf_parts, subject_and_sender
+from crossfoot.sources.formats.chunks import WHOLE_MESSAGE
+from crossfoot.sources.formats.mime import UNPARSED, leaf_parts, subject_and_sender
 from crossfoot.sources.tables import read_table, spread, stream_table
 
 MESSAGE_SCHEMA = "message_seq bigint, received_at timestamp_ntz, raw_message binary"
@@ -22,9 +23,8 @@ ATTACHMENT_KEY = ("message_seq", "part_idx")
 FILE_FORMATS = ("csv", "xlsx", "xlsb", "zip")
 
 _HEADERS = pa.struct({"subject": pa.string(), "sender": pa.string()})
-_PARTS = pa.list_(
-    pa.struct({"filename": pa.string(), "disposition": pa.string(), "content": pa.binary()})
-)
+_PART_LABELS = {"filename": pa.string(), "disposition": pa.string(), "size_bytes": pa.int64()}
+_PARTS = pa.list_(pa.struct(_PART_LABELS | {"content": pa.binary()}))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,31 +80,50 @@ def with_headers(messages: DataFrame) -> DataFrame:
 
 def _accepted_format(part: Column) -> Column:
     """The format of a part that is a data file, else null. Media types are too often wrong."""
-    is_file = part["disposition"].contains("attachment") & (F.length(part["content"]) > 0)
+    is_file = part["disposition"].contains("attachment") & (part["size_bytes"] > 0)
     name = part["filename"]
     by_suffix = (F.when(name.rlike(rf"(?i)\.{suffix}\z"), suffix) for suffix in FILE_FORMATS)
     return F.when(is_file, F.coalesce(*by_suffix))
 
 
-def message_parts(messages: DataFrame, *keep: str) -> DataFrame:
-    """One row per leaf MIME part. ``file_format`` is null unless it is an accepted attachment."""
-    parts = F.posexplode(_parsed(leaf_parts, _PARTS, "raw_message")).alias("part_idx", "part")
+def _parts(raw_message: Column | str, with_content: bool) -> Column:
+    """The leaf parts of a message. Bodies that are only measured never leave Python."""
+
+    def measured(raw: bytes | None) -> list[tuple]:
+        parts = leaf_parts(raw)
+        return [(*labels, len(body), body if with_content else None) for *labels, body in parts]
+
+    return _parsed(measured, _PARTS, raw_message)
+
+
+def _part_rows(messages: DataFrame, keep: Sequence[str], with_content: bool) -> DataFrame:
+    parts = F.posexplode(_parts("raw_message", with_content)).alias("part_idx", "part")
     return messages.select("message_seq", parts, *keep).select(
-        *ATTACHMENT_KEY,
-        "part.filename",
-        F.expr("BIGINT(length(part.content)) AS size_bytes"),
-        _accepted_format(F.col("part")).alias("file_format"),
-        "part.content",
-        *keep,
+        *ATTACHMENT_KEY, "part.*", _accepted_format(F.col("part")).alias("file_format"), *keep
     )
 
 
+def message_parts(messages: DataFrame, *keep: str) -> DataFrame:
+    """One row per leaf MIME part. ``file_format`` is null unless it is an accepted attachment."""
+    return _part_rows(messages, keep, with_content=False).drop("disposition", "content")
+
+
 def accepted_attachments(messages: DataFrame, *keep: str) -> DataFrame:
-    """The parts that are attached, not empty, and named as a CSV, XLSX, XLSB or ZIP file."""
-    return message_parts(messages, *keep).where("file_format IS NOT NULL")
+    """The parts that are attached, not empty, and named as a CSV, XLSX, XLSB or ZIP file.
+
+    A message that cannot be taken apart is passed on whole. It is then kept as evidence and listed
+    as unreadable, and does not pass for one without attachments.
+    """
+    whole = F.when(F.col("disposition") == UNPARSED, WHOLE_MESSAGE)
+    return (
+        _part_rows(messages, keep, with_content=True)
+        .withColumn("file_format", F.coalesce("file_format", whole))
+        .where("file_format IS NOT NULL")
+        .drop("disposition")
+    )
 
 
 def attachment_count(raw_message: Column | str) -> Column:
     """The number of accepted attachments in a message."""
-    parts = _parsed(leaf_parts, _PARTS, raw_message)
+    parts = _parts(raw_message, with_content=False)
     return F.size(F.filter(parts, lambda part: _accepted_format(part).isNotNull()))

@@ -1,7 +1,7 @@
-"""One statement as the upstream matcher exports it, restated as the feeds that the jobs read.
+"""Statements as the upstream matcher exports them, restated as the feeds that the jobs read.
 
-An export has no date column, heads its columns mostly in capitals, and comes with its source names
-as a plain mapping.
+An exported table has no date column and heads its columns mostly in capitals. On disk, it lies in
+``<export>/<table>/statement_date=<date>``. Source names may come as a plain mapping.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.operators.columns import rename_columns
-from crossfoot.sources.feeds import FEEDS, Feeds
+from crossfoot.errors import MissingColumnError
+from crossfoot.operators.columns import rename_columns, union_all
+from crossfoot.sinks.files import read_by_layout
+from crossfoot.sources.feeds import FEEDS, Feeds, FeedSpec
 
 # The export's name for each feed.
 TABLE_NAMES = {
@@ -21,26 +23,56 @@ TABLE_NAMES = {
     "loyalty": "ALP_TRANSACTION_DETAILS",
     "partner": "CAPILLARY_TRANSACTION_REPORT",
 }
-# The exported headers that differ from a feed's column in more than their case.
+# The exported headers that are not simply a feed's column in upper case.
 HEADERS = {
     "SOURCE": "source_id",
     "Date": "bill_date",
     "CAPILLARY_TRANSACTION_REPORT Level_1_Status": "partner_level_1_status",
     "ALP_TRANSACTION_DETAILS Level_1_Status": "loyalty_level_1_status",
+    "p_xblnr": "p_xblnr",
+    "p_transactionid": "p_transactionid",
+    "p_transactiondate": "p_transactiondate",
+    "Code": "code",
+    "StatusCode": "statuscode",
+    "PaymentCode": "paymentcode",
 }
 
 
+def exported_header(column: str) -> str:
+    """The header under which the matcher exports a feed's column."""
+    return next((header for header, it in HEADERS.items() if it == column), column.upper())
+
+
 def as_feeds(day: dt.date, export: Mapping[str, DataFrame]) -> Feeds:
     """Date the three exported tables and rename their known columns. Others keep their names."""
+    date = F.lit(day).alias("statement_date")
+    tables = {name: export[TABLE_NAMES[name]].select(date, "*") for name in FEEDS}
+    return {name: _as_feed(table, FEEDS[name]) for name, table in tables.items()}
+
+
+def read_export(spark: SparkSession, folder: str) -> Feeds:
+    """Read all dates of an export. A date or table that is not there has no rows.
+
+    Every date must have the columns that the report needs, even if the other dates have them.
+    """
     feeds = {}
     for name, spec in FEEDS.items():
-        table = export[TABLE_NAMES[name]]
-        candidates = {header: HEADERS.get(header, header.lower()) for header in table.columns}
-        known = {old: new for old, new in candidates.items() if new in spec.text_columns}
-        feeds[name] = rename_columns(table, known).select(F.lit(day).alias("statement_date"), "*")
+        layouts = read_by_layout(spark, f"{folder}/{TABLE_NAMES[name]}")
+        tables = [_as_feed(table, spec) for table in layouts]
+        missing = [it for it in spec.reported if any(it not in table.columns for table in tables)]
+        if missing:
+            listed = ", ".join(map(exported_header, missing))
+            raise MissingColumnError(f"{TABLE_NAMES[name]} lacks required column(s): {listed}")
+        feeds[name] = union_all(tables or [spark.createDataFrame([], spec.schema)])
     return feeds
 
 
+def _as_feed(table: DataFrame, spec: FeedSpec) -> DataFrame:
+    candidates = {header: HEADERS.get(header, header.lower()) for header in table.columns}
+    known = {old: new for old, new in candidates.items() if new in spec.text_columns}
+    return rename_columns(table, known)
+
+
 def as_source_names(spark: SparkSession, names: Mapping[str, str | None]) -> DataFrame:
     """The ``source_names`` table for a mapping from source id to name."""
     return spark.createDataFrame(list(names.items()), "source_id string, source_name string")

@@ -5,6 +5,6 @@ table. It keeps everything, its checkpoint included, in one output folder, and c
 any moment and started again without losing or doubling a row.
 
 Feed rows arrive weeks late and must still count, so no watermark could ever release their state.
-That state is therefore kept in date-partitioned tables, of which a batch touches only its own
-dates, and not in the executors' state stores.
+That state is therefore kept in date-partitioned tables, and not in the executors' state stores. A
+batch reads only its own dates there, and writes only the keys that have arrived.
 """

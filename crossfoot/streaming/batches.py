@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crossfoot.sinks.files import completed_writes, replace_table
+from crossfoot.sinks.files import completed_writes, read_writes, replace_table
 
 
 def start_batches(
@@ -15,19 +16,22 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     output_dir: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Handle a batch every ``interval``, or without one handle what has arrived and then stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
+def dates_in(rows: DataFrame, date_column: str) -> list[dt.date]:
+    """The dates that a batch has in a column. The calendar bounds their number."""
+    return [day for (day,) in rows.select(date_column).distinct().collect()]
+
+
 def append_batch(
     rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
 ) -> None:
@@ -35,12 +39,6 @@ def append_batch(
     replace_table(rows, f"{path}/batch={batch_id}", partition_by=partition_by)
 
 
-def read_batches(
-    spark: SparkSession, path: str, schema: str, only: Container[int] | None = None
-) -> DataFrame:
-    """Read the completed batches of an appended table, or ``only`` some of them."""
-    batches = [n for n in completed_writes(spark, path, "batch") if only is None or n in only]
-    reader = spark.read.schema(schema)
-    if batches:
-        reader = reader.option("basePath", path)
-    return reader.parquet(*(f"{path}/batch={n}" for n in batches)).drop("batch")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the completed batches of an appended table."""
+    return read_writes(spark, path, "batch", completed_writes(spark, path, "batch"), schema)

@@ -18,7 +18,8 @@ from crossfoot.operators.columns import union_all
 from crossfoot.plans.feeds.normalize import FIRST_DELIVERY, normalize
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
-from crossfoot.streaming.batches import start_batches
+from crossfoot.streaming.batches import dates_in, start_batches
+from crossfoot.workspace import stage
 
 GRACE_DAYS = 7
 
@@ -29,7 +30,7 @@ _SCHEMA = f"""
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/billing", _SCHEMA, F.col("statement_date"))
+    return MergedTable(spark, f"{output_dir}/billing", _SCHEMA, _fold, F.col("statement_date"))
 
 
 def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -49,48 +50,43 @@ def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> Streami
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = _table(batch.sparkSession, output_dir)
-        arrived = [day for (day,) in batch.select("statement_date").distinct().collect()]
-        if not arrived:
-            return
-        # Besides the weeks around the new rows, revisit the last stored one, where rows wait.
-        anchors = [*arrived, *map(dt.date.fromisoformat, table.partitions()[-1:])]
-        nearby = {
-            key
-            for key in table.partitions()
-            if any(abs(dt.date.fromisoformat(key) - day).days <= GRACE_DAYS for day in anchors)
-        }
-        both = union_all([table.read(nearby), batch])
-        table.replace_partitions(_with_outcomes(both, today=max(anchors)), batch_id)
+        arrived = stage(batch.distinct())
+        reach = [dt.timedelta(days) for days in range(-GRACE_DAYS, GRACE_DAYS + 1)]
+        nearby = {day + offset for day in dates_in(arrived, "statement_date") for offset in reach}
+        stored = table.read(nearby, among=arrived.select("transaction_id", "amount"))
+        table.merge(_with_bills(union_all([stored, arrived])), batch_id)
 
     return start_batches(sightings, update, output_dir, interval)
 
 
-def _with_outcomes(sightings: DataFrame, today: dt.date) -> DataFrame:
+def _with_bills(sightings: DataFrame) -> DataFrame:
     within_reach = (
         Window.partitionBy("transaction_id", "amount")
         .orderBy(F.unix_date("statement_date"))
         .rangeBetween(-GRACE_DAYS, GRACE_DAYS)
     )
     earliest_bill = F.expr("min(IF(is_bill, statement_date, NULL))").over(within_reach)
-    outcome = (
-        F.when(F.isnotnull("billed_on"), "billed")
-        .when(F.datediff(F.lit(today), "statement_date") > GRACE_DAYS, "overdue")
-        .otherwise("waiting")
-    )
-    return (
-        sightings.groupBy("statement_date", "transaction_id", "amount")
-        .agg(
-            F.bool_or("is_transaction").alias("is_transaction"),
-            F.bool_or("is_bill").alias("is_bill"),
-            F.min("billed_on").alias("billed_on"),
-        )
-        # A stored date may stem from a bill outside the days that were read, so it is kept.
-        .withColumn("billed_on", F.least("billed_on", earliest_bill))
-        .withColumn("outcome", outcome)
+    # A stored date may stem from a bill outside the days that were read, so it is kept.
+    return sightings.withColumn("billed_on", F.least("billed_on", earliest_bill))
+
+
+def _fold(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("statement_date", "transaction_id", "amount").agg(
+        F.bool_or("is_transaction").alias("is_transaction"),
+        F.bool_or("is_bill").alias("is_bill"),
+        F.min("billed_on").alias("billed_on"),
+        F.expr("IF(count(billed_on) > 0, 'billed', 'waiting') AS outcome"),
     )
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every transaction so far as billed, waiting or overdue."""
-    sightings = _table(spark, output_dir).read()
-    return sightings.where("is_transaction").drop("is_transaction", "is_bill")
+    """Every transaction so far as billed, waiting or overdue. Growing overdue takes no write."""
+    table = _table(spark, output_dir)
+    today = F.lit(max(table.partitions(), default=None)).cast("date")
+    is_overdue = F.isnull("billed_on") & (F.datediff(today, "statement_date") > GRACE_DAYS)
+    return (
+        table.read()
+        .where("is_transaction")
+        .withColumn("outcome", F.when(is_overdue, "overdue").otherwise(F.col("outcome")))
+        .drop("is_transaction", "is_bill")
+    )

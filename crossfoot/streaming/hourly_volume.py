@@ -12,7 +12,8 @@ from crossfoot.functions.text import is_usable_id
 from crossfoot.plans.feeds.normalize import normalize_feed
 from crossfoot.sinks.merged_table import MergedTable
 from crossfoot.sources.feeds import Feeds
-from crossfoot.streaming.batches import append_batch, read_batches, start_batches
+from crossfoot.streaming.batches import dates_in, start_batches
+from crossfoot.workspace import stage
 
 _SEEN_SCHEMA = f"""
     item_time timestamp_ntz, item_id string, amount {MONEY}, paymentcode string, week date
@@ -25,8 +26,12 @@ _HOUR_START = "item_time - make_dt_interval(0, 0, minute(item_time), second(item
 
 
 def _totals(spark: SparkSession, output_dir: str) -> MergedTable:
-    month = F.expr("trunc(DATE(hour_start), 'month')")
-    return MergedTable(spark, f"{output_dir}/totals", _TOTALS_SCHEMA, month)
+    return MergedTable(spark, f"{output_dir}/totals", _TOTALS_SCHEMA, _add_up)
+
+
+def _seen(spark: SparkSession, output_dir: str) -> MergedTable:
+    # No transaction is ever logged twice, so there is nothing to fold.
+    return MergedTable(spark, f"{output_dir}/seen", _SEEN_SCHEMA, lambda rows: rows, F.col("week"))
 
 
 def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -40,20 +45,16 @@ def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> Streami
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, f"{output_dir}/seen"
-        unseen = batch.distinct()
+        seen, unseen = _seen(batch.sparkSession, output_dir), stage(batch.distinct())
         if batch_id:
-            weeks = [row.week.isoformat() for row in batch.select("week").distinct().collect()]
-            earlier = read_batches(spark, log, _SEEN_SCHEMA, only=range(batch_id))
-            same_weeks = earlier.where(F.col("week").isin(weeks))
-            unseen = unseen.join(same_weeks, batch.columns, "left_anti")
-        append_batch(unseen, log, batch_id, partition_by="week")
-
-        logged = read_batches(spark, log, _SEEN_SCHEMA, only=[batch_id])
-        additions = logged.selectExpr(
+            again = seen.read(dates_in(unseen, "week"), among=unseen)
+            unseen = stage(unseen.join(again, batch.columns, "left_anti"))
+        additions = unseen.selectExpr(
             f"{_HOUR_START} AS hour_start", "paymentcode", "1L AS transaction_count", "amount"
         )
-        _totals(spark, output_dir).merge(additions, _add_up, batch_id)
+        # In this order, a batch replayed after a stop between the two finds the same rows unseen.
+        _totals(batch.sparkSession, output_dir).merge(additions, batch_id)
+        seen.merge(unseen, batch_id)
 
     return start_batches(transactions, update, output_dir, interval)
 

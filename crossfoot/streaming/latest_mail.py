@@ -17,33 +17,32 @@ _SCHEMA = """
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/latest", _SCHEMA, F.lit(0))
+    return MergedTable(spark, f"{output_dir}/latest", _SCHEMA, _newest)
+
+
+def _newest(matches: DataFrame) -> DataFrame:
+    message = F.struct(*matches.drop("search_id", "match_count").columns)
+    return (
+        matches.groupBy("search_id")
+        .agg(F.max_by(message, "message_seq").alias("newest"), F.sum("match_count").alias("total"))
+        .selectExpr("search_id", "newest.*", "total AS match_count")
+    )
 
 
 def start(
     messages: DataFrame, searches: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow a stream of messages against a fixed table of searches.
-
-    Spark keeps a state store per shuffle partition, so a session with few of them suits this job.
-    """
-    # The state is one message per search, and only these winners ever have their parts counted.
-    newest = (
-        match_searches(messages, searches)
-        .groupBy("search_id")
-        .agg(
-            F.expr("max_by(struct(message_seq, subject, raw_message), message_seq) AS newest"),
-            F.count("*").alias("match_count"),
-        )
-        .select("search_id", "newest.*", "match_count")
+    """Follow a stream of messages against a fixed table of searches."""
+    matches = match_searches(messages, searches).selectExpr(
+        "search_id", "message_seq", "subject", "raw_message", "1L AS match_count"
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Every batch is the complete table, so storing a replayed one again does no harm.
-        counted = batch.withColumn("attachment_count", attachment_count("raw_message"))
-        _table(batch.sparkSession, output_dir).replace_partitions(counted)
+        # Only a batch's winners have their parts counted, once, and no message is kept.
+        counted = _newest(batch).withColumn("attachment_count", attachment_count("raw_message"))
+        _table(batch.sparkSession, output_dir).merge(counted, batch_id)
 
-    return start_batches(newest, store, output_dir, interval, output_mode="complete")
+    return start_batches(matches, store, output_dir, interval)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

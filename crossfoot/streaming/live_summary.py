@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.plans.feeds import quarantine
-from crossfoot.plans.feeds.normalize import valid_rows
-from crossfoot.plans.report.summary import add_up, contributions, finish_lines
+from crossfoot.plans.feeds.normalize import BATCH_KEY, valid_rows
+from crossfoot.plans.report.summary import SUMMARY_KEY, add_up, contributions, finish_lines
 from crossfoot.plans.report.wording import SUMMARY_LAYOUT
-from crossfoot.sinks.merged_table import MergedTable
+from crossfoot.sinks.merged_table import MergedTable, latest_load
 from crossfoot.sources.feeds import Feeds
-from crossfoot.streaming.batches import append_batch, read_batches, start_batches
-from crossfoot.workspace import run_together
+from crossfoot.streaming.batches import append_batch, dates_in, read_batches, start_batches
+from crossfoot.workspace import run_together, stage
 
 _SCHEMA = """
     statement_date date, reference string, matching_status string,
@@ -23,28 +23,34 @@ _SCHEMA = """
     alp_count bigint, capillary_count bigint, sap_count bigint,
     alp_amount decimal(38, 4), capillary_amount decimal(38, 4), sap_amount decimal(38, 4),
     alp_vs_capillary_diff decimal(38, 4), alp_vs_sap_diff decimal(38, 4),
-    three_way_remarks string, action string
+    three_way_remarks string, action string, load_no int
 """
 
 
 def _table(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(spark, f"{output_dir}/summary", _SCHEMA, F.col("statement_date"))
+    latest = latest_load(*SUMMARY_KEY)
+    return MergedTable(spark, f"{output_dir}/summary", _SCHEMA, latest, F.col("statement_date"))
 
 
 def start(feeds: Feeds, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Follow the three feed streams.
 
-    A batch is added to the stored lines of its statement dates, and those dates are explained
-    afresh. So when a missing side turns up, the remarks that complained of it are revised.
+    A batch is added to the stored lines of its references, and those lines are explained afresh.
+    So when a missing side turns up, the remarks that complained of it are revised.
     """
 
-    def update(parsed: DataFrame, batch_id: int) -> None:
-        lines = contributions(valid_rows(parsed, unchanged=["item_id AS doc_no"]))
+    def revise(parsed: DataFrame, batch_id: int) -> None:
         table = _table(parsed.sparkSession, output_dir)
+        lines = stage(add_up(contributions(valid_rows(parsed, unchanged=["item_id AS doc_no"]))))
+        stored = table.read(dates_in(lines, "statement_date"), among=lines.select(*BATCH_KEY))
+        revised = finish_lines(add_up(lines.union(stored.select(*lines.columns))))
+        table.merge(revised.withColumn("load_no", F.lit(batch_id)), batch_id)
+
+    def update(parsed: DataFrame, batch_id: int) -> None:
         rejected = quarantine.rejected_rows(parsed)
         run_together(
             parsed.sparkSession,
-            partial(table.merge, lines, lambda both: finish_lines(add_up(both)), batch_id),
+            partial(revise, parsed, batch_id),
             partial(append_batch, rejected, f"{output_dir}/quarantine", batch_id),
         )
 

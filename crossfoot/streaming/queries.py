@@ -12,12 +12,12 @@ from crossfoot.sources.feeds import stream_feeds
 from crossfoot.sources.mailbox import stream_messages
 from crossfoot.sources.tables import read_table
 from crossfoot.streaming import billing, hourly_volume, latest_mail, live_summary, mail_feed
-from crossfoot.workspace import fresh_folder
+from crossfoot.workspace import output_folder
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of all settlement mail, ingested as a stream."""
-    output_dir = output_dir or fresh_folder(spark, "mail-feed")
+    output_dir = output_dir or output_folder(spark, "mail-feed")
     mail_feed.start(stream_messages(spark, data_dir), output_dir).awaitTermination()
     return mail_feed.read(spark, output_dir)
 
@@ -26,7 +26,7 @@ def stream_latest_mail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The newest matching message of every search."""
-    output_dir = output_dir or fresh_folder(spark, "latest-mail")
+    output_dir = output_dir or output_folder(spark, "latest-mail")
     searches = read_table(spark, data_dir, "mail_searches")
     latest_mail.start(stream_messages(spark, data_dir), searches, output_dir).awaitTermination()
     return latest_mail.read(spark, output_dir)
@@ -36,7 +36,7 @@ def stream_recon_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The total summary, built up from the three feed streams."""
-    output_dir = output_dir or fresh_folder(spark, "live-summary")
+    output_dir = output_dir or output_folder(spark, "live-summary")
     live_summary.start(stream_feeds(spark, data_dir), output_dir).awaitTermination()
     return with_doubles(live_summary.read(spark, output_dir))
 
@@ -45,7 +45,7 @@ def stream_bill_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every transaction as billed, waiting or overdue."""
-    output_dir = output_dir or fresh_folder(spark, "billing")
+    output_dir = output_dir or output_folder(spark, "billing")
     feeds = stream_feeds(spark, data_dir, "loyalty", "partner")
     billing.start(feeds, output_dir).awaitTermination()
     return with_doubles(billing.read(spark, output_dir))
@@ -55,6 +55,6 @@ def stream_hourly_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The number and sum of transactions per hour and payment mode."""
-    output_dir = output_dir or fresh_folder(spark, "hourly-volume")
+    output_dir = output_dir or output_folder(spark, "hourly-volume")
     hourly_volume.start(stream_feeds(spark, data_dir, "loyalty"), output_dir).awaitTermination()
     return with_doubles(hourly_volume.read(spark, output_dir))

@@ -1,4 +1,4 @@
-"""Room for intermediate results that outlive the loss of an executor."""
+"""Room for intermediate results that outlive the loss of an executor, and for outputs."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.crossfoot.outputDir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
@@ -29,17 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
     if named and posixpath.normpath(urlparse(named).path) not in (in_use or ""):
         context.setCheckpointDir(named)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        temporary = tempfile.TemporaryDirectory(prefix="crossfoot-", ignore_cleanup_errors=True)
-        atexit.register(temporary.cleanup)
-        context.setCheckpointDir(temporary.name)
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """Name a folder in the shared space that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder for a job that was given none, apart from the expiring shared folder.
+
+    It lies under ``spark.crossfoot.outputDir``. Without that setting it lies in the warehouse, or
+    on a single machine in a temporary folder that lasts as long as the process.
+    """
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    if not root and _is_single_machine(spark):
+        root = _temporary_folder()
+    return f"{root or spark.conf.get('spark.sql.warehouse.dir')}/{label}-{uuid.uuid4().hex}"
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _temporary_folder() -> str:
+    temporary = tempfile.TemporaryDirectory(prefix="crossfoot-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    return temporary.name
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, for wide rows of which each reader wants a part."""
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "staged")
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

@@ -4,7 +4,7 @@ import pytest
 
 from crossfoot.catalog import QUERIES
 from crossfoot.cli import main
-from crossfoot.workspace import fresh_folder, shared_folder
+from crossfoot.workspace import OUTPUT_FOLDER_SETTING, output_folder, shared_folder
 
 
 @pytest.fixture
@@ -23,9 +23,9 @@ def test_list_describes_every_query(capsys):
     [
         (["daily", "--date", "2024-02-01"], 0, "Summary/STATEMENT_DATE=2024-02-01/*.parquet"),
         (["backfill", "--format", "csv"], 0, "SAP_GL/STATEMENT_DATE=2024-02-21/*.csv"),
-        (["ingest", "--subject", "Relevé", "--mode", "all"], 0, "feeds/combined.csv/*.csv"),
+        (["ingest", "--subject", "Relevé", "--mode", "all"], 0, "feeds/combined.csv/part-*"),
         (["ingest", "--subject", "Never sent"], 1, "file_audit"),
-        (["searches"], 1, "feeds/inbound/2.csv/*.csv"),
+        (["searches"], 1, "feeds/inbound/2.csv/part-*"),
         (["stream", "hourly"], 0, "totals/load=0/_SUCCESS"),
         (["query", "total_amount"], 0, "*.parquet"),
     ],
@@ -41,7 +41,21 @@ def test_a_refusal_is_reported_without_a_traceback(run, tmp_path, caplog):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in fresh_folder(spark, "anything")
+    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+
+
+def test_outputs_lie_apart_from_scratch_space(spark):
+    session = spark.newSession()
+    assert spark.conf.get("spark.checkpoint.dir") not in output_folder(session, "report")
+    session.conf.set(OUTPUT_FOLDER_SETTING, "hdfs:///results")
+    assert output_folder(session, "report").startswith("hdfs:///results/report-")
+
+
+def test_feeds_are_rebuilt_from_a_store(spark, awkward, run, tmp_path):
+    store = str(tmp_path / "store")
+    assert main(["land", "--data", awkward, "--output", store], spark) == 0
+    assert run("reprocess", "--store", store) == 0
+    assert list(tmp_path.glob("feeds/inbound/1.csv/part-*"))
 
 
 def test_a_cluster_must_name_a_shared_folder():

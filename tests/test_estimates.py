@@ -57,17 +57,14 @@ def test_feed_overlap(spark, folder, rows):
         assert estimates == pytest.approx(exact, abs=max(2, 0.02 * len(a | b)))
 
 
-@pytest.mark.parametrize("max_broadcast_words", [references.MAX_BROADCAST_WORDS, 0])
-def test_unposted_references(spark, folder, rows, max_broadcast_words):
+def test_unposted_references(spark, folder, rows):
     posted = {row["reference"] for row in rows if row["feed"] == "ledger"} | {""}
     dates = defaultdict(list)
     for row in rows:
         if row["feed"] == "loyalty" and row["reference"] not in posted:
             dates[row["reference"]].append(row["statement_date"])
     exact = {(reference, len(seen), min(seen)) for reference, seen in dates.items()}
-    found = references.screen_unposted(read_feeds(spark, folder), max_broadcast_words).collect()
-    assert set(found) <= exact and len(set(found)) == len(found)
-    assert len(exact) - len(found) <= max(2, 0.02 * len(exact))
+    assert sorted(references.screen_unposted(read_feeds(spark, folder)).collect()) == sorted(exact)
 
 
 def test_gap_quantiles(spark, folder):
@@ -111,7 +108,8 @@ def test_promises_hold_once_the_sketches_are_full(spark):
     overlap = references.monthly_overlap(feeds).where("feed_b = 'loyalty'").first()
     exact = [400_000 * unique, 200_000 * unique, 200_000 * unique]
     assert list(overlap[3:]) == pytest.approx(exact, abs=0.02 * 800_000 * unique)
-    assert 0.98 < references.screen_unposted(feeds).count() / (200_000 * unique) < 1
+    unposted = sum(n % 90 != 0 and n % 210 != 1 for n in range(600_000, 800_000))
+    assert references.screen_unposted(feeds).count() == unposted
     heavy = distributions.dominant_keys(feeds).where("key_name = 'reference'").collect()
     assert [row.key_value for row in heavy] == ["HEAVY"] * 3
     assert all(abs(row.row_estimate - 600_000 / 90) <= 3000 for row in heavy)

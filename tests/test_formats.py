@@ -72,6 +72,11 @@ def test_file_names():
     assert [name for name, *_ in leaf_parts(raw)] == ["règle.csv", "typed.csv", None]
 
 
+def test_file_names_are_not_trimmed():
+    raw = mail.message("s", mail.part("a.csv ", b"a"), mail.part("<a.csv>", b"a"))
+    assert [name for name, *_ in leaf_parts(raw)] == ["a.csv ", "<a.csv>"]
+
+
 def test_endless_nesting_stops_nothing():
     assert subject_and_sender(b"From: " + b"(" * 5000) == (None, "")
     assert len(leaf_parts(b"Content-Type: message/rfc822\r\n\r\n" * 5000 + b"x")) == 1
@@ -151,7 +156,7 @@ def test_archives():
         ('<c s="1"><v>45323</v></c>', "2024-02-01 00:00:00"),
         ('<c s="2"><v>45323.999999</v></c>', "2024-02-02 00:00:00"),
         ('<c s="3"><v>2.5</v></c>', "2.5"),
-        ('<c s="1"><v>1e9</v></c>', None),
+        ('<c s="1"><v>1e9</v></c>', "1000000000"),
         ('<c t="d"><v>2024-02-01T10:15:00</v></c>', "2024-02-01 10:15:00"),
         ('<c t="b"><v>0</v></c>', "False"),
         ('<c t="str"><f>A1</f><v>stored</v></c>', "stored"),

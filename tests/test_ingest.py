@@ -47,7 +47,9 @@ def written_csv(folder):
         list(csv.reader(io.StringIO(path.read_bytes().decode(), newline="")))
         for path in sorted(Path(folder).glob("part-*"))
     ]
-    return [files[0][0], *(row for records in files for row in records[1:])]
+    headers = [records[0] for records in files if records]
+    assert all(header == headers[0] for header in headers)
+    return [*headers[:1], *(row for records in files for row in records[1:])]
 
 
 def test_which_parts_are_accepted(inbox):
@@ -115,7 +117,7 @@ def test_combined_csv_has_every_column_and_replaces_the_last(spark, inbox, tmp_p
 
     feed = ingest.ingest_feed(messages, "Daily", str(tmp_path), "out.csv", "all", banner_rows=1)
     assert (feed.header, feed.row_count) == (["Amount", "AMOUNT", "x.y", "old", "last"], 4)
-    assert len(written_csv(target)) == 5
+    assert ["".join(row) for row in written_csv(target)[1:]] == ["12", '007 "q", ', "1", "3z"]
 
     ingest.ingest_feed(messages, "Daily", str(tmp_path), "out.csv", banner_rows=1)
     assert written_csv(target) == [
@@ -144,6 +146,74 @@ def test_a_failed_or_empty_run_keeps_the_earlier_output(spark, inbox, tmp_path):
     assert written_csv(tmp_path / "feeds" / "out.csv") == [["a"], ["1"]]
 
 
+def test_an_empty_run_over_all_messages_replaces_the_earlier_output(inbox, tmp_path):
+    for parts in ([part("a.csv", b"a\n1")], []):
+        messages = inbox({1: message(SETTLEMENT, *parts)})
+        ingest.ingest_feed(messages, SETTLEMENT, str(tmp_path), "out")
+        assert len(written_csv(tmp_path / "feeds" / "out")) == 2 * len(parts)
+
+
+def test_many_files_are_written_in_one_order(spark, inbox, tmp_path):
+    texts = ["a,b", 'say "x"', "two\n\nlines", "\r", " ", "\\"]
+    files = (csv_file(["n", "t"], [n, texts[n % 6]]) for n in range(60))
+    mail = {n: message("s", part("a.csv", file)) for n, file in enumerate(files)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.ingest_feed(inbox(mail), "s", str(tmp_path), "out", "all")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("feeds/out/part-*"))) > 4
+    expected = [[str(n), texts[n % 6]] for n in reversed(range(60))]
+    assert written_csv(tmp_path / "feeds" / "out") == [["n", "t"], *expected]
+
+
+def test_a_very_wide_file_stops_nothing(spark, tables, tmp_path):
+    names = [f"c{n}" for n in range(20_000)]
+    parts = part("good.csv", b"Amount,c7\n5,x"), part("wide.csv", csv_file(names, names))
+    folder = tables(
+        messages=[message_row(1, message(f"Daily {SETTLEMENT}", *parts))],
+        searches=[search(1, "Daily")],
+    )
+    whole = [["Amount", "c7", *names[:7], *names[8:]], ["5", "x", *[""] * 19_999]]
+    whole.append(["", *whole[0][1:]])
+
+    feed = queries.ingest_mail_feed(spark, folder, f"{tmp_path}/a")
+    assert_same_rows(rows_of(feed, "amount", "other_cells"), [("5", 1), (None, 20_000)])
+    assert queries.ingest_latest_mail(spark, folder, f"{tmp_path}/b").count() == 2 * 20_001
+    outcomes = queries.ingest_run_outcomes(spark, folder, f"{tmp_path}/c")
+    assert rows_of(outcomes) == {(1, 1, 1, "success", 2, 20_001): 1}
+    for path in ("a/feeds/settlements.csv", "b/feeds/inbound/1.csv", "c/feeds/inbound/1.csv"):
+        assert written_csv(tmp_path / path) == whole
+
+
+def test_a_message_that_cannot_be_taken_apart_is_listed(spark, tables):
+    raw = b"Content-Type: message/rfc822\r\n\r\n" * 5000 + b"x"
+    folder = tables(messages=[message_row(1, raw)])
+    (listed,) = queries.unreadable_attachments(spark, folder).collect()
+    assert "nested too deeply" in listed.reason
+
+
+def test_feeds_are_rebuilt_in_order_from_the_store_alone(spark, tables, tmp_path):
+    archive = part("z.zip", zip_file({"m.csv": "Amount\n4"}))
+    mail = {
+        1: message(f"Daily {SETTLEMENT}", part("a.csv", b"Amount,Fee\n2,x\n3,y")),
+        2: message(SETTLEMENT, archive, part("b.csv", b"Amount\n1"), part("bad.csv", b'"')),
+    }
+    configured = [search(1, SETTLEMENT), search(2, "Daily")]
+    folder = tables(messages=[message_row(*it) for it in mail.items()], searches=configured)
+    rebuilt = queries.reprocess_landed_attachments(spark, folder, str(tmp_path))
+    expected = [(1, 0, "1"), (1, 1, "2"), (1, 2, "3"), (1, 3, "4"), (2, 0, "2"), (2, 1, "3")]
+    assert_same_rows(rows_of(rebuilt, "search_id", "row_no", "amount"), expected)
+
+    # The mailbox now holds only a newer message, which has no attachment.
+    folder = tables(messages=[message_row(3, message("Daily"))], searches=configured)
+    rebuilt = queries.reprocess_landed_attachments(spark, folder, str(tmp_path))
+    assert_same_rows(rows_of(rebuilt, "search_id", "row_no", "amount"), expected[:4])
+    files = [written_csv(tmp_path / "feeds" / "inbound" / f"{n}.csv") for n in (1, 2)]
+    assert files == [[["Amount", "Fee"], ["1", ""], ["2", "x"], ["3", "y"], ["4", ""]], []]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "filename") == {("bad.csv",): 1}
+
+
 def test_searches_succeed_and_fail_on_their_own(spark, inbox, tables, tmp_path):
     configured = [
         search(1, "Good"),
@@ -162,6 +232,9 @@ def test_searches_succeed_and_fail_on_their_own(spark, inbox, tables, tmp_path):
 
     runs = ingest.run_searches(messages, searches, str(tmp_path))
     assert sorted(runs.refused) == [3, 4, 5]
+    stored = sorted(spark.read.parquet(f"{tmp_path}/outcomes").collect())
+    assert [row.written for row in stored] == [True, False, False, False, False]
+    assert {row.search_id: row.refusal for row in stored if row.refusal} == runs.refused
     assert written_csv(tmp_path / "feeds" / "inbound" / "1.csv") == [["a"], ["1"], [""]]
     assert keepsake.exists() and not (tmp_path / "feeds" / "inbound" / "2.csv").exists()
     (listed,) = spark.read.parquet(f"{tmp_path}/quarantine").collect()

@@ -101,6 +101,22 @@ def test_a_weekly_pattern_with_silent_days_is_forecast_exactly(spark, tables):
     assert all(row.forecast_count == pytest.approx(row.actual_count) for row in forecast)
 
 
+def test_a_short_history_has_a_trend_too(spark, tables):
+    rows = [loyalty(statement_date=day(n)) for n in range(25) for _ in range(20 + n)]
+    forecast = queries.forecast_feed_volume(spark, tables(loyalty=rows)).collect()
+    level, actual = 20 + 17 / 2, 20 + 21
+    assert level + 3 < sum(row.forecast_count for row in forecast) / 7 < actual
+
+
+def test_outages_are_ranked_even_at_the_end_or_in_the_whole_network(spark, tables):
+    every_day = {(f"{outlet:02}", day(n)) for outlet in range(6) for n in range(21)}
+    silent = {it for it in every_day if it[1] == day(8) or (it[0] == "00" and it[1] > day(17))}
+    rows = [loyalty(outlet_code=code, statement_date=date) for code, date in every_day - silent]
+    ranked = queries.unusual_outlet_days(spark, tables(loyalty=rows * 40)).collect()
+    assert len(ranked) == len(every_day)
+    assert {(row.outlet_code, row.statement_date) for row in ranked if row.unusual} == silent
+
+
 @pytest.mark.parametrize("limit", [None, 50])
 def test_planted_outlet_days_come_first(spark, tables, group_limit, limit):
     rng = random.Random(19)

@@ -8,9 +8,10 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from crossfoot.operators import columns, lookups, offsets, skew
+from crossfoot.operators import columns, lookups, offsets, skew, subset_sums
 from crossfoot.operators.graphs import connected_components, trace_roots
 from crossfoot.operators.near_matches import near_matches
 from crossfoot.operators.ordering import running_sums, with_previous
@@ -62,9 +63,13 @@ def test_translation_by_short_and_long_lookups(frame, monkeypatch, inline_rows):
     assert_same_rows(rows_of(lookups.translate(rows, lookup, "k", "v")), expected)
 
 
-def test_a_heavy_key_is_found_and_joined_in_several_tasks(spark, group_limit):
+@pytest.mark.parametrize("partitions", [12, 1])
+def test_a_heavy_key_is_found_and_joined_in_several_tasks(spark, group_limit, partitions):
     group_limit(1000)
-    rows = spark.range(0, 30_000, numPartitions=12).selectExpr("IF(id % 3 = 0, -1, id) AS k")
+    # Rows are told apart by their partition if they are identical, and otherwise by their values.
+    told_apart = ["id"] if partitions == 1 else []
+    rows = spark.range(0, 30_000, 1, partitions)
+    rows = rows.selectExpr("IF(id % 3 = 0, -1, id) AS k", *told_apart)
     lookup = spark.range(-1, 20_000).selectExpr("id AS k", "id * 2 AS v")
     assert len(skew.heavy_keys(rows, ["k"])) == 1
 
@@ -195,6 +200,23 @@ def test_smallest_subsets(frame, group_limit, limit):
         assert sum(items[i][1] for i in ids) == total
 
 
+def test_totals_without_a_solution_are_shared_among_tasks(frame, monkeypatch):
+    def name_the_task(pools: pa.Array, batches: pa.Array) -> pa.Array:
+        task = str(TaskContext.get().partitionId())
+        answers = [[[task, str(len(totals))]] * len(totals) for totals in batches]
+        return pa.array(answers, pa.list_(pa.list_(pa.string())))
+
+    monkeypatch.setattr(subset_sums, "_search", name_the_task)
+    items = [(str(n), "k", Decimal(2 * n)) for n in range(20_000)]
+    searched = smallest_subsets(
+        frame([("k", Decimal(2 * n + 1)) for n in range(200)], "k string, amount decimal(28,4)"),
+        frame(items, "item_id string, k string, amount decimal(18,4)"),
+        ["k"],
+    ).collect()
+    assert len(searched) == 200 and len({row.item_ids[0] for row in searched}) > 4
+    assert max(int(row.item_ids[1]) for row in searched) < 15
+
+
 @pytest.mark.parametrize("limit", [None, 4])
 def test_offsetting_pairs(frame, group_limit, limit):
     rng = random.Random(13)

@@ -3,10 +3,12 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from crossfoot.cli import main
 from crossfoot.errors import InvalidRowError, MissingColumnError, UnwritableOutputError
 from crossfoot.plans.feeds.queries import normalize_feeds, quarantine_feed_rows
 from crossfoot.plans.report import bundle, queries
@@ -17,49 +19,8 @@ from crossfoot.sources import matcher_export
 from crossfoot.sources.feeds import read_feeds, read_source_names
 from tests.support.feeds import DAY, day, ledger, loyalty, partner
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.worked import WORKED, M, U
 
-M, U = "MATCHED", "UNMATCHED"
-OPEN = {"status": U, "carry_forward": "Y"}
-WORKED = {
-    "ledger": [
-        ledger("R01", "100.00", doc_no="901"),
-        ledger("R02", "50.00", doc_no="902", **OPEN),
-        ledger("R03", "30.00", U, doc_no="903", carry_forward=None),
-        ledger("R04", "40.00", doc_no="904", **OPEN),
-        ledger("R06", "-60.00", doc_no="906", **OPEN),
-        ledger(None, "9.00", doc_no="900", **OPEN),
-        ledger("R09", "30.00", doc_no="909"),
-        ledger("R10", "10.00", doc_no="910"),
-        ledger("R10", "20.00", doc_no="920"),
-        ledger("R11", "11.00", doc_no="911", **OPEN),
-        ledger("R12", "", "PENDING", doc_no="912", carry_forward=None, feed_file_name=None),
-    ],
-    "loyalty": [
-        loyalty("R01", "60.00"),
-        loyalty("R01", "40.00"),
-        loyalty("R02", "55.00", **OPEN),
-        loyalty("R03", "30.00", **OPEN),
-        loyalty("R05", "25.00", **OPEN),
-        loyalty("R07", "70.00", **OPEN),
-        loyalty("", "4.00", **OPEN),
-        loyalty("R09", "10.00", p_transactiondate="2024-01-31 23:59:59"),
-        loyalty("R09", "20.00"),
-        loyalty("R10", "30.00"),
-        loyalty("R11", "11.00"),
-    ],
-    "partner": [
-        partner("R01", "100.00"),
-        partner("R02", "52.00", **OPEN),
-        partner("R04", "40.00", **OPEN),
-        partner("R05", "25.00", **OPEN),
-        partner("R08", "80.00", bill_date="1/2/99", **OPEN),
-        partner(None, "3.00"),
-        partner("", None, **OPEN),
-        partner("R09", "30.00"),
-        partner("R10", "30.00"),
-        partner("R11", "11.00"),
-    ],
-}
 _ = None
 ALP, CAP = "ALP_TRANSACTION_DETAILS", "CAPILLARY_TRANSACTION_REPORT"
 EVERYONE = "SAP, ALP and CAPILLARY"
@@ -240,6 +201,50 @@ def test_a_csv_report_with_the_total_summary(spark, inputs, tmp_path):
     }
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_dates_with_different_columns_read_back_by_name(spark, inputs, tmp_path, file_format):
+    report = Report(spark, str(tmp_path), file_format)
+    feeds, source_names = inputs(partner=[partner(), partner(statement_date=day(1))])
+    for date, extra in ((DAY, "fee"), (day(1), "tax")):
+        widened = feeds["partner"].withColumn(extra, F.lit(f"{extra}-value"))
+        report.run_day(date, feeds | {"partner": widened}, source_names)
+    expected = [(DAY, "fee-value", None), (day(1), None, "tax-value")]
+    assert_same_rows(rows_of(report.table(CAP), "STATEMENT_DATE", "FEE", "TAX"), expected)
+
+
+def test_an_export_on_disk_is_checked_date_by_date_and_reconciled(spark, tables, tmp_path, caplog):
+    def export(date, without=None):
+        row = {matcher_export.exported_header(name): [it] for name, it in partner().items()}
+        folder = tmp_path / "export" / CAP / f"statement_date={date}"
+        folder.mkdir(parents=True, exist_ok=True)
+        table = pa.table(row).drop_columns(["STATEMENT_DATE", *filter(None, [without])])
+        pq.write_table(table, folder / "part-0.parquet")
+
+    output = tmp_path / "report"
+    command = ["export", f"--export={tmp_path}/export", f"--data={tables()}", f"--output={output}"]
+    export(DAY)
+    export(day(1), without="Date")
+    assert main(command, spark) == 1
+    assert "lacks required column(s): Date" in caplog.text and not output.exists()
+
+    export(day(1), without="CARD_TAIL")
+    assert main(command, spark) == 0
+    written = rows_of(Report(spark, str(output)).table(CAP), "P_TRANSACTIONID", "CARD_TAIL")
+    assert_same_rows(written, [("007", "1234"), ("007", None)])
+
+
+def test_releasing_twice_stores_each_row_once(spark, tables, tmp_path):
+    rows = [ledger(amount="12.50-"), ledger(amount="tbc"), ledger(statement_date=day(1))]
+    folder = tables(ledger=rows)
+    for _run in range(2):
+        queries.release_quarantined_rows(spark, folder, str(tmp_path))
+    (released,) = spark.read.parquet(f"{tmp_path}/released").collect()
+    assert (released.raw_columns["amount"], released.amount) == ("12.50-", -12.5)
+    report = Report(spark, str(tmp_path))
+    assert rows_of(report.quarantine(), "amount_text") == {("tbc",): 1}
+    assert rows_of(report.summary(), "statement_date", "sap_amount") == {(DAY, -12.5): 1}
+
+
 def test_publishing_twice_leaves_one_copy_for_sql(spark, tables, tmp_path):
     for rows in (WORKED, {"loyalty": [loyalty(""), loyalty(" ")]}):
         queries.publish_reconciled_table(spark, tables(**rows), str(tmp_path))

@@ -1,29 +1,42 @@
 """Stored tables must not care how their input is cut into loads, repeated or interrupted."""
 
+from itertools import groupby
+from operator import itemgetter
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from crossfoot.errors import UnwritableOutputError
 from crossfoot.operators.columns import with_doubles
+from crossfoot.plans.current.cases import CaseTable
 from crossfoot.plans.current.history import StatusHistory
 from crossfoot.plans.current.queries import upsert_settlements
-from crossfoot.plans.current.transactions import IdLayout, SettlementTable, TransactionTable
+from crossfoot.plans.current.transactions import SettlementTable, TransactionTable
 from crossfoot.sinks.merged_table import MergedTable, superseded_folders
-from crossfoot.sources.feeds import on_dates, read_feeds, statement_dates
+from crossfoot.sources.feeds import FEEDS, on_dates, read_feeds, statement_dates
 from crossfoot.sources.mailbox import read_messages
 from tests.support.feeds import day
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows_of, sql_records
 
-SMALL_BLOCKS = IdLayout(block_digits=1, partitions=5)
 
+def sums_table(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    return MergedTable(spark, str(folder), "k bigint, n bigint", add_up, F.col("k") % 3)
+
+
+def rows_written(spark, folder, load):
+    return spark.read.parquet(f"{folder}/load={load}").count()
 
-def test_a_load_rewrites_only_its_partitions_and_is_all_or_nothing(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "k bigint, n bigint", F.col("k") % 3)
+
+def test_a_load_writes_only_its_changes_and_is_all_or_nothing(spark, tmp_path):
+    table = sums_table(spark, tmp_path)
 
     def add(keys, value="1L", load=None):
-        changes = spark.range(*keys).selectExpr("id AS k", f"{value} AS n")
-        table.merge(changes, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), load)
+        table.merge(spark.range(*keys).selectExpr("id AS k", f"{value} AS n"), load)
 
     add((0, 6))
     with pytest.raises((Py4JJavaError, PySparkException)):
@@ -37,13 +50,63 @@ def test_a_load_rewrites_only_its_partitions_and_is_all_or_nothing(spark, tmp_pa
     add((4, 5), load=1)
     add((4, 5), load=1)
     assert rows_of(table.read()) == {(k, 1 + (k == 4)): 1 for k in range(6)}
-    assert superseded_folders(spark, table.path) == [f"{tmp_path}/load=0/part=1"]
+    assert rows_of(table.read([1, 7])) == {(1, 1): 1, (4, 2): 1}
+    assert rows_written(spark, tmp_path, 1) == 1
+    with pytest.raises(UnwritableOutputError, match="lost"):
+        add((4, 5), load=3)
+
+
+def test_every_tenth_load_makes_the_earlier_ones_dispensable(spark, tmp_path):
+    table = sums_table(spark, tmp_path)
+    for _ in range(12):
+        table.merge(spark.sql("SELECT 0L AS k, 1L AS n"))
+    assert rows_of(table.read()) == {(0, 12): 1}
+    assert len(table.read().inputFiles()) == 3
+    old = [f"{tmp_path}/load={load}/part=0" for load in range(9)]
+    assert sorted(superseded_folders(spark, table.path)) == old
+
+
+@pytest.mark.parametrize("stored", [TransactionTable, StatusHistory])
+def test_one_more_day_costs_only_that_day(spark, supplied, tmp_path, stored):
+    feeds = read_feeds(spark, supplied(0.01))
+    *earlier, last = statement_dates(feeds)
+    table = stored(spark, str(tmp_path))
+    for load in (earlier, [last]):
+        table.load(on_dates(feeds, load))
+    assert 0 < rows_written(spark, tmp_path, 1) < 0.05 * rows_written(spark, tmp_path, 0)
+
+
+def cases_by_rote(rows):
+    """Apply the statements one after the other, to one reference after the other."""
+    rows = [row for row in rows if row["reference"] and row["carry_forward"] != "Y"]
+    rows.sort(key=itemgetter("reference", "statement_date"))
+    for reference, own in groupby(rows, itemgetter("reference")):
+        case = []
+        for date, arrived in groupby(own, itemgetter("statement_date")):
+            case += arrived
+            sides = [[it["amount"] for it in case if it["feed"] == feed] for feed in FEEDS]
+            sums = [round(sum(side), 4) if side else None for side in sides]
+            if None not in sums and round(max(sums) - min(sums), 4) <= 1:
+                yield reference, case[0]["statement_date"], date, len(case), *sums
+                case = []
+        if case:
+            yield reference, case[0]["statement_date"], None, len(case), *sums
+
+
+def test_cases_in_uneven_and_repeated_loads(spark, supplied, tmp_path):
+    feeds = read_feeds(spark, supplied(0.01))
+    dates = statement_dates(feeds)
+    cases = CaseTable(spark, str(tmp_path))
+    for load in (dates[:30], dates[30:31], dates[30:31], dates[20:], dates[:3]):
+        cases.load(on_dates(feeds, load))
+    expected = cases_by_rote(sql_records("normalize_feeds", supplied(0.01)))
+    assert_same_rows(rows_of(with_doubles(cases.read())), expected)
 
 
 def test_transactions_in_any_order_and_twice(spark, awkward, tmp_path):
     feeds = read_feeds(spark, awkward, "loyalty")
     dates = statement_dates(feeds)
-    table = TransactionTable(spark, str(tmp_path), SMALL_BLOCKS)
+    table = TransactionTable(spark, str(tmp_path))
     for load in (dates[6:], dates[:2], dates[1:7], dates[:2]):
         table.load(on_dates(feeds, load))
     assert_matches_sql(with_doubles(table.read()), "upsert_current_transactions", awkward)
@@ -51,10 +114,10 @@ def test_transactions_in_any_order_and_twice(spark, awkward, tmp_path):
 
 def test_settlements_in_overlapping_loads_with_a_stop(spark, awkward, tmp_path, monkeypatch):
     messages = read_messages(spark, awkward)
-    table = SettlementTable(spark, str(tmp_path), SMALL_BLOCKS)
+    table = SettlementTable(spark, str(tmp_path))
     table.load(messages.where("message_seq > 600"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(MergedTable, "replace_partitions", lambda *_: 1 / 0)
+        patch.setattr(MergedTable, "merge", lambda *_: 1 / 0)
         table.load(messages)
     for load in ("message_seq % 2 = 0", "true", "message_seq > 600"):
         table.load(messages.where(load))

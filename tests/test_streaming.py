@@ -63,6 +63,22 @@ def test_deliveries_and_restarts_change_nothing(
         assert quarantined[0] == quarantined[1] > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_recon_summary", "summary"),
+        ("stream_bill_match", "billing"),
+        ("stream_hourly_volume", "seen"),
+    ],
+)
+def test_one_new_row_writes_one_row(spark, tables, tmp_path, name, table):
+    folder = tables(loyalty=[loyalty(f"R{n}", p_transactionid=f"{n}") for n in range(1, 30)])
+    QUERIES[name](spark, folder, str(tmp_path))
+    deliver(folder, loyalty=[loyalty("NEW")])
+    QUERIES[name](spark, folder, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/{table}/load=1").count() == 1
+
+
 def test_a_late_side_revises_the_remark_of_another_status(spark, tables, tmp_path):
     folder = tables(ledger=[ledger(status="UNMATCHED")], loyalty=[loyalty(status="UNMATCHED")])
 
