@@ -8,6 +8,9 @@ Laarhoven, 2016.) Vectors are joined on their filters, and every link is verifie
 The more vectors there are, the smaller and more numerous the caps are made, so that a filter stays
 nearly empty by chance. Equal vectors are compared once. A pair is counted only in the first filter
 that it shares, so that links can be added up without ever listing them.
+
+A filter that is crowded all the same holds a cluster. The members within half the threshold's angle
+of one of them form its *core*: by the triangle inequality they are all linked, without comparing.
 """
 
 from __future__ import annotations
@@ -21,57 +24,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.llm.product_codes import ProductCode, codes_for, unit_rows
 from crossfoot.llm.support import arrays
+from crossfoot.llm.support.groups import roots, smallest_reachable
 from crossfoot.llm.support.rows import attach, unpack
-from crossfoot.llm.support.tiles import compare_tiles, intersections, roots, smallest_reachable
+from crossfoot.llm.support.tiles import assign_tiles, compare_tiles, intersections
 from crossfoot.llm.support.vectors import usable_vector
-from crossfoot.operators.skew import heavy_keys, join_lookup
+from crossfoot.operators.skew import HeavyKeys, heavy_keys, heavy_totals, join_lookup
 from crossfoot.workspace import settle
 
-# How many vectors of a group pass one filter by chance, and how many filters of one code a vector.
+# How many vectors of a group pass one filter by chance.
 CHANCE_LOAD = 0.05
-FILTERS_PER_CODE = 1
-MAX_BLOCK_WORDS = 512
-_MIN_DIMENSIONS = 64
+# Filters with more members than this are searched for a core.
+CROWD = 16
 _VECTORS_AT_ONCE = 1024
-
-
-class ProductCode:
-    """The directions that consist of one word from each block's book, after a random rotation."""
-
-    def __init__(self, dimensions: int, cap_share: float, seed: int):
-        random = np.random.default_rng([seed, dimensions])
-        size = FILTERS_PER_CODE / cap_share
-        self.blocks = max(2, math.ceil(math.log(size, MAX_BLOCK_WORDS)))
-        self.words = math.ceil(size ** (1 / self.blocks))
-        width = math.ceil(max(dimensions, _MIN_DIMENSIONS) / self.blocks)
-        rotation, _ = np.linalg.qr(random.standard_normal((self.blocks * width, dimensions)))
-        books = unit_rows(random.standard_normal((self.blocks, self.words, width)))
-        parts = books @ rotation.reshape(self.blocks, width, dimensions) / math.sqrt(self.blocks)
-        self.parts = parts.transpose(0, 2, 1).astype(np.float32)
-        self.height = _cap_height(self.blocks * width, cap_share)
-
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a row and the number of a filter that it passes.
-
-        A choice of words is followed up only while the best words of the other blocks could still
-        lift it above the height.
-        """
-        scores = units.astype(np.float32) @ self.parts
-        best = scores.max(axis=2)
-        slack = best.sum(axis=0) - self.height
-        row = np.flatnonzero(slack >= 0)
-        left, number = slack[row], np.zeros(len(row), np.int64)
-        for block_scores, block_best in zip(scores, best, strict=True):
-            fit = np.flatnonzero(block_scores >= (block_best - slack)[:, None])
-            offsets = fit.searchsorted(np.arange(len(units) + 1) * self.words)
-            counts = np.diff(offsets)[row]
-            chosen = fit[arrays.ranges(offsets[row], counts)]
-            row, word = np.divmod(chosen, self.words)
-            left = np.repeat(left, counts) - (block_best[row] - block_scores.take(chosen))
-            number = np.repeat(number, counts) * self.words + word
-            row, number, left = row[left >= 0], number[left >= 0], left[left >= 0]
-        return row, number
+_FILTER = ("group", "filter")
 
 
 def near_duplicate_vectors(
@@ -85,8 +52,8 @@ def near_duplicate_vectors(
 
     Rows are linked if they agree in the column ``within`` and their cosine, in double precision,
     is at least the ``threshold``. A pair exactly at the threshold is overlooked with about
-    ``miss_chance``, and a closer one far more rarely. Within a cluster of distinct vectors that
-    are all close, every pair has to be counted; that work is spread in tiles of ``tile_rows``.
+    ``miss_chance``, and a closer one far more rarely. Pairs outside of cores are compared in tiles
+    of about ``tile_rows``.
 
     A row is linked to nothing if its id or its ``within`` is null, or its vector is null, zero or
     has a null or non-finite component; it is kept, as its own component. Vectors of different
@@ -111,8 +78,13 @@ def near_duplicate_vectors(
     def compare(rows: pa.RecordBatch, left: slice, right: slice) -> list[np.ndarray] | None:
         return _count_links(rows, left, right, threshold)
 
-    tiled = _tiled(listed, tile_rows)
-    found = settle(compare_tiles(tiled, ["group", "filter"], compare, ["node", "root", "links"]))
+    sharing, heavy = _shared_filters(listed)
+    cores = _cores(sharing, listed, threshold)
+    tiled = _tiled(sharing, cores, listed, tile_rows, heavy)
+    found = compare_tiles(tiled, _FILTER, compare, ["node", "root", "links"])
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    in_cores = join_lookup(cores, sizes, ["core"]).selectExpr("node", "core", "size - copies")
+    found = settle(found.union(in_cores))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     links = found.where("node <> root").select("node", "root")
     by_vector = smallest_reachable(nodes.join(counts.hint("merge"), "node", "left"), links)
@@ -126,38 +98,6 @@ def near_duplicate_vectors(
     )
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Scale vectors to length 1, without overflow however large or small they are."""
-    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
-    return scaled / np.sqrt((scaled * scaled).sum(axis=-1, keepdims=True))
-
-
-def codes_for(
-    dimensions: int, cap_share: float, threshold: float, miss: float
-) -> list[ProductCode]:
-    """Enough independent codes that a pair at the threshold shares a filter in one of them.
-
-    The rotation makes all pairs at one angle alike, so one code's yield is measured on random ones.
-    """
-    random, trials = np.random.default_rng(0), 4096
-    space = max(dimensions, _MIN_DIMENSIONS)
-    first, aside = unit_rows(random.standard_normal((2, trials, space)))
-    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
-    second = threshold * first + math.sqrt(1 - threshold**2) * aside
-    code = ProductCode(space, cap_share, seed=0)
-    passed = [number * trials + row for row, number in map(code.decode, (first, second))]
-    caught = (len(np.unique(np.intersect1d(*passed) % trials)) + 1) / (trials + 2)
-    needed = math.ceil(math.log(miss) / math.log(1 - caught))
-    return [ProductCode(dimensions, cap_share, seed) for seed in range(needed)]
-
-
-def _cap_height(dimensions: int, share: float) -> float:
-    """The cosine with a given direction that this share of the sphere exceeds."""
-    heights = np.linspace(1, -1, 20_001)
-    above = np.cumsum((1 - heights**2) ** ((dimensions - 3) / 2))
-    return float(np.interp(share * above[-1], above, heights))
-
-
 def _with_filters(nodes: DataFrame, cap_share: float, threshold: float, miss: float) -> DataFrame:
     """Each node's ``group``, ``copies``, ``unit`` vector and the ``filters`` that it passes."""
 
@@ -187,38 +127,69 @@ def _decoded(rows: pa.RecordBatch, codes: list[ProductCode]) -> pa.RecordBatch:
     )
 
 
-def _tiled(listed: DataFrame, tile_rows: int) -> DataFrame:
-    """A row for each node and each filter that it shares, with its ``earlier`` shared filters.
+def _shared_filters(listed: DataFrame) -> tuple[DataFrame, HeavyKeys]:
+    """Each ``node`` in each filter that it shares, with that filter's ``size`` and first member.
 
-    Of several filters with the very same members, only the first can count a pair, so the others
+    Of several filters with the very same members only the first could count a pair, so the others
     are left out. For an isolated pair or a few copies, that is all but one.
     """
-    keys = ["group", "filter"]
     entries = listed.select("node", "group", F.explode("filters").alias("filter"))
     names = (F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"name{seed}") for seed in (0, 1))
     shared = settle(
-        entries.groupBy(*keys)
-        .agg(F.count("*").alias("size"), *names)
+        entries.groupBy(*_FILTER)
+        .agg(F.count("*").alias("size"), F.min("node").alias("first"), *names)
         .where("size > 1")
-        .groupBy("group", "size", "name0", "name1")
-        .agg(F.min("filter").alias("filter"))
-        .select(*keys, F.ceil(F.col("size") / tile_rows).alias("partners"))
+    )
+    heavy = heavy_totals(shared, _FILTER, "size")
+    needed = shared.groupBy(*shared.drop("filter").columns).agg(F.min("filter").alias("filter"))
+    sharing = join_lookup(entries, needed.drop("name0", "name1"), _FILTER, "inner", heavy)
+    return settle(sharing), heavy
+
+
+def _cores(sharing: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that lie close to the first member of their most crowded filter, their ``core``."""
+    crowded = sharing.where(F.col("size") > CROWD)
+    tried = settle(crowded.groupBy("node").agg(F.expr("max_by(first, (size, filter)) AS core")))
+    tried_units = tried.join(listed.select("node", "copies", "unit").hint("merge"), "node")
+    centres = listed.selectExpr("node AS core", "unit AS centre")
+    cosine = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (sum, it) -> sum + it)")
+    return settle(
+        join_lookup(tried_units, centres, ["core"], heavy=heavy_keys(tried, ["core"]))
+        .where(cosine > math.sqrt((1 + threshold) / 2) + 1e-9)
+        .select("node", "core", "copies")
+    )
+
+
+def _tiled(
+    sharing: DataFrame, cores: DataFrame, listed: DataFrame, tile_rows: int, heavy: HeavyKeys
+) -> DataFrame:
+    """A row for each node and each filter in which it is compared, with the ``earlier`` such."""
+    labelled = settle(sharing.join(cores.hint("merge"), "node", "left"))
+    largest = (
+        labelled.where("core IS NOT NULL")
+        .groupBy(*_FILTER, "core")
+        .count()
+        .groupBy(*_FILTER)
+        .agg(F.expr("max_by(core, (count, core)) AS largest"))
+    )
+    members = join_lookup(labelled, largest, _FILTER, heavy=heavy).select(
+        *_FILTER,
+        "node",
+        F.expr("coalesce(core, ~node) AS core"),
+        F.expr("coalesce(core <> largest, true) AS stray"),
+        F.lit(1 / tile_rows).alias("share"),
     )
     return (
-        join_lookup(entries, shared, keys, "inner")
+        assign_tiles(settle(members), _FILTER, heavy)
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("filter", "partners"))).alias("shared"))
-        .join(listed.drop("filters").hint("merge"), "node")
-        .select("*", F.posexplode("shared").alias("place", "it"))
-        .select(
-            "group",
-            "node",
-            "copies",
-            "unit",
-            "it.*",
-            F.expr("slice(shared.filter, 1, place) AS earlier"),
-            F.expr("pmod(xxhash64(node), it.partners) AS tile"),
+        .agg(
+            F.min("core").alias("core"),
+            F.sort_array(F.collect_list(F.struct("filter", "tile", "partners"))).alias("places"),
         )
+        .join(listed.drop("filters").hint("merge"), "node")
+        .selectExpr("*", "posexplode(places) AS (before, place)")
+        .withColumn("earlier", F.expr("slice(places.filter, 1, before)"))
+        .select("group", "node", "core", "copies", "unit", "earlier", "place.*")
     )
 
 
@@ -226,8 +197,8 @@ def _count_links(
     rows: pa.RecordBatch, left: slice, right: slice, threshold: float
 ) -> list[np.ndarray] | None:
     """For each member with links that no earlier filter has: its node, a relative, their number."""
-    units = arrays.matrix(rows["unit"])
-    linked = units[left] @ units[right].T >= threshold
+    units, core = arrays.matrix(rows["unit"]), rows["core"].to_numpy()
+    linked = (units[left] @ units[right].T >= threshold) & (core[left, None] != core[right])
     if left == right:
         linked = np.triu(linked, 1)
     if not linked.any():

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from crossfoot.llm.shingles import shingle_sets, super_minhash
 from crossfoot.llm.support import arrays
+from crossfoot.llm.support.groups import roots, smallest_reachable
 from crossfoot.llm.support.rows import attach, text_key, unpack
-from crossfoot.llm.support.tiles import compare_tiles, intersections, roots, smallest_reachable
+from crossfoot.llm.support.tiles import assign_tiles, compare_tiles, intersections
 from crossfoot.operators.graphs import connected_components
 from crossfoot.operators.skew import heavy_keys, join_lookup
 from crossfoot.workspace import settle
@@ -189,24 +190,7 @@ def _open_links(
 
     share = F.expr(f"least(greatest(size(shingles) / {tile_shingles}, 0.001D), 1D)")
     waiting = settle(waiting.join(linkable.hint("merge"), "node").withColumn("share", share))
-    tiles = (
-        waiting.groupBy("family")
-        .agg(
-            F.expr("ceil(sum(IF(stray, share, 0))) AS stray_tiles"),
-            F.expr("IF(sum(share) > 1, ceil(sum(IF(stray, 0, share))), 0) AS other_tiles"),
-            F.count("*").alias("size"),
-        )
-        .where("stray_tiles > 0 AND size > 1")
-    )
-    meets_all = "stray OR other_tiles = 0"
-    tiled = join_lookup(waiting, settle(tiles), ["family"], "inner", heavy).selectExpr(
-        "family",
-        "node",
-        "shingles",
-        f"IF({meets_all}, pmod(xxhash64(node), stray_tiles),"
-        " stray_tiles + pmod(xxhash64(node), other_tiles)) AS tile",
-        f"stray_tiles + IF({meets_all}, other_tiles, 0) AS partners",
-    )
+    tiled = assign_tiles(waiting, ["family"], heavy)
 
     def compare(rows: pa.RecordBatch, left: slice, right: slice) -> list[np.ndarray] | None:
         sizes = rows["shingles"].value_lengths().to_numpy().astype(np.int64)

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.support import arrays
-from crossfoot.operators.graphs import connected_components
-from crossfoot.operators.skew import join_lookup
+from crossfoot.operators.skew import HeavyKeys, join_lookup
 from crossfoot.workspace import settle
 
 # Gets the members of both tiles and the rows of each, which are the same for a tile and itself.
@@ -28,6 +27,30 @@ _RESULTS_AT_ONCE = 256
 _COLUMNS_AT_ONCE = 2048
 
 
+def assign_tiles(members: DataFrame, group: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Give each member its ``tile`` and its number of ``partners``. The members are read twice.
+
+    A member fills its ``share`` of a tile. Only pairs with a ``stray`` member need comparing, so
+    the others get tiles that do not meet each other, and a group without a stray is left out.
+    """
+    tiles = (
+        members.groupBy(*group)
+        .agg(
+            F.expr("ceil(sum(IF(stray, share, 0))) AS stray_tiles"),
+            F.expr("IF(sum(share) > 1, ceil(sum(IF(stray, 0, share))), 0) AS other_tiles"),
+            F.count("*").alias("members"),
+        )
+        .where("stray_tiles > 0 AND members > 1")
+    )
+    meets_all = "stray OR other_tiles = 0"
+    return join_lookup(members, settle(tiles), group, "inner", heavy).selectExpr(
+        *members.drop("share", "stray").columns,
+        f"IF({meets_all}, pmod(xxhash64(node), stray_tiles),"
+        " stray_tiles + pmod(xxhash64(node), other_tiles)) AS tile",
+        f"stray_tiles + IF({meets_all}, other_tiles, 0) AS partners",
+    )
+
+
 def compare_tiles(
     members: DataFrame, group: Sequence[str], compare: Comparison, results: Sequence[str]
 ) -> DataFrame:
@@ -66,29 +89,6 @@ def intersections(sets: pa.Array, left: slice, right: slice) -> np.ndarray:
     return common
 
 
-def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union-find over ``size`` members and the links ``a, b``: each member's smallest relative."""
-    parent = np.arange(size)
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(further := parent[parent], parent):
-            parent = further
-        a, b = parent[a], parent[b]
-    return parent
-
-
-def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``group``, and as ``component_id`` that group's least ``first_id``."""
-    groups = connected_components(links).toDF("node", "group")
-    grouped = settle(nodes.join(groups.hint("merge"), "node", "left"))
-    linked = grouped.where("group IS NOT NULL")
-    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    alone = {"group": F.col("node"), "component_id": F.col("first_id")}
-    unlinked = grouped.where("group IS NULL").withColumns(alone)
-    return unlinked.unionByName(join_lookup(linked, smallest, ["group"]))
-
-
 def _compare_job(rows: pa.RecordBatch, compare: Comparison) -> Sequence[np.ndarray] | None:
     high = rows["high"][0].as_py()
     if rows["low"][0].as_py() == high:

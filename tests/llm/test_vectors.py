@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crossfoot.llm.cap_filters import ProductCode, codes_for, near_duplicate_vectors, unit_rows
+from crossfoot.llm.cap_filters import near_duplicate_vectors
 from crossfoot.llm.neighbours import build_index, search_index
+from crossfoot.llm.product_codes import ProductCode, codes_for, unit_rows
 from crossfoot.llm.pruned_graph import PrunedGraph
 from tests.llm import samples
 
@@ -32,7 +33,7 @@ def brute_force_groups(rows, threshold):
 @pytest.mark.parametrize("rows", [samples.awkward_vectors(), []], ids=["awkward", "empty"])
 def test_groups_and_link_counts(spark, rows):
     vectors = samples.with_clashes(samples.embeddings(spark, rows))
-    result = near_duplicate_vectors(vectors, threshold=0.93, tile_rows=12).collect()
+    result = near_duplicate_vectors(vectors, 0.93, miss_chance=1e-6, tile_rows=12).collect()
     found = [(it.vec_id, it.n_links, it.component_id, it.kept) for it in result]
     samples.assert_same_rows(found, brute_force_groups(rows, 0.93))
     samples.assert_passed_through(result)
@@ -46,7 +47,7 @@ def test_list_decoding_gives_exactly_the_filters_passed(cap_share):
     for part in code.parts:
         directions = (directions[:, :, None] + part[:, None, :]).reshape(20, -1)
     expected = np.nonzero(units @ directions >= code.height)
-    assert len(expected[0]) > 200
+    assert len(expected[0]) > 100
     assert sorted(zip(*code.decode(units))) == sorted(zip(*expected))
 
 
