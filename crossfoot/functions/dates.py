@@ -47,7 +47,7 @@ def parse_day_first_date(column: str) -> Column:
 
 
 def repair_date(column: str) -> Column:
-    """Read ``1.2.2024``, ``1/2/2024``, ``1/2/2024 10:15:00`` or ``1-2-24``, day first, as a time."""
+    """Read ``1.2.2024``, ``1/2/2024``, ``1/2/2024 10:15:00`` or ``1-2-24``, all day first."""
     day_month = r"\A(\d\d?){0}(\d\d?){0}".format
     year, clock = r"((?!0000)\d{4})", r"((?: \d\d?:\d\d?:\d\d?)?)"
     century = F.expr(f"IF(right({column}, 2) >= '{CENTURY_PIVOT}', '19', '20')")

@@ -87,7 +87,7 @@ def combined_cells(chunks: DataFrame) -> DataFrame:
 
 
 def write_combined_csv(chunks: DataFrame, header: Sequence[str], path: str) -> None:
-    """Replace the CSV files at ``path``. Each has the header; by name they are in stacking order."""
+    """Replace the CSV files at ``path``. Each has the header; by name they are in order."""
     stacked = chunks.where("row_count > 0").orderBy(*_stacking_order())
     rows = widened_rows(stacked.withColumn("combined_header", text_array(header)))
     replace_csv_records(rows.select("cells"), header, path)

@@ -11,7 +11,6 @@ from crossfoot.plans.mail.searches import match_searches, usual_banner_rows
 from crossfoot.sources.attachments import decode, table_headers
 from crossfoot.sources.mailbox import (
     ATTACHMENT_KEY,
-    FILE_FORMATS,
     accepted_attachments,
     attachment_count,
     with_headers,
@@ -20,11 +19,11 @@ from crossfoot.workspace import materialize
 
 
 def decode_mailbox(
-    messages: DataFrame, formats: tuple[str, ...] = FILE_FORMATS, with_rows: bool = True
+    messages: DataFrame, formats: tuple[str, ...] = (), with_rows: bool = True
 ) -> DataFrame:
-    """Decode every attachment of the given formats, each message's subject deciding on a banner."""
+    """Decode the attachments of some formats or of all, each subject deciding on a banner."""
     attachments = accepted_attachments(with_headers(messages), "subject", "sender")
-    chosen = attachments.where(F.col("file_format").isin(*formats))
+    chosen = attachments.where(F.col("file_format").isin(*formats)) if formats else attachments
     return decode(chosen, usual_banner_rows(F.col("subject")), with_rows)
 
 
