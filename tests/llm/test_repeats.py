@@ -6,7 +6,6 @@ import tracemalloc
 from itertools import groupby, pairwise
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
