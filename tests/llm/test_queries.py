@@ -35,7 +35,7 @@ def folder(spark, supplied, tmp_path_factory):
     """The supplied documents, beside vectors that, unlike the supplied ones, have near copies."""
     folder = tmp_path_factory.mktemp("corpus")
     for name in ("documents.parquet", "labels.parquet"):
-        pq.write_table(pq.read_table(f"{supplied(0.001)}/{name}"), folder / name)
+        pq.write_table(pq.read_table(f"{supplied(0.01)}/{name}"), folder / name)
     rows = {row[0]: row for row in samples.awkward_vectors() if len(row[1] or ()) in (0, 24)}
     vectors = samples.embeddings(spark, [row for at, row in rows.items() if at is not None])
     pq.write_table(vectors.toArrow(), folder / "embeddings.parquet")
@@ -112,16 +112,16 @@ def test_balanced_shards(result, texts):
     assert rows.groupby("shard")["size"].sum().max() <= rows["size"].sum() / 40 + rows["size"].max()
 
 
-def test_held_out_accuracy(spark, supplied):
-    scores = queries.quality_scores(spark, supplied(0.01)).toPandas()
+def test_held_out_accuracy(result, folder):
+    scores = result("quality_scores").to_pandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % at) % 3 == 1 for at in scores.doc_id]
-    unseen = scores[scores.held_out].merge(pd.read_parquet(f"{supplied(0.01)}/labels.parquet"))
+    unseen = scores[scores.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet"))
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() > 0.9
 
 
 def test_held_out_labels_change_no_score(spark, result, folder, tmp_path):
     labels = pd.read_parquet(f"{folder}/labels.parquet")
-    labels.quality ^= np.array([zlib.crc32(b"%d" % at) % 3 == 1 for at in labels.doc_id])
+    labels.quality ^= np.array([zlib.crc32(b"%d" % at) % 3 == 1 for at in labels.doc_id], "i4")
     labels.to_parquet(tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{folder}/documents.parquet"), tmp_path / "documents.parquet")
     flipped = queries.quality_scores(spark, str(tmp_path))
