@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
-from crossfoot.operators.skew import Split, heavy_keys, with_pieces
+from crossfoot.operators.skew import HeavyKeys, Split, heavy_keys, with_pieces
 from crossfoot.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -60,7 +60,11 @@ def _summed_across_slices(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] = (),
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and other ``columns`` of the group's prior row."""
     own = F.struct(*order, *columns)
@@ -69,7 +73,7 @@ def with_previous(
         window = Window.partitionBy(*partition).orderBy(*order)
         return part.withColumn("previous", F.lag(own).over(window))
 
-    whole, sliced = _slice_heavy_groups(rows, keys, order)
+    whole, sliced = _slice_heavy_groups(rows, keys, order, heavy)
     if sliced is None:
         return lagged(whole, keys)
 
@@ -81,8 +85,10 @@ def with_previous(
     )
 
 
-def _slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Split:
-    heavy = heavy_keys(rows, keys)
+def _slice_heavy_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, heavy: HeavyKeys | None = None
+) -> Split:
+    heavy = heavy_keys(rows, keys) if heavy is None else heavy
     if not heavy:
         return rows, None
     marked = with_pieces(rows, keys, heavy)

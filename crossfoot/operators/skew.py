@@ -7,11 +7,11 @@ usual case here, so heavy keys are salted explicitly.
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,16 +41,19 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], parse: Callable[[DataFrame], DataFrame] | None = None
+) -> HeavyKeys:
     """Map the hash of each oversized key to the number of pieces that it should be cut into.
 
     This costs one pass over the key columns. Sizes are estimated from a sample; they decide where
-    rows go and never what a job returns.
+    rows go and never what a job returns. If the keys take work to ``parse``, only the sample is.
     """
     limit = max_group_rows(rows.sparkSession)
     at_limit = min(limit, SAMPLED_ROWS_AT_LIMIT)
-    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(at_limit / limit, seed=0)
-    return _heaviest(sample.groupBy("key_hash").count(), at_limit)
+    sample = (rows if parse else rows.select(*keys)).sample(at_limit / limit, seed=0)
+    sample = parse(sample) if parse else sample
+    return _heaviest(sample.groupBy(_key_hash(keys)).count(), at_limit)
 
 
 def heavy_totals(totals: DataFrame, keys: Sequence[str], rows: str) -> HeavyKeys:
@@ -67,10 +70,12 @@ def _heaviest(counts: DataFrame, limit: int) -> HeavyKeys:
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     """Add ``_pieces``, which is 1 unless the row's key is heavy."""
-    listed = pa.table({"_key_hash": list(heavy), "_pieces": list(heavy.values())})
+    pairs = F.from_json(F.lit(json.dumps(list(heavy.items()))), "array<array<bigint>>")
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    listed = listed.selectExpr("pair[0] AS _key_hash", "pair[1] AS _pieces")
     return (
         rows.withColumn("_key_hash", _key_hash(keys))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(listed)), "_key_hash", "left")
+        .join(F.broadcast(listed), "_key_hash", "left")
         .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
         .drop("_key_hash")
     )
@@ -92,14 +97,14 @@ def join_lookup(
     if heavy is None:
         heavy = heavy_keys(rows, keys)
     if heavy:
-        rows = _salted(rows, keys, heavy, F.pmod(_row_hash(rows), F.col("_pieces")))
+        rows = _salted(rows, keys, heavy, F.pmod(row_hash(rows), F.col("_pieces")))
         lookup = _salted(lookup, keys, heavy, F.expr("explode(sequence(0, _pieces - 1))"))
         keys = [*keys, "_salt"]
     # Left to guess from file sizes, Spark broadcasts lookups of millions of rows.
     return rows.join(lookup.hint("merge"), list(keys), how).drop("_salt")
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def row_hash(rows: DataFrame) -> Column:
     """A salt that, unlike a random one, stays the same when a lost task is run again.
 
     The values separate the rows of one partition, and the partition number identical rows.

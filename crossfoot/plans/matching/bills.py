@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.text import is_usable_id, or_null, without_leading_zeros
 from crossfoot.operators.columns import union_all
 from crossfoot.operators.ordering import running_sums, with_previous
-from crossfoot.operators.skew import join_lookup
+from crossfoot.operators.skew import heavy_keys, join_lookup
 from crossfoot.plans.feeds.normalize import HAS_REFERENCE, normalize, normalize_feed
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
@@ -104,7 +104,8 @@ def suggest_references(feeds: Feeds) -> DataFrame:
         .groupBy(F.expr("IF(feed = 'loyalty', 'partner', 'loyalty') AS feed"), "item_id")
         .agg(F.countDistinct("reference").alias("found"), F.min("reference").alias("candidate"))
     )
-    return join_lookup(rows.where("reference = ''"), offered, ["feed", "item_id"]).selectExpr(
+    blank = materialize(rows.where("reference = ''"))
+    return join_lookup(blank, offered, ["feed", "item_id"]).selectExpr(
         "feed",
         "statement_date",
         "item_id",
@@ -116,15 +117,20 @@ def suggest_references(feeds: Feeds) -> DataFrame:
 
 def double_bookings(feeds: Feeds, within_seconds: int = 300) -> DataFrame:
     """Transactions that closely follow one with another id but the same card, outlet and amount."""
-    rows = (
-        normalize_feed(feeds, "loyalty", "item_id", "card_no", "outlet_code")
-        .where("card_no <> '' AND outlet_code <> '' AND item_time IS NOT NULL")
-        .where(is_usable_id("item_id"))
-        .select("card_no", "outlet_code", "amount", "item_time", "item_id")
-    )
+    keys = ["card_no", "outlet_code", "amount"]
+
+    def swipes(raw: DataFrame) -> DataFrame:
+        return (
+            normalize_feed({"loyalty": raw}, "loyalty", "item_id", "card_no", "outlet_code")
+            .where("card_no <> '' AND outlet_code <> '' AND item_time IS NOT NULL")
+            .where(is_usable_id("item_id"))
+            .select(*keys, "item_time", "item_id")
+        )
+
+    heavy = heavy_keys(feeds["loyalty"], keys, swipes)
     # Redelivered copies sort right behind their original, so the test on ids also passes them over.
     return (
-        with_previous(rows, ["card_no", "outlet_code", "amount"], ["item_time", "item_id"])
+        with_previous(swipes(feeds["loyalty"]), keys, ["item_time", "item_id"], heavy=heavy)
         .selectExpr("*", "BIGINT(item_time - previous.item_time) AS gap_seconds")
         .where(f"previous.item_id <> item_id AND gap_seconds <= {within_seconds}")
         .selectExpr(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
@@ -102,24 +102,9 @@ class Report:
             log.info("reconciled %s to %s", dates[0], dates[-1])
         return pending
 
-    def write_tables(
-        self, tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *beside: Callable[[], None]
-    ) -> None:
-        """Replace some dates of some tables. Nothing starts until all headers have proved fit."""
-
-        def write(name: str, table: DataFrame) -> None:
-            # Sorting by origin last lets the rows of a heavy reference go to several tasks.
-            ordered = table.orderBy(*_WRITTEN_ORDER, F.spark_partition_id())
-            path = f"{self.folder}/{name}"
-            replace_dates(
-                ordered, path, "STATEMENT_DATE", dates, self.file_format, file_empty_dates=True
-            )
-
-        writes = [
-            partial(write, name, uppercase_headers(rename_columns(table, self.headers)))
-            for name, table in tables.items()
-        ]
-        run_together(self.spark, *writes, *beside)
+    def replace_summary(self, summary: DataFrame, dates: Sequence[dt.date]) -> None:
+        """Replace only the summary of some dates."""
+        self._replace(SUMMARY_TABLE, self._headed(summary).orderBy(*_WRITTEN_ORDER), dates)
 
     def table(self, name: str, day: dt.date | None = None) -> DataFrame:
         """Read a table back under its written headers, for one date or for all.
@@ -203,11 +188,28 @@ class Report:
                 return total_summary_of(prepared.totals)
             return classic_summary_of(prepared.totals, prepared.absences.heavy)
 
+        def write_table(name: str, table: DataFrame) -> None:
+            self._replace(name, ranges.sort(table, _WRITTEN_ORDER), prepared.dates)
+
         def quarantine() -> None:
             write_quarantine(prepared.invalid_rows(), f"{self.folder}/quarantine", prepared.dates)
 
-        tables = run_together(self.spark, summary, *(partial(prepared.detail, it) for it in FEEDS))
-        self.write_tables(dict(zip(TABLE_NAMES, tables, strict=True)), prepared.dates, quarantine)
+        ranges, *tables = run_together(
+            self.spark,
+            partial(prepared.ranges, [name.lower() for name in _WRITTEN_ORDER]),
+            summary,
+            *(partial(prepared.detail, feed) for feed in FEEDS),
+        )
+        # Nothing is written until the headers of all tables have proved fit.
+        headed = dict(zip(TABLE_NAMES, map(self._headed, tables), strict=True))
+        run_together(self.spark, quarantine, *(partial(write_table, *it) for it in headed.items()))
+
+    def _headed(self, table: DataFrame) -> DataFrame:
+        return uppercase_headers(rename_columns(table, self.headers))
+
+    def _replace(self, name: str, ordered: DataFrame, dates: Iterable[dt.date]) -> None:
+        path, file_format = f"{self.folder}/{name}", self.file_format
+        replace_dates(ordered, path, "STATEMENT_DATE", dates, file_format, file_empty_dates=True)
 
     def _record_progress(self, run_id: str, dates: Sequence[dt.date]) -> None:
         done = self.spark.range(1, numPartitions=1).select(

@@ -14,7 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.functions.money import or_zero
 from crossfoot.operators.columns import union_all
+from crossfoot.operators.range_sort import Ranges, balanced_ranges
 from crossfoot.operators.skew import heavy_totals
 from crossfoot.plans.feeds.normalize import (
     BATCH_KEY,
@@ -36,21 +38,25 @@ _KIND = f"""
 
 @dataclass(frozen=True)
 class PreparedFeeds:
-    """The staged feeds, their totals and absences, and the dates on which they have any row."""
+    """The staged feeds, their totals and absences, and the valid rows of each of their dates."""
 
     feeds: dict[str, WholeFeed]
     source_names: DataFrame
     totals: DataFrame
     absences: remarks.Absences
-    dates: Sequence[dt.date]
+    dates: dict[dt.date, int]
 
     def on_dates(self, dates: Sequence[dt.date]) -> PreparedFeeds:
         """The same for some consecutive dates."""
         wanted = F.col("statement_date").between(dates[0], dates[-1])
         feeds = {name: it._replace(rows=it.rows.where(wanted)) for name, it in self.feeds.items()}
         absences = self.absences._replace(references=self.absences.references.where(wanted))
-        totals = self.totals.where(wanted)
-        return replace(self, feeds=feeds, totals=totals, absences=absences, dates=dates)
+        totals, counts = self.totals.where(wanted), {day: self.dates.get(day, 0) for day in dates}
+        return replace(self, feeds=feeds, totals=totals, absences=absences, dates=counts)
+
+    def ranges(self, keys: Sequence[str]) -> Ranges:
+        """Ranges of some keys of the totals that hold about equally many rows."""
+        return balanced_ranges(self.totals, keys, "rows", sum(self.dates.values()))
 
     def invalid_rows(self) -> DataFrame:
         """The rows for the quarantine, with their evidence."""
@@ -82,13 +88,14 @@ def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
     parsed = run_together(spark, *(partial(staged, name) for name in FEEDS))
     rows = with_source_name(union_all(map(valid, parsed)), source_names)
     totals = materialize(summary.totals_of(rows))
-    dated = [totals, *(feed.rows.where("kind = 'invalid'") for feed in parsed)]
+    invalid = (feed.rows.where("kind = 'invalid'").select("statement_date") for feed in parsed)
+    dated = union_all([totals.select("statement_date", "rows"), *invalid])
     lacking, heavy, dates = run_together(
         spark,
         lambda: materialize(remarks.lacking_among(totals)),
         lambda: heavy_totals(totals, BATCH_KEY, "rows"),
-        lambda: union_all(it.select("statement_date") for it in dated).distinct().collect(),
+        dated.groupBy("statement_date").agg(or_zero(F.sum("rows"))).collect,
     )
     by_name = dict(zip(FEEDS, parsed, strict=True))
     absences = remarks.Absences(lacking, heavy)
-    return PreparedFeeds(by_name, source_names, totals, absences, sorted(day for (day,) in dates))
+    return PreparedFeeds(by_name, source_names, totals, absences, dict(sorted(dates)))

@@ -26,7 +26,7 @@ from crossfoot.plans.report.summary import (
     finish_lines,
     total_lines,
 )
-from crossfoot.plans.report.wording import SUMMARY_LAYOUT, SUMMARY_TABLE
+from crossfoot.plans.report.wording import SUMMARY_LAYOUT
 from crossfoot.sinks.files import replace_dates
 from crossfoot.sources.feeds import FEEDS, Feeds, on_dates, statement_dates
 from crossfoot.workspace import materialize, run_together, stage
@@ -57,7 +57,7 @@ def release_rows(feeds: Feeds, folder: str) -> DataFrame:
         spark,
         partial(replace_dates, evidence, f"{folder}/released", "statement_date", dates),
         partial(write_quarantine, repaired, f"{folder}/quarantine", dates),
-        partial(report.write_tables, {SUMMARY_TABLE: restated.select(*SUMMARY_LAYOUT)}, affected),
+        partial(report.replace_summary, restated.select(*SUMMARY_LAYOUT), affected),
     )
     return _changes(lines, restated, released)
 

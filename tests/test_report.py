@@ -159,12 +159,9 @@ def test_a_daily_run_replaces_its_own_date_entirely_and_no_other(spark, inputs,
     assert rows_of(report.quarantine(), "statement_date") == {(day(1),): 1}
 
 
-def test_written_tables_have_report_headers_and_order(spark, awkward, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        queries.recon_report_bundle(spark, awkward, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_written_tables_have_report_headers_and_order(spark, awkward, tmp_path, group_limit):
+    group_limit(100)
+    queries.recon_report_bundle(spark, awkward, str(tmp_path))
     for table in ("Summary", "SAP_GL", ALP, CAP):
         parts = sorted((tmp_path / table / f"STATEMENT_DATE={DAY}").glob("part-*"))
         rows = [row for path in parts for row in pq.ParquetFile(path).read().to_pylist()]
