@@ -8,7 +8,6 @@ block of queries is searched in every shard, and the shards' best rows are merge
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +71,8 @@ def search_index(
 
     The score is the Euclidean distance of the original vectors in double precision, and ties go to
     the smaller id. A row with the query's own id is never returned, nor a vector of another
-    length. Queries are cleaned like the rows of the index. An id that comes with several vectors
-    is listed once, at its smallest distance. With fewer than ``k`` candidates, all are returned.
+    length. Queries are cleaned like the rows of the index. Different vectors under one id are
+    separate candidates, and as queries share one list, which is shorter if candidates are too few.
     """
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
@@ -99,12 +98,8 @@ def search_index(
     layout = "query_id long, vec_id long, score double"
     found = nodes.groupBy(*job).cogroup(asked).applyInArrow(search, layout)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    # Spark cuts each task's rows to the best k of a query before it shuffles them.
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -151,13 +146,9 @@ def _nearest_rows(
     # The ids of a node are in order and tie, so only its first k, and one to spare, can be wanted.
     all_ids, offsets = ids
     counts = np.minimum(np.diff(offsets)[node], k + 1)
-    found = pd.DataFrame(
-        {
-            "query_id": np.repeat(own[query], counts),
-            "vec_id": all_ids[arrays.ranges(offsets[node], counts)],
-            "score": np.repeat(score, counts),
-        }
-    )
-    found = found[found.query_id != found.vec_id].sort_values(["score", "vec_id"])
-    best = found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
-    return pa.Table.from_pandas(best, _FOUND, preserve_index=False).replace_schema_metadata()
+    query, score = np.repeat(query, counts), np.repeat(score, counts)
+    vec_id = all_ids[arrays.ranges(offsets[node], counts)]
+    order = np.lexsort([vec_id, score, query])
+    order = order[vec_id[order] != own[query[order]]]
+    best = order[arrays.ranges(0, np.bincount(query[order])) < k]
+    return pa.table([own[query[best]], vec_id[best], score[best]], schema=_FOUND)
