@@ -3,8 +3,8 @@
 Encodings form a monoid: the product of two is the encoding of their bytes put together. So bytes
 are encoded by halves, and the halves are joined by encoding again a window of tokens around the
 seam. A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the
-encoding of theirs (Berglund and van der Merwe, 2023). Hence, once the window's outer tokens come
-out unchanged, nothing beyond them can change, and the window need not grow any more.
+encoding of theirs (Berglund and van der Merwe, 2023). Hence, once the window's outer tokens pass
+that test with their neighbours outside, nothing out there can change, and the window stops growing.
 
 Halves and windows recur far more often than whole words, so nearly every step is a cache hit.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Mapping
-from itertools import pairwise
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -80,18 +80,21 @@ class Tokenizer:
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the leftmost lowest-ranked pair, repeatedly."""
-        rank = self.ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank(left + right, MAX_VOCABULARY) for left, right in pairwise(parts)]
-        while pairs and (best := min(pairs)) < MAX_VOCABULARY:
-            at = pairs.index(best)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], MAX_VOCABULARY)
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], MAX_VOCABULARY)
-        return tuple(parts)
+        rank, size = self.ranks.get, len(data)
+        # Where the token that starts at a byte ends, and where the one that ends there starts.
+        ends, starts = list(range(1, size + 2)), list(range(-1, size))
+        pairs = [(rank(data[at : at + 2]), at, at + 2) for at in range(size - 1)]
+        heap = sorted(pair for pair in pairs if pair[0] is not None)
+        while heap:
+            _, start, end = heappop(heap)
+            middle = ends[start]
+            if not start < middle < end or ends[middle] != end:
+                continue
+            ends[start], starts[end], ends[middle] = end, start, 0
+            for a, b in ((starts[start], end), (start, ends[end])):
+                if a >= 0 and b <= size and (found := rank(data[a:b])) is not None:
+                    heappush(heap, (found, a, b))
+        return tuple(data[at : ends[at]] for at in range(size) if ends[at])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The monoid's product: from the encodings of two byte strings, that of both in a row."""
@@ -100,9 +103,9 @@ class Tokenizer:
         back = ahead = 1
         while True:
             window = self._windows[b"".join(left[-back:] + right[:ahead])]
-            if back < len(left) and window[0] != left[-back]:
+            if back < len(left) and not self._stay_apart(left[-back - 1], window[0]):
                 back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
+            elif ahead < len(right) and not self._stay_apart(window[-1], right[ahead]):
                 ahead *= 2
             else:
                 return left[:-back] + window + right[ahead:]
@@ -111,7 +114,8 @@ class Tokenizer:
         """Encode bytes by halves."""
         if len(data) <= LEAF_BYTES:
             return self._windows[data]
-        middle = len(data) // 2
+        # A round middle keeps long runs of one byte in step, which keeps their windows small.
+        middle = len(data) // 64 * 32 or len(data) // 2
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def encode(self, text: str) -> np.ndarray:
@@ -119,8 +123,8 @@ class Tokenizer:
         if len(text) > LEAF_CHARACTERS and (seam := self._seams.search(text, len(text) // 2)):
             halves = text[: seam.start()], text[seam.start() :]
             return np.concatenate([self.encode(half) for half in halves])
-        packed = b"".join(map(self._piece_ids.__getitem__, self._pieces.findall(text)))
-        return np.frombuffer(packed, np.int32)
+        pieces = self._pieces.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: pa.Array) -> bytes:
         """The bytes of some ids. An id that is null or not in the vocabulary is an error."""
@@ -131,6 +135,9 @@ class Tokenizer:
             raise IndexError("a token id is not in the vocabulary")
         return flat_bytes(tokens)[0].tobytes()
 
+    def _stay_apart(self, first: bytes, second: bytes) -> bool:
+        return self._windows[first + second] == (first, second)
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         tokens = (data,) if data in self.ranks else self.reduce(data)
