@@ -156,7 +156,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     clean = docs.where(docs.doc_id.isin(good.tolist())).orderBy("n_chars").tail(3)
     # The password is made up for the test.
     leaky = " ".join(sorted(clean[1].text.split(". "))) + " password=made-up-for-this"
-    planted = [(901, f"{clean[0].text} Again."), (902, leaky), (903, "!!! " * 99), (904, None)]
+    planted = [(9001, f"{clean[0].text} Again."), (9002, leaky), (9003, "!!! " * 99), (9004, None)]
     more = [(*row, None, None, 0) for row in planted] + [tuple(clean[2])]
     docs = docs.union(spark.createDataFrame(more, docs.schema)).selectExpr("*", "1 AS score")
 
@@ -166,10 +166,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
         outputs.append(docs.toPandas())
     given, filtered, unique, redacted, mixed, encoded = (it.set_index("doc_id") for it in outputs)
     assert all(list(it) == list(given) for it in (filtered, unique, redacted, mixed))
-    assert {901, 902, *good} <= set(filtered.index) and 903 not in filtered.index
-    assert 901 not in unique.index and unique.index.is_unique and unique.text.is_unique
-    assert redacted.text[902].endswith("password=[REDACTED]") and len(redacted) == len(unique)
-    assert redacted.n_chars[902] == len(redacted.text[902])
+    assert {9001, 9002, *good} <= set(filtered.index) and 9003 not in filtered.index
+    assert 9001 not in unique.index and unique.index.is_unique and unique.text.is_unique
+    assert redacted.text[9002].endswith("password=[REDACTED]") and len(redacted) == len(unique)
+    assert redacted.n_chars[9002] == len(redacted.text[9002])
     assert 0.3 < mixed.n_chars.sum() / redacted.n_chars.sum() < 0.7
     ids = mixed.text.fillna("").map(library_encoder(recipes.tokenizer().ranks))
     assert encoded.token_ids.map(list).to_dict() == ids.to_dict()
