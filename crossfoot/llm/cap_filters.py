@@ -62,17 +62,22 @@ def near_duplicate_vectors(
     if not 0.5 <= threshold <= 1 or not 0 < miss_chance < 1:
         raise ValueError("the threshold must lie from 0.5 to 1")
     label = F.col(within).cast("string") if within else F.lit("")
-    vector = usable_vector().alias("vector")
-    group = F.concat(F.array_size(vector), F.lit(":"), label).alias("group")
-    key = F.when(F.col("vec_id").isNotNull() & group.isNotNull(), F.struct(group, vector))
-    keyed = vectors.select(key.alias("key"), "vec_id")
+    group = F.when(F.isnotnull("vec_id"), F.concat(F.array_size("embedding"), F.lit(":"), label))
+    # 128 bits stand for a vector in its group, so that bringing results back moves no vectors.
+    key = F.struct(*(F.xxhash64(F.lit(half), group, "embedding").alias(half) for half in "ab"))
+    described = key.alias("key"), group.alias("group"), usable_vector().alias("vector")
+    keyed = vectors.select("vec_id", *described)
     nodes = settle(
-        keyed.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        keyed.dropna()
+        .groupBy("key", "group")
+        .agg(
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = nodes.groupBy("key.group").count().agg(F.max("count")).first()[0] or 1
+    largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     listed = settle(_with_filters(nodes, CHANCE_LOAD / (largest + 100), threshold, miss_chance))
 
     def compare(rows: pa.RecordBatch, left: slice, right: slice) -> list[np.ndarray] | None:
@@ -87,7 +92,8 @@ def near_duplicate_vectors(
     found = settle(found.union(in_cores))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     links = found.where("node <> root").select("node", "root")
-    by_vector = smallest_reachable(nodes.join(counts.hint("merge"), "node", "left"), links)
+    counted = nodes.drop("group", "vector").join(counts.hint("merge"), "node", "left")
+    by_vector = smallest_reachable(counted, links)
     return unpack(
         attach(vectors, key, settle(by_vector), heavy_keys(keyed, ["key"])),
         {
@@ -111,7 +117,7 @@ def _with_filters(nodes: DataFrame, cap_share: float, threshold: float, miss: fl
                     yield _decoded(alike.slice(start, _VECTORS_AT_ONCE), codes(length))
 
     layout = "node long, copies long, group string, unit array<double>, filters array<long>"
-    return nodes.select("node", "copies", "key.*").mapInArrow(decode, layout)
+    return nodes.select("node", "copies", "group", "vector").mapInArrow(decode, layout)
 
 
 def _decoded(rows: pa.RecordBatch, codes: list[ProductCode]) -> pa.RecordBatch:
