@@ -175,7 +175,7 @@ def _memberships(keyed: DataFrame, model: DataFrame, domains: Sequence[str]) ->
 class _Fit:
     """Projected gradient descent on the sum of ``(expected - target)² / supply`` over all targets.
 
-    A rate lives in its document's row. One step is one aggregate, which tells the driver a total
+    A rate lives in its document's row. One step is one aggregate, which collects a single total
     for each target, and one expression, which moves every rate against its own gradient. Targets
     are numbered: the domains, the listed sources, and all other sources together.
     """

@@ -22,7 +22,7 @@ from crossfoot.llm.support.rows import unpack
 from crossfoot.workspace import settle
 
 RECORD_OVERHEAD = 16
-# The driver holds a few numbers per range, and a sample of about this many positions per range.
+# A few numbers are collected for each range, and a sample of about this many positions.
 MAX_RANGES = 200_000
 SAMPLES_PER_RANGE = 16
 _TIE_BITS = 24
