@@ -88,6 +88,10 @@ def combined_cells(chunks: DataFrame) -> DataFrame:
 
 def write_combined_csv(chunks: DataFrame, header: Sequence[str], path: str) -> None:
     """Replace the CSV files at ``path``. Each has the header; by name they are in order."""
-    stacked = chunks.where("row_count > 0").orderBy(*_stacking_order())
-    rows = widened_rows(stacked.withColumn("combined_header", text_array(header)))
-    replace_csv_records(rows.select("cells"), header, path)
+    filled = chunks.where("row_count > 0")
+    if header and filled.isEmpty():
+        records = chunks.sparkSession.sql("SELECT CAST(NULL AS array<string>) AS cells")
+    else:
+        stacked = filled.orderBy(*_stacking_order())
+        records = widened_rows(stacked.withColumn("combined_header", text_array(header)))
+    replace_csv_records(records.select("cells"), header, path)

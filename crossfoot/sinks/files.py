@@ -87,7 +87,8 @@ def replace_csv_records(records: DataFrame, header: Sequence[str], path: str) ->
     """Write a column of arrays as CSV of any width, in the same dialect and in the rows' order.
 
     Spark's own CSV writer needs a column for each cell. Its text writer, which ends file names in
-    ``.txt``, takes finished lines, and the first line of each file brings the header along.
+    ``.txt``, takes finished lines, and the first line of each file brings the header along. A
+    single null in place of all records gives the header alone.
     """
 
     def line(cells: Column) -> Column:
