@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crossfoot.llm.support.arrays import matrix, offsets_of, per_text, rows_as_lists
 from crossfoot.llm.support.rows import free_name
 from crossfoot.llm.text_features import text_features
-from crossfoot.operators.skew import join_lookup
+from crossfoot.operators.skew import heavy_keys, join_lookup
 from crossfoot.workspace import settle
 
 # A measure may be bad when it is too low and when it is too high, so each is cut into ramps.
@@ -72,13 +72,12 @@ def fit_quality_model(
     Null ids and grades are ignored, and so is an id graded both ways. Without examples of both
     kinds there is no preference: every text scores 0.5 and counts as good.
     """
-    features = per_text(_feature_lists, "array<double>", "text").alias("features")
     agreed = (
         grades.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.expr("IF(min(quality) = max(quality), max(quality) = 1, NULL) AS good"))
     )
-    measured = join_lookup(settle(docs.select("doc_id", features)), agreed, ["doc_id"])
+    measured = join_lookup(_measured(docs), agreed, ["doc_id"])
     good, bad = (
         measured.where(kind)
         .orderBy(F.xxhash64("doc_id"), "features")
@@ -88,15 +87,43 @@ def fit_quality_model(
         for kind in ("good", "NOT good")
     )
     if not (len(good) and len(bad)):
-        return _blank_model(text_features(pa.array([""])))
+        return _indifferent_model()
 
-    examples = np.concatenate([matrix(good), matrix(bad)])
     random = np.random.default_rng(0)
     pairs = pairs_per_example * max(len(good), len(bad))
     winners, losers = (random.permutation(pairs) % len(side) for side in (good, bad))
-    model = _blank_model(examples)
-    weights = fit_preferences(model.ramps(examples), winners, len(good) + losers, ridge)
-    return _with_cut(replace(model, weights=weights), measured, quantile)
+    return _with_cut(_ranking(good, bad, winners, losers, ridge), measured, quantile)
+
+
+def fit_preference_model(
+    docs: DataFrame,
+    preferences: DataFrame,
+    quantile: float,
+    max_pairs: int = 20_000,
+    ridge: float = 1e-4,
+) -> QualityModel:
+    """Learn from ``preferences``: rows that rate the document ``winner_id`` above ``loser_id``.
+
+    At most ``max_pairs`` of them are used, chosen by a hash. The cut lies at the ``quantile`` of
+    the strengths of all ``docs``.
+
+    A pair with a null or unknown id, or with one id twice, is ignored. A repeated pair counts once,
+    and opposite ones offset each other. Of several texts with one id, the same one always stands
+    for it. Without a usable pair every text scores 0.5 and counts as good.
+    """
+    measured = _measured(docs)
+    by_id = settle(measured.groupBy("doc_id").agg(F.min("features").alias("features")))
+    ids = ["winner_id", "loser_id"]
+    pairs = stated = settle(preferences.select(*ids).where("winner_id <> loser_id").distinct())
+    for key, side in zip(ids, ("winner", "loser"), strict=True):
+        pairs = join_lookup(pairs, by_id.toDF(key, side), [key], "inner", heavy_keys(stated, [key]))
+    drawn = pairs.orderBy(F.xxhash64(*ids), *ids).limit(max_pairs).toArrow()
+    if not len(drawn):
+        return _indifferent_model()
+
+    each = np.arange(len(drawn))
+    model = _ranking(drawn["winner"], drawn["loser"], each, each, ridge)
+    return _with_cut(model, measured.withColumn("good", F.expr("boolean(NULL)")), quantile)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -135,6 +162,29 @@ def fit_preferences(
     return weights
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    features = per_text(_feature_lists, "array<double>", "text")
+    return settle(docs.select("doc_id", features.alias("features")))
+
+
+def _ranking(
+    better: pa.ChunkedArray,
+    worse: pa.ChunkedArray,
+    winners: np.ndarray,
+    losers: np.ndarray,
+    ridge: float,
+) -> QualityModel:
+    """A model without a cut, for pairs of a position among the better and one among the worse."""
+    examples = np.concatenate([matrix(better), matrix(worse)])
+    model = _blank_model(examples)
+    weights = fit_preferences(model.ramps(examples), winners, len(better) + losers, ridge)
+    return replace(model, weights=weights)
+
+
+def _indifferent_model() -> QualityModel:
+    return _blank_model(text_features(pa.array([""])))
+
+
 def _blank_model(examples: np.ndarray) -> QualityModel:
     knots = np.quantile(examples, _KNOTS, axis=0).T
     return QualityModel(knots, np.zeros(np.diff(knots).size))

@@ -4,7 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crossfoot.llm.quality import fit_preferences, fit_quality_model, keep_good, score_quality
+from crossfoot.llm.quality import (
+    fit_preference_model,
+    fit_preferences,
+    fit_quality_model,
+    keep_good,
+    score_quality,
+)
 from crossfoot.llm.text_features import text_features
 from tests.llm import samples
 
@@ -48,6 +54,27 @@ def test_a_given_quantile_sets_the_share_rejected(corpus, known):
     assert keep_good(corpus, model).count() == pytest.approx(240, abs=10)
 
 
+UNUSABLE_PAIRS = [(None, 5), (1, None), (5, 5), (9_999, 1), (5, 9_999)]
+
+
+def preferences(spark, rows):
+    return samples.with_clashes(spark.createDataFrame(rows, "winner_id long, loser_id long"))
+
+
+def test_stated_preferences_classify_unseen_documents(spark, corpus):
+    right = [(at, at * 35 % 300) for at in range(300) if at % 5]
+    stated = preferences(spark, right + UNUSABLE_PAIRS + [(35, 1)] * 500)
+    model = fit_preference_model(samples.with_clashes(corpus), stated, quantile=0.2, max_pairs=200)
+    kept = {it.doc_id for it in keep_good(corpus, model).where("doc_id >= 300").collect()}
+    assert len(kept ^ {at for at in range(300, 600) if at % 5}) <= 3
+
+
+def test_without_a_usable_pair_everything_is_kept(spark, corpus):
+    for docs, rows in ((corpus, UNUSABLE_PAIRS), (samples.documents(spark, []), [(1, 5)])):
+        model = fit_preference_model(docs, preferences(spark, rows), quantile=0.5)
+        assert keep_good(corpus, model).count() == 600
+
+
 def test_awkward_rows_get_scores(spark, model):
     rows = samples.awkward_documents()
     result = score_quality(samples.with_clashes(samples.documents(spark, rows)), model).collect()
