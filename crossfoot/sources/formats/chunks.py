@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, groupby, islice
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile
 
@@ -16,6 +17,8 @@ from crossfoot.sources.formats.workbooks import Cell, serial_text, xlsb_cells, x
 CHUNK_ROWS = 100
 # A longer attachment is read twice, once to check it and once to emit it, rather than held whole.
 HELD_CHUNKS = 2_000
+# Likewise a larger sheet, once to find its width and once for its rows.
+HELD_CELLS = 500_000
 # The extent of a sheet in both workbook formats. An address beyond it is damage.
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
 # The format of a message that could not be taken apart, and so may hide attachments.
@@ -81,9 +84,9 @@ def _tables(
     if file_format == "csv":
         yield None, _csv_records(io.BytesIO(content))
     elif file_format == "xlsx":
-        yield None, _sheet_records(xlsx_cells(content), header_row=banner_rows)
+        yield None, _sheet_records(xlsx_cells, content, header_row=banner_rows)
     elif file_format == "xlsb":
-        yield None, _sheet_records(xlsb_cells(content))
+        yield None, _sheet_records(xlsb_cells, content)
     elif file_format == WHOLE_MESSAGE:
         raise ValueError("the message is nested too deeply, or its boundaries cannot be read")
     else:
@@ -116,19 +119,36 @@ def _csv_records(stream: BinaryIO) -> Iterator[Record]:
         raise ValueError("there is no header")
 
 
-def _sheet_records(cells: Iterable[Cell], header_row: int = 0) -> Iterator[Record]:
+def _sheet_records(
+    read_cells: Callable[[bytes], Iterable[Cell]], content: bytes, header_row: int = 0
+) -> Iterator[Record]:
     """A sheet from its header, which is as wide as any row, down to its last used row."""
-    sheet: dict[int, dict[int, str | None]] = defaultdict(dict)
+    held, last_row, last_column, in_order = [], 0, -1, True
+    for cell in _used_cells(read_cells(content)):
+        in_order &= cell[0] >= last_row
+        last_row, last_column = cell[0], max(last_column, cell[1])
+        if len(held) < HELD_CELLS:
+            held.append(cell)
+    cells = held if len(held) < HELD_CELLS else _used_cells(read_cells(content))
+    # Both formats prescribe ascending rows. Only a sheet that breaks this has to be held whole.
+    cells = cells if in_order else sorted(cells, key=itemgetter(0))
+
+    due = header_row
+    for used_row, found in groupby(cells, itemgetter(0)):
+        texts = {column_no: text for _, column_no, text in found}
+        for row_no in range(due, used_row + 1):
+            row = texts if row_no == used_row else {}
+            end = last_column if row_no == header_row else max(row, default=-1)
+            yield list(map(row.get, range(end + 1)))
+        due = max(due, used_row + 1)
+
+
+def _used_cells(cells: Iterable[Cell]) -> Iterator[Cell]:
     for row_no, column_no, text in cells:
         if not (0 <= row_no < SHEET_ROWS and 0 <= column_no < SHEET_COLUMNS):
             raise ValueError("a cell lies outside the sheet")
         if text != "":
-            sheet[row_no][column_no] = text
-    last_column = max(map(max, sheet.values()), default=-1)
-    for row_no in range(header_row, max(sheet, default=-1) + 1):
-        row = sheet.pop(row_no, {})
-        end = last_column if row_no == header_row else max(row, default=-1)
-        yield list(map(row.get, range(end + 1)))
+            yield row_no, column_no, text
 
 
 def _convert_serials(header: list[str], rows: list[Record]) -> None:

@@ -183,6 +183,22 @@ def test_xlsx_shape():
     assert records(mail.xlsx_from_xml('<row><c r="ZZZZZZZ1"><v>1</v></c></row>'), "xlsx") is None
 
 
+@pytest.mark.parametrize("held_cells", [1, 4, 5, 100])
+@pytest.mark.parametrize("stored_order", [(1, 2, 5), (5, 1, 2)])
+def test_a_sheet_reads_alike_held_or_streamed(monkeypatch, held_cells, stored_order):
+    monkeypatch.setattr(chunks, "HELD_CELLS", held_cells)
+    columns = {1: "A", 2: "AB", 5: "C"}
+    rows = (
+        f'<row r="{n}">' + "".join(f'<c r="{at}{n}"><v>{n}</v></c>' for at in columns[n]) + "</row>"
+        for n in stored_order
+    )
+    book = mail.xlsx_from_xml("".join(rows))
+    below = [[], [], [None, None, "5"]]
+    assert records(book, "xlsx") == [["1", "Unnamed: 1", "Unnamed: 2"], ["2", "2"], *below]
+    assert records(book, "xlsx", banner_rows=1) == [["2", "2.1", "Unnamed: 2"], *below]
+    assert records(book, "xlsx", banner_rows=2)[1:] == below[1:]
+
+
 def test_xlsx_dates_counted_from_1904():
     book = mail.xlsx_from_xml('<row><c s="1"><v>0</v></c></row>', "", '<workbookPr date1904="1"/>')
     assert records(book, "xlsx") == [["1904-01-01 00:00:00"]]
