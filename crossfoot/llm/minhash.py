@@ -101,12 +101,14 @@ def _grouped(
 
     by_set = smallest_reachable(nodes.drop("key", "bands"), links.union(more))
     by_text = settle(join_lookup(signed.select("key", "set").distinct(), by_set, ["set"]))
+    component = F.expr("nvl2(row.doc_id, least(component_id, row.doc_id), NULL)")
+    # All in one projection: through a second, Spark would shuffle texts that nobody reads.
     results = {
         "n_shingles": F.expr("coalesce(n_shingles, 0)"),
-        "component_id": F.expr("nvl2(row.doc_id, least(component_id, row.doc_id), NULL)"),
+        "component_id": component,
+        "kept": component.eqNullSafe(F.col("row.doc_id")),
     }
-    grouped = attach(docs, text_key(), by_text, heavy).withColumns(results)
-    return grouped.withColumn("kept", F.expr("row.doc_id <=> component_id"))
+    return attach(docs, text_key(), by_text, heavy).withColumns(results)
 
 
 def _signatures(texts: pa.Array, words: int, bands: int) -> pa.Array:

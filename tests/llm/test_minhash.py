@@ -8,6 +8,7 @@ import pyarrow as pa
 from crossfoot.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from crossfoot.llm.shingles import shingle_sets, super_minhash
 from crossfoot.llm.support.arrays import offsets_of
+from crossfoot.workspace import stage
 from tests.llm import samples
 
 
@@ -63,6 +64,15 @@ def test_one_row_of_each_group_stays(spark):
     samples.assert_same_rows(kept, [(*row, "own") for row in [(1, text), *unlinked]])
 
 
+def test_texts_are_not_shuffled_for_a_reader_of_ids(spark):
+    docs = stage(samples.documents(spark, [(1, "same words"), (2, "same words"), (3, "others")]))
+    groups = near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id", "kept")
+    plan = groups._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.child()
+    assert "string" not in plan.left().schema().catalogString()
+
+
 def test_no_documents(spark):
     check(samples.documents(spark, []), [], 5, "0.8")
 
