@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crossfoot.operators.ordering import with_previous
 from crossfoot.operators.skew import join_lookup
 from crossfoot.plans.mail.searches import match_searches, usual_banner_rows
+from crossfoot.sizing import small_batches
 from crossfoot.sources.attachments import decode, table_headers
 from crossfoot.sources.mailbox import (
     ATTACHMENT_KEY,
@@ -31,7 +32,8 @@ def layout_changes(messages: DataFrame) -> DataFrame:
     """The tables whose header differs from that of the same sender's previous table, and how."""
     order = [*ATTACHMENT_KEY, "member_idx"]
     tables = table_headers(decode_mailbox(messages, with_rows=False)).where("sender IS NOT NULL")
-    tables = materialize(tables.select(*order, "sender", "header"))
+    with small_batches(messages.sparkSession):
+        tables = materialize(tables.select(*order, "sender", "header"))
     return (
         with_previous(tables, ["sender"], order, ["header"])
         .where("header <> previous.header")

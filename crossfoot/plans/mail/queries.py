@@ -8,6 +8,7 @@ from crossfoot.operators.columns import with_doubles
 from crossfoot.plans.mail import combine, ingest, landing, monitoring, searches, settlements
 from crossfoot.plans.mail.reprocessing import rebuild_feeds
 from crossfoot.sinks.files import replace_table
+from crossfoot.sizing import small_batches
 from crossfoot.sources.attachments import aligned_rows, cells, decode, file_audit, unreadable_files
 from crossfoot.sources.mailbox import (
     ATTACHMENT_KEY,
@@ -17,7 +18,7 @@ from crossfoot.sources.mailbox import (
     with_headers,
 )
 from crossfoot.sources.tables import read_table
-from crossfoot.workspace import output_folder, stage
+from crossfoot.workspace import materialize, output_folder, stage
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +34,8 @@ def _decoded(
 
 def _cell_list(chunks: DataFrame, quarantine: str | None, *members: str) -> DataFrame:
     """List the unreadable files in the quarantine table, and return the cells of the others."""
-    chunks = stage(chunks)
+    with small_batches(chunks.sparkSession):
+        chunks = stage(chunks)
     quarantine = quarantine or output_folder(chunks.sparkSession, "quarantine")
     replace_table(unreadable_files(chunks), quarantine)
     return cells(chunks).select(
@@ -103,7 +105,8 @@ def read_xlsb_attachments(
 def unreadable_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, archives and workbooks that the four readers pass over, each with the reason."""
     chunks = monitoring.decode_mailbox(read_messages(spark, data_dir), with_rows=False)
-    return unreadable_files(chunks, "sender")
+    with small_batches(spark):
+        return materialize(unreadable_files(chunks, "sender"))
 
 
 def ingest_file_audit(
@@ -112,7 +115,8 @@ def ingest_file_audit(
     """Write an account of every accepted attachment, with reasons, and return its figures."""
     output_dir = output_dir or output_folder(spark, "file-audit")
     chunks = monitoring.decode_mailbox(read_messages(spark, data_dir), with_rows=False)
-    replace_table(file_audit(chunks), output_dir)
+    with small_batches(spark):
+        replace_table(file_audit(chunks), output_dir)
     return spark.read.parquet(output_dir).drop("filename", "reason")
 
 

@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 
 from crossfoot.functions.text import sql_strings
 from crossfoot.operators.columns import quoted
+from crossfoot.sizing import in_runs
 from crossfoot.sources.formats.chunks import NULL_MARKERS, Chunk, read_chunks
 from crossfoot.sources.mailbox import ATTACHMENT_KEY
 
-_BATCH_ROWS = 20_000
+_BATCH_CELLS = 20_000
 _CHUNK = pa.struct(
     {
         "error": pa.string(),
@@ -47,16 +48,13 @@ def decode(
         for batch in batches:
             labels = batch.drop_columns(["content", "_banner_rows"])
             files = zip(batch["content"], batch["file_format"], batch["_banner_rows"], strict=True)
-            origins, chunks, held_rows = [], [], 0
-            for origin, file in enumerate(files):
-                for chunk in read_chunks(*(value.as_py() for value in file)):
-                    origins.append(origin)
-                    chunks.append(chunk if with_rows else chunk._replace(rows=None))
-                    held_rows += chunk.row_count
-                    if held_rows >= _BATCH_ROWS:
-                        yield _labelled(labels.take(origins), chunks)
-                        origins, chunks, held_rows = [], [], 0
-            if chunks:
+            found = (
+                (origin, chunk)
+                for origin, file in enumerate(files)
+                for chunk in read_chunks(*(value.as_py() for value in file), with_rows)
+            )
+            for run in in_runs(found, lambda it: _cell_count(it[1]), _BATCH_CELLS):
+                origins, chunks = map(list, zip(*run, strict=True))
                 yield _labelled(labels.take(origins), chunks)
 
     schema = StructType([*attachments.drop("content").schema, *from_arrow_type(_CHUNK)])
@@ -65,6 +63,10 @@ def decode(
     )
 
 
+def _cell_count(chunk: Chunk) -> int:
+    return len(chunk.header or ()) * (1 + len(chunk.rows or ()))
+
+
 def _labelled(labels: pa.RecordBatch, chunks: list[Chunk]) -> pa.RecordBatch:
     columns = [*labels.columns, *pa.array(chunks, _CHUNK).flatten()]
     return pa.record_batch(columns, names=[*labels.schema.names, *Chunk._fields])

@@ -6,7 +6,7 @@ Everything here works on streams too, and nothing shuffles the messages.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from crossfoot.sizing import BATCH_BYTES, in_runs
 from crossfoot.sources.formats.chunks import WHOLE_MESSAGE
 from crossfoot.sources.formats.mime import UNPARSED, leaf_parts, subject_and_sender
 from crossfoot.sources.tables import read_table, spread, stream_table
@@ -58,11 +59,14 @@ def read_message_files(spark: SparkSession, folder: str, streaming: bool = False
 
 
 def _parsed(parse: Callable[[bytes | None], Any], result: pa.DataType, raw: Column | str) -> Column:
-    """Apply a parser to a binary column, an Arrow batch at a time."""
+    """Apply a parser to a binary column, about ``BATCH_BYTES`` of each Arrow batch at a time."""
 
     @F.arrow_udf(from_arrow_type(result))
-    def parse_batch(batch: pa.Array) -> pa.Array:
-        return pa.array(map(parse, batch.to_pylist()), result)
+    def parse_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            values = (value.as_py() for value in batch)
+            for run in in_runs(values, lambda value: len(value or b""), BATCH_BYTES):
+                yield pa.array(map(parse, run), result)
 
     return parse_batch(raw)
 
