@@ -11,6 +11,7 @@ from crossfoot.operators.columns import union_all
 from crossfoot.plans.feeds.normalize import normalize_feed
 from crossfoot.plans.mail.settlements import settlement_chunks, settlement_rows
 from crossfoot.sinks.merged_table import MergedTable
+from crossfoot.sizing import small_batches
 from crossfoot.sources.feeds import Feeds
 from crossfoot.workspace import materialize
 
@@ -86,7 +87,8 @@ class SettlementTable:
     def load(self, messages: DataFrame) -> None:
         """Merge whole messages in any order, passing over those that were merged before."""
         merged = self._table.read(["messages"]).select("last_message_seq")
-        changes = materialize(_mailed(messages).join(merged, "last_message_seq", "left_anti"))
+        with small_batches(messages.sparkSession):
+            changes = materialize(_mailed(messages).join(merged, "last_message_seq", "left_anti"))
         self._table.merge(union_all([changes, changes.select("last_message_seq")]))
 
     def read(self) -> DataFrame:
@@ -128,7 +130,9 @@ def compare_settlements(messages: DataFrame, feeds: Feeds) -> DataFrame:
 
     Every settlement should have a transaction, but only wallet transactions need a settlement.
     """
-    settled = _latest_mailed(_mailed(messages)).selectExpr(
+    with small_batches(messages.sparkSession):
+        mailed = materialize(_mailed(messages))
+    settled = _latest_mailed(mailed).selectExpr(
         "transaction_id", "amount AS settled_amount", "true AS is_settled"
     )
     booked = _latest_stated(_stated(feeds)).selectExpr(

@@ -6,6 +6,7 @@ from collections import deque
 
 import pytest
 
+from crossfoot.plans.current.transactions import SettlementTable
 from crossfoot.plans.mail import monitoring
 from crossfoot.sizing import BATCH_BYTES_SETTING, in_runs, small_batches, with_settings
 from crossfoot.sources.formats.chunks import read_chunks
@@ -88,3 +89,16 @@ def test_rows_that_are_not_wanted_are_checked_but_not_held():
     assert sum(it.row_count for it in read_chunks(content, "csv", 0, with_rows=False)) == 30_000
     (fault,) = read_chunks(content + b'"', "csv", 0, with_rows=False)
     assert "never closed" in fault.error
+
+
+def test_settlements_are_loaded_in_small_batches(spark, watched, tmp_path):
+    messages, largest_batch = watched
+    table = SettlementTable(spark, str(tmp_path))
+    table.load(messages)
+    assert rows_of(table.read(), "message_count") == {(1,): 20, (2,): 10}
+    assert largest_batch() < 2 * MB
+
+
+def test_rows_that_wait_for_the_end_of_their_file_take_little_more_room_than_it():
+    content = long_file()
+    assert peak_bytes(lambda: read_chunks(content, "csv", 0)) < 2 * len(content)
