@@ -28,18 +28,16 @@ class Ranges(NamedTuple):
     def sort(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Order rows by their keys. Those of a heavy key are divided among neighbouring tasks."""
         # A hash of the row, as the last part of its key, lets a range begin within one key.
-        key = F.struct(*keys, row_hash(rows))
-
-        def bisect(below: Column, step: Column) -> Column:
-            is_beyond = F.get(self.starts, below + step - 1) <= F.col("_key")
-            return F.when(is_beyond, below + step).otherwise(below)
-
-        steps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
+        placed = rows.withColumns({"_key": F.struct(*keys, row_hash(rows)), "_range": F.lit(0)})
+        # Each step of the bisection is a projection, which Spark compiles; a lambda it would not.
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.col("_range") + (1 << bit)
+            is_beyond = F.get(self.starts, further - 1) <= F.col("_key")
+            placed = placed.withColumn("_range", F.coalesce(F.when(is_beyond, further), "_range"))
         return (
-            rows.withColumn("_key", key)
-            .withColumn("_key", F.aggregate(F.lit(steps), F.lit(0), bisect))
-            .repartitionById(self.count, "_key")
-            .drop("_key")
+            placed.drop("_key")
+            .repartitionById(self.count, "_range")
+            .drop("_range")
             .sortWithinPartitions(*keys)
         )
 

@@ -62,6 +62,13 @@ def heavy_totals(totals: DataFrame, keys: Sequence[str], rows: str) -> HeavyKeys
     return _heaviest(counts, max_group_rows(totals.sparkSession))
 
 
+def thinned(totals: DataFrame, rows: str) -> DataFrame:
+    """A sample of totals whose ``rows`` still add up to about the same for every heavy key."""
+    step = max(1, max_group_rows(totals.sparkSession) // SAMPLED_ROWS_AT_LIMIT)
+    drawn = F.floor(F.col(rows) / step + F.rand(0)) * step
+    return totals.withColumn(rows, drawn).where(F.col(rows) > 0)
+
+
 def _heaviest(counts: DataFrame, limit: int) -> HeavyKeys:
     heaviest = counts.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
     most_pieces = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

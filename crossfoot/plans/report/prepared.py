@@ -1,7 +1,8 @@
-"""The feeds parsed once for all the tables of a report.
+"""The feeds made ready once for all the tables of a report.
 
-Each feed is staged as Parquet, with its invalid, its open and its other rows in separate folders.
-One table of totals then stands in for the rows wherever only sums and counts are needed.
+The invalid and the open rows of each feed are staged as Parquet. The other rows stay where they
+are, since parsing them again costs less than copying them. One table of totals then stands in for
+the rows wherever only sums and counts are needed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.money import or_zero
 from crossfoot.operators.columns import union_all
 from crossfoot.operators.range_sort import Ranges, balanced_ranges
-from crossfoot.operators.skew import heavy_totals
+from crossfoot.operators.skew import heavy_totals, thinned
 from crossfoot.plans.feeds.normalize import (
     BATCH_KEY,
     INVALID,
@@ -38,7 +39,7 @@ _KIND = f"""
 
 @dataclass(frozen=True)
 class PreparedFeeds:
-    """The staged feeds, their totals and absences, and the valid rows of each of their dates."""
+    """The parsed feeds, their totals and absences, and the valid rows of each of their dates."""
 
     feeds: dict[str, WholeFeed]
     source_names: DataFrame
@@ -74,12 +75,15 @@ class PreparedFeeds:
 
 
 def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
-    """Parse and stage the three feeds, and total them."""
+    """Parse and total the three feeds, and stage the rows that need further work."""
     spark = source_names.sparkSession
 
     def staged(name: str) -> WholeFeed:
         feed = parse_whole(feeds[name], FEEDS[name])
-        return feed._replace(rows=stage(feed.rows.withColumn("kind", F.expr(_KIND)), "kind"))
+        rows = feed.rows.withColumn("kind", F.expr(_KIND))
+        # With a constant kind, a reader of the staged rows does not touch the feed at all.
+        other = rows.where("kind = 'other'").withColumn("kind", F.lit("other"))
+        return feed._replace(rows=other.union(stage(rows.where("kind <> 'other'"))))
 
     def valid(feed: WholeFeed) -> DataFrame:
         doc_no = feed.column(feed.spec.item_id) if feed.spec.name == "ledger" else "''"
@@ -93,7 +97,7 @@ def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
     lacking, heavy, dates = run_together(
         spark,
         lambda: materialize(remarks.lacking_among(totals)),
-        lambda: heavy_totals(totals, BATCH_KEY, "rows"),
+        lambda: heavy_totals(thinned(totals, "rows"), BATCH_KEY, "rows"),
         dated.groupBy("statement_date").agg(or_zero(F.sum("rows"))).collect,
     )
     by_name = dict(zip(FEEDS, parsed, strict=True))

@@ -110,13 +110,19 @@ def classic_summary(feeds: Feeds, source_names: DataFrame) -> DataFrame:
 def classic_summary_of(totals: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """The same from the ``totals_of`` all feeds, given their heavy references."""
     totals = _salted_totals(totals, heavy)
-    # Two windows over one shuffle stand in for two outer joins and six presence tests.
-    same_batch = Window.partitionBy(*BATCH_KEY, "salt")
-    same_status = Window.partitionBy(*BATCH_KEY, "salt", "matching_status")
+    # Two windows over one shuffle stand in for two outer joins and six presence tests. The finer
+    # one goes first, so that its sort serves both.
+    batch = [*BATCH_KEY, "salt"] if heavy else BATCH_KEY
+    same_batch = Window.partitionBy(*batch)
+    same_status = Window.partitionBy(*batch, "matching_status")
     is_first_of_feed = f"{_RANKED_TOTAL} = coalesce(loyalty, partner) AND salt = 0"
+    # All ledger totals are shown, so it is enough to know that there is one.
+    firsts = {feed: _first_total(feed) for feed in ("loyalty", "partner")}
+    firsts["ledger"] = F.expr("max(IF(feed = 'ledger', true, NULL))")
     shown = (
-        totals.select("*", missing_from(lambda feed: has_rows_of(feed).over(same_batch)))
-        .withColumns({feed: _first_total(feed).over(same_status) for feed in FEEDS})
+        totals.repartition(*batch)
+        .withColumns({feed: first.over(same_status) for feed, first in firsts.items()})
+        .select("*", missing_from(lambda feed: has_rows_of(feed).over(same_batch)))
         .where(F.col("feed") == _leading_feed(F.isnotnull))
         .where(f"IF(feed = 'ledger', amount IS NOT NULL, {is_first_of_feed})")
     )

@@ -5,9 +5,13 @@ import re
 import pytest
 
 from crossfoot.catalog import QUERIES
+from crossfoot.operators.range_sort import balanced_ranges
+from crossfoot.operators.skew import heavy_totals, thinned
+from crossfoot.plans.report.prepared import prepare
 from crossfoot.plans.report.summary import total_summary
-from crossfoot.sources.feeds import on_dates, read_feeds
-from tests.support.feeds import DAY
+from crossfoot.sources.feeds import on_dates, read_feeds, read_source_names
+from tests.support.feeds import DAY, ledger
+from tests.support.tables import rows_of
 
 
 @pytest.fixture
@@ -62,3 +66,36 @@ def test_bodies_are_parsed_once_after_the_headers_and_never_joined(plan):
 
 def test_a_worklist_is_cut_before_its_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("action_worklist"))
+
+
+def test_the_windows_of_the_summary_share_one_shuffle_and_one_sort(plan):
+    text = plan("recon_summary")
+    assert (text.count("Exchange "), text.count("Sort [")) == (2, 1)
+
+
+def test_a_report_copies_only_its_open_and_invalid_rows(spark, tables):
+    folder = tables(ledger=[ledger("R1"), ledger("R2", status="UNMATCHED"), ledger("R3", "1,2")])
+    feeds = read_feeds(spark, folder)
+    rows = prepare(feeds, read_source_names(spark, folder)).feeds["ledger"].rows
+    assert rows_of(rows, "kind") == {("other",): 1, ("open",): 1, ("invalid",): 1}
+    copies = set(rows.inputFiles()) - set(feeds["ledger"].inputFiles())
+    assert rows_of(spark.read.parquet(*copies), "reference") == {("R2",): 1, ("R3",): 1}
+    assert set(rows.where("kind = 'open'").inputFiles()) == copies
+
+
+def test_rows_find_their_range_in_compiled_code(spark, plan, group_limit):
+    group_limit(100)
+    rows = spark.range(700).selectExpr("IF(id % 2 = 0, 9, id * 37 % 101) AS key", "1 AS weight")
+    ordered = balanced_ranges(rows, ["key"], "weight", 700).sort(rows, ["key"])
+    assert "lambdafunction" not in plan(ordered) and ordered.rdd.getNumPartitions() > 1
+    assert ordered.collect() == sorted(rows.collect())
+
+
+def test_heavy_keys_are_found_in_a_small_part_of_the_totals(spark):
+    totals = spark.range(300_000).selectExpr(
+        "IF(id % 2 = 1, 1, id) AS key", "IF(id = 0, 250000, 2) AS rows"
+    )
+    few = thinned(totals, "rows")
+    assert few.count() < 1_000
+    found, exact = (heavy_totals(table, ["key"], "rows") for table in (few, totals))
+    assert len(found) == 2 and found.keys() == exact.keys()
