@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType
 from crossfoot.operators.skew import max_group_rows, row_hash
 
 DRAWS_PER_RANGE = 40
+# A range holds up to so many times the rows of the largest group that a task may be given.
+GROUPS_PER_RANGE = 5
 
 
 class Ranges(NamedTuple):
@@ -45,8 +47,9 @@ class Ranges(NamedTuple):
 def balanced_ranges(totals: DataFrame, keys: Sequence[str], weight: str, total: int) -> Ranges:
     """Ranges of about equal ``weight``, a column that counts rows and adds up to ``total``."""
     spark = totals.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = min(math.ceil(total / max_group_rows(spark)), most)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = math.ceil(total / max_group_rows(spark))
+    count = max(min(groups, usual), math.ceil(groups / GROUPS_PER_RANGE))
     draws = F.floor(F.col(weight) * (DRAWS_PER_RANGE * count / (total or 1)) + F.rand(0))
     drawn = totals.select(*keys, F.posexplode(F.array_repeat(F.lit(0), draws.cast("int"))))
     drawn = drawn.select(*keys, F.xxhash64("pos", F.rand(1)).alias("tie"))

@@ -35,8 +35,9 @@ from crossfoot.plans.report.remarks import label_counts_of
 from crossfoot.plans.report.summary import classic_summary_of, total_summary_of
 from crossfoot.plans.report.wording import DETAIL_TABLE, HEADER, SUMMARY_LAYOUT, SUMMARY_TABLE
 from crossfoot.sinks.files import read_by_layout, reader, replace_dates
+from crossfoot.sizing import small_tasks
 from crossfoot.sources.feeds import FEEDS, Feeds, on_dates
-from crossfoot.workspace import run_together
+from crossfoot.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +66,14 @@ class Report:
 
     def run_day(self, day: dt.date, feeds: Feeds, source_names: DataFrame) -> list[Row]:
         """Replace one date's report, and return its rows per remark and per action."""
-        prepared = prepare(self._checked(feeds, [day]), source_names).on_dates([day])
-        _, counts = run_together(
-            self.spark,
-            lambda: self._write(prepared),
-            lambda: label_counts_of(prepared.totals).collect(),
-        )
+        feeds = self._checked(feeds, [day])
+        with small_tasks(self.spark, feeds.values()):
+            prepared = prepare(feeds, source_names).on_dates([day])
+            _, counts = run_together(
+                self.spark,
+                lambda: self._write(prepared),
+                lambda: label_counts_of(prepared.totals).collect(),
+            )
         counts.sort(key=lambda row: (row.feed, row.kind, row.place))
         for row in counts:
             log.info("%s %s: %d rows with %s %r", day, row.feed, row.row_count, row.kind, row.label)
@@ -92,14 +95,15 @@ class Report:
         if finished := self._finished_dates(run_id):
             is_pending = ~F.col("statement_date").isin(finished)
             feeds = {name: raw.where(is_pending) for name, raw in feeds.items()}
-        prepared = prepare(feeds, source_names)
-        pending = list(prepared.dates)
-        for start in range(0, len(pending), dates_per_step):
-            dates = pending[start : start + dates_per_step]
-            self._write(prepared.on_dates(dates))
-            if run_id:
-                self._record_progress(run_id, dates)
-            log.info("reconciled %s to %s", dates[0], dates[-1])
+        with small_tasks(self.spark, feeds.values()):
+            prepared = prepare(feeds, source_names)
+            pending = list(prepared.dates)
+            for start in range(0, len(pending), dates_per_step):
+                dates = pending[start : start + dates_per_step]
+                self._write(prepared.on_dates(dates))
+                if run_id:
+                    self._record_progress(run_id, dates)
+                log.info("reconciled %s to %s", dates[0], dates[-1])
         return pending
 
     def replace_summary(self, summary: DataFrame, dates: Sequence[dt.date]) -> None:
@@ -131,9 +135,10 @@ class Report:
     def manifest(self) -> DataFrame:
         """Control figures read back from every table of every date that has any valid row."""
         figures = run_together(self.spark, *(partial(self._figures, name) for name in TABLE_NAMES))
+        with small_tasks(self.spark):
+            per_table = materialize(union_all(figures))
         return (
-            union_all(figures)
-            .groupBy("statement_date")
+            per_table.groupBy("statement_date")
             .agg(F.expr("map_from_entries(collect_list(struct(name, figures))) AS tables"))
             .withColumn("table_name", F.explode(F.lit(TABLE_NAMES)))
             .selectExpr("*", "try_element_at(tables, table_name) AS own")

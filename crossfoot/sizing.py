@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 BATCH_BYTES = 1 << 20
+# Compressed sizes. In a sort or a hash table, the same rows take ten to twenty times the room.
+SCAN_BYTES = 16 << 20
+SHUFFLE_BYTES = 8 << 20
+
+# By session and setting: its own value, followed by those of the blocks that are still open.
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_values_lock = threading.Lock()
 
 
 def in_runs[T](items: Iterable[T], weigh: Callable[[T], int], limit: int) -> Iterator[list[T]]:
@@ -27,20 +39,27 @@ def in_runs[T](items: Iterable[T], weigh: Callable[[T], int], limit: int) -> Ite
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
-    """Change settings of the session for the actions in a block, and then put them back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    # What an enclosing or concurrent block has set already is left for that block to put back.
-    changed = [name for name, value in settings.items() if str(value) != before[name]]
+    """Change settings of the session for the actions in a block, and then put them back.
+
+    Blocks in several threads may end in any order. The last one restores the session's own value.
+    """
+    with _values_lock:
+        for name, value in settings.items():
+            _values.setdefault((spark, name), [spark.conf.get(name, None)]).append(str(value))
+            spark.conf.set(name, str(value))
     try:
-        for name in changed:
-            spark.conf.set(name, str(settings[name]))
         yield
     finally:
-        for name in changed:
-            if before[name] is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before[name])
+        with _values_lock:
+            for name, value in settings.items():
+                values = _values[spark, name]
+                del values[values.index(str(value), 1)]
+                if len(values) == 1:
+                    del _values[spark, name]
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
@@ -51,6 +70,20 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return with_settings(spark, _at_most(spark, {BATCH_BYTES_SETTING: BATCH_BYTES}))
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, inputs: Iterable[DataFrame] = ()) -> Iterator[None]:
+    """Have the actions in a block meet larger ``inputs`` with more tasks, not with larger ones."""
+    sizes = {SCAN_BYTES_SETTING: SCAN_BYTES, SHUFFLE_BYTES_SETTING: SHUFFLE_BYTES}
+    with with_settings(spark, _at_most(spark, sizes)):
+        # Selecting anew has the scan planned under these sizes, even if it was planned before.
+        splits = sum(rows.select(F.lit(0)).rdd.getNumPartitions() for rows in inputs)
+        usual = spark.conf.get(PARTITIONS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        # Adaptive execution merges partitions that turn out small, but never divides large ones.
+        partitions = max(int(usual), splits * SCAN_BYTES // SHUFFLE_BYTES)
+        with with_settings(spark, {PARTITIONS_SETTING: partitions}):
+            yield
+
+
 def _at_most(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
     """Sizes in bytes by setting, giving way to any smaller ones that the session has."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
