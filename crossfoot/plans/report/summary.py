@@ -33,7 +33,9 @@ from crossfoot.plans.report.remarks import (
     with_remarks,
 )
 from crossfoot.plans.report.wording import PREFIX, SUMMARY_LAYOUT
+from crossfoot.sizing import small_tasks
 from crossfoot.sources.feeds import FEEDS, Feeds
+from crossfoot.workspace import materialize
 
 SUMMARY_KEY = (*BATCH_KEY, "matching_status")
 TOTALS_KEY = (
@@ -278,4 +280,6 @@ def summary_losses(feeds: Feeds, source_names: DataFrame) -> DataFrame:
         .where("input_amount IS NOT NULL")
     )
     keys, figures = per_group.columns[:2], per_group.columns[2:]
-    return per_group.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    losses = per_group.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    with small_tasks(source_names.sparkSession, feeds.values()):
+        return materialize(losses)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crossfoot import sizing
 from crossfoot.operators.range_sort import balanced_ranges
 from crossfoot.plans.report import queries, summary
+from crossfoot.plans.report.summary import totals_of
 from crossfoot.workspace import materialize
 from tests.support.feeds import ledger
 from tests.support.tables import assert_matches_sql
@@ -28,7 +29,7 @@ def totalled(tables, one_partition, monkeypatch):
     """Tables that are large by lowered sizes, and the most totals that one task had to add up."""
     monkeypatch.setattr(sizing, "SCAN_BYTES", 8 << 10)
     monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 4 << 10)
-    totals_of, largest = summary.totals_of, []
+    largest = []
 
     def watched(rows):
         largest.append(largest_partition(materialize(totals_of(rows))))
@@ -51,6 +52,22 @@ def test_a_report_sizes_its_tasks_by_the_feeds(spark, totalled):
     assert spark.conf.get(sizing.PARTITIONS_SETTING, None) is None
 
 
+def test_the_loss_audit_sizes_its_tasks_by_the_feeds(spark, totalled, monkeypatch):
+    folder, _ = totalled
+    tracker, group = spark.sparkContext.statusTracker(), "loss-audit"
+    monkeypatch.setattr(summary, "totals_of", totals_of)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        losses = queries.summary_loss_audit(spark, folder).toArrow()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_matches_sql(losses, "summary_loss_audit", folder)
+    # A job lists the shuffles that it builds on, so these are the two steps that hold references.
+    jobs = (list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+    tasks = [tracker.getStageInfo(max(it)).numTasks for it in jobs if len(it) in (2, 3)]
+    assert len(tasks) == 2 and min(tasks) > 3
+
+
 def test_sorted_ranges_do_not_grow_with_the_table(spark, one_partition, group_limit):
     group_limit(100)
     rows = spark.range(REFERENCES).selectExpr("id", "1 AS weight")
