@@ -31,6 +31,7 @@ from crossfoot.plans.mail.searches import (
     with_subject,
 )
 from crossfoot.sinks.files import replace_table
+from crossfoot.sizing import small_batches
 from crossfoot.sources.attachments import decode, file_audit, unreadable_files
 from crossfoot.sources.mailbox import accepted_attachments
 from crossfoot.workspace import materialize, run_together, stage
@@ -88,8 +89,9 @@ def ingest_feed(
         selected = messages.where(F.col("message_seq") == newest)
     banner = usual_banner_rows(F.lit(search_text)) if banner_rows is None else F.lit(banner_rows)
 
-    attachments = materialize(accepted_attachments(selected))
-    chunks = _store_and_stage(attachments, decode(attachments, banner), output_dir)
+    with small_batches(messages.sparkSession):
+        attachments = materialize(accepted_attachments(selected))
+        chunks = _store_and_stage(attachments, decode(attachments, banner), output_dir)
     tally, (header,), _ = run_together(
         messages.sparkSession,
         chunks.agg(*_tally()).first,
@@ -129,8 +131,10 @@ def run_searches(messages: DataFrame, searches: DataFrame, output_dir: str) -> S
     """
     spark = messages.sparkSession
     hits = find_hits(messages, searches)
-    attachments = materialize(selected_attachments(messages, hits))
-    chunks = _store_and_stage(attachments, decode_per_search(attachments), output_dir, "search_id")
+    with small_batches(spark):
+        attachments = materialize(selected_attachments(messages, hits))
+        decoded = decode_per_search(attachments)
+        chunks = _store_and_stage(attachments, decoded, output_dir, "search_id")
     outcomes, _ = run_together(
         spark,
         lambda: materialize(_outcomes(searches, hits, chunks)),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot import folders
+from crossfoot.sizing import small_batches
 from crossfoot.sources.mailbox import ATTACHMENT_KEY, accepted_attachments, with_headers
 
 
@@ -20,7 +21,7 @@ def land(attachments: DataFrame, store: str) -> None:
     if folders.count(spark, store, "part-*"):
         attachments = _not_among(attachments, read_store(spark, store), ATTACHMENT_KEY)
     name = F.format_string("email_%s_attachment_%s.%s", *ATTACHMENT_KEY, "file_format")
-    attachments.select(
+    stored = attachments.select(
         *ATTACHMENT_KEY,
         "file_format",
         name.alias("stored_name"),
@@ -28,7 +29,9 @@ def land(attachments: DataFrame, store: str) -> None:
         F.sha2("content", 256).alias("sha256"),
         "filename",
         "content",
-    ).write.parquet(store, mode="append")
+    )
+    with small_batches(spark):
+        stored.write.parquet(store, mode="append")
 
 
 def land_mail(messages: DataFrame, store: str) -> None:

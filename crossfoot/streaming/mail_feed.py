@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.plans.mail.settlements import TEXT_SCHEMA, settlement_chunks, settlement_rows
+from crossfoot.sizing import small_batches
 from crossfoot.sources.attachments import unreadable_files
 from crossfoot.sources.tables import spread
 from crossfoot.streaming.batches import append_batch, read_batches, start_batches
@@ -22,12 +23,13 @@ def start(messages: DataFrame, output_dir: str, interval: str | None = None) ->
     """Follow a stream of messages. An unreadable attachment is quarantined and stops nothing."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        chunks = settlement_chunks(spread(batch, "message_seq")).persist()
-        try:
-            append_batch(settlement_rows(chunks), f"{output_dir}/rows", batch_id)
-            append_batch(unreadable_files(chunks), f"{output_dir}/quarantine", batch_id)
-        finally:
-            chunks.unpersist()
+        with small_batches(batch.sparkSession):
+            chunks = settlement_chunks(spread(batch, "message_seq")).persist()
+            try:
+                append_batch(settlement_rows(chunks), f"{output_dir}/rows", batch_id)
+                append_batch(unreadable_files(chunks), f"{output_dir}/quarantine", batch_id)
+            finally:
+                chunks.unpersist()
 
     messages = messages.select("message_seq", "raw_message")
     return start_batches(messages, ingest, output_dir, interval)

@@ -7,7 +7,7 @@ from collections import deque
 import pytest
 
 from crossfoot.plans.current.transactions import SettlementTable
-from crossfoot.plans.mail import monitoring
+from crossfoot.plans.mail import ingest, monitoring
 from crossfoot.sizing import BATCH_BYTES_SETTING, in_runs, small_batches, with_settings
 from crossfoot.sources.formats.chunks import read_chunks
 from crossfoot.sources.formats.mime import leaf_parts
@@ -117,3 +117,11 @@ def test_a_long_message_is_not_copied_whole_before_it_is_parsed():
     raw = message(SETTLEMENT, part("a.csv", content))
     assert [body for *_, body in leaf_parts(raw)] == [content]
     assert peak_bytes(lambda: leaf_parts(raw)) < 6.5 * len(raw)
+
+
+def test_a_feed_is_ingested_in_small_batches(watched, tmp_path):
+    messages, largest_batch = watched
+    feed = ingest.ingest_feed(messages, SETTLEMENT, str(tmp_path), "settlements.csv")
+    assert feed.row_count == MESSAGES
+    assert feed.header == ["Transaction ID", "Amount", "Narration", "Remark"]
+    assert largest_batch() < 2 * MB
