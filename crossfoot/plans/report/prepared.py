@@ -1,8 +1,9 @@
 """The feeds made ready once for all the tables of a report.
 
-The invalid and the open rows of each feed are staged as Parquet. The other rows stay where they
-are, since parsing them again costs less than copying them. One table of totals then stands in for
-the rows wherever only sums and counts are needed.
+The invalid and the open rows of each feed are staged as Parquet, in a folder for each kind, so that
+a reader of one kind skips the other. The other rows stay where they are, since parsing them again
+costs less than copying them. One table of totals then stands in for the rows wherever only sums and
+counts are needed.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from crossfoot.plans.feeds.normalize import (
 )
 from crossfoot.plans.feeds.quarantine import with_evidence
 from crossfoot.plans.report import details, remarks, summary
+from crossfoot.sizing import WRITERS_SETTING, with_settings
 from crossfoot.sources.feeds import FEEDS, Feeds
 from crossfoot.workspace import materialize, run_together, stage
 
@@ -81,15 +83,19 @@ def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
     def staged(name: str) -> WholeFeed:
         feed = parse_whole(feeds[name], FEEDS[name])
         rows = feed.rows.withColumn("kind", F.expr(_KIND))
+        # Unlike the kind, the first condition needs no parsing, so open rows are not parsed again.
+        other = rows.where(f"({remarks.NEEDS_LOOKUP}) IS NOT TRUE AND kind = 'other'")
         # With a constant kind, a reader of the staged rows does not touch the feed at all.
-        other = rows.where("kind = 'other'").withColumn("kind", F.lit("other"))
-        return feed._replace(rows=other.union(stage(rows.where("kind <> 'other'"))))
+        other = other.withColumn("kind", F.lit("other"))
+        return feed._replace(rows=other.union(stage(rows.where("kind <> 'other'"), "kind")))
 
     def valid(feed: WholeFeed) -> DataFrame:
         doc_no = feed.column(feed.spec.item_id) if feed.spec.name == "ledger" else "''"
         return valid_rows(feed.rows.selectExpr("*", f"{doc_no} AS doc_no"), ["doc_no"])
 
-    parsed = run_together(spark, *(partial(staged, name) for name in FEEDS))
+    # A task that may keep more files open than there are staged kinds need not sort its rows.
+    with with_settings(spark, {WRITERS_SETTING: 3}):
+        parsed = run_together(spark, *(partial(staged, name) for name in FEEDS))
     rows = with_source_name(union_all(map(valid, parsed)), source_names)
     totals = materialize(summary.totals_of(rows))
     invalid = (feed.rows.where("kind = 'invalid'").select("statement_date") for feed in parsed)

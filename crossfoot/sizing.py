@@ -13,6 +13,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 BATCH_BYTES = 1 << 20
 # Compressed sizes. In a sort or a hash table, the same rows take ten to twenty times the room.
