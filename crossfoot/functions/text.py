Shuffle row digests, not whole rows, in feed_file_control_totals

Symptom: Counting repeated rows sent every raw column of every distinct row through a shuffle, four times the size of the input.
Evidence: On 75 MB of feeds (3.7 M rows), the three groupings by all columns wrote 291 of the 295 MB shuffled.
Fix: Parse first, then group by the five values that the totals need and a full SHA-256 of the row's length-prefixed texts, which keeps null and empty apart. Columns of other types are compared as they are. Each feed is still scanned once and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 532 s, shuffle 3.15 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 3348 -> 2476 s, shuffle 19.38 -> 11.24 GB, spill 15.50 -> 0.00 GB, read 4.48 -> 4.48 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 1409 -> 772 MB; with hot keys, at 1 GB of input CPU 585 -> 491 s, shuffle 3.08 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -39,6 +39,13 @@ def is_usable_id(identifier: Column | str) -> Column:
     return or_empty(without_leading_zeros(identifier)) != ""
 
 
+def text_digest(names: Iterable[str]) -> Column:
+    """The SHA-256 of several text columns together, in which null differs from empty."""
+    # Each text follows its length, so that no content can pass for the border between two texts.
+    sized = (F.concat_ws(":", F.octet_length(name), name) for name in names)
+    return F.unhex(F.sha2(F.concat_ws(",", *sized), 256))
+
+
 def sql_strings(texts: Iterable[str]) -> str:
     """Arbitrary texts as a comma-separated list of SQL literals."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.text import or_empty
+from crossfoot.functions.text import or_empty, text_digest
 from crossfoot.operators.columns import pick_columns, require_columns, union_all
 from crossfoot.plans.feeds.normalize import (
     HAS_REFERENCE,
@@ -14,7 +14,7 @@ from crossfoot.plans.feeds.normalize import (
     parse_feed,
     with_source_name,
 )
-from crossfoot.sources.feeds import FEEDS, Feeds
+from crossfoot.sources.feeds import FEEDS, Feeds, FeedSpec
 
 
 def column_profile(feeds: Feeds) -> DataFrame:
@@ -48,28 +48,43 @@ def _profile(feed: str, raw: DataFrame) -> DataFrame:
 
 def control_totals(feeds: Feeds) -> DataFrame:
     """Rows, rejects, exact repeats, carried rows, debits and credits of each delivered file."""
-    distinct_rows = union_all(
-        parse_feed(_with_copies(raw), FEEDS[name], {"copies": "_copies"})
-        for name, raw in feeds.items()
-    )
+    distinct_rows = union_all(_with_copies(raw, FEEDS[name]) for name, raw in feeds.items())
     return (
-        distinct_rows.selectExpr("*", f"IF({INVALID}, 0, amount * copies) AS booked")
+        distinct_rows.selectExpr("*", "IF(is_invalid, 0, amount * copies) AS booked")
         .groupBy("feed", "statement_date", or_empty("feed_file_name").alias("feed_file_name"))
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr(f"sum(IF({INVALID}, copies, 0)) AS invalid_count"),
+            F.expr("sum(IF(is_invalid, copies, 0)) AS invalid_count"),
             F.expr("sum(copies - 1) AS repeat_count"),
-            F.expr("sum(IF(carry_forward = 'Y', copies, 0)) AS carried_count"),
+            F.expr("sum(IF(is_carried, copies, 0)) AS carried_count"),
             F.expr("sum(greatest(booked, 0)) AS debit"),
             F.expr("sum(least(booked, 0)) AS credit"),
         )
     )
 
 
-def _with_copies(raw: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of times that it occurs."""
-    positions = [f"_{position}" for position in range(len(raw.columns))]
-    return raw.toDF(*positions).groupBy(*positions).count().toDF(*raw.columns, "_copies")
+def _with_copies(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """What the totals need of each distinct row, with the number of times that it occurs."""
+    needed = ("statement_date", "feed_file_name", "is_invalid", "is_carried", "amount")
+    return (
+        parse_feed(_with_identity(raw), spec, {"identity": "_identity"})
+        .selectExpr("*", f"{INVALID} AS is_invalid", "carry_forward = 'Y' AS is_carried")
+        .groupBy(*needed, "identity")
+        .agg(F.count("*").alias("copies"))
+        .drop("identity")
+        .withColumn("feed", F.lit(spec.name))
+    )
+
+
+def _with_identity(raw: DataFrame) -> DataFrame:
+    """Add ``_identity``, which stands for the whole row in a shuffle.
+
+    It holds one digest of all the texts, and the columns of any other type as they are.
+    """
+    rows = raw.toDF(*(f"_{position}" for position in range(len(raw.columns))))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    identity = F.struct(*rows.drop(*texts).columns, text_digest(texts))
+    return rows.select("*", identity).toDF(*raw.columns, "_identity")
 
 
 def unnamed_sources(feeds: Feeds, source_names: DataFrame) -> DataFrame:
