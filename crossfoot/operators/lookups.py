@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ def rows_if_few(table: DataFrame, limit: int | None = None) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def inlined_if_few(table: DataFrame) -> DataFrame:
+    """Read a short table into the plan, where its readers need no job. Others stay as they are."""
+    rows = rows_if_few(table)
+    if not rows:
+        return table
+    # From a list, Spark would make an RDD that every reader has to run.
+    fetched = pa.Table.from_pylist([row.asDict() for row in rows])
+    return table.sparkSession.createDataFrame(fetched, table.schema)
+
+
 def translate(rows: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Add the lookup's ``value`` for each row's ``key``, both texts, or null if unlisted.
 

@@ -1,6 +1,11 @@
 """Each step of a report reads only the rows that it needs. All rows are made up for the tests."""
 
+import pytest
+
+from crossfoot.operators.lookups import MAX_INLINE_ROWS
+from crossfoot.plans.report import summary
 from crossfoot.plans.report.prepared import prepare
+from crossfoot.plans.report.summary import totals_of
 from crossfoot.sizing import WRITERS_SETTING
 from crossfoot.sources.feeds import read_feeds, read_source_names
 from tests.support.feeds import DAY, day, ledger
@@ -47,3 +52,49 @@ def test_null_blank_and_repeated_rows_each_keep_their_place(spark, tables):
     assert rows_of(prepared.invalid_rows(), "reference") == {("BAD",): 2, (None,): 1}
     assert prepared.dates == {DAY: 7, day(1): 0}
     assert prepared.detail("partner").isEmpty()
+
+
+def test_the_totals_read_no_staged_rows(spark, tables, monkeypatch):
+    folder, totalled = tables(ledger=ODD_LEDGER), []
+
+    def watched(rows):
+        totalled.append(rows)
+        return totals_of(rows)
+
+    monkeypatch.setattr(summary, "totals_of", watched)
+    totals = prepared_from(spark, folder).totals
+    assert [rows_scanned(rows) for rows in totalled] == [len(ODD_LEDGER)]
+    assert rows_of(totals, "reference", "matching_status", "rows", "amount") == {
+        ("OPEN", U, 3, 30): 1,
+        ("DONE", M, 1, 10): 1,
+        ("OPEN", "", 1, 10): 1,
+        ("", U, 2, 20): 1,
+    }
+
+
+def test_a_short_lookup_is_not_read_again_for_the_details(spark, tables):
+    prepared = prepared_from(spark, tables(ledger=[ledger()]))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "naming-sources")
+    try:
+        detail = prepared.detail("ledger")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(detail, "source_name") == {("Ledger",): 1}
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("naming-sources")
+
+
+@pytest.mark.parametrize(
+    ("entries", "name"),
+    [
+        ([], ""),
+        ([("s1", None)], ""),
+        ([(None, "Nobody"), ("s1", "Old"), ("s1", "New"), ("s1", None)], "New"),
+        ([(f"s{n}", f"Name {n}") for n in range(MAX_INLINE_ROWS + 1)], "Name 1"),
+    ],
+)
+def test_empty_odd_and_long_lookups_name_totals_and_details_alike(spark, tables, entries, name):
+    sources = [{"source_id": key, "source_name": value} for key, value in entries]
+    folder = tables(ledger=[ledger(), ledger(source_id=None)], sources=sources)
+    prepared = prepared_from(spark, folder)
+    assert sorted(row.source_name for row in prepared.detail("ledger").collect()) == ["", name]
+    assert {row.source_name for row in prepared.totals.collect()} == {"", name}
