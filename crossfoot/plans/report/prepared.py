@@ -81,9 +81,9 @@ def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
     """Parse and total the three feeds, and stage the rows that need further work."""
     spark = source_names.sparkSession
     source_names = inlined_if_few(source_names.select("source_id", "source_name"))
-    delivered = [parse_whole(feeds[name], spec) for name, spec in FEEDS.items()]
 
-    def staged(feed: WholeFeed) -> WholeFeed:
+    def staged(name: str) -> WholeFeed:
+        feed = parse_whole(feeds[name], FEEDS[name])
         rows = feed.rows.withColumn("kind", F.expr(_KIND))
         # Unlike the kind, the first condition needs no parsing, so open rows are not parsed again.
         other = rows.where(f"({remarks.NEEDS_LOOKUP}) IS NOT TRUE AND kind = 'other'")
@@ -93,13 +93,14 @@ def prepare(feeds: Feeds, source_names: DataFrame) -> PreparedFeeds:
 
     def valid(feed: WholeFeed) -> DataFrame:
         doc_no = feed.column(feed.spec.item_id) if feed.spec.name == "ledger" else "''"
-        return valid_rows(feed.rows.selectExpr("*", f"{doc_no} AS doc_no"), ["doc_no"])
+        rows = feed.rows.where("kind <> 'invalid'")
+        return valid_rows(rows.selectExpr("*", f"{doc_no} AS doc_no"), ["doc_no"])
 
     # A task that may keep more files open than there are staged kinds need not sort its rows.
     with with_settings(spark, {WRITERS_SETTING: 3}):
-        parsed = run_together(spark, *(partial(staged, feed) for feed in delivered))
-    # The scan of a feed passes its open rows anyway, so the totals need none of the staged ones.
-    rows = with_source_name(union_all(map(valid, delivered)), source_names)
+        parsed = run_together(spark, *(partial(staged, name) for name in FEEDS))
+    # Open rows are totalled from their staged copy, so the tasks that scan a feed hold fewer keys.
+    rows = with_source_name(union_all(map(valid, parsed)), source_names)
     totals = materialize(summary.totals_of(rows))
     invalid = (feed.rows.where("kind = 'invalid'").select("statement_date") for feed in parsed)
     dated = union_all([totals.select("statement_date", "rows"), *invalid])

@@ -54,7 +54,7 @@ def test_null_blank_and_repeated_rows_each_keep_their_place(spark, tables):
     assert prepared.detail("partner").isEmpty()
 
 
-def test_the_totals_read_no_staged_rows(spark, tables, monkeypatch):
+def test_the_totals_read_the_staged_open_rows_but_no_invalid_ones(spark, tables, monkeypatch):
     folder, totalled = tables(ledger=ODD_LEDGER), []
 
     def watched(rows):
@@ -63,7 +63,7 @@ def test_the_totals_read_no_staged_rows(spark, tables, monkeypatch):
 
     monkeypatch.setattr(summary, "totals_of", watched)
     totals = prepared_from(spark, folder).totals
-    assert [rows_scanned(rows) for rows in totalled] == [len(ODD_LEDGER)]
+    assert [rows_scanned(rows) for rows in totalled] == [len(ODD_LEDGER) + 3]
     assert rows_of(totals, "reference", "matching_status", "rows", "amount") == {
         ("OPEN", U, 3, 30): 1,
         ("DONE", M, 1, 10): 1,
